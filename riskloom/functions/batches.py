@@ -9,6 +9,14 @@ import pyarrow as pa
 
 MAX_DENSE_CELLS = 1 << 21
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def slices(count: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of `size` items, or of one if `size` is 0, that cover `count` items."""
+    step = max(size, 1)
+    return (slice(start, min(start + step, count)) for start in range(0, count, step))
+
 
 def dense_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of bounded size: their other columns, and ``features`` as a dense matrix.
@@ -20,10 +28,8 @@ def dense_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             continue
         first = batch["features"][0]
         width = first["size"].as_py() if pa.types.is_struct(first.type) else len(first)
-        step = max(1, MAX_DENSE_CELLS // max(width, 1))
-        for start in range(0, batch.num_rows, step):
-            part = batch.slice(start, step)
-            yield part.drop_columns("features"), _dense(part["features"], width)
+        for rows in slices(batch.num_rows, MAX_DENSE_CELLS // max(width, 1)):
+            yield batch[rows].drop_columns("features"), _dense(batch[rows]["features"], width)
 
 
 def _dense(features: pa.Array, width: int) -> np.ndarray:
@@ -42,20 +48,19 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def pack_rows(lengths: np.ndarray, items: np.ndarray) -> pa.BinaryArray:
-    """Runs of `items` as one binary cell per row, which Spark moves without looking inside."""
-    offsets = np.concatenate([[0], np.cumsum(lengths) * items.itemsize]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """A matrix as one binary cell per row, which Spark moves without looking inside."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
-def unpack_rows(cells: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths and items that `pack_rows` was given."""
+def unpack_rows(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix of at least one row that `pack_rows` was given."""
     whole = cells.cast(pa.large_binary()).combine_chunks()
     _, offsets, content = whole.buffers()
     ends = np.frombuffer(offsets, np.int64, len(whole) + 1, whole.offset * 8)
-    items = np.frombuffer(content[ends[0] : ends[-1]], dtype)
-    return np.diff(ends) // items.itemsize, items
+    return np.frombuffer(content[ends[0] : ends[-1]], dtype).reshape(len(whole), -1)
 
 
 def expit(log_odds: np.ndarray) -> np.ndarray:

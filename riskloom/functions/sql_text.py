@@ -6,6 +6,8 @@ building them from ``Column`` objects costs several JVM round trips per operator
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable
 
 
@@ -20,12 +22,13 @@ def number(name: str) -> str:
 
 
 def literal(value: str | float | None) -> str:
-    """A string or double constant. Strings go in as bytes, so no parser setting can alter them."""
+    """A string or double constant. Unusual text goes in as bytes, which no parser setting alters."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return f"CAST(X'{value.encode().hex()}' AS STRING)"
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+        plain = re.fullmatch(r"[\w ,./-]*", value, re.ASCII)
+        return f"'{value}'" if plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def array(items: Iterable[str]) -> str:

@@ -1,163 +1,164 @@
-"""Candidate thresholds for trees, and training rows reduced to the bins between them.
+"""Candidate thresholds for trees, and matrix rows reduced to the bins between them.
 
-The bins of all features are numbered in one sequence of *slots*. A binned row lists only the slots
-that differ from where a zero would fall, two bytes each, which is about a tenth of its matrix row.
+A binned row is a short string of one-byte *codes*. A continuous feature takes a code of its own,
+while flags and the indicators of a category share one, so that a single addition to a histogram
+serves them all. Such a row is about a twentieth of the size of its matrix row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import dense_batches, pack_rows, unpack_rows
-from riskloom.models.passes import Batches
+from riskloom.functions.batches import Batches, dense_batches, pack_rows
 from riskloom.models.trees import Trees
 from riskloom.operators.quantiles import cell_distribution
-
-MAX_BINS = 32
-BINNED_SCHEMA = "label tinyint, fold int, draw bigint, slots binary, margins binary"
-# Histogram entries added at once; small enough for the processor's cache.
-ENTRIES_AT_ONCE = 1 << 15
+from riskloom.runtime import in_parallel
+
+# The values that a code can take, and so the most bins of a feature.
+CODES = 32
+BINNED_SCHEMA = "label tinyint, fold int, draw bigint, codes binary, margins binary"
+
+
+def _cuts(entries: DataFrame, width: int) -> list[list[float]]:
+    """Per feature, thresholds that set zero apart and cut its other values at exact quantiles."""
+    values = cell_distribution(entries.selectExpr("feature AS position", "value"), width)
+    shares = CODES - 2
+    before, through = (
+        f"{rank} * {shares} DIV value_count" for rank in ("first_rank", "(first_rank + copies)")
+    )
+    found = (
+        values.where("value IS NOT NULL")
+        .withColumn("cut", F.expr(f"IF({through} > {before}, value, 0)"))
+        .groupBy("position", "cut")
+        .agg(F.expr("coalesce(max(IF(value < 0, value, NULL)), 0) AS last_negative"))
+    )
+    ends = [{0.0} for _ in range(width)]
+    for feature, *cuts in found.collect():
+        ends[feature].update(cuts)
+    return [sorted(feature_ends)[:-1] for feature_ends in ends]
+
+
+def _exclusive_features(entries: DataFrame) -> list[list[int]]:
+    """Sets of features of which no row has two: those that always use the same stored entry."""
+    places = entries.groupBy("feature").agg(F.min("entry"), F.max("entry")).collect()
+    sets = defaultdict(list)
+    for feature, first, last in sorted(places):
+        sets[first if first == last else f"only {feature}"].append(feature)
+    return list(sets.values())
+
+
+def _digits(sets: Iterable[Sequence[int]], cuts: Sequence[Sequence]) -> Iterator[tuple[int, list]]:
+    """Exclusive features in runs that fit into a code, each with the number of its states."""
+    for features in sets:
+        states, run = 1, []
+        for feature in features:
+            if states + len(cuts[feature]) > CODES:
+                yield states, run
+                states, run = 1, []
+            states += len(cuts[feature])
+            run.append(feature)
+        yield states, run
 
 
 class Bins:
-    """Per feature, the upper ends of its bins; the last one is infinite."""
+    """The thresholds of every feature, and how its bin is kept in a row's codes.
+
+    Feature f is in bin ``bin_of[f, code]``, for the row's code in column ``column[f]``. The
+    candidate splits, one per threshold, are listed by feature in `split_feature` and `split_bin`.
+    """
 
-    def __init__(self, cuts: Sequence[Sequence[float]]):
-        sizes = np.array([len(feature_cuts) + 1 for feature_cuts in cuts], dtype=int)
-        self.width, self.slots, self.most = len(sizes), int(sizes.sum()), int(sizes.max())
-        self.first = np.cumsum(sizes) - sizes
-        self.feature = np.repeat(np.arange(self.width), sizes)
-        self.upper = np.concatenate([[*feature_cuts, np.inf] for feature_cuts in cuts])
-        self.zero = self.first + [np.searchsorted(feature_cuts, 0.0) for feature_cuts in cuts]
-        self.slot_type = np.min_scalar_type(self.slots)
+    def __init__(self, cuts: Sequence[Sequence[float]], exclusive: Iterable[Sequence[int]]):
+        self.width = len(cuts)
+        self.thresholds = np.full((self.width, CODES), np.inf)
+        for feature, feature_cuts in enumerate(cuts):
+            self.thresholds[feature, : len(feature_cuts)] = feature_cuts
+        listed = np.isfinite(self.thresholds)
+        # Even a matrix of zeros gets a candidate, though one that never splits anything.
+        listed[0, 0] = True
+        self.split_feature, self.split_bin = np.nonzero(listed)
+
+        self.column = np.zeros(self.width, np.intp)
+        self.bin_of = np.zeros((self.width, CODES), np.uint8)
+        self._code_of = np.zeros((self.width, CODES), np.uint8)
+        used = [1]
+        for states, run in sorted(_digits(exclusive, cuts), reverse=True):
+            if min(used) * states > CODES:
+                used.append(1)
+            column = next(i for i, codes in enumerate(used) if codes * states <= CODES)
+            self._place(run, states, column, stride=used[column])
+            used[column] *= states
+        self.columns = len(used)
+
+    def _place(self, run: Sequence[int], states: int, column: int, stride: int) -> None:
+        """Make exclusive features one digit of a column's code; digit 0 means they are all zero."""
+        digit, first = np.arange(CODES) // stride % states, 1
+        for feature in run:
+            zero_bin, last_bin = np.searchsorted(self.thresholds[feature], [0.0, np.inf])
+            other_bins = np.delete(np.arange(last_bin + 1), zero_bin)
+            own_digits = first + np.arange(last_bin)
+            bin_of_digit = np.full(states, zero_bin)
+            bin_of_digit[own_digits] = other_bins
+            self.column[feature], self.bin_of[feature] = column, bin_of_digit[digit]
+            self._code_of[feature, other_bins] = own_digits * stride
+            first += last_bin
 
     @classmethod
-    def fit(cls, matrix: DataFrame, width: int, max_bins: int = MAX_BINS) -> Bins:
-        """Cut each feature at zero and at exact quantiles of its other values."""
-        entries = matrix.selectExpr("inline(arrays_zip(features.indices, features.values))")
-        values = cell_distribution(entries.toDF("position", "value").where("value != 0"), width)
-        shares = max_bins - 2
-        ends_share = (
-            f"(first_rank + copies) * {shares} DIV value_count > first_rank * {shares} DIV value_count"
+    def fit(cls, matrix: DataFrame, width: int) -> Bins:
+        entries = (
+            matrix.selectExpr("posexplode(arrays_zip(features.indices, features.values))")
+            .selectExpr("pos AS entry", "col.indices AS feature", "col.values AS value")
+            .where("value != 0")
         )
-        found = (
-            values.where("value IS NOT NULL")
-            .groupBy("position")
-            .agg(
-                F.expr(f"collect_list(IF({ends_share}, value, NULL))"),
-                F.expr("coalesce(max(IF(value < 0, value, NULL)), 0)"),
-            )
-        )
-        cuts = {
-            feature: sorted({*ends, last_negative, 0.0})[:-1]
-            for feature, ends, last_negative in found.collect()
-        }
-        return cls([cuts.get(feature, []) for feature in range(width)])
+        spark = matrix.sparkSession
+        return cls(*in_parallel(spark, lambda: _cuts(entries, width), lambda: _exclusive_features(entries)))
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        """The codes of matrix rows."""
+        codes = np.zeros((self.columns, len(x)), np.uint8)
+        for feature, values in enumerate(np.ascontiguousarray(x.T)):
+            rows = np.flatnonzero(values != 0)
+            bins = np.searchsorted(self.thresholds[feature], values[rows])
+            codes[self.column[feature], rows] += self._code_of[feature, bins]
+        return codes.T
 
     def encode(self, batches: Batches) -> Batches:
         """Rows of a training set as rows of `BINNED_SCHEMA`, without margins yet."""
         for rows, x in dense_batches(batches):
-            slots = np.empty(x.shape, self.slot_type)
-            for feature, uppers in enumerate(np.split(self.upper, self.first[1:])):
-                slots[:, feature] = self.first[feature] + np.searchsorted(uppers, x[:, feature])
-            listed = slots != self.zero
-            rows = rows.append_column("slots", pack_rows(listed.sum(axis=1), slots[listed]))
-            yield rows.append_column("margins", pa.repeat(b"", len(x)))
+            coded = rows.append_column("codes", pack_rows(self.codes(x)))
+            yield coded.append_column("margins", pa.repeat(b"", len(x)))
+
+    @cached_property
+    def _split_masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per column, which codes go left at each of its splits; and where each split stands."""
+        column = self.column[self.split_feature]
+        order = np.argsort(column, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order)) - np.searchsorted(column[order], column[order])
+        masks = np.zeros((self.columns, CODES, CODES))
+        masks[column, :, place] = self.bin_of[self.split_feature] <= self.split_bin[:, None]
+        return masks, column * CODES + place
+
+    def __getstate__(self) -> dict:
+        """The masks are quicker to work out again than to send with every pass."""
+        return {name: value for name, value in vars(self).items() if name != "_split_masks"}
+
+    def left_sums(self, histograms: np.ndarray, splits: slice | np.ndarray) -> np.ndarray:
+        """Sums of the rows that go left per channel, node and one of the candidate `splits`."""
+        goes_left, places = self._split_masks
+        channels, _, nodes, _ = histograms.shape
+        left = np.empty((channels, nodes, self.columns, CODES))
+        np.matmul(histograms, goes_left, out=left.swapaxes(1, 2))
+        return left.reshape(channels, nodes, self.columns * CODES).take(places[splits], 2, mode="clip")
 
     def decode(self, trees: Trees) -> Trees:
         """Trees that split on bin numbers as trees that split on the features' own values."""
-        inner = np.isfinite(trees.threshold)
-        slot = self.first[trees.feature] + np.where(inner, trees.threshold, 0).astype(int)
-        return replace(trees, threshold=np.where(inner, self.upper[slot], np.inf))
-
-
-class Shard:
-    """The binned rows that one task works on at a time.
-
-    Rows carry a *pair* of a gradient and a weight as one complex number, which lets NumPy add
-    both to a histogram in a single step.
-    """
-
-    def __init__(self, table: pa.Table, bins: Bins):
-        self.table, self.bins = table, bins
-        self.label = table["label"].to_numpy()
-        self._draw = table["draw"].to_numpy().view(np.uint64)
-        self._lengths, slots = unpack_rows(table["slots"], bins.slot_type)
-        # Rows are visited from short to long, so that little of their padding is ever read.
-        self.rows = np.argsort(self._lengths, kind="stable")
-        self._slots = np.full((len(table), self._lengths.max()), bins.slots, bins.slot_type)
-        self._slots[np.arange(self._slots.shape[1]) < self._lengths[:, None]] = slots
-
-        bin_number = (np.arange(bins.slots) - bins.first[bins.feature]).astype(np.uint8)
-        self.codes = np.tile(bin_number[bins.zero], (len(table), 1))
-        cell = np.repeat(np.arange(len(table)) * bins.width, self._lengths)
-        cell += bins.feature.take(slots)
-        self.codes.put(cell, bin_number.take(slots))
-
-    def stored_margins(self, models: int) -> np.ndarray:
-        """One column per model: the sum of its trees that were added into the table so far."""
-        _, margins = unpack_rows(self.table["margins"], np.float64)
-        return margins.reshape(-1, models) if len(margins) else np.zeros((len(self.table), models))
-
-    def uniform(self, seed: int) -> np.ndarray:
-        """A number in [0, 1) per row that depends only on the row's key and on `seed`."""
-        first, second = np.random.SeedSequence(seed).generate_state(2, np.uint64) | np.uint64(1)
-        mixed = self._draw * first
-        return ((mixed ^ (mixed >> np.uint64(32))) * second >> np.uint64(11)) / 2.0**53
-
-    def histograms(
-        self, rows: np.ndarray, node: np.ndarray, pairs: np.ndarray, nodes: int, counted: bool
-    ) -> np.ndarray:
-        """Sums per node and slot. The slots of zero stay empty: they hold all the rest."""
-        stride = self.bins.slots + 1
-        cells = (
-            (part, self._slots[rows[part], : self._lengths[rows[part][-1]]] + first[:, None])
-            for part in _parts(len(rows), self._slots.shape[1])
-            for first in [node[part] * stride]
-        )
-        return _add_up(cells, pairs, (nodes, stride), counted)[:, :, :-1]
-
-    def feature_histograms(
-        self,
-        rows: np.ndarray,
-        node: np.ndarray,
-        pairs: np.ndarray,
-        features: np.ndarray,
-        counted: bool,
-    ) -> np.ndarray:
-        """Sums per node and bin of the node's own `features`, each padded to the most bins."""
-        nodes, tried = features.shape
-        first = np.arange(nodes * tried).reshape(nodes, tried) * self.bins.most
-        cells = (
-            (part, first[at] + self.codes.take(features[at] + rows[part, None] * self.bins.width))
-            for part in _parts(len(rows), tried)
-            for at in [node[part]]
-        )
-        return _add_up(cells, pairs, (nodes, tried * self.bins.most), counted)
-
-
-def _parts(rows: int, entries_per_row: int) -> Iterator[slice]:
-    step = max(1, ENTRIES_AT_ONCE // max(entries_per_row, 1))
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def _add_up(
-    cells: Iterator[tuple[slice, np.ndarray]],
-    pairs: np.ndarray,
-    shape: tuple[int, int],
-    counted: bool,
-) -> np.ndarray:
-    """Gradients, weights and, if `counted`, rows, added up in the cells that each row lists."""
-    sums = np.zeros(shape, np.complex128)
-    counts = [np.zeros(shape)] if counted else []
-    for part, listed in cells:
-        np.add.at(sums.ravel(), listed.ravel(), np.repeat(pairs[part], listed.shape[1]))
-        for count in counts:
-            np.add.at(count.ravel(), listed.ravel(), 1.0)
-    return np.stack([sums.real, sums.imag, *counts])
+        last_bin = np.minimum(trees.threshold, CODES - 1).astype(int)
+        return replace(trees, threshold=self.thresholds[trees.feature, last_bin])

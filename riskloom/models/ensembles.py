@@ -23,17 +23,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import pack_rows
+from riskloom.functions.batches import Batches, pack_rows
 from riskloom.functions.scalar import constants
-from riskloom.models.binning import BINNED_SCHEMA, Bins, Shard
+from riskloom.models.binning import BINNED_SCHEMA, Bins
 from riskloom.models.learners import Learner, TreeSettings
-from riskloom.models.passes import PARTIALS, Batches, contents, message, run_pass
+from riskloom.models.passes import PARTIALS, contents, message, run_pass
+from riskloom.models.shard import Shard
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import TreeModel, Trees
 from riskloom.runtime import ScratchTable
 
-# A shard holds a byte per row and feature, so a very wide matrix gets fewer rows per shard.
-MAX_SHARD_CELLS = 1 << 27
+# Bounds the codes of a shard, so that a very wide matrix gets fewer rows per shard.
+MAX_SHARD_BYTES = 64 << 20
 # Margins are stored anew once tasks spend this many steps a pass walking finished trees.
 MAX_WALK_STEPS = 4_000_000
 TASKS_PER_CORE = 3
@@ -83,8 +84,8 @@ class _BinnedRows:
             for column, index in enumerate(stored):
                 if index in learners:
                     margins[:, column] = learners[index].margins(shard, stored[index])
-            cells = pack_rows(np.full(len(margins), len(stored)), margins)
-            yield from shard.table.drop_columns("margins").append_column("margins", cells).to_batches()
+            others = shard.table.drop_columns("margins")
+            yield from others.append_column("margins", pack_rows(margins)).to_batches()
 
 
 def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
@@ -98,7 +99,7 @@ def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows
     grown: Grown = {index: (learner, []) for index, learner in enumerate(learners)}
     active = dict(enumerate(learners))
 
-    table = ScratchTable(data.rows.mapInArrow(data.bins.encode, BINNED_SCHEMA))
+    table = ScratchTable(data.rows.mapInArrow(data.bins.encode, BINNED_SCHEMA), cached=True)
     try:
         while active:
             size = sum(learner.sums_size(data.bins) for learner in active.values())
@@ -110,7 +111,8 @@ def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows
             store_margins = levels * data.size() / data.partitions > MAX_WALK_STEPS * len(walking) > 0
             if store_margins:
                 update = partial(reader.with_new_margins, walking)
-                outdated, table = table, ScratchTable(table.rows.mapInArrow(update, BINNED_SCHEMA))
+                updated = table.rows.mapInArrow(update, BINNED_SCHEMA)
+                outdated, table = table, ScratchTable(updated, cached=True)
                 outdated.drop()
             for index, learner in advanced.items():
                 if store_margins or index not in walking:
@@ -176,7 +178,7 @@ def fit_ensembles(
         learners += own
         costs += [settings.cost() / len(own)] * len(own)
 
-    shard_rows = min(data.max_task_rows, MAX_SHARD_CELLS // data.width)
+    shard_rows = min(data.max_task_rows, MAX_SHARD_BYTES // data.bins.columns)
     if all(held_out is not None and data.size(held_out) <= shard_rows for _, held_out in fits):
         grown = _grow_on_small_folds(data, learners, costs)
     else:

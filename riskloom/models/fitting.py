@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.batches import dense_batches
+from riskloom.functions.batches import Batches, dense_batches
 from riskloom.models.ensembles import fit_ensembles
 from riskloom.models.learners import TreeSettings
 from riskloom.models.linear import LinearModel, Logistic, fit_logistic
 from riskloom.models.mllib import Mllib, MllibModel
-from riskloom.models.passes import Batches
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import TreeModel
 from riskloom.operators.metrics import CUTOFF

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.models.binning import Bins, Shard
+from riskloom.functions.batches import slices
+from riskloom.models.binning import CODES, Bins
+from riskloom.models.shard import Shard
 from riskloom.models.trees import Trees
 from riskloom.operators.labels import balanced_weights
 
@@ -25,12 +27,14 @@ NODE = np.dtype(
         ("left", np.int32),
         ("depth", np.int32),
         ("gain", np.float64),
-        ("sums", np.float64, 2),
+        ("sums", np.float64, 3),
     ]
 )
 # Bounds the histograms of a tree in one pass; further leaves wait for the next.
 MAX_OPEN_LEAVES = 512
 NEGLIGIBLE = 1e-9
+# Candidate splits rated at once; few enough for the processor's cache.
+GAINS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -86,86 +90,85 @@ class GrowingTree:
 
     def sums_size(self, bins: Bins) -> int:
         """How many numbers `measure` returns."""
-        return 3 * len(self.nodes) + (2 + self.counted) * len(self.open) * self._candidates(bins)
+        return 3 * len(self.nodes) + math.prod(self._histogram_shape(bins))
 
     def measure(self, shard: Shard, rows: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
         """The sums of `rows` in every leaf, and their histograms in the open ones."""
         size = len(self.nodes)
-        leaf = self.with_values(np.empty(0)).leaves(shard.codes, rows).ravel()
+        leaf = shard.router(self.with_values(np.empty(0)))(rows).ravel()
         totals = [np.bincount(leaf, amount, size) for amount in (pairs.real, pairs.imag, None)]
         place = np.full(size, -1)
         place[self.open] = np.arange(len(self.open))
         node = place.take(leaf)
-        inside = node >= 0
-        return [*totals, self._histograms(shard, rows[inside], node[inside], pairs[inside]).ravel()]
+        inside = np.flatnonzero(node >= 0)
+        return [*totals, *self._histograms(shard, rows[inside], node[inside], pairs[inside])]
 
     def grow(self, sums: np.ndarray, bins: Bins) -> None:
         """Refresh the leaves' sums and split each open leaf where it gains most."""
         opened, size = self.open, len(self.nodes)
         totals = sums[: 3 * size].reshape(3, size)
-        histograms = sums[3 * size :].reshape(2 + self.counted, len(opened), self._candidates(bins))
-        left = self._left_sums(histograms, totals[: len(histograms), opened, None], bins)
+        left, features, last_bins = self._splits(
+            sums[3 * size :].reshape(self._histogram_shape(bins)), bins
+        )
         self._weigh(totals, left)
-        self.nodes["sums"] = totals[:ROWS].T
-
-        gains = self._gains(left, totals[:, opened, None], bins)
-        best, each = gains.argmax(axis=1), np.arange(len(opened))
-        feature, bin_number = self._split_at(best, bins)
-        gain = gains[each, best]
-        chosen = gain > max(self.limits.min_gain, NEGLIGIBLE)
-        self.waiting = self.waiting[len(opened) :]
-
-        parents = opened[chosen]
-        self.nodes["feature"][parents] = feature[chosen]
-        self.nodes["bin"][parents] = bin_number[chosen]
+        self.nodes["sums"] = totals.T
+
+        best, gain = np.zeros(len(opened), int), np.zeros(len(opened))
+        for some in slices(len(opened), GAINS_AT_ONCE // left.shape[2]):
+            best[some], gain[some] = self._best_splits(left[:, some], totals[:, opened[some], None])
+        chosen = np.flatnonzero(gain > max(self.limits.min_gain, NEGLIGIBLE))
+        parents, best = opened[chosen], best[chosen]
+        self.nodes["feature"][parents] = np.broadcast_to(features, left.shape[1:])[chosen, best]
+        self.nodes["bin"][parents] = last_bins[best]
         self.nodes["gain"][parents] = gain[chosen]
-        self._add_children(parents, left[:ROWS, each, best].T[chosen])
+        self.waiting = self.waiting[len(opened) :]
+        self._add_children(parents, left[:, chosen, best].T)
         if self.limits.max_leaves and len(self.nodes) >= 2 * self.limits.max_leaves:
             self._keep_best_splits()
 
-    def _candidates(self, bins: Bins) -> int:
-        return bins.slots
+    def _histogram_shape(self, bins: Bins) -> tuple[int, ...]:
+        return 2 + self.counted, bins.columns, len(self.open), CODES
 
-    def _histograms(self, shard: Shard, rows, node, pairs) -> np.ndarray:
-        return shard.histograms(rows, node, pairs, len(self.open), self.counted)
+    def _histograms(self, shard: Shard, *rows_nodes_pairs: np.ndarray) -> list[np.ndarray]:
+        return shard.histograms(*rows_nodes_pairs, len(self.open), self.counted)
 
-    def _left_sums(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> np.ndarray:
-        """Per open leaf and candidate split, the sums of the rows that would go left."""
-        histograms[:, :, bins.zero] = totals - np.add.reduceat(histograms, bins.first, axis=2)
-        # Every feature adds up to the leaf's totals, so taking them off restarts the running sum.
-        histograms[:, :, bins.first[1:]] -= totals
-        return np.cumsum(histograms, axis=2, out=histograms)
+    def _splits(self, histograms: np.ndarray, bins: Bins) -> tuple[np.ndarray, ...]:
+        """The candidate splits: their sums on the left per open leaf, feature and last left bin."""
+        usable = slice(None)
+        if self.limits.feature_share < 1:
+            order = np.random.default_rng(self.seed).permutation(bins.width)[bins.split_feature]
+            usable = order < max(self.limits.feature_share * bins.width, order.min() + 1)
+        return bins.left_sums(histograms, usable), bins.split_feature[usable], bins.split_bin[usable]
 
     def _weigh(self, totals: np.ndarray, left: np.ndarray) -> None:
         """Adjust the sums in place by weights that are known only once all rows are counted."""
 
-    def _split_at(self, candidates: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-        feature = bins.feature[candidates]
-        return feature, candidates - bins.first[feature]
-
     def _may_split(self, leaves: np.ndarray) -> np.ndarray:
-        return leaves["depth"] < (self.limits.max_depth or np.inf)
+        limits, (_, weight, rows) = self.limits, leaves["sums"].T
+        large = (weight >= 2 * limits.min_leaf_weight) & (rows >= 2 * limits.min_leaf_rows)
+        return large & (leaves["depth"] < (limits.max_depth or np.inf))
 
-    def _gains(self, left: np.ndarray, totals: np.ndarray, bins: Bins) -> np.ndarray:
-        """The gain of every candidate split; none is positive where a limit forbids the split."""
+    def _best_splits(self, left: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's best candidate and its gain, which is not positive if none is allowed."""
         limits, right = self.limits, totals[: len(left)] - left
         allowed = np.minimum(left[WEIGHT], right[WEIGHT]) >= limits.min_leaf_weight
-        allowed &= totals[ROWS] >= limits.min_split_rows
         if self.counted:
             allowed &= np.minimum(left[ROWS], right[ROWS]) >= limits.min_leaf_rows
-        if limits.feature_share < 1:
-            order = np.random.default_rng(self.seed).permutation(bins.width)
-            allowed &= (order < limits.feature_share * bins.width)[bins.feature]
 
         def fit(sums: np.ndarray) -> np.ndarray:
-            return sums[GRADIENT] ** 2 / np.maximum(sums[WEIGHT] + limits.penalty, NEGLIGIBLE)
+            return sums[GRADIENT] ** 2 / (sums[WEIGHT] + (limits.penalty or NEGLIGIBLE**2))
 
-        return (fit(left) + fit(right)) * allowed - fit(totals)
+        fits = (fit(left) + fit(right)) * allowed
+        gain = fits.max(axis=1) - fit(totals).ravel()
+        return fits.argmax(axis=1), gain * (totals[ROWS].ravel() >= limits.min_split_rows)
 
     def _add_children(self, parents: np.ndarray, left_sums: np.ndarray) -> None:
+        """Where rows are not counted per split, children have their parent's until measured."""
         children = _new_leaves(len(self.nodes), np.repeat(self.nodes["depth"][parents] + 1, 2))
-        children["sums"][0::2] = left_sums
-        children["sums"][1::2] = self.nodes["sums"][parents] - left_sums
+        children["sums"] = np.repeat(self.nodes["sums"][parents], 2, axis=0)
+        known = children["sums"][:, : left_sums.shape[1]]
+        known[0::2] = left_sums
+        known[1::2] -= left_sums
         self.nodes["left"][parents] = children["left"][0::2]
         self.nodes = np.concatenate([self.nodes, children], dtype=NODE)
         self.waiting = np.concatenate([self.waiting, children["left"][self._may_split(children)]])
@@ -214,14 +217,16 @@ class ForestTree(GrowingTree):
         order = random.random((len(self.open), bins.width)).argpartition(tried - 1, axis=1)
         return np.sort(order[:, :tried], axis=1)
 
-    def _candidates(self, bins: Bins) -> int:
-        return math.isqrt(bins.width) * bins.most
+    def _histogram_shape(self, bins: Bins) -> tuple[int, ...]:
+        return 2 + self.counted, len(self.open), math.isqrt(bins.width) * CODES
 
-    def _histograms(self, shard: Shard, rows, node, pairs) -> np.ndarray:
-        return shard.feature_histograms(rows, node, pairs, self._features(shard.bins), self.counted)
+    def _histograms(self, shard: Shard, *rows_nodes_pairs: np.ndarray) -> list[np.ndarray]:
+        return shard.feature_histograms(*rows_nodes_pairs, self._features(shard.bins), self.counted)
 
-    def _left_sums(self, histograms: np.ndarray, totals: np.ndarray, bins: Bins) -> np.ndarray:
-        return histograms.reshape(-1, bins.most).cumsum(axis=1).reshape(histograms.shape)
+    def _splits(self, histograms: np.ndarray, bins: Bins) -> tuple[np.ndarray, ...]:
+        left = histograms.reshape(-1, CODES) @ np.tri(CODES).T
+        last_bins = np.arange(histograms.shape[2]) % CODES
+        return left.reshape(histograms.shape), self._features(bins).repeat(CODES, axis=1), last_bins
 
     def _weigh(self, totals: np.ndarray, left: np.ndarray) -> None:
         positives, rows = totals[:ROWS].sum(axis=1)
@@ -231,11 +236,7 @@ class ForestTree(GrowingTree):
             sums[GRADIENT] *= weights[1]
             sums[WEIGHT] = sums[GRADIENT] + negatives
 
-    def _split_at(self, candidates: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
-        choice, bin_number = np.divmod(candidates, bins.most)
-        return self._features(bins)[np.arange(len(choice)), choice], bin_number
-
     def _may_split(self, leaves: np.ndarray) -> np.ndarray:
-        positive, weight = leaves["sums"].T
+        positive, weight, _ = leaves["sums"].T
         mixed = np.minimum(positive, weight - positive) > NEGLIGIBLE * weight
         return super()._may_split(leaves) & mixed

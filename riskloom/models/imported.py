@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql_text
-from riskloom.functions.batches import dense_batches
+from riskloom.functions.batches import Batches, dense_batches
 from riskloom.functions.scalar import constants, sigmoid
 from riskloom.models.importance import waterfall
-from riskloom.models.passes import Batches
 from riskloom.models.trees import NODE_TYPES, TreeModel, Trees
 from riskloom.operators.columns import melt, numeric_columns, text_columns
-from riskloom.runtime import collect_at_most, ship_package
+from riskloom.runtime import collect_at_most, ship_package, spread
 
 MAX_TERMS = 10_000
 MAX_NODES = 2_000_000
@@ -107,7 +106,7 @@ class TermModel:
             for term, value, mean in zip(self.terms, self._inputs(df), means)
         )
         steps = F.expr(f"CAST({contributions} AS array<double>)")
-        return waterfall(df, [key], steps, F.lit(base_value), top).select(
+        return waterfall(spread(df), [key], steps, F.lit(base_value), top).select(
             key,
             "reason_rank",
             self._of_term("term_id", "bigint"),
@@ -159,7 +158,8 @@ class NamedTrees:
     def inputs(self, df: DataFrame, key: str) -> DataFrame:
         """The key, and the cells that the model reads as the array ``features``."""
         cells = sql_text.array(_numbers_by_name(df, self.features))
-        return df.selectExpr(sql_text.quote(key), f"CAST({cells} AS array<double>) AS features")
+        features = f"CAST({cells} AS array<double>) AS features"
+        return spread(df.selectExpr(sql_text.quote(key), features))
 
     def score(self, df: DataFrame, key: str, decision: str) -> DataFrame:
         """The key, ``margin``, ``probability`` and a 0/1 `decision`. Also runs on a stream."""

@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from riskloom.functions.batches import expit
-from riskloom.models.binning import Bins, Shard
+from riskloom.models.binning import Bins
 from riskloom.models.growing import NEGLIGIBLE, ForestTree, GrowingTree, Limits
+from riskloom.models.shard import Shard
 from riskloom.models.trees import TreeModel, Trees
 from riskloom.operators.labels import balanced_weights
 
@@ -55,7 +56,7 @@ class Learner(ABC):
         """The sum of all finished trees for every row."""
         if not (self.uses_margins and self.finished):
             return stored
-        return stored + Trees.join(self.finished).predict(shard.codes)
+        return stored + shard.predict(Trees.join(self.finished))
 
     def measure(self, shard: Shard, margins: np.ndarray) -> np.ndarray:
         """What one shard adds to the sums of the next step."""
@@ -150,14 +151,14 @@ class _Booster(Learner):
         for tree in self.growing:
             rows = shard.rows
             if self.settings.row_share < 1:
-                rows = rows[shard.uniform(tree.seed)[rows] < self.settings.row_share]
+                rows = np.flatnonzero(shard.uniform(tree.seed) < self.settings.row_share)
             yield tree, rows, pairs[rows]
 
     def _harvest(self) -> None:
         # One tree per pass: the sums of any other were taken without this one in the margins.
         tree = next((tree for tree in self.growing if tree.grown), None)
         if tree:
-            gradient, curvature = tree.nodes["sums"].T
+            gradient, curvature, _ = tree.nodes["sums"].T
             damped = np.maximum(curvature, self.limits.min_leaf_weight) + self.limits.penalty
             self.finished.append(tree.with_values(self.settings.learning_rate * gradient / damped))
             self.growing.remove(tree)
@@ -227,11 +228,11 @@ class _AdaBooster(Learner):
 
     def _samples(self, shard: Shard, margins: np.ndarray) -> Iterator[Sample]:
         weight = np.exp((0.5 - shard.label) * margins - self.log_mean_weight)
-        yield self.growing[0], shard.rows, _pairs(weight * shard.label, weight)[shard.rows]
+        yield self.growing[0], shard.rows, _pairs(weight * shard.label, weight)
 
     def _harvest(self) -> None:
         tree = self.growing.pop()
-        positive, weight = tree.nodes["sums"].T
+        positive, weight, _ = tree.nodes["sums"].T
         wrong = np.minimum(positive, weight - positive)
         error = max(0.0, float(wrong[-2:].sum() / weight[0]))
         if error >= 0.5:
@@ -296,7 +297,7 @@ class _ForestPart(Learner):
     def _harvest(self) -> None:
         for tree in self.growing:
             if tree.grown:
-                positive, weight = tree.nodes["sums"].T
+                positive, weight, _ = tree.nodes["sums"].T
                 self.finished.append(tree.with_values(positive / np.maximum(weight, NEGLIGIBLE)))
         self.growing = [tree for tree in self.growing if not tree.grown]
 

@@ -15,9 +15,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import dense_batches, expit
+from riskloom.functions.batches import Batches, dense_batches, expit
 from riskloom.models.mllib import with_vectors
-from riskloom.models.passes import Batches, run_pass
+from riskloom.models.passes import run_pass
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators.labels import balanced_weights
 

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from riskloom.functions.batches import Batches
+
 State = TypeVar("State")
-Batches = Iterator[pa.RecordBatch]
 
 # No task adds up the partial sums of more tasks than this; more of them are merged in levels.
 FAN_IN = 64
@@ -58,7 +59,7 @@ def _totals(partials: Iterable[pa.RecordBatch]) -> dict[tuple[int, int], np.ndar
     for model, source, (size, filled, values) in contents(partials):
         if (model, source) not in totals:
             totals[model, source] = np.zeros(size)
-        np.add.at(totals[model, source], np.flatnonzero(np.unpackbits(filled).view(bool)), values)
+        totals[model, source][np.flatnonzero(np.unpackbits(filled).view(bool))] += values
     return totals
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -49,28 +50,34 @@ class Trees:
         }
         return cls(depth=max((part.depth for part in parts), default=0), **joined)
 
+    @cached_property
+    def _sends_nulls_right(self) -> bool:
+        return not self.missing_left.all()
+
     def leaves(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of the given `rows` of `x` reaches in each tree."""
         cells, row_starts = x.ravel(), rows[:, None] * x.shape[1]
-        nulls_may_go_right = not self.missing_left.all()
         node = np.tile(self.roots, (len(rows), 1))
         for _ in range(self.depth):
-            cell = cells.take(row_starts + self.feature.take(node))
-            right = cell > self.threshold.take(node)
-            if nulls_may_go_right:
-                right |= np.isnan(cell) & ~self.missing_left.take(node)
-            node = self.left.take(node) + right
+            cell = cells[row_starts + self.feature[node]]
+            right = cell > self.threshold[node]
+            if self._sends_nulls_right:
+                right |= np.isnan(cell) & ~self.missing_left[node]
+            node = self.left[node] + right
         return node
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """The sum of the leaf values of each row."""
+    def add_up(self, leaves_of: Callable[[np.ndarray], np.ndarray], row_count: int) -> np.ndarray:
+        """The sum of each row's leaf values, given a way to find the leaves of some rows."""
         step = max(64, WALKS_AT_ONCE // max(len(self.roots), 1))
-        sums = np.zeros(len(x))
-        for start in range(0, len(x), step):
-            rows = np.arange(start, min(start + step, len(x)))
-            sums[rows] = self.value.take(self.leaves(x, rows)).sum(axis=1)
+        sums = np.zeros(row_count)
+        for start in range(0, row_count, step):
+            rows = np.arange(start, min(start + step, row_count))
+            sums[rows] = self.value[leaves_of(rows)].sum(axis=1)
         return sums
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.add_up(partial(self.leaves, np.ascontiguousarray(x)), len(x))
+
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:

@@ -37,9 +37,9 @@ class Clip:
     lower: float | None
     upper: float | None
 
-    def sql(self, value: str) -> str:
+    def sql(self, value: str, nullable: bool = True) -> str:
         clipped = f"least(greatest({value}, {literal(self.lower)}), {literal(self.upper)})"
-        return f"IF({value} IS NULL, NULL, {clipped})"
+        return f"IF({value} IS NULL, NULL, {clipped})" if nullable else clipped
 
 
 @dataclass(frozen=True)

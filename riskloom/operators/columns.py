@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from riskloom.functions import sql_text
 from riskloom.functions.scalar import constants
+from riskloom.runtime import spread
 
 
 def _columns_of(df: DataFrame, types: tuple[type, ...], exclude: Iterable[str]) -> list[str]:
@@ -61,7 +62,7 @@ def melt(df: DataFrame, keep: Sequence[str], dtype: str, cells: Sequence[str]) -
     packed = df.selectExpr(*kept, f"CAST({sql_text.array(cells)} AS array<{dtype}>) AS _cells")
     # The outer form spares a filter on the array's size, which would build the array twice.
     explode = "posexplode_outer" if cells else "posexplode"
-    return packed.selectExpr(*kept, f"{explode}(_cells) AS (position, value)")
+    return spread(packed).selectExpr(*kept, f"{explode}(_cells) AS (position, value)")
 
 
 def number_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -54,10 +54,11 @@ class NumericFeature:
     scale: float
 
     def sql(self, clip: bool) -> str:
-        value = sql_text.number(self.column)
+        # The fill lies between the bounds, so it makes no difference that it comes first.
+        value = Fill(self.fill_value).sql(sql_text.number(self.column))
         if clip:
-            value = Clip(self.lower_bound, self.upper_bound).sql(value)
-        return Scale(self.center, self.scale).sql(Fill(self.fill_value).sql(value))
+            value = Clip(self.lower_bound, self.upper_bound).sql(value, nullable=False)
+        return Scale(self.center, self.scale).sql(value)
 
 
 def _numeric_statistics(

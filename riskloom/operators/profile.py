@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
 from riskloom.functions.scalar import constants, percent
-from riskloom.operators.columns import melt, name_columns, numeric_columns, text_cells
+from riskloom.operators.columns import name_columns, numeric_columns, text_cells
 from riskloom.operators.ranking import top_rows
 
 WIDE_TABLE_COLUMNS = 32
@@ -37,20 +37,16 @@ def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
         else f"named_struct('number_value', double(NULL), 'text_value', string({quoted}))"
         for name, quoted in zip(df.columns, map(sql_text.quote, df.columns))
     ]
-    first = df.orderBy(key).limit(rows)
-    numbered = first.withColumn("_row_no", F.row_number().over(Window.orderBy(key)))
-    melted = melt(numbered, ["_row_no"], "struct<number_value: double, text_value: string>", cells)
-    return name_columns(melted.selectExpr("_row_no AS row_no", "position", "value.*"), df.columns)
+    first = df.orderBy(key).limit(rows).selectExpr(
+        f"row_number() OVER (ORDER BY {sql_text.quote(key)}) AS row_no",
+        f"{sql_text.array(cells)} AS cells",
+    )
+    melted = first.selectExpr("row_no", "posexplode_outer(cells) AS (position, cell)")
+    return name_columns(melted.select("row_no", "position", "cell.*"), df.columns)
 
 
 def _possible_twins(df: DataFrame) -> DataFrame:
-    """A superset of the rows that have a twin.
-
-    Shuffling 8-byte hashes first usually shows that next to none of a wide table's rows need to
-    be shuffled at all. If many hashes repeat, all rows are compared.
-    """
-    if len(df.columns) < WIDE_TABLE_COLUMNS:
-        return df
+    """A superset of the rows that have a twin: those with a repeated hash, or all if many have."""
     row_hash = f"xxhash64({', '.join(map(sql_text.quote, df.columns))})"
     repeated = df.groupBy(F.expr(row_hash)).count().where("count > 1")
     suspects = [f"{row[0]}L" for row in repeated.take(MAX_SUSPECT_HASHES + 1)]
@@ -60,12 +56,16 @@ def _possible_twins(df: DataFrame) -> DataFrame:
 
 
 def duplicates(df: DataFrame) -> DataFrame:
-    """One row: how many rows equal another in every column, the first copy included."""
-    copies = _possible_twins(df).groupBy(*map(sql_text.quote, df.columns))
-    twins = copies.agg(F.count("*").alias("_copies")).where("_copies > 1")
-    counts = df.selectExpr("1L AS rows", "0L AS twins").union(twins.selectExpr("0L", "_copies"))
-    totals = counts.selectExpr(
-        "coalesce(sum(rows), 0) AS row_count", "coalesce(sum(twins), 0) AS duplicate_count"
+    """One row: how many rows equal another in every column, the first copy included.
+
+    A wide table shuffles 8-byte hashes first, which usually spares shuffling its rows.
+    """
+    compared, rows = df, "coalesce(sum(_copies), 0)"
+    if len(df.columns) >= WIDE_TABLE_COLUMNS:
+        compared, rows = _possible_twins(df), f"{df.count()}L"
+    copies = compared.groupBy(*map(sql_text.quote, df.columns)).agg(F.count("*").alias("_copies"))
+    totals = copies.selectExpr(
+        f"{rows} AS row_count", "coalesce(sum(IF(_copies > 1, _copies, 0)), 0) AS duplicate_count"
     )
     return totals.withColumn("duplicate_pct", percent(F.col("duplicate_count"), F.col("row_count")))
 

@@ -50,9 +50,10 @@ def running_totals(
     return (
         ranged.withColumn("_carried", F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
+        .repartitionById(ranged.rdd.getNumPartitions() or 1, "_range")
         .withColumns(through | totals)
         .where(~F.col("_carried"))
-        .drop("_range", "_carried")
+        .select(*df.columns, *through, *totals)
     )
 
 

@@ -12,7 +12,7 @@ from riskloom.operators.joins import having_key
 from riskloom.operators.rollup import finish, maximum, merge_tallies, rollup, tally
 from riskloom.plans.history import BUREAU_FEATURES, LOAN_FEATURES, attach_loan_features
 from riskloom.plans.layout import APPLICANT, LOAN, Outputs
-from riskloom.runtime import checkpoint, in_parallel
+from riskloom.runtime import in_parallel
 from riskloom.sources import files
 from riskloom.sources.csv_lines import LineSchema, infer_schemas
 from riskloom.sources.keyed_table import KeyedTable
@@ -84,7 +84,7 @@ class BureauFeatureStore:
         )
         all_loans, all_months = self._stored("loans", loans), self._stored("months", months)
         if self.features.exists():
-            all_loans = checkpoint(_affected_loans(all_loans, all_months, delivery))
+            all_loans = _affected_loans(all_loans, all_months, delivery)
             all_months = having_key(all_months, all_loans, LOAN)
         tallies = merge_tallies(all_months, LOAN, DATED_LOAN_FEATURES)
         summaries = finish(tallies, LOAN, DATED_LOAN_FEATURES)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import require_columns, stack
+from riskloom.operators.joins import attach
 from riskloom.operators.splits import holdout_split
-from riskloom.plans.history import HISTORY_COLUMNS, PREVIOUS_AMOUNTS, History
+from riskloom.plans.history import HISTORY_COLUMNS, PREVIOUS_AMOUNTS, PREVIOUS_SUFFIX, History
 from riskloom.plans.layout import (
     APPLICANT,
     HISTORY_TABLES,
@@ -19,7 +20,7 @@ from riskloom.plans.layout import (
     SPLITS,
     Outputs,
 )
-from riskloom.runtime import in_parallel
+from riskloom.runtime import ScratchTable, in_parallel
 from riskloom.sources.csv_files import infer_types, read_csv_text, with_types
 from riskloom.sources.tables import read_tables, replace_table
 
@@ -69,28 +70,25 @@ def with_split(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("split", holdout_split(labelled, APPLICANT))
 
 
-def enrich(labelled: DataFrame, new: DataFrame, *history: DataFrame) -> DataFrame:
-    """All applications with their ``split`` and history features, from one set of joins."""
-    to_score = new.withColumn("split", F.lit("test"))
-    applications = with_split(labelled).unionByName(to_score, allowMissingColumns=True)
-    return History(*history).attach_to(applications)
-
-
 def write_splits(raw_tables: list[DataFrame], out_dir: str) -> DataFrame:
     """Store the three splits, replacing earlier ones; returns their ids, labels and new features."""
-    applications = enrich(*raw_tables).persist()
+    labelled, new, *history = raw_tables
+    spark = labelled.sparkSession
+    rolled_up, split_of_row = in_parallel(
+        spark,
+        lambda: ScratchTable(History(*history).features()),
+        lambda: holdout_split(labelled, APPLICANT),
+    )
 
     def write(split: str) -> DataFrame:
-        label = [] if split == "test" else [LABEL]
-        rows = applications.where(F.col("split") == split).drop("split")
-        stored = replace_table(rows if label else rows.drop(LABEL), Outputs(out_dir).split(split))
+        rows, label = (new, []) if split == "test" else (labelled.where(split_of_row == split), [LABEL])
+        enriched = attach(rows, rolled_up.rows, APPLICANT, PREVIOUS_SUFFIX)
+        stored = replace_table(enriched, Outputs(out_dir).split(split))
         return stored.select(APPLICANT, *label, *HISTORY_COLUMNS)
 
-    try:
-        stored = in_parallel(applications.sparkSession, *[partial(write, s) for s in SPLITS])
-    finally:
-        applications.unpersist()
-    return stack(dict(zip(SPLITS, stored)), "split")
+    with rolled_up:
+        tables = in_parallel(spark, *[partial(write, split) for split in SPLITS])
+    return stack(dict(zip(SPLITS, tables)), "split")
 
 
 def ingest_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
@@ -105,5 +103,8 @@ def ingest_parquet(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's split, label and 20 history features, without storing anything."""
-    applications = enrich(*read_tables(spark, data_dir, RAW_TABLES))
-    return applications.select("split", APPLICANT, LABEL, *HISTORY_COLUMNS)
+    labelled, new, *history = read_tables(spark, data_dir, RAW_TABLES)
+    applications = with_split(labelled.select(APPLICANT, LABEL)).unionByName(
+        new.select(APPLICANT, F.lit("test").alias("split")), allowMissingColumns=True
+    )
+    return History(*history).attach_to(applications.select("split", APPLICANT, LABEL))

@@ -12,7 +12,7 @@ from riskloom.operators.preprocessor import Preprocessor
 from riskloom.plans.history import History
 from riskloom.plans.ingest import ingest_parquet, with_split
 from riskloom.plans.layout import APPLICANT, LABEL, SPLITS, Outputs, labelled_applications
-from riskloom.runtime import checkpoint, in_parallel
+from riskloom.runtime import ScratchTable, in_parallel
 from riskloom.sources.tables import replace_table
 
 
@@ -40,7 +40,7 @@ class LabelledMatrices:
             lambda: History.read(spark, data_dir),
             lambda: with_split(labelled_applications(spark, data_dir)),
         )
-        applications = checkpoint(history.attach_to(labelled))
+        applications = ScratchTable(history.attach_to(labelled)).rows
         train = applications.where("split = 'train'").drop("split")
         valid = applications.where("split = 'valid'")
         fitted = _fit(train)

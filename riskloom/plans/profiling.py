@@ -174,8 +174,5 @@ def write_exploratory_report(applications: DataFrame, out_dir: str) -> DataFrame
 
 def profile_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """The exploratory report on ``application_train.csv``, which is parsed only once for it."""
-    typed = ScratchTable(read_csv(spark, f"{csv_dir}/application_train.csv"))
-    try:
-        return write_exploratory_report(typed.rows, out_dir)
-    finally:
-        typed.drop()
+    with ScratchTable(read_csv(spark, f"{csv_dir}/application_train.csv")) as applications:
+        return write_exploratory_report(applications, out_dir)

@@ -77,12 +77,13 @@ PREVIEW_ROWS = f"""
 
 DESCRIBE_COLUMNS = f"""
     SELECT column_name, count(text) AS value_count, count(*) - count(text) AS null_count,
-        avg(number) AS mean, stddev_samp(number) AS std, min(number) AS min_value,
+        avg(number) AS mean, stddev_samp(number - lowest) AS std, min(number) AS min_value,
         {nearest("0.25")} AS q25, {nearest("0.5")} AS q50, {nearest("0.75")} AS q75,
         max(number) AS max_value, median(number) AS median,
         min(text) FILTER (dtype = 'string') AS min_text,
         max(text) FILTER (dtype = 'string') AS max_text
-    FROM {TRAIN_CELLS} GROUP BY column_name
+    FROM (SELECT *, min(number) OVER (PARTITION BY column_name) AS lowest FROM {TRAIN_CELLS})
+    GROUP BY column_name
 """
 
 CLASS_DISTRIBUTION = """

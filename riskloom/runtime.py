@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# The usual size of a Parquet row group, and the least stored bytes that are worth a task.
+ROW_GROUP_BYTES = 128 << 20
+MIN_SPREAD_BYTES = 192 << 10
+
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -67,18 +72,48 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """A cached Parquet copy of a DataFrame in a new shared folder, for jobs that read it often."""
-
-    def __init__(self, df: DataFrame):
-        self._path = new_folder(df.sparkSession, "scratch")
-        df.write.parquet(self._path)
-        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._path).persist()
+    """A Parquet copy of a DataFrame in a new shared folder, for jobs that read it often.
+
+    Unlike a checkpoint it is compressed and read by column. It is removed by `drop`, at the end
+    of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, df: DataFrame, cached: bool = False):
+        spark = df.sparkSession
+        path = new_folder(spark, "scratch")
+        df.write.parquet(path)
+        self._file_system, self._folder = files.locate(spark, path)
+        self._file_system.deleteOnExit(self._folder)
+        self.rows = spark.read.schema(df.schema).parquet(path)
+        if cached:
+            self.rows.persist()
 
     def drop(self) -> None:
-        """Release the cache and remove the folder that this object made."""
         self.rows.unpersist()
-        file_system, location = files.locate(self.rows.sparkSession, self._path)
-        file_system.delete(location, True)
+        self._file_system.delete(self._folder, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.drop()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a few Parquet files out to all cores, ahead of heavy work per row.
+
+    One task reads a whole row group, so a modest table would leave most cores idle. A table large
+    enough to have a row group for every core is returned as it is, and is never shuffled for this.
+    """
+    if df.isStreaming:
+        return df
+    spark, paths = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(paths) <= cores or not all(path.endswith(".parquet") for path in paths):
+        return df
+    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    return df.repartition(tasks) if len(paths) + size / ROW_GROUP_BYTES < tasks / 2 else df
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -16,34 +16,35 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import csv_text
 from riskloom.functions.scalar import constants
-from riskloom.runtime import in_parallel
+from riskloom.runtime import in_parallel, spread
 from riskloom.sources.tables import replace_table
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
 VERDICTS = ("ok", "bad_shape", "bad_number", "missing_key")
 
 
+def _fields(lines: DataFrame) -> DataFrame:
+    """One row per field of a well-formed line, with the line's number of fields as ``width``."""
+    split = lines.select("file_name", csv_text.split_record(F.col("line_text")).alias("fields"))
+    fields = split.selectExpr("file_name", "size(fields) AS width", "posexplode_outer(fields)")
+    return fields.where("pos IS NOT NULL").select(
+        "file_name",
+        "width",
+        (F.col("pos") + 1).alias("column_no"),
+        csv_text.unwrap(F.col("col")).alias("text"),
+    )
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, type, values and nulls over all well-formed records.
 
     Records are summarized by their number of fields before they meet the header, so those of
     another length drop out in a join of two small tables.
     """
-    fields = (
-        lines.select("file_name", "line_no", csv_text.split_record(F.col("line_text")).alias("all"))
-        .selectExpr("file_name", "line_no", "size(all) AS width", "posexplode_outer(all)")
-        .select(
-            "file_name",
-            "line_no",
-            "width",
-            (F.col("pos") + 1).alias("column_no"),
-            csv_text.unwrap(F.col("col")).alias("text"),
-        )
-    )
     place = ["file_name", "width", "column_no"]
-    headers = fields.where("line_no = 1").select(*place, F.col("text").alias("column_name"))
+    headers = _fields(lines.where("line_no = 1")).withColumnRenamed("text", "column_name")
     records = (
-        fields.where("line_no != 1")
+        _fields(spread(lines.where("line_no != 1")))
         .groupBy(*place)
         .agg(
             F.max(csv_text.type_rank(F.col("text"))).alias("rank"),
@@ -70,7 +71,7 @@ class LineSchema:
     def check(self, lines: DataFrame) -> DataFrame:
         """Every line but the headers with its ``verdict`` and fields. Also runs on a stream."""
         carried = [*LINE_COLUMNS, "line_text"]
-        split = lines.where("line_no != 1").select(
+        split = spread(lines.where("line_no != 1")).select(
             *carried, csv_text.split_record(F.col("line_text")).alias("_fields")
         )
         texts = split.select(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql_text import quote
 from riskloom.sources import files
 
 BUCKET = "bucket"
@@ -38,43 +39,47 @@ class KeyedTable:
         self._publish_if_pending()
         return self._scan("rows").drop(BUCKET)
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> None:
+    def upsert(self, changes: DataFrame, merge: Mapping[str, str] | None = None) -> None:
         """Insert the rows of `changes`, replacing stored rows with the same keys.
 
-        `merge`, if given, makes the new content from the stored rows and the changes instead.
+        A column named in `merge` gets that SQL aggregate of the stored and the changed row instead.
         """
         if not self.exists():
             layout = {"buckets": self._buckets, "schema": changes.schema.jsonValue()}
             files.write_text(self.spark, f"{self.path}/layout.json", json.dumps(layout))
-            self._write(self._in_buckets(changes).hint("rebalance", BUCKET), "rows", "static")
+            self._write(self._in_buckets(changes), "rows", "static")
             files.write_text(self.spark, f"{self.path}/state", PUBLISHED)
             return
 
         self._publish_if_pending()
         changes.persist()
         try:
-            touched = [row[0] for row in self._in_buckets(changes).select(BUCKET).distinct().collect()]
+            touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()]
             if not touched:
                 return
             stored = self._scan("rows").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            if merge:
-                merged = merge(stored, changes)
-            else:
-                merged = changes.unionByName(stored.join(changes, self.keys, "left_anti"))
-            self._write(self._in_buckets(merged).hint("rebalance", BUCKET), "staged", "static")
+            self._write(self._merged(stored, changes, merge or {}), "staged", "static")
         finally:
             changes.unpersist()
         files.write_text(self.spark, f"{self.path}/state", PUBLISHING)
         self._publish_if_pending()
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, merge: Mapping[str, str]) -> DataFrame:
+        both = stored.selectExpr("*", "0 AS _age").unionByName(changes.selectExpr("*", "-1 AS _age"))
+        columns = [
+            F.expr(f"{merge.get(name, f'min_by({quote(name)}, _age)')} AS {quote(name)}")
+            for name in changes.drop(*self.keys).columns
+        ]
+        return self._in_buckets(both).groupBy(BUCKET, *self.keys).agg(*columns)
+
     def _layout(self) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/layout.json"))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._layout()["buckets"])).cast("int")
+
     def _in_buckets(self, df: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self._layout()["buckets"]))
-        return df.withColumn(BUCKET, bucket.cast("int"))
+        return df.withColumn(BUCKET, self._bucket()).repartitionById(self._layout()["buckets"], BUCKET)
 
     def _scan(self, folder: str) -> DataFrame:
         schema = StructType.fromJson(self._layout()["schema"]).add(BUCKET, "integer")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.scalar import week_start
 from riskloom.functions.sql_text import quote
-from riskloom.operators.columns import name_columns, stack
+from riskloom.operators.columns import name_columns
 from riskloom.operators.profile import missing_counts
 from riskloom.operators.rollup import Measure, Mode, ballot, finish, tally
 from riskloom.sources.keyed_table import KeyedTable
@@ -43,20 +43,13 @@ class LiveRollup:
 
     def _store(self, changed_tallies: DataFrame, batch_id: int) -> None:
         changes = finish(changed_tallies, self.key, self.measures, keep_votes=True)
-        self._table(changes.sparkSession).upsert(changes, self._merge)
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Counts only grow, so a mode is the stored winner or the best of the changed values."""
-        merged = {}
-        for measure in self.measures:
-            name = quote(measure.name)
-            if isinstance(measure, Mode):
-                winner = f"min({ballot(name, quote(measure.votes))})"
-                merged |= {measure.name: f"{winner}.value", measure.votes: f"-{winner}.behind"}
-            else:
-                merged[measure.name] = f"max_by({name}, _origin = 'changed')"
-        both = stack({"stored": stored, "changed": changes}, "_origin")
-        return both.groupBy(self.key).agg(*[F.expr(sql).alias(name) for name, sql in merged.items()])
+        # Counts only grow, so a mode is the stored winner or the best of the changed values.
+        modes = {}
+        for mode in self.measures:
+            if isinstance(mode, Mode):
+                winner = f"min({ballot(quote(mode.name), quote(mode.votes))})"
+                modes |= {mode.name: f"{winner}.value", mode.votes: f"-{winner}.behind"}
+        self._table(changes.sparkSession).upsert(changes, modes)
 
 
 @dataclass(frozen=True)
