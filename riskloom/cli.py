@@ -46,7 +46,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Loan-default analytics on Spark.")
+    parser = argparse.ArgumentParser("riskloom", description="Loan-default analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default what spark-submit was given")
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -22,7 +22,7 @@ def number(name: str) -> str:
 
 
 def literal(value: str | float | None) -> str:
-    """A string or double constant. Unusual text goes in as bytes, which no parser setting alters."""
+    """A string or double constant. Unusual text goes in as bytes, safe from parser settings."""
     if value is None:
         return "NULL"
     if isinstance(value, str):

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +25,27 @@ from riskloom.runtime import in_parallel
 
 # The values that a code can take, and so the most bins of a feature.
 CODES = 32
+# The least distance from a threshold to the value below, as a share of the largest value.
+CLEARANCE = 1e-8
 BINNED_SCHEMA = "label tinyint, fold int, draw bigint, codes binary, margins binary"
 
 
+def _thresholds(spans: list[tuple[float, float]]) -> list[float]:
+    """Cuts half way between bins, and clear of values that only rounding tells apart."""
+    clearance = CLEARANCE * max(abs(end) for span in spans for end in span)
+    gaps = [(below, above) for (_, below), (above, _) in pairwise(sorted(spans))]
+    return sorted({max((below + above) / 2, below + clearance) for below, above in gaps})
+
+
 def _cuts(entries: DataFrame, width: int) -> list[list[float]]:
     """Per feature, thresholds that set zero apart and cut its other values at exact quantiles."""
     values = cell_distribution(entries.selectExpr("feature AS position", "value"), width)
-    shares = CODES - 2
-    before, through = (
-        f"{rank} * {shares} DIV value_count" for rank in ("first_rank", "(first_rank + copies)")
-    )
-    found = (
-        values.where("value IS NOT NULL")
-        .withColumn("cut", F.expr(f"IF({through} > {before}, value, 0)"))
-        .groupBy("position", "cut")
-        .agg(F.expr("coalesce(max(IF(value < 0, value, NULL)), 0) AS last_negative"))
-    )
-    ends = [{0.0} for _ in range(width)]
-    for feature, *cuts in found.collect():
-        ends[feature].update(cuts)
-    return [sorted(feature_ends)[:-1] for feature_ends in ends]
+    share = F.expr(f"first_rank * {CODES - 2} DIV value_count")
+    bins = values.where("value IS NOT NULL").groupBy("position", share, F.col("value") > 0)
+    spans = [[(0.0, 0.0)] for _ in range(width)]
+    for feature, *_, lowest, highest in bins.agg(F.min("value"), F.max("value")).collect():
+        spans[feature].append((lowest, highest))
+    return list(map(_thresholds, spans))
 
 
 def _exclusive_features(entries: DataFrame) -> list[list[int]]:
@@ -117,8 +119,10 @@ class Bins:
             .selectExpr("pos AS entry", "col.indices AS feature", "col.values AS value")
             .where("value != 0")
         )
-        spark = matrix.sparkSession
-        return cls(*in_parallel(spark, lambda: _cuts(entries, width), lambda: _exclusive_features(entries)))
+        cuts, exclusive = in_parallel(
+            matrix.sparkSession, lambda: _cuts(entries, width), lambda: _exclusive_features(entries)
+        )
+        return cls(cuts, exclusive)
 
     def codes(self, x: np.ndarray) -> np.ndarray:
         """The codes of matrix rows."""
@@ -156,7 +160,8 @@ class Bins:
         channels, _, nodes, _ = histograms.shape
         left = np.empty((channels, nodes, self.columns, CODES))
         np.matmul(histograms, goes_left, out=left.swapaxes(1, 2))
-        return left.reshape(channels, nodes, self.columns * CODES).take(places[splits], 2, mode="clip")
+        by_place = left.reshape(channels, nodes, self.columns * CODES)
+        return by_place.take(places[splits], axis=2, mode="clip")
 
     def decode(self, trees: Trees) -> Trees:
         """Trees that split on bin numbers as trees that split on the features' own values."""

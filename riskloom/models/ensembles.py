@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import Batches, pack_rows
@@ -39,6 +40,7 @@ MAX_SHARD_BYTES = 64 << 20
 MAX_WALK_STEPS = 4_000_000
 TASKS_PER_CORE = 3
 
+# Per learner, by its index: its last state and all its trees.
 Grown = dict[int, tuple[Learner, list[Trees]]]
 
 
@@ -88,35 +90,39 @@ class _BinnedRows:
             yield from others.append_column("margins", pack_rows(margins)).to_batches()
 
 
+def _margins_are_due(data: TrainingSet, learners: Collection[Learner]) -> bool:
+    levels = sum(trees.depth for learner in learners for trees in learner.finished)
+    return levels * data.size() / data.partitions > MAX_WALK_STEPS * len(learners)
+
+
 def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
-    owners = [
-        [i for i, learner in enumerate(learners) if learner.uses_margins and learner.held_out != fold]
-        for fold in range(data.folds)
-    ]
+    active = dict(enumerate(learners))
+    grown: Grown = {index: (learner, []) for index, learner in active.items()}
+    boosters = [index for index, learner in active.items() if learner.uses_margins]
+    owners = [[i for i in boosters if active[i].held_out != fold] for fold in range(data.folds)]
     reader = _BinnedRows(data.bins, shard_rows, owners)
     shards = max(data.partitions, math.ceil(data.size() / shard_rows))
     advance = partial(Learner.advance, bins=data.bins)
-    grown: Grown = {index: (learner, []) for index, learner in enumerate(learners)}
-    active = dict(enumerate(learners))
 
-    table = ScratchTable(data.rows.mapInArrow(data.bins.encode, BINNED_SCHEMA), cached=True)
+    def stored(rows: DataFrame, binned: Callable[[Batches], Batches]) -> ScratchTable:
+        return ScratchTable(rows.mapInArrow(binned, BINNED_SCHEMA), cached=True)
+
+    table = stored(data.rows, data.bins.encode)
     try:
         while active:
             size = sum(learner.sums_size(data.bins) for learner in active.values())
             advanced = run_pass(table.rows, shards, active, reader.measure, advance, size)
             active = {index: learner for index, learner in advanced.items() if not learner.done}
 
-            walking = {index: learner for index, learner in active.items() if learner.uses_margins}
-            levels = sum(trees.depth for learner in walking.values() for trees in learner.finished)
-            store_margins = levels * data.size() / data.partitions > MAX_WALK_STEPS * len(walking) > 0
-            if store_margins:
-                update = partial(reader.with_new_margins, walking)
-                updated = table.rows.mapInArrow(update, BINNED_SCHEMA)
-                outdated, table = table, ScratchTable(updated, cached=True)
+            # A booster carries its finished trees along until they are in the stored margins.
+            carrying = {index: learner for index, learner in active.items() if learner.uses_margins}
+            if _margins_are_due(data, carrying.values()):
+                outdated = table
+                table = stored(table.rows, partial(reader.with_new_margins, carrying))
                 outdated.drop()
-            for index, learner in advanced.items():
-                if store_margins or index not in walking:
-                    grown[index] = learner, grown[index][1] + learner.take_finished()
+                carrying = {}
+            for index in advanced.keys() - carrying.keys():
+                grown[index] = advanced[index], grown[index][1] + advanced[index].take_finished()
     finally:
         table.drop()
     return grown

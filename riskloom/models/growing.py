@@ -1,7 +1,7 @@
 """A tree that grows by one level per pass over the rows.
 
 `measure` runs on every shard and returns sums that Spark adds up; `grow` then chooses the splits
-from the totals. A split's gain is that of Newton boosting, ``G²/(H + penalty)`` of the two sides
+from the totals. A split's gain is that of Newton boosting, ``G^2/(H + penalty)`` of the two sides
 less that of the node. With G the weight of the positives and H all weight, it is the Gini gain.
 """
 
@@ -138,7 +138,8 @@ class GrowingTree:
         if self.limits.feature_share < 1:
             order = np.random.default_rng(self.seed).permutation(bins.width)[bins.split_feature]
             usable = order < max(self.limits.feature_share * bins.width, order.min() + 1)
-        return bins.left_sums(histograms, usable), bins.split_feature[usable], bins.split_bin[usable]
+        left = bins.left_sums(histograms, usable)
+        return left, bins.split_feature[usable], bins.split_bin[usable]
 
     def _weigh(self, totals: np.ndarray, left: np.ndarray) -> None:
         """Adjust the sums in place by weights that are known only once all rows are counted."""

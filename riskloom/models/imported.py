@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from riskloom.functions.scalar import constants, sigmoid
 from riskloom.models.importance import waterfall
 from riskloom.models.trees import NODE_TYPES, TreeModel, Trees
 from riskloom.operators.columns import melt, numeric_columns, text_columns
-from riskloom.runtime import collect_at_most, ship_package, spread
+from riskloom.runtime import collect_at_most, ship_package
 
 MAX_TERMS = 10_000
 MAX_NODES = 2_000_000
@@ -67,20 +67,23 @@ class TermModel:
                 inputs.append(f"IF({cell} = {sql_text.literal(term.category)}, 1D, 0D)")
         return inputs
 
-    def _of_term(self, field: str, dtype: str):
+    def _of_term(self, field: str, dtype: str) -> Column:
         """A field of the term at ``position``."""
-        return constants([term[field] for term in self.terms], dtype)[F.col("position")].alias(field)
+        values = constants([term[field] for term in self.terms], dtype)
+        return values[F.col("position")].alias(field)
 
     def _background(self, df: DataFrame) -> tuple[list[float], float]:
         """The mean input of every term over `df`, and the margin of those means."""
-        found = dict(melt(df, [], "double", self._inputs(df)).groupBy("position").avg("value").collect())
+        cells = melt(df, [], "double", self._inputs(df))
+        found = dict(cells.groupBy("position").avg("value").collect())
         means = [found.get(position, 0.0) for position in range(len(self.terms))]
         return means, self.intercept + math.fsum(t.weight * m for t, m in zip(self.terms, means))
 
     def score(self, df: DataFrame, key: str, decision: str) -> DataFrame:
         """The key, ``margin``, ``probability`` and a 0/1 `decision` of every row."""
         parts = [sql_text.literal(self.intercept)]
-        parts += [f"{sql_text.literal(t.weight)} * {x}" for t, x in zip(self.terms, self._inputs(df))]
+        for term, value in zip(self.terms, self._inputs(df)):
+            parts.append(f"{sql_text.literal(term.weight)} * {value}")
         # Adding in pairs keeps the expression shallow, whatever the number of terms.
         while len(parts) > 1:
             parts = [f"({' + '.join(parts[i : i + 2])})" for i in range(0, len(parts), 2)]
@@ -106,7 +109,7 @@ class TermModel:
             for term, value, mean in zip(self.terms, self._inputs(df), means)
         )
         steps = F.expr(f"CAST({contributions} AS array<double>)")
-        return waterfall(spread(df), [key], steps, F.lit(base_value), top).select(
+        return waterfall(df, [key], steps, F.lit(base_value), top).select(
             key,
             "reason_rank",
             self._of_term("term_id", "bigint"),
@@ -159,7 +162,7 @@ class NamedTrees:
         """The key, and the cells that the model reads as the array ``features``."""
         cells = sql_text.array(_numbers_by_name(df, self.features))
         features = f"CAST({cells} AS array<double>) AS features"
-        return spread(df.selectExpr(sql_text.quote(key), features))
+        return df.selectExpr(sql_text.quote(key), features)
 
     def score(self, df: DataFrame, key: str, decision: str) -> DataFrame:
         """The key, ``margin``, ``probability`` and a 0/1 `decision`. Also runs on a stream."""

@@ -60,8 +60,10 @@ class Learner(ABC):
 
     def measure(self, shard: Shard, margins: np.ndarray) -> np.ndarray:
         """What one shard adds to the sums of the next step."""
-        samples = self._samples(shard, margins)
-        return np.concatenate([s for tree, *sample in samples for s in tree.measure(shard, *sample)])
+        sums = []
+        for tree, rows, pairs in self._samples(shard, margins):
+            sums += tree.measure(shard, rows, pairs)
+        return np.concatenate(sums)
 
     def advance(self, sums: np.ndarray, bins: Bins) -> None:
         """Take one step, given the sums over all shards."""
@@ -163,13 +165,14 @@ class _Booster(Learner):
             self.finished.append(tree.with_values(self.settings.learning_rate * gradient / damped))
             self.growing.remove(tree)
         if self.started < self.settings.rounds and len(self.growing) < self.settings.overlap:
-            self.growing.append(GrowingTree(self.limits, _tree_seed(self.settings.seed, self.started)))
+            seed = _tree_seed(self.settings.seed, self.started)
+            self.growing.append(GrowingTree(self.limits, seed))
             self.started += 1
 
 
 @dataclass(frozen=True)
 class Stump:
-    """One round of AdaBoost: rows up to the threshold get `left_class`, the others `right_class`."""
+    """One round of AdaBoost: rows up to the threshold get `left_class`, others `right_class`."""
 
     feature_index: int
     threshold: float

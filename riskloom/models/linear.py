@@ -99,7 +99,10 @@ class _Newton:
         unit = 1 / np.sqrt(curvature.diagonal())
         step = unit * np.linalg.solve(curvature * unit * unit[:, None], gradient * unit)
         self.best, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.done |= gradient @ step / 2 <= TOLERANCE * max(objective, 1e-3)
+        promised = gradient @ step / 2
+        if promised <= TOLERANCE * max(objective, 1e-3):
+            # So small a step keeps its promise, and needs no further pass to confirm it.
+            self.best, self.objective, self.done = self.trial, objective - promised, True
 
     def model(self) -> LinearModel:
         coefficients = np.zeros(self.width)

@@ -61,7 +61,7 @@ class Shard:
     def router(self, trees: Trees) -> Callable[[np.ndarray], np.ndarray]:
         """A function from rows to the leaves that they reach in trees that split on bin numbers."""
         goes_right = self.bins.bin_of[trees.feature] > trees.threshold[:, None]
-        # A row's state is CODES times its node, so adding its code gives the place of its next state.
+        # A row's state is CODES times its node; adding its code gives the place of the next one.
         next_state = ((trees.left[:, None] + goes_right) * CODES).ravel()
         column = self.bins.column[trees.feature].repeat(CODES)
 

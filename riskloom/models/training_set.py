@@ -15,6 +15,8 @@ from riskloom.runtime import collect_at_most, ship_package
 MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 131_072
 MAX_FOLDS = 100
+# Models are collected and broadcast, and hold a few numbers per matrix column.
+MAX_WIDTH = 250_000
 
 
 class TrainingSet:
@@ -47,6 +49,8 @@ class TrainingSet:
             raise ValueError("training needs at least one row, and labels that are 0 or 1")
         self._counts = {(fold, label): count for fold, label, count, _ in found}
         self.width = max(width for *_, width in found)
+        if not 0 < self.width <= MAX_WIDTH:
+            raise ValueError(f"a matrix needs 1 to {MAX_WIDTH:,} columns, not {self.width:,}")
         self.folds = 1 + max(fold for fold, _ in self._counts)
 
         cores = self.spark.sparkContext.defaultParallelism

@@ -79,19 +79,18 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
     cells = number_cells(df, columns).where("value IS NOT NULL")
     spans = cells.groupBy("position").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     place = f"floor({bins} * (value - low) / (high - low) + {EDGE_TOLERANCE}D) + 1"
+    span = ("position", "low", "high")
     filled = cells.join(F.broadcast(spans), "position").selectExpr(
-        "position", "low", "high", f"int(IF(high > low, least({bins}, {place}), 1)) AS bin", "1L AS n"
+        *span, f"int(IF(high > low, least({bins}, {place}), 1)) AS bin", "1L AS cells"
     )
-    empty = spans.selectExpr(
-        "position", "low", "high", f"explode(sequence(1, IF(high > low, {bins}, 1)))", "0L"
-    )
-    counted = filled.union(empty).groupBy("position", "low", "high", "bin").sum("n")
+    empty = spans.selectExpr(*span, f"explode(sequence(1, IF(high > low, {bins}, 1)))", "0L")
+    counted = filled.union(empty).groupBy(*span, "bin").agg(F.sum("cells").alias("row_count"))
     edges = counted.selectExpr(
         "position",
         "bin",
         f"low + (bin - 1) * (high - low) / {bins} AS bin_low",
         f"low + bin * (high - low) / {bins} AS bin_high",
-        "`sum(n)` AS row_count",
+        "row_count",
     )
     return name_columns(edges, columns)
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
-from riskloom.functions.scalar import constants
 from riskloom.operators.cleaning import (
     CLIP_QUANTILES,
     MAX_MISSING_PCT,
@@ -133,7 +132,11 @@ class Preprocessor:
         def kept(null_count: int) -> bool:
             return null_count < rows and not is_sparse(null_count, rows, max_missing_pct)
 
-        numeric = [_numeric_feature(*item) for item in statistics.items() if kept(item[1].null_count)]
+        numeric = [
+            _numeric_feature(column, found)
+            for column, found in statistics.items()
+            if kept(found.null_count)
+        ]
         texts = [levels for levels in vocabulary.columns if kept(levels.null_count)]
         return cls(numeric, replace(vocabulary, columns=texts))
 

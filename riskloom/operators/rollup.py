@@ -102,7 +102,8 @@ def tally(
             values[f"_value_{index}"] = quote(measure.column)
         else:
             parts.update(zip(_part_columns(index, measure), measure.parts))
-    rows = df.selectExpr(quote(key), *[f"{sql} AS {name}" for name, sql in (values | parts).items()])
+    inputs = [f"{sql} AS {name}" for name, sql in (values | parts).items()]
+    rows = df.selectExpr(quote(key), *inputs)
 
     sets = [[key, value] for value in values]
     if sums_apart or not sets:
@@ -149,4 +150,5 @@ def rollup(df: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
     """One row per `key` with the given measures, in their order."""
     if any(isinstance(measure, Mode) for measure in measures):
         return finish(tally(df, key, measures), key, measures)
-    return df.groupBy(key).agg(*[F.expr(each.sql(each.parts)).alias(each.name) for each in measures])
+    results = [F.expr(measure.sql(measure.parts)).alias(measure.name) for measure in measures]
+    return df.groupBy(key).agg(*results)

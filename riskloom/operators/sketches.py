@@ -1,4 +1,8 @@
-"""Estimates with stated error bounds, for tables whose distinct values are too many to shuffle."""
+"""Estimates with stated error bounds, for tables whose distinct values are too many to shuffle.
+
+Every task sketches its own rows. Sketches are merged in two levels, so that no task has to take in
+those of all the others.
+"""
 
 from __future__ import annotations
 
@@ -15,14 +19,22 @@ from riskloom.operators.columns import name_columns, number_cells, with_all_posi
 
 # A frequent-items sketch errs by at most this many times the rows per item that it tracks.
 FREQUENT_ITEMS_ERROR = 3.5
+# A KLL sketch of size k errs by about 1/k in rank; eight times that is out of reach in practice.
+QUANTILE_ERROR = 8
+TASK_GROUP = "spark_partition_id() DIV 512"
 
 
 def _sketch_quantiles(cells: DataFrame, shares: Sequence[float], rank_error: float) -> DataFrame:
-    wanted = sql_text.array(f"{share!r}D" for share in shares)
-    return cells.groupBy("position").agg(
-        F.count("value").alias("value_count"),
-        F.expr(f"percentile_approx(value, {wanted}, {math.ceil(2 / rank_error)}) AS estimates"),
+    size = math.ceil(QUANTILE_ERROR / rank_error)
+    merged = (
+        cells.groupBy("position", F.expr(TASK_GROUP))
+        .agg(F.count("value").alias("cells"), F.kll_sketch_agg_double("value", size).alias("part"))
+        .groupBy("position")
+        .agg(F.sum("cells").alias("value_count"), F.expr("kll_merge_agg_double(part) AS sketch"))
     )
+    wanted = sql_text.array(map(sql_text.literal, shares))
+    estimates = f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)"
+    return merged.selectExpr("position", "value_count", f"{estimates} AS estimates")
 
 
 def approx_quantiles(
@@ -31,10 +43,9 @@ def approx_quantiles(
     """Per column and share ``q``, one of its values whose rank is off by at most `rank_error`."""
     cells = with_all_positions(number_cells(df, columns), len(columns))
     sketched = _sketch_quantiles(cells, shares, rank_error)
-    estimates = sketched.select("*", F.posexplode(constants(shares, "double")).alias("place", "q"))
-    return name_columns(
-        estimates.selectExpr("position", "q", "value_count", "estimates[place] AS estimate"), columns
-    )
+    by_share = sketched.select("*", F.posexplode(constants(shares, "double")).alias("place", "q"))
+    estimates = by_share.selectExpr("position", "q", "value_count", "estimates[place] AS estimate")
+    return name_columns(estimates, columns)
 
 
 def frequent_values(
@@ -47,11 +58,16 @@ def frequent_values(
     listed = math.ceil(1 / (share - error))
     tracked = max(listed, math.ceil(2 * FREQUENT_ITEMS_ERROR / error))
     name = sql_text.quote(column)
-    sketched = df.where(f"{name} IS NOT NULL").selectExpr(
-        "count(*) AS value_count", f"approx_top_k({name}, {listed}, {tracked}) AS top"
-    )
+    part = f"approx_top_k_accumulate({name}, {tracked})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(part, {tracked}), {listed})"
     return (
-        sketched.selectExpr("value_count", "inline(top)")
+        df.where(f"{name} IS NOT NULL")
+        .groupBy(F.expr(TASK_GROUP))
+        .agg(F.count("*").alias("cells"), F.expr(f"{part} AS part"))
+        # Without a grouping key, Spark would try to merge the sketches of an empty table.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("cells").alias("value_count"), F.expr(f"{top} AS top"))
+        .selectExpr("value_count", "inline(top)")
         .where(F.col("count") >= (share - error / 2) * F.col("value_count"))
         .selectExpr("string(item) AS value", "value_count", "count AS estimated_count")
     )

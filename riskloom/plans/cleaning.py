@@ -55,7 +55,9 @@ def _before_and_after(
     return name_columns(cells.select(*keep, "position", "value.*"), list(steps))
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store both application tables without the columns over 65% null in training.
 
     Features and labels are written apart. Returns every column's role and fate.
@@ -81,13 +83,13 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2.5% and 97.5% clipping bounds of every numeric feature, and how much they cut."""
-    train = labelled_applications(spark, data_dir)
+    train = labelled_applications(spark, data_dir, spread=True)
     return tail_bounds(train, numeric_features(train), *cleaning.CLIP_QUANTILES)
 
 
 def winsorize_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric training cell after clipping, which tames outliers without losing rows."""
-    train = labelled_applications(spark, data_dir)
+    train = labelled_applications(spark, data_dir, spread=True)
     clips = cleaning.fit_clips(train, numeric_features(train))
     return _before_and_after(train, [APPLICANT], clips, "double").selectExpr(
         APPLICANT, "column_name", "after AS value", "coalesce(before != after, false) AS clipped"
@@ -95,8 +97,8 @@ def winsorize_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_numeric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric cell of both tables, gaps filled with the mean of the clipped training values."""
-    train = labelled_applications(spark, data_dir)
+    """Every numeric cell of both tables, gaps filled with the clipped training mean."""
+    train = labelled_applications(spark, data_dir, spread=True)
     fills = cleaning.fit_mean_fills(train, numeric_features(train))
     cells = _before_and_after(_with_new(train, data_dir), ["split", APPLICANT], fills, "double")
     return cells.selectExpr(
@@ -116,7 +118,7 @@ def impute_category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric cell of both tables, scaled by the training median and interquartile range."""
-    train = labelled_applications(spark, data_dir)
+    train = labelled_applications(spark, data_dir, spread=True)
     columns = numeric_features(train)
     scaled = cleaning.apply_steps(_with_new(train, data_dir), cleaning.fit_scales(train, columns))
     return name_columns(number_cells(scaled, columns, ["split", APPLICANT]), columns)
@@ -126,7 +128,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of new applications as one indicator per level seen in training."""
     train = labelled_applications(spark, data_dir)
     vocabulary = encoding.Vocabulary.fit(train, text_columns(train))
-    return vocabulary.indicators(new_applications(spark, data_dir), APPLICANT)
+    return vocabulary.indicators(new_applications(spark, data_dir, spread=True), APPLICANT)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +148,9 @@ def apply_saved_preprocessor(
 ) -> DataFrame:
     """Fit and store a preprocessor on the application form alone, then encode new applications."""
     outputs = Outputs.at(spark, out_dir)
-    fitted = Preprocessor.fit(labelled_applications(spark, data_dir), exclude=(APPLICANT, LABEL))
-    fitted.save(spark, outputs.preprocessor)
-    return encode_with_saved(new_applications(spark, data_dir), outputs.root)
+    train = labelled_applications(spark, data_dir, spread=True)
+    Preprocessor.fit(train, exclude=(APPLICANT, LABEL)).save(spark, outputs.preprocessor)
+    return encode_with_saved(new_applications(spark, data_dir, spread=True), outputs.root)
 
 
 def train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deliveries from the credit bureau: CSV lines of new loans, and weekly additions to the history."""
+"""Deliveries from the credit bureau: CSV lines of new loans, and weekly additions to history."""
 
 from __future__ import annotations
 
@@ -38,13 +38,13 @@ DATED_BUREAU_FEATURES = (
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every delivered file, inferred from all of its records."""
-    return infer_schemas(read_table(spark, data_dir, "bureau_csv_lines"))
+    return infer_schemas(read_table(spark, data_dir, "bureau_csv_lines", spread=True))
 
 
 def csv_load_checked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered loans and quarantine the lines that don't fit; returns each line's fate."""
+    """Load the delivered loans and quarantine lines that don't fit; returns each line's fate."""
     outputs = Outputs.at(spark, out_dir)
-    lines = read_table(spark, data_dir, "bureau_csv_lines")
+    lines = read_table(spark, data_dir, "bureau_csv_lines", spread=True)
     loans, quarantine = LOAN_LINES.load(lines, outputs / "loans", outputs / "quarantine")
     return (
         loans.withColumn("verdict", F.lit("ok"))

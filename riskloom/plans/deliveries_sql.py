@@ -17,7 +17,8 @@ def _bigint(text: str) -> str:
 
 def _double(text: str) -> str:
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}) THEN {value} END"
+    fits = f"regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value})"
+    return f"CASE WHEN {fits} THEN {value} END"
 
 
 INFERRED_SCHEMAS = f"""

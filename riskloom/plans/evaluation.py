@@ -71,8 +71,9 @@ def score_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the most complete score works and fails: its ROC-AUC within every category."""
-    applications = labelled_applications(spark, data_dir)
-    return labels.auc_by_segment(applications, text_columns(applications), MOST_COMPLETE_SCORE, LABEL)
+    applications = labelled_applications(spark, data_dir, spread=True)
+    segments = text_columns(applications)
+    return labels.auc_by_segment(applications, segments, MOST_COMPLETE_SCORE, LABEL)
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate in each tenth of every numeric feature, and among its gaps."""
-    applications = labelled_applications(spark, data_dir)
+    applications = labelled_applications(spark, data_dir, spread=True)
     rates = labels.rate_by_decile(applications, numeric_features(applications), LABEL)
     return rates.withColumnsRenamed(RATE_NAMES)
 

@@ -12,7 +12,8 @@ LOAN_BALANCE_ROLLUP = f"""
     SELECT sk_id_bureau, count(*) AS bureau_balance_count,
         coalesce(sum(months_balance), 0)::BIGINT AS total_months_balance,
         winner AS status_frequency
-    FROM bureau_balance JOIN {_mode("bureau_balance", "sk_id_bureau", "status")} USING (sk_id_bureau)
+    FROM bureau_balance
+    JOIN {_mode("bureau_balance", "sk_id_bureau", "status")} USING (sk_id_bureau)
     GROUP BY sk_id_bureau, winner
 """
 

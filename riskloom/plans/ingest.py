@@ -24,8 +24,8 @@ from riskloom.runtime import ScratchTable, in_parallel
 from riskloom.sources.csv_files import infer_types, read_csv_text, with_types
 from riskloom.sources.tables import read_tables, replace_table
 
-# The columns that the features are made of. Their types are fixed so that the features' types do
-# not depend on a delivery, such as one whose statuses happen to be all digits.
+# The columns that the features are made of, each with the narrowest type that it may have. Statuses
+# stay text even in a delivery where they all happen to be digits.
 NEEDED_COLUMNS = {
     "application_train": {APPLICANT: "bigint", LABEL: "bigint"},
     "application_test": {APPLICANT: "bigint"},
@@ -47,11 +47,21 @@ NEEDED_COLUMNS = {
 }
 
 
+def _typed(name: str, *tables: DataFrame) -> list[DataFrame]:
+    """Text tables with the types inferred from all of them together."""
+    needed = NEEDED_COLUMNS[name]
+    types = infer_types(*tables, at_least=needed)
+    garbled = [column for column, dtype in needed.items() if dtype != types[column] == "string"]
+    if garbled:
+        raise ValueError(f"{name}.csv has other values than numbers in {', '.join(garbled)}")
+    return [with_types(table, types) for table in tables]
+
+
 def read_raw_csv(spark: SparkSession, csv_dir: str) -> list[DataFrame]:
     """The five tables ``<csv_dir>/<table>.csv``; fails if a file or a needed column is missing.
 
-    The application columns get the types inferred from both application files together, so a
-    column that one of them leaves empty or without fractions is typed alike in both.
+    The two application files are typed together, so that a column is typed alike in both even if
+    one leaves it empty or without fractions. Of the history, only the needed columns are parsed.
     """
     paths = [f"{csv_dir}/{name}.csv" for name in RAW_TABLES]
     texts = in_parallel(spark, *[partial(read_csv_text, spark, path) for path in paths])
@@ -60,9 +70,10 @@ def read_raw_csv(spark: SparkSession, csv_dir: str) -> list[DataFrame]:
     labelled, new, *history = texts
     require_columns(new, labelled.drop(LABEL).columns, "application_test.csv")
 
-    types = infer_types(labelled, new) | NEEDED_COLUMNS["application_train"]
-    typed = [with_types(table, NEEDED_COLUMNS[name]) for name, table in zip(HISTORY_TABLES, history)]
-    return [with_types(labelled, types), with_types(new, types), *typed]
+    inferences = [partial(_typed, "application_train", labelled, new)]
+    for name, table in zip(HISTORY_TABLES, history):
+        inferences.append(partial(_typed, name, table.select(*NEEDED_COLUMNS[name])))
+    return [table for typed in in_parallel(spark, *inferences) for table in typed]
 
 
 def with_split(labelled: DataFrame) -> DataFrame:
@@ -71,17 +82,23 @@ def with_split(labelled: DataFrame) -> DataFrame:
 
 
 def write_splits(raw_tables: list[DataFrame], out_dir: str) -> DataFrame:
-    """Store the three splits, replacing earlier ones; returns their ids, labels and new features."""
+    """Store the three splits in place of earlier ones; returns their ids, labels and features."""
     labelled, new, *history = raw_tables
     spark = labelled.sparkSession
-    rolled_up, split_of_row = in_parallel(
-        spark,
-        lambda: ScratchTable(History(*history).features()),
-        lambda: holdout_split(labelled, APPLICANT),
-    )
+    # The ids are read several times, which would mean parsing a wide CSV file each time.
+    ids = labelled.select(APPLICANT).persist()
+    try:
+        rolled_up, split_of_row = in_parallel(
+            spark,
+            lambda: ScratchTable(History(*history).features()),
+            lambda: holdout_split(ids, APPLICANT),
+        )
+    finally:
+        ids.unpersist()
 
     def write(split: str) -> DataFrame:
-        rows, label = (new, []) if split == "test" else (labelled.where(split_of_row == split), [LABEL])
+        rows = new if split == "test" else labelled.where(split_of_row == split)
+        label = [] if split == "test" else [LABEL]
         enriched = attach(rows, rolled_up.rows, APPLICANT, PREVIOUS_SUFFIX)
         stored = replace_table(enriched, Outputs(out_dir).split(split))
         return stored.select(APPLICANT, *label, *HISTORY_COLUMNS)

@@ -21,12 +21,12 @@ RAW_TABLES = APPLICATION_TABLES + HISTORY_TABLES
 SPLITS = ("train", "valid", "test")
 
 
-def labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "application_train")
+def labelled_applications(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "application_train", spread)
 
 
-def new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "application_test")
+def new_applications(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "application_test", spread)
 
 
 def numeric_features(applications: DataFrame) -> list[str]:

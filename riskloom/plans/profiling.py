@@ -72,7 +72,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts, moments, extremes and quartiles of every application column."""
-    return distributions.describe(labelled_applications(spark, data_dir))
+    return distributions.describe(labelled_applications(spark, data_dir, spread=True))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature counted in 50 bins of equal width."""
-    applications = labelled_applications(spark, data_dir)
+    applications = labelled_applications(spark, data_dir, spread=True)
     return distributions.histograms(applications, numeric_features(applications))
 
 
@@ -94,20 +94,21 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every numeric feature."""
-    applications = labelled_applications(spark, data_dir)
+    applications = labelled_applications(spark, data_dir, spread=True)
     return distributions.box_stats(applications, numeric_features(applications))
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant and feature whose value lies beyond the box-plot fences."""
-    applications = labelled_applications(spark, data_dir)
+    applications = labelled_applications(spark, data_dir, spread=True)
     return distributions.box_outliers(applications, APPLICANT, numeric_features(applications))
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipping bounds and quartiles of every numeric feature from one pass, to 0.1% of rank."""
-    applications = labelled_applications(spark, data_dir)
-    return sketches.approx_quantiles(applications, numeric_features(applications), SKETCHED_QUANTILES)
+    applications = labelled_applications(spark, data_dir, spread=True)
+    columns = numeric_features(applications)
+    return sketches.approx_quantiles(applications, columns, SKETCHED_QUANTILES)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +170,8 @@ def write_exploratory_report(applications: DataFrame, out_dir: str) -> DataFrame
     close_look = summary.where(F.col("column_name").isin(numbers)).select(
         "column_name", "mean", "median", "std", "min_value", "max_value"
     )
-    return replace_table(columns.join(close_look, "column_name", "left"), outputs / "profile/columns")
+    report = columns.join(close_look, "column_name", "left")
+    return replace_table(report, outputs / "profile/columns")
 
 
 def profile_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

@@ -106,8 +106,9 @@ NUMERIC_HISTOGRAMS = f"""
 """
 
 TOP_CATEGORIES = f"""
-    SELECT column_name, (row_number() OVER (
-            PARTITION BY column_name ORDER BY count(*) DESC, text NULLS LAST))::INTEGER AS value_rank,
+    SELECT column_name,
+        (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, text NULLS LAST))::INT
+            AS value_rank,
         text AS category, count(*) AS row_count
     FROM {TRAIN_TEXTS} GROUP BY column_name, text QUALIFY value_rank <= 10
 """

@@ -99,7 +99,9 @@ def logistic_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
         for c, model in zip(strengths, models)
         for index, coefficient in enumerate([model.intercept, *model.coefficients], start=-1)
     ]
-    path = local_table(spark, rows, "c double, feature_index int, coefficient double, objective double")
+    path = local_table(
+        spark, rows, "c double, feature_index int, coefficient double, objective double"
+    )
     return path.join(matrices.preprocessor.catalog(spark), "feature_index", "left").selectExpr(
         "c",
         "feature_index",
@@ -115,7 +117,7 @@ def history_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     spans, column_sets = matrices.preprocessor.spans, []
     for measures in FEATURES_LEFT_OUT.values():
         left_out = {measure.name for measure in measures}
-        column_sets.append([i for name, span in spans.items() if name not in left_out for i in span])
+        column_sets.append([i for name in spans if name not in left_out for i in spans[name]])
     models = train(matrices, *[replace(BASELINE, columns=columns) for columns in column_sets])
     board = metrics.leaderboard(labelled_scores(matrices.both, models), len(models)).select(
         "position",

@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,13 +24,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
 }
 
-# The usual size of a Parquet row group, and the least stored bytes that are worth a task.
-ROW_GROUP_BYTES = 128 << 20
-MIN_SPREAD_BYTES = 192 << 10
-
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -99,23 +97,6 @@ class ScratchTable:
         self.drop()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a few Parquet files out to all cores, ahead of heavy work per row.
-
-    One task reads a whole row group, so a modest table would leave most cores idle. A table large
-    enough to have a row group for every core is returned as it is, and is never shuffled for this.
-    """
-    if df.isStreaming:
-        return df
-    spark, paths = df.sparkSession, df.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < 2 * len(paths) <= cores or not all(path.endswith(".parquet") for path in paths):
-        return df
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    tasks = min(cores, size // MIN_SPREAD_BYTES)
-    return df.repartition(tasks) if len(paths) + size / ROW_GROUP_BYTES < tasks / 2 else df
-
-
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small; a larger one is an error, never cut short."""
     rows = df.limit(limit + 1).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import csv_text
 from riskloom.functions.scalar import constants
-from riskloom.runtime import in_parallel, spread
+from riskloom.runtime import in_parallel
 from riskloom.sources.tables import replace_table
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
@@ -44,7 +44,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     place = ["file_name", "width", "column_no"]
     headers = _fields(lines.where("line_no = 1")).withColumnRenamed("text", "column_name")
     records = (
-        _fields(spread(lines.where("line_no != 1")))
+        _fields(lines.where("line_no != 1"))
         .groupBy(*place)
         .agg(
             F.max(csv_text.type_rank(F.col("text"))).alias("rank"),
@@ -71,7 +71,7 @@ class LineSchema:
     def check(self, lines: DataFrame) -> DataFrame:
         """Every line but the headers with its ``verdict`` and fields. Also runs on a stream."""
         carried = [*LINE_COLUMNS, "line_text"]
-        split = spread(lines.where("line_no != 1")).select(
+        split = lines.where("line_no != 1").select(
             *carried, csv_text.split_record(F.col("line_text")).alias("_fields")
         )
         texts = split.select(

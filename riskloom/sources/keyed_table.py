@@ -65,7 +65,7 @@ class KeyedTable:
         self._publish_if_pending()
 
     def _merged(self, stored: DataFrame, changes: DataFrame, merge: Mapping[str, str]) -> DataFrame:
-        both = stored.selectExpr("*", "0 AS _age").unionByName(changes.selectExpr("*", "-1 AS _age"))
+        both = stored.selectExpr("*", "1 AS _age").unionByName(changes.selectExpr("*", "0 AS _age"))
         columns = [
             F.expr(f"{merge.get(name, f'min_by({quote(name)}, _age)')} AS {quote(name)}")
             for name in changes.drop(*self.keys).columns
@@ -79,7 +79,8 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self._layout()["buckets"])).cast("int")
 
     def _in_buckets(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, self._bucket()).repartitionById(self._layout()["buckets"], BUCKET)
+        buckets = self._layout()["buckets"]
+        return df.withColumn(BUCKET, self._bucket()).repartitionById(buckets, BUCKET)
 
     def _scan(self, folder: str) -> DataFrame:
         schema = StructType.fromJson(self._layout()["schema"]).add(BUCKET, "integer")

@@ -11,11 +11,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.runtime import in_parallel
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, be it one file or a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+from riskloom.sources import files
+
+# The usual size of a Parquet row group, and the least stored bytes that are worth a task.
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 192 << 10
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, be it one file or a folder of them.
+
+    One task reads a whole row group, so a modest table leaves most cores idle. Ahead of heavy work
+    per row, `spread` deals such a table out to all of them. A large one is never shuffled for it.
+    """
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if not spread:
+        return table
+    size = files.size_in_bytes(spark, path)
+    row_groups = len(table.inputFiles()) + size // ROW_GROUP_BYTES
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks > 2 * row_groups else table
 
 
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:

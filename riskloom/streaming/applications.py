@@ -47,7 +47,8 @@ class ApplicationScorer:
 
     def start(self, applications: DataFrame, interval: str | None = None) -> StreamingQuery:
         scores = self.model.score(applications, APPLICANT, LABEL)
-        sink = scores.writeStream.format("parquet").option("path", Outputs(self.out_dir).predictions)
+        table = Outputs(self.out_dir).predictions
+        sink = scores.writeStream.format("parquet").option("path", table)
         return start(sink, self.out_dir, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -29,6 +29,7 @@ class LiveRollup:
     out_dir: str
     key: str
     measures: Sequence[Measure]
+    buckets: int | None = None
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         tallies = tally(rows, self.key, self.measures, sums_apart=True)
@@ -39,7 +40,7 @@ class LiveRollup:
         return self._table(spark).read().select(self.key, *[each.name for each in self.measures])
 
     def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.out_dir, [self.key])
+        return KeyedTable(spark, self.out_dir, [self.key], self.buckets)
 
     def _store(self, changed_tallies: DataFrame, batch_id: int) -> None:
         changes = finish(changed_tallies, self.key, self.measures, keep_votes=True)

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 
 TEXTS = [
     *("plain", "Plain", "plain ", " lead", "", "N/A", "null", "a,b", 'say "hi"', "it's", "#1"),
-    *("back\\slash\\", "two\nlines", "a__b.c", "${user.name}", "café", "café"),
-    *("Ａ", "\U0001f381", "x" * 3000),
+    *("back\\slash\\", "two\nlines", "a__b.c", "${user.name}", "caf\u00e9", "cafe\u0301"),
+    *("\uff21", "\U0001f381", "x" * 3000),
 ]
 HEADER = "sk_id_bureau,sk_id_curr,lender,credit_active,days_credit,amt_credit_sum"
 # Deliberately broken CSV, made up for the tests.
@@ -19,7 +19,7 @@ CSV_FILES = {
     "broken.csv": [
         *(HEADER, "", "1,2,3", "1,2,a,b,3,4,5", '1,2,"open,b,3,4', '1,2,a"b,c,3,4', ",,,,,"),
         *('1,2,"a"b,c,3,4', '1,2,a,b,"",4', "1,2,a,b, 3,4", "1,2,a,b,+3,4", "1,2,a,b,3,.5"),
-        *("1,2,a,b,3,5.", "1,2,a,b,3,1e999", "1,2,a,b,3,NaN", "1,2,a,b,3,4d", "1,2,a,b,٣,4"),
+        *("1,2,a,b,3,5.", "1,2,a,b,3,1e999", "1,2,a,b,3,NaN", "1,2,a,b,3,4d", "1,2,a,b,\u0663,4"),
         *("9223372036854775808,2,a,b,3,4", "-9223372036854775808,0000000000000000000002,,,,"),
         *(",x,a,b,3,4", "1,,a,b,3,4", "1,2,a,b,3,4\n", '1,2,a,b,3,"1,250.00"', "1,2,a,b,3.0,4"),
         '1,2,"' + 'long ""text"", ' * 5000 + '",b,3,-0',
@@ -69,7 +69,7 @@ def odd_tables(applicants: int = 400, seed: int = 5) -> dict[str, pa.Table]:
     moments = [datetime(2025, 6, 7, 23) + timedelta(hours=h) for h in (0, 1, 168, 169, 340, 520)]
     loans, months, earlier = 3 * applicants, 6 * applicants, 2 * applicants
     amounts = [-5.25, 0.0, 100.5, 2000.0]
-    lines = [(name, no, text) for name, file in CSV_FILES.items() for no, text in enumerate(file, 1)]
+    lines = [(name, *line) for name, file in CSV_FILES.items() for line in enumerate(file, 1)]
     return {
         "application_train": applications[:labelled],
         "application_test": applications[labelled:].drop_columns("target"),
@@ -87,7 +87,7 @@ def odd_tables(applicants: int = 400, seed: int = 5) -> dict[str, pa.Table]:
             {
                 "sk_id_bureau": with_hot_key(loan_ids[::2], months),
                 "months_balance": pick([0, -1, -2], months, 0.4),
-                "status": pick(["0", "C", "c", "", "Ａ", "\U0001f381"], months, 0.25),
+                "status": pick(["0", "C", "c", "", "\uff21", "\U0001f381"], months, 0.25),
                 "reported_at": pick(moments, months),
             }
         ),

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import cli
 from riskloom.models.run_log import RunLog
@@ -58,9 +59,11 @@ def valid(spark, outputs):
 
 def test_ingesting_again_replaces_the_splits(spark, odd_dir, csv_dir, out_dir):
     ingest_csv(spark, csv_dir, out_dir)
-    assert_same(ingest_csv(spark, csv_dir, out_dir), run_sql(odd_dir, history_sql.APPLICANT_FEATURES))
+    features = ingest_csv(spark, csv_dir, out_dir)
+    assert_same(features, run_sql(odd_dir, history_sql.APPLICANT_FEATURES))
 
-    stored, new = spark.read.parquet(Outputs(out_dir).split("test")), new_applications(spark, odd_dir)
+    stored = spark.read.parquet(Outputs(out_dir).split("test"))
+    new = new_applications(spark, odd_dir)
     assert stored.columns == [*new.columns, *HISTORY_COLUMNS]
     without_values = "empty_number", "ext_risk_3"
     assert_same(stored.drop(*HISTORY_COLUMNS, *without_values), new.drop(*without_values))
@@ -85,6 +88,13 @@ def test_nothing_is_written_if_a_file_or_a_column_is_missing(spark, odd_dir, tmp
     assert not Path(out_dir).exists()
 
 
+def test_nothing_is_written_if_a_needed_number_is_text(spark, odd_dir, tmp_path, out_dir):
+    folder = deliver(spark, odd_dir, tmp_path, lambda t: t.withColumn("months_balance", F.lit("?")))
+    with pytest.raises(ValueError, match="bureau_balance.csv has other values than numbers"):
+        ingest_csv(spark, folder, out_dir)
+    assert not Path(out_dir).exists()
+
+
 def test_the_logged_models_reproduce_the_leaderboard(spark, outputs, valid):
     train = arrays_of(spark.read.parquet(outputs.matrix("train")), APPLICANT, LABEL)
     board = pd.read_parquet(outputs.leaderboard).set_index("model_name")
@@ -151,10 +161,11 @@ def test_a_weekly_run_resumes_and_the_next_week_replaces_it(spark, csv_dir, out_
 
 
 def test_the_exploratory_report_and_its_side_tables(spark, odd_dir, csv_dir, out_dir):
-    assert_same(profile_csv(spark, csv_dir, out_dir), run_sql(odd_dir, profiling_sql.COLUMN_OVERVIEW))
+    overview = profiling_sql.COLUMN_OVERVIEW
+    assert_same(profile_csv(spark, csv_dir, out_dir), run_sql(odd_dir, overview))
 
     def chosen(condition):
-        return f"column_name IN (SELECT column_name FROM ({profiling_sql.COLUMN_OVERVIEW}) WHERE {condition})"
+        return f"column_name IN (SELECT column_name FROM ({overview}) WHERE {condition})"
 
     side_tables = {
         "summary": (profiling_sql.DESCRIBE_COLUMNS, "true"),

@@ -61,12 +61,13 @@ def test_frequent_values_stand_out_from_a_long_tail_and_many_nulls(spark):
     random = np.random.default_rng(1)
     values = [*range(1_000, 98_000), *[1] * 1_100, *[2] * 1_001, *[3] * 899, *[None] * 200_000]
     df = spark.createDataFrame(pa.table({"x": random.permutation(values).tolist()})).repartition(6)
-    found = {value: (count, estimate) for value, count, estimate in rows(sketches.frequent_values(df, "x"))}
-    assert found == {"1": (100_000, pytest.approx(1_100, abs=100)), "2": (100_000, pytest.approx(1_001, abs=100))}
+    found = rows(sketches.frequent_values(df, "x"), "value")
+    assert [row[:2] for row in found] == [("1", 100_000), ("2", 100_000)]
+    assert [row[2] for row in found] == pytest.approx([1_100, 1_001], abs=100)
 
 
 def test_frequent_values_of_the_history_tables(spark, data_dir):
-    found = {tuple(row[:3]): row[4] for row in profiling.approx_frequent_values(spark, data_dir).collect()}
+    found = {row[:3]: row[4] for row in rows(profiling.approx_frequent_values(spark, data_dir))}
     for table, columns in profiling.SKEW_PRONE_COLUMNS.items():
         for name in columns:
             counts = Counter(pd.read_parquet(f"{data_dir}/{table}.parquet")[name].dropna())
@@ -105,7 +106,8 @@ def test_area_bounds_hold_for_any_spread_of_scores(spark):
 def test_area_bounds_of_the_agency_scores(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = run_sql(folder, evaluation_sql.ROC_AUC).sort_by("score_name").to_pylist()
-    for row, expected in zip(sorted(evaluation.approx_roc_auc(spark, folder).collect()), exact, strict=True):
+    bounded = sorted(evaluation.approx_roc_auc(spark, folder).collect())
+    for row, expected in zip(bounded, exact, strict=True):
         *counts, area = expected.values()
         assert list(row[:3]) == counts
         if area is None:

@@ -1,5 +1,7 @@
 """The reports that train on the applications, against plain NumPy on the same matrices."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from riskloom.plans import explanation, scoring, selection, training
 from riskloom.plans.history import HISTORY_COLUMNS, History
 from riskloom.plans.layout import APPLICANT, LABEL, Outputs, new_applications
 from riskloom.plans.matrices import LabelledMatrices
-from tests.helpers import arrays_of, logistic_optimum, logistic_probabilities, pairwise_auc
+from tests.helpers import arrays_of, logistic_optimum, logistic_probabilities, pairwise_auc, rows
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,8 @@ def test_tree_models_tell_defaults_apart_on_valid_rows(spark, data_dir, train, v
 def test_logistic_probabilities_are_those_of_the_optimum(spark, data_dir, train, valid, baseline):
     scores = training.fit_logistic_regression(spark, data_dir).toPandas()
     expected = logistic_probabilities(baseline, np.vstack([train[0], valid[0]]))
-    np.testing.assert_allclose(scores.sort_values(["split", APPLICANT]).probability, expected, atol=1e-3)
+    in_order = scores.sort_values(["split", APPLICANT])
+    np.testing.assert_allclose(in_order.probability, expected, atol=1e-6)
 
 
 def test_the_coefficient_path_reaches_each_minimum(spark, data_dir, train):
@@ -68,7 +71,8 @@ def test_the_coefficient_path_reaches_each_minimum(spark, data_dir, train):
     for c, solved in path.sort_values("feature_index").groupby("c"):
         intercept, *coefficients = solved.coefficient
         losses = np.logaddexp(0, np.where(y, -1, 1) * (x @ coefficients + intercept))
-        reached = c * (len(y) / (2 * np.bincount(y)))[y] @ losses + np.square(coefficients).sum() / 2
+        weights = (len(y) / (2 * np.bincount(y)))[y]
+        reached = c * weights @ losses + np.square(coefficients).sum() / 2
         assert solved.feature_name.iloc[0] == "intercept" and solved.feature_name.is_unique
         np.testing.assert_allclose(solved.objective, reached, rtol=1e-9)
         assert reached == pytest.approx(logistic_optimum(x, y, c)[1], rel=1e-7)
@@ -84,6 +88,7 @@ def test_replaying_the_ada_boost_table_gives_its_errors_and_alphas(spark, data_d
         heavier = [np.bincount(y[side], weight[side], 2).argmax() for side in (left, ~left)]
         wrong = np.where(left, stump.left_class, stump.right_class) != y
         error = weight[wrong].sum() / weight.sum()
+        assert np.abs(x[:, stump.feature_index] - stump.threshold).min() > 1e-9
         assert heavier == [stump.left_class, stump.right_class]
         assert stump.weighted_error == pytest.approx(error, abs=1e-8)
         assert stump.alpha == pytest.approx(0.5 * np.log((1 - error) / error), abs=1e-8)
@@ -91,7 +96,7 @@ def test_replaying_the_ada_boost_table_gives_its_errors_and_alphas(spark, data_d
 
 
 def test_feature_lift_fits_each_set_of_columns(spark, data_dir, matrices, train, valid):
-    lift = {row.feature_set: row for row in training.history_feature_lift(spark, data_dir).collect()}
+    lift = {row[0]: row for row in rows(training.history_feature_lift(spark, data_dir))}
     catalog = matrices.preprocessor.catalog(spark).collect()
     left_out = {
         "application": HISTORY_COLUMNS,
@@ -108,7 +113,7 @@ def test_feature_lift_fits_each_set_of_columns(spark, data_dir, matrices, train,
 
 def test_class_weightings_give_the_confusion_of_their_optimum(spark, data_dir, train, valid):
     x, y = valid
-    compared = {row.weighting: row for row in training.class_weight_comparison(spark, data_dir).collect()}
+    compared = {row[0]: row for row in rows(training.class_weight_comparison(spark, data_dir))}
     for name, weights in {"none": (1, 1), "balanced": None, "fixed": (1, 11.39)}.items():
         p = logistic_probabilities(logistic_optimum(*train, 0.01, weights)[0], x)
         tn, fp, fn, tp = np.bincount(2 * y + (p > 0.5), minlength=4)
@@ -125,7 +130,7 @@ def test_the_trained_models_curve_encloses_its_area(spark, data_dir, valid, base
 
 def test_the_search_is_logged_with_its_refitted_model(spark, data_dir, valid, out_dir):
     trials = selection.random_search_cv(spark, data_dir, out_dir).toPandas()
-    assert sorted(zip(trials.candidate, trials.fold)) == [(c, f) for c in range(1, 11) for f in (0, 1)]
+    assert sorted(zip(trials.candidate, trials.fold)) == list(product(range(1, 11), (0, 1)))
     assert len(trials[["c", "class_weight", "max_iter"]].drop_duplicates()) == 10
     means = trials.groupby("candidate").roc_auc.mean()
     np.testing.assert_allclose(trials.mean_roc_auc, means[trials.candidate])
@@ -137,11 +142,12 @@ def test_the_search_is_logged_with_its_refitted_model(spark, data_dir, valid, ou
 
 
 def test_a_reloaded_model_scores_raw_applications(spark, data_dir, matrices, baseline, out_dir):
-    scores = scoring.score_with_reloaded_model(spark, data_dir, out_dir).orderBy(APPLICANT).toPandas()
+    stored = scoring.score_with_reloaded_model(spark, data_dir, out_dir)
+    scores = stored.orderBy(APPLICANT).toPandas()
     enriched = History.read(spark, data_dir).attach_to(new_applications(spark, data_dir))
     x, ids = arrays_of(matrices.preprocessor.transform(enriched, [APPLICANT]), APPLICANT, APPLICANT)
     assert scores[APPLICANT].tolist() == ids.tolist()
-    np.testing.assert_allclose(scores.probability, logistic_probabilities(baseline, x), atol=1e-3)
+    np.testing.assert_allclose(scores.probability, logistic_probabilities(baseline, x), atol=1e-6)
 
 
 def test_contributions_lead_to_the_margins_of_the_stored_model(spark, data_dir, valid, out_dir):

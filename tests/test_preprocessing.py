@@ -53,7 +53,8 @@ def test_a_column_is_dropped_only_strictly_above_the_limit(spark):
 
 
 def test_stored_features_lose_the_sparse_columns_and_the_label(spark, odd_dir, out_dir):
-    dropped = [row.column_name for row in drop_sparse_columns(spark, odd_dir, out_dir).collect() if row.dropped]
+    decisions = drop_sparse_columns(spark, odd_dir, out_dir).collect()
+    dropped = [row.column_name for row in decisions if row.dropped]
     train, new = (read_table(spark, odd_dir, f"application_{part}") for part in ("train", "test"))
     assert_same(spark.read.parquet(f"{out_dir}/features/train"), train.drop("target", *dropped))
     assert_same(spark.read.parquet(f"{out_dir}/features/test"), new.drop(*dropped))
@@ -110,7 +111,8 @@ def test_every_copy_of_a_repeated_row_counts_in_narrow_and_wide_tables(spark):
 
 def test_an_empty_table_still_has_a_row_per_column(spark):
     df = local_table(spark, [], "x double, t string")
-    assert rows(distributions.describe(df), "column_name") == [(c, 0, 0, *[None] * 10) for c in "tx"]
+    described = rows(distributions.describe(df), "column_name")
+    assert described == [(name, 0, 0, *[None] * 10) for name in "tx"]
     assert rows(distributions.box_stats(df, ["x"])) == [("x", *[None] * 5, 0, 0)]
     assert rows(distributions.histograms(df, ["x"])) == []
     assert rows(profile.missing_profile(df)) == [(c, 0, None, None, 0) for c in "xt"]

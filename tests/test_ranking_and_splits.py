@@ -20,15 +20,15 @@ def test_running_totals_equal_a_plain_window_with_a_hot_and_a_null_group(spark):
         "IF(id % 3 = 0, 7, nullif(id % 40, 1)) AS g", "xxhash64(id) AS o", "id % 11 - 3 AS v"
     )
     window = Window.partitionBy("g")
-    expected = df.withColumns(
-        {"v_through": F.sum("v").over(window.orderBy(F.desc("o"))), "v_total": F.sum("v").over(window)}
-    )
+    through, total = F.sum("v").over(window.orderBy(F.desc("o"))), F.sum("v").over(window)
+    expected = df.withColumns({"v_through": through, "v_total": total})
     assert_same(running_totals(df, ["g"], [F.desc("o")], ["v"]), expected)
 
 
 def test_one_group_is_ranked_by_many_tasks_even_if_its_values_lie_close(spark):
     df = spark.range(40_000).selectExpr("id", "0.5 + id * 1e-15 AS score")
-    ranked = rank_rows(df, [], [F.asc("score")]).withColumn("task", F.spark_partition_id()).toPandas()
+    ranks = rank_rows(df, [], [F.asc("score")])
+    ranked = ranks.withColumn("task", F.spark_partition_id()).toPandas()
     assert (ranked["rank"] == ranked["id"] + 1).all() and set(ranked["group_rows"]) == {40_000}
     assert ranked["task"].value_counts().max() < 10_000
 
@@ -70,4 +70,5 @@ def test_folds_are_even_within_each_class_and_overall(spark, folds, count):
         assert np.ptp([sizes[fold] for fold in range(folds)]) <= 1
 
     shuffled = df.repartition(7)
-    assert rows(shuffled.withColumn("fold", stratified_fold(shuffled, "id", "y", folds)), "id") == assigned
+    again = shuffled.withColumn("fold", stratified_fold(shuffled, "id", "y", folds))
+    assert rows(again, "id") == assigned

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ def test_only_nulls_sum_to_zero_and_have_no_mean(spark):
 
 
 def test_null_can_win_a_mode_but_loses_ties(spark):
-    groups = {1: ["b", None, None], 2: ["b", "a"], 3: [None, "a"], 4: ["\U0001f381", "Ａ"]}
+    groups = {1: ["b", None, None], 2: ["b", "a"], 3: [None, "a"], 4: ["\U0001f381", "\uff21"]}
     df = local_table(spark, [(k, v) for k, vs in groups.items() for v in vs], "k int, v string")
     modes = rollup(df, "k", [Mode("mode", "v")])
-    assert rows(modes, "k") == [(1, None), (2, "a"), (3, "a"), (4, "Ａ")]
+    assert rows(modes, "k") == [(1, None), (2, "a"), (3, "a"), (4, "\uff21")]
 
 
 def test_an_applicants_status_is_the_mode_of_the_loans_modes(spark):
@@ -51,14 +53,19 @@ def test_an_applicants_status_is_the_mode_of_the_loans_modes(spark):
         "sk_id_bureau bigint, sk_id_curr bigint, credit_active string, amt_credit_sum double",
     )
     features = history.bureau_features(bureau, history.loan_features(balances))
-    assert rows(features, "sk_id_curr") == [(7, 3, 1.5, 1, 1, 7, -3, "X"), (8, 1, None, 0, 1, 0, 0, None)]
+    assert rows(features, "sk_id_curr") == [
+        (7, 3, 1.5, 1, 1, 7, -3, "X"),
+        (8, 1, None, 0, 1, 0, 0, None),
+    ]
 
 
 def test_tallies_of_parts_merge_to_the_rollup_of_the_whole(spark):
-    df = spark.range(600).selectExpr("id", "id % 7 AS k", "nullif(id * id % 5, 1) AS a", "id % 3 AS b")
+    columns = "id", "id % 7 AS k", "nullif(id * id % 5, 1) AS a", "id % 3 AS b"
+    df = spark.range(600).selectExpr(*columns)
     measures = [Mode("a", "a"), mean("mean", "id"), Mode("b", "b"), maximum("last", "id")]
-    parts = tally(df.where("id < 100"), "k", measures).union(tally(df.where("id >= 100"), "k", measures))
-    assert_same(finish(merge_tallies(parts, "k", measures), "k", measures), rollup(df, "k", measures))
+    early, late = (tally(df.where(part), "k", measures) for part in ("id < 100", "id >= 100"))
+    merged = merge_tallies(early.union(late), "k", measures)
+    assert_same(finish(merged, "k", measures), rollup(df, "k", measures))
 
 
 @pytest.mark.parametrize("hot_keys", [False, True])
@@ -70,16 +77,12 @@ def test_attach_suffixes_only_collisions_and_never_matches_null(spark, hot_keys)
     assert rows(joined, "X") == [(1, "l", "r", 5), (2, "m", None, None), (None, "n", None, None)]
 
 
-@pytest.mark.parametrize(
-    "join",
-    [lambda left, right: attach(left, right, "k", hot_keys=True), lambda *sides: having_key(*sides, "k")],
-    ids=["attach", "having_key"],
-)
+@pytest.mark.parametrize("join", [partial(attach, hot_keys=True), having_key])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
     left = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "rand(1) AS v")
     right = spark.range(90_000).groupBy(F.expr("id + 0 AS k")).count()
     with settings(spark, SKEW_AT_SMALL_SIZES):
-        joined = join(left, right)
+        joined = join(left, right, "k")
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 

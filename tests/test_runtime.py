@@ -38,13 +38,3 @@ def test_too_many_rows_to_collect_are_an_error(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         runtime.collect_at_most(spark.range(4), 3, "rows")
-
-
-def test_only_a_table_with_fewer_files_than_cores_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    tables = {}
-    for count in (1, cores):
-        spark.range(0, 400_000, 1, count).selectExpr("rand(1)").write.parquet(f"{tmp_path}/a b{count}")
-        tables[count] = spark.read.parquet(f"{tmp_path}/a b{count}")
-    assert runtime.spread(tables[cores]) is tables[cores]
-    assert (runtime.spread(tables[1]) is not tables[1]) == (cores > 2)

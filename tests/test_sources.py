@@ -11,6 +11,14 @@ from tests.helpers import assert_same, file_times, rows, run_sql
 from tests.odd_tables import TEXTS
 
 
+def test_only_a_table_with_too_few_files_for_the_cores_is_spread(spark, out_dir):
+    cores = spark.sparkContext.defaultParallelism
+    for count, shuffled in ((1, cores > 2), (cores, False)):
+        spark.range(0, 400_000, 1, count).write.parquet(f"{out_dir}/t.parquet", "overwrite")
+        plan = read_table(spark, out_dir, "t", spread=True)._jdf.queryExecution().executedPlan()
+        assert ("Exchange" in plan.toString()) == shuffled
+
+
 @pytest.mark.parametrize("line_breaks", [False, True])
 def test_a_csv_round_trip_changes_no_value(spark, out_dir, line_breaks):
     texts = [text for text in TEXTS if line_breaks or "\n" not in text] + ['"', '""', " ", None]
@@ -31,6 +39,12 @@ def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
         "empty": "string",
         "late": "bigint",
     }
+    floors = {"id": "string", "amount": "bigint", "empty": "double"}
+    assert [infer_types(*tables, at_least=floors)[name] for name in floors] == [
+        "string",
+        "double",
+        "double",
+    ]
 
 
 def test_loading_again_replaces_the_loans_and_the_quarantine(spark, odd_dir, out_dir):
@@ -102,14 +116,11 @@ def test_deliveries_in_any_state_add_up_to_the_full_rollup(spark, odd_dir, out_d
 
 def test_a_report_counts_once_its_loan_is_there_and_dates_only_its_applicant(spark, out_dir):
     def delivery(loans, months):
-        loan_columns = "sk_id_bureau long, sk_id_curr long, credit_active string, amt_credit_sum double"
+        bureau = "sk_id_bureau long, sk_id_curr long, credit_active string, amt_credit_sum double"
+        balances = "sk_id_bureau long, months_balance long, status string"
         return (
-            local_table(spark, [(*ids, "Active", 1.0) for ids in loans], loan_columns),
-            local_table(
-                spark,
-                [(loan, -1, "C") for loan in months],
-                "sk_id_bureau long, months_balance long, status string",
-            ),
+            local_table(spark, [(*ids, "Active", 1.0) for ids in loans], bureau),
+            local_table(spark, [(loan, -1, "C") for loan in months], balances),
         )
 
     store = BureauFeatureStore(spark, out_dir)

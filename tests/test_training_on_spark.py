@@ -1,5 +1,7 @@
 """Training as Spark runs it: spread over tasks, merged by shuffles, and retried."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -112,7 +114,7 @@ def test_a_search_scores_held_out_folds_and_refits_the_best(data, sample, monkey
     families = [
         Family("linear", Logistic, {"columns": ([4], [0, 1])}),
         Family("stumps", AdaBoost, {"rounds": (1, 5)}),
-        Family("mllib", lambda **params: Mllib(DecisionTreeClassifier(), **params), {"maxDepth": (0, 3)}),
+        Family("mllib", partial(Mllib, DecisionTreeClassifier()), {"maxDepth": (0, 3)}),
     ]
     linear, stumps, mllib = random_search(data, families)
     winners = [found.best.params for found in (linear, stumps, mllib)]

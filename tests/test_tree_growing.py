@@ -65,7 +65,8 @@ def plain_leaves(options: Boosting, x, gradient, curvature):
         return gradient[rows].sum() ** 2 / (curvature[rows].sum() + options.leaf_penalty)
 
     def large(rows):
-        return len(rows) >= options.min_leaf_rows and curvature[rows].sum() >= options.min_leaf_curvature
+        heavy = curvature[rows].sum() >= options.min_leaf_curvature
+        return heavy and len(rows) >= options.min_leaf_rows
 
     def leaf(rows, depth):
         gain, halves = max(options.min_gain, 1e-9), None
@@ -115,7 +116,8 @@ def test_shared_codes_keep_the_bin_of_every_feature(cut_counts):
 def test_boosting_without_overlap_is_textbook_boosting(limits):
     x, y = sample()
     options = Boosting(rounds=5, learning_rate=0.3, overlap=1, **limits)
-    np.testing.assert_allclose(fit(options, x, y).margin(x), plain_boosting(options, x, y), atol=1e-6)
+    expected = plain_boosting(options, x, y)
+    np.testing.assert_allclose(fit(options, x, y).margin(x), expected, atol=1e-6)
 
 
 def test_overlapping_trees_keep_their_limits_and_take_exact_newton_steps():
@@ -128,7 +130,7 @@ def test_overlapping_trees_keep_their_limits_and_take_exact_newton_steps():
         p = expit(margin)
         leaves, sizes = np.unique(reached, return_counts=True)
         assert len(leaves) <= 8 and sizes.min() >= 10
-        steps = np.bincount(reached, y - p)[leaves] / (np.bincount(reached, p * (1 - p))[leaves] + 2)
+        steps = (np.bincount(reached, y - p) / (np.bincount(reached, p * (1 - p)) + 2))[leaves]
         np.testing.assert_allclose(model.trees.value[leaves], 0.1 * steps, atol=1e-7)
         margin += model.trees.value[reached]
 
@@ -160,7 +162,11 @@ def test_forest_leaves_hold_the_weighted_share_of_their_bootstrap_rows(class_wei
     assert 1 < trees.depth <= 6
     for reached, seed in zip(trees.leaves(x, np.arange(len(x))).T, seeds, strict=True):
         times = np.searchsorted(BOOTSTRAP_CDF, shard.uniform(seed))
-        counts = {"none": np.ones(2), "balanced": np.bincount(y), "balanced_subsample": np.bincount(y, times)}
+        counts = {
+            "none": np.ones(2),
+            "balanced": np.bincount(y),
+            "balanced_subsample": np.bincount(y, times),
+        }
         weight = times / counts[class_weight][y]
         leaves, sizes = np.unique(reached[times > 0], return_counts=True)
         shares = np.bincount(reached, weight * y)[leaves] / np.bincount(reached, weight)[leaves]
