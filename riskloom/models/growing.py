@@ -92,10 +92,15 @@ class GrowingTree:
         """How many numbers `measure` returns."""
         return 3 * len(self.nodes) + math.prod(self._histogram_shape(bins))
 
-    def measure(self, shard: Shard, rows: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
-        """The sums of `rows` in every leaf, and their histograms in the open ones."""
+    def leaves(self, shard: Shard, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each of some rows reaches now."""
+        return shard.router(self.with_values(np.empty(0)))(rows).ravel()
+
+    def measure(
+        self, shard: Shard, rows: np.ndarray, leaf: np.ndarray, pairs: np.ndarray
+    ) -> list[np.ndarray]:
+        """The sums of the sampled `rows` in every leaf, and their histograms in the open ones."""
         size = len(self.nodes)
-        leaf = shard.router(self.with_values(np.empty(0)))(rows).ravel()
         totals = [np.bincount(leaf, amount, size) for amount in (pairs.real, pairs.imag, None)]
         place = np.full(size, -1)
         place[self.open] = np.arange(len(self.open))

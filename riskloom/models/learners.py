@@ -23,13 +23,11 @@ TREES_PER_FOREST_LEARNER = 10
 # How often a bootstrap sample of a large table holds a row: the Poisson(1) distribution function.
 BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
-# A growing tree, the rows in its sample, and their pairs of gradient and weight.
-Sample = tuple[GrowingTree, np.ndarray, np.ndarray]
-
 
 def _pairs(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Pairs on a grid of 2^-30, where sums over millions of rows are the same in any order."""
-    return (np.rint(gradient * 2.0**30) + 1j * np.rint(weight * 2.0**30)) * 2.0**-30
+    on_grid = np.rint(np.column_stack([gradient, weight]) * 2.0**30) * 2.0**-30
+    return on_grid.view(np.complex128).ravel()
 
 
 def _tree_seed(seed: int, number: int) -> int:
@@ -60,10 +58,7 @@ class Learner(ABC):
 
     def measure(self, shard: Shard, margins: np.ndarray) -> np.ndarray:
         """What one shard adds to the sums of the next step."""
-        sums = []
-        for tree, rows, pairs in self._samples(shard, margins):
-            sums += tree.measure(shard, rows, pairs)
-        return np.concatenate(sums)
+        return np.concatenate(list(self._sums(shard, margins)))
 
     def advance(self, sums: np.ndarray, bins: Bins) -> None:
         """Take one step, given the sums over all shards."""
@@ -78,8 +73,8 @@ class Learner(ABC):
         return finished
 
     @abstractmethod
-    def _samples(self, shard: Shard, margins: np.ndarray) -> Iterator[Sample]:
-        """The sample of every growing tree."""
+    def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
+        """What every growing tree measures on its sample of the shard."""
 
     @abstractmethod
     def _harvest(self) -> None:
@@ -92,8 +87,9 @@ class Boosting:
 
     A tree needs one pass per level. Up to `overlap` consecutive trees share those passes, each
     one level ahead of the next, so that a round costs about one pass instead of one per level.
-    Upper splits then rest on gradients a few rounds old; leaf values never do. With `overlap` 1
-    every tree starts only when the one before is finished.
+    A split is then chosen against the earlier trees as far as they have grown, which is deeper
+    than the split itself. Leaf values are always computed against finished trees. With `overlap`
+    1, a tree starts only when the one before is finished.
     """
 
     rounds: int = 100
@@ -146,24 +142,28 @@ class _Booster(Learner):
         )
         self._harvest()
 
-    def _samples(self, shard: Shard, margins: np.ndarray) -> Iterator[Sample]:
-        predicted = expit(self.offset + margins)
-        weight = np.where(shard.label, self.settings.positive_weight, 1.0)
-        pairs = _pairs(weight * (shard.label - predicted), weight * predicted * (1 - predicted))
+    def _values(self, tree: GrowingTree) -> np.ndarray:
+        gradient, curvature, _ = tree.nodes["sums"].T
+        damped = np.maximum(curvature, self.limits.min_leaf_weight) + self.limits.penalty
+        return self.settings.learning_rate * gradient / damped
+
+    def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
+        margins = margins + self.offset
+        weights = np.where(shard.label, self.settings.positive_weight, 1.0)
         for tree in self.growing:
-            rows = shard.rows
+            rows, leaf = shard.rows, tree.leaves(shard, shard.rows)
             if self.settings.row_share < 1:
                 rows = np.flatnonzero(shard.uniform(tree.seed) < self.settings.row_share)
-            yield tree, rows, pairs[rows]
+            p, weight = expit(margins[rows]), weights[rows]
+            pairs = _pairs(weight * (shard.label[rows] - p), weight * p * (1 - p))
+            yield from tree.measure(shard, rows, leaf[rows], pairs)
+            margins += self._values(tree)[leaf]
 
     def _harvest(self) -> None:
-        # One tree per pass: the sums of any other were taken without this one in the margins.
-        tree = next((tree for tree in self.growing if tree.grown), None)
-        if tree:
-            gradient, curvature, _ = tree.nodes["sums"].T
-            damped = np.maximum(curvature, self.limits.min_leaf_weight) + self.limits.penalty
-            self.finished.append(tree.with_values(self.settings.learning_rate * gradient / damped))
-            self.growing.remove(tree)
+        # Only the oldest tree's sums were taken against finished trees alone.
+        if self.growing and self.growing[0].grown:
+            tree = self.growing.pop(0)
+            self.finished.append(tree.with_values(self._values(tree)))
         if self.started < self.settings.rounds and len(self.growing) < self.settings.overlap:
             seed = _tree_seed(self.settings.seed, self.started)
             self.growing.append(GrowingTree(self.limits, seed))
@@ -229,9 +229,10 @@ class _AdaBooster(Learner):
         self.history: list[tuple[float, float]] = []
         self.log_mean_weight = 0.0
 
-    def _samples(self, shard: Shard, margins: np.ndarray) -> Iterator[Sample]:
+    def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
         weight = np.exp((0.5 - shard.label) * margins - self.log_mean_weight)
-        yield self.growing[0], shard.rows, _pairs(weight * shard.label, weight)
+        tree, pairs = self.growing[0], _pairs(weight * shard.label, weight)
+        yield from tree.measure(shard, shard.rows, tree.leaves(shard, shard.rows), pairs)
 
     def _harvest(self) -> None:
         tree = self.growing.pop()
@@ -291,11 +292,12 @@ class Forest:
 class _ForestPart(Learner):
     uses_margins = False
 
-    def _samples(self, shard: Shard, margins: np.ndarray) -> Iterator[Sample]:
+    def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
         for tree in self.growing:
             times = np.searchsorted(BOOTSTRAP_CDF, shard.uniform(tree.seed))
             rows = np.flatnonzero(times)
-            yield tree, rows, times[rows] * (shard.label[rows] + 1j)
+            pairs = times[rows] * (shard.label[rows] + 1j)
+            yield from tree.measure(shard, rows, tree.leaves(shard, rows), pairs)
 
     def _harvest(self) -> None:
         for tree in self.growing:
