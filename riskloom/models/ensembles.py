@@ -7,7 +7,7 @@ into per-row margins in a new table in the shared folder, which keeps both the c
 the work lost with an executor constant.
 
 Cross-validating on small folds turns this around: a hundred models' histograms would far outweigh
-the rows, so folds of checked size are copied to the tasks and the models are dealt out instead.
+the rows, so each trial gets a task and a copy of its fold, whose size is checked first.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from riskloom.runtime import ScratchTable
 MAX_SHARD_BYTES = 64 << 20
 # Margins are stored anew once tasks spend this many steps a pass walking finished trees.
 MAX_WALK_STEPS = 4_000_000
-TASKS_PER_CORE = 3
+# A pass sends its growing trees to every task. Beyond this many nodes, forests take turns.
+MAX_PASS_NODES = 1_000_000
 
 # Per learner, by its index: its last state and all its trees.
 Grown = dict[int, tuple[Learner, list[Trees]]]
@@ -91,10 +92,19 @@ class _BinnedRows:
 
 
 def _margins_are_due(data: TrainingSet, learners: Collection[Learner]) -> bool:
-    levels = sum(trees.depth for learner in learners for trees in learner.finished)
+    levels = sum(len(learner.finished.roots) * learner.finished.depth for learner in learners)
     return levels * data.size() / data.partitions > MAX_WALK_STEPS * len(learners)
 
 
+def _next_up(active: Mapping[int, Learner]) -> dict[int, Learner]:
+    chosen, nodes = {}, 0
+    for index, learner in sorted(active.items()):
+        if learner.uses_margins or nodes < MAX_PASS_NODES:
+            chosen[index] = learner
+            nodes += sum(len(tree.nodes) for tree in learner.growing)
+    return chosen
+
+
 def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
     active = dict(enumerate(learners))
     grown: Grown = {index: (learner, []) for index, learner in active.items()}
@@ -110,9 +120,11 @@ def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows
     table = stored(data.rows, data.bins.encode)
     try:
         while active:
-            size = sum(learner.sums_size(data.bins) for learner in active.values())
-            advanced = run_pass(table.rows, shards, active, reader.measure, advance, size)
-            active = {index: learner for index, learner in advanced.items() if not learner.done}
+            turn = _next_up(active)
+            size = sum(learner.sums_size(data.bins) for learner in turn.values())
+            advanced = run_pass(table.rows, shards, turn, reader.measure, advance, size)
+            active = {index: active[index] for index in active.keys() - turn.keys()}
+            active |= {index: learner for index, learner in advanced.items() if not learner.done}
 
             # A booster carries its finished trees along until they are in the stored margins.
             carrying = {index: learner for index, learner in active.items() if learner.uses_margins}
@@ -122,52 +134,41 @@ def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows
                 outdated.drop()
                 carrying = {}
             for index in advanced.keys() - carrying.keys():
-                grown[index] = advanced[index], grown[index][1] + advanced[index].take_finished()
+                grown[index] = advanced[index], [*grown[index][1], advanced[index].take_finished()]
     finally:
         table.drop()
     return grown
 
 
-def _deal(learners: Sequence[Learner], costs: Sequence[float], tasks: int) -> list[list[int]]:
-    """Learners in hands of similar cost, each hand for one held-out fold, the dearest first."""
-    folds = {learner.held_out for learner in learners}
-    hands = {fold: [[] for _ in range(math.ceil(tasks / len(folds)))] for fold in folds}
-
-    def cost(hand: list[int]) -> float:
-        return sum(costs[index] for index in hand)
-
-    for index in sorted(range(len(learners)), key=lambda index: -costs[index]):
-        min(hands[learners[index].held_out], key=cost).append(index)
-    return sorted((hand for fold in folds for hand in hands[fold] if hand), key=cost, reverse=True)
-
-
 def _grow_on_small_folds(
-    data: TrainingSet, learners: Sequence[Learner], costs: Sequence[float]
+    data: TrainingSet, learners: Sequence[Learner], trials: Sequence[range]
 ) -> Grown:
+    """One task per trial, given as the indices of its learners."""
     bins = data.bins
-    hands = _deal(learners, costs, TASKS_PER_CORE * data.spark.sparkContext.defaultParallelism)
-    hands_of_fold = [
-        [number for number, hand in enumerate(hands) if learners[hand[0]].held_out != fold]
+    trials_of_fold = [
+        [number for number, trial in enumerate(trials) if learners[trial[0]].held_out != fold]
         for fold in range(data.folds)
     ]
+    shared = data.spark.sparkContext.broadcast(learners)
 
-    def grow_hand(batches: Batches) -> Batches:
+    def grow_trial(batches: Batches) -> Batches:
         if not (batches := list(batches)):
             return
         shard = Shard(pa.Table.from_batches(batches), bins)
-        for index in hands[shard.table["hand"][0].as_py()]:
-            learner, trees, margins = copy.deepcopy(learners[index]), [], np.zeros(len(shard.table))
+        for index in trials[shard.table["trial"][0].as_py()]:
+            learner = copy.deepcopy(shared.value[index])
+            trees, margins = [], np.zeros(len(shard.rows))
             while not learner.done:
                 learner.advance(learner.measure(shard, margins), bins)
                 margins = learner.margins(shard, margins)
-                trees += learner.take_finished()
+                trees.append(learner.take_finished())
             yield message(index, 0, (learner, [Trees.join(trees)]))
 
     results = (
         data.rows.mapInArrow(bins.encode, BINNED_SCHEMA)
-        .withColumn("hand", F.explode(constants(hands_of_fold, "array<int>")[F.col("fold")]))
-        .repartitionById(len(hands), "hand")
-        .mapInArrow(grow_hand, PARTIALS)
+        .withColumn("trial", F.explode(constants(trials_of_fold, "array<int>")[F.col("fold")]))
+        .repartitionById(len(trials), "trial")
+        .mapInArrow(grow_trial, PARTIALS)
     )
     grown: Grown = {index: (learner, []) for index, learner in enumerate(learners)}
     return grown | {index: result for index, _, result in contents(results.toArrow().to_batches())}
@@ -177,16 +178,15 @@ def fit_ensembles(
     data: TrainingSet, fits: Sequence[tuple[TreeSettings, int | None]]
 ) -> list[TreeModel]:
     """One model per pair of settings and held-out fold (None to use all rows)."""
-    learners, costs, members = [], [], []
+    learners, members = [], []
     for settings, held_out in fits:
         own = settings.learners(held_out, data.class_counts(held_out))
         members.append(range(len(learners), len(learners) + len(own)))
         learners += own
-        costs += [settings.cost() / len(own)] * len(own)
 
     shard_rows = min(data.max_task_rows, MAX_SHARD_BYTES // data.bins.columns)
     if all(held_out is not None and data.size(held_out) <= shard_rows for _, held_out in fits):
-        grown = _grow_on_small_folds(data, learners, costs)
+        grown = _grow_on_small_folds(data, learners, members)
     else:
         grown = _grow_over_shards(data, learners, shard_rows)
 

@@ -1,6 +1,8 @@
 """The three kinds of tree ensemble: what rows contribute to a tree, and what a grown tree is worth.
 
-A learner is the state of one ensemble between two passes over the rows.
+A learner is the state of an ensemble, or of some trees of a forest, between two passes over the
+rows. Each settings class starts its `learners`, makes the `model` from what they grew, and bounds
+that model's size in `most_nodes`.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ class Learner(ABC):
 
     def __init__(self, held_out: int | None, growing: list[GrowingTree]):
         self.held_out, self.growing = held_out, growing
-        self.finished: list[Trees] = []
+        self.finished = Trees.join([])
 
     @property
     def done(self) -> bool:
@@ -52,9 +54,7 @@ class Learner(ABC):
 
     def margins(self, shard: Shard, stored: np.ndarray) -> np.ndarray:
         """The sum of all finished trees for every row."""
-        if not (self.uses_margins and self.finished):
-            return stored
-        return stored + shard.predict(Trees.join(self.finished))
+        return stored + shard.predict(self.finished) if self.uses_margins else stored
 
     def measure(self, shard: Shard, margins: np.ndarray) -> np.ndarray:
         """What one shard adds to the sums of the next step."""
@@ -68,10 +68,13 @@ class Learner(ABC):
             sums = sums[size:]
         self._harvest()
 
-    def take_finished(self) -> list[Trees]:
-        finished, self.finished = self.finished, []
+    def take_finished(self) -> Trees:
+        finished, self.finished = self.finished, Trees.join([])
         return finished
 
+    def _finish(self, tree: GrowingTree, values: np.ndarray) -> None:
+        self.finished = Trees.join([self.finished, tree.with_values(values)])
+
     @abstractmethod
     def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
         """What every growing tree measures on its sample of the shard."""
@@ -114,10 +117,6 @@ class Boosting:
         leaves = min(self.max_leaves or rows, 2**self.max_depth if self.max_depth else rows, rows)
         return self.rounds * 2 * leaves
 
-    def cost(self) -> float:
-        """The work of a fit, roughly, in histograms over all rows and features."""
-        return self.rounds * (self.max_depth or 2 * math.log2(self.max_leaves))
-
     def learners(self, held_out: int | None, class_counts: tuple[int, int]) -> list[Learner]:
         return [_Booster(self, held_out, class_counts)]
 
@@ -163,7 +162,7 @@ class _Booster(Learner):
         # Only the oldest tree's sums were taken against finished trees alone.
         if self.growing and self.growing[0].grown:
             tree = self.growing.pop(0)
-            self.finished.append(tree.with_values(self._values(tree)))
+            self._finish(tree, self._values(tree))
         if self.started < self.settings.rounds and len(self.growing) < self.settings.overlap:
             seed = _tree_seed(self.settings.seed, self.started)
             self.growing.append(GrowingTree(self.limits, seed))
@@ -202,9 +201,6 @@ class AdaBoost:
     def most_nodes(self, rows: int) -> int:
         return 3 * self.rounds
 
-    def cost(self) -> float:
-        return self.rounds
-
     def learners(self, held_out: int | None, class_counts: tuple[int, int]) -> list[Learner]:
         return [_AdaBooster(self, held_out)]
 
@@ -243,7 +239,7 @@ class _AdaBooster(Learner):
             return
         alpha = self.settings.learning_rate * math.log((1 - error) / error) if error else 1.0
         self.history.append((error, alpha))
-        self.finished.append(tree.with_values(np.where(2 * positive > weight, alpha, -alpha)))
+        self._finish(tree, np.where(2 * positive > weight, alpha, -alpha))
         self.log_mean_weight += math.log(1 - error + error * math.exp(alpha)) - alpha / 2
         if error and len(self.history) < self.settings.rounds:
             self.growing.append(GrowingTree(tree.limits, 0))
@@ -267,9 +263,6 @@ class Forest:
     def most_nodes(self, rows: int) -> int:
         return self.trees * 2 * min(2**self.max_depth, rows)
 
-    def cost(self) -> float:
-        return self.trees * self.max_depth / 2
-
     def learners(self, held_out: int | None, class_counts: tuple[int, int]) -> list[Learner]:
         weights = {
             "none": (1.0, 1.0),
@@ -303,7 +296,7 @@ class _ForestPart(Learner):
         for tree in self.growing:
             if tree.grown:
                 positive, weight, _ = tree.nodes["sums"].T
-                self.finished.append(tree.with_values(positive / np.maximum(weight, NEGLIGIBLE)))
+                self._finish(tree, positive / np.maximum(weight, NEGLIGIBLE))
         self.growing = [tree for tree in self.growing if not tree.grown]
 
 

@@ -16,7 +16,7 @@ MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 131_072
 MAX_FOLDS = 100
 # Models are collected and broadcast, and hold a few numbers per matrix column.
-MAX_WIDTH = 250_000
+MAX_WIDTH = 50_000
 
 
 class TrainingSet:

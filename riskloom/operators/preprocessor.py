@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
+from riskloom.functions.scalar import constants
 from riskloom.operators.cleaning import (
     CLIP_QUANTILES,
     MAX_MISSING_PCT,
@@ -34,7 +35,7 @@ from riskloom.operators.columns import (
 )
 from riskloom.operators.encoding import MAX_INLINE_LEVELS, Levels, Vocabulary
 from riskloom.operators.quantiles import nearest_quantile, value_at
-from riskloom.runtime import in_parallel
+from riskloom.runtime import checkpoint, in_parallel
 from riskloom.sources import files
 from riskloom.sources.tables import local_table, replace_table
 
@@ -210,29 +211,25 @@ class Preprocessor:
             [(i, feature.column, *astuple(feature)) for i, feature in enumerate(self.numeric)],
             ", ".join([names, *(f"{name} double" for name in statistics)]),
         )
-        spans = self.spans
-        text_facts = local_table(
-            spark,
-            [(c.column, spans[c.column].start, c.commonest) for c in self.vocabulary.columns],
-            "column_name string, first_index int, commonest string",
-        )
-        indicators = (
-            self.vocabulary.table(spark)
-            .join(F.broadcast(text_facts), "column_name")
-            .selectExpr(
-                "first_index + level_index AS feature_index",
-                "concat(column_name, '_', category) AS feature_name",
-                "column_name",
-                "category",
-                "category = commonest AS is_fill",
-            )
+        spans, texts = self.spans, self.vocabulary.columns
+        text_names = constants(self.vocabulary.names, "string")
+        position = F.array_position(text_names, F.col("column_name")) - 1
+        first_index = constants([spans[text.column].start for text in texts], "int")[position]
+        commonest = constants([text.commonest for text in texts], "string")[position]
+        indicators = self.vocabulary.table(spark).select(
+            (first_index + F.col("level_index")).alias("feature_index"),
+            F.concat_ws("_", "column_name", "category").alias("feature_name"),
+            "column_name",
+            "category",
+            (F.col("category") == commonest).alias("is_fill"),
         )
         return indicators.unionByName(numbers, allowMissingColumns=True)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the preprocessor in a folder, in place of an earlier one."""
         if self.vocabulary.joined_levels is not None:
-            replace_table(self.vocabulary.joined_levels, f"{path}/levels")
+            # The levels may have been loaded from the very table that they replace.
+            replace_table(checkpoint(self.vocabulary.joined_levels), f"{path}/levels")
         fitted = {
             "numeric": [asdict(feature) for feature in self.numeric],
             "text": [asdict(levels) for levels in self.vocabulary.columns],

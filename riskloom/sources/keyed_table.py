@@ -16,12 +16,16 @@ BUCKET = "bucket"
 PUBLISHING, PUBLISHED = "publishing", "published"
 
 
+def _buckets_of(df: DataFrame) -> list[int]:
+    return [row[BUCKET] for row in df.select(BUCKET).distinct().collect()]
+
+
 class KeyedTable:
     """The table ``<path>/rows``, partitioned by a hash of its keys.
 
     An upsert rewrites only the buckets that hold a changed key. It writes them to ``staged``
     first and then copies them over the old ones, so a stop at any point loses nothing: the next
-    use of the table repeats an unfinished copy. One writer at a time is assumed.
+    upsert repeats an unfinished copy. One writer at a time is assumed.
 
     The number of `buckets` is fixed by the first upsert; by default it is the number of cores.
     """
@@ -36,8 +40,12 @@ class KeyedTable:
         return files.exists(self.spark, f"{self.path}/state")
 
     def read(self) -> DataFrame:
-        self._publish_if_pending()
-        return self._scan("rows").drop(BUCKET)
+        """The current rows, until the next upsert replaces their files."""
+        rows = self._scan("rows")
+        if self._is_pending():
+            staged = self._scan("staged")
+            rows = rows.where(~F.col(BUCKET).isin(_buckets_of(staged))).union(staged)
+        return rows.drop(BUCKET)
 
     def upsert(self, changes: DataFrame, merge: Mapping[str, str] | None = None) -> None:
         """Insert the rows of `changes`, replacing stored rows with the same keys.
@@ -54,7 +62,7 @@ class KeyedTable:
         self._publish_if_pending()
         changes.persist()
         try:
-            touched = [row[0] for row in changes.select(self._bucket()).distinct().collect()]
+            touched = _buckets_of(changes.withColumn(BUCKET, self._bucket()))
             if not touched:
                 return
             stored = self._scan("rows").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
@@ -90,7 +98,10 @@ class KeyedTable:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
 
+    def _is_pending(self) -> bool:
+        return files.read_text(self.spark, f"{self.path}/state") != PUBLISHED
+
     def _publish_if_pending(self) -> None:
-        if files.read_text(self.spark, f"{self.path}/state") != PUBLISHED:
+        if self._is_pending():
             self._write(self._scan("staged"), "rows", "dynamic")
             files.write_text(self.spark, f"{self.path}/state", PUBLISHED)

@@ -18,13 +18,12 @@ ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 192 << 10
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, be it one file or a folder of them.
+def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """A Parquet file, or a folder of them.
 
     One task reads a whole row group, so a modest table leaves most cores idle. Ahead of heavy work
     per row, `spread` deals such a table out to all of them. A large one is never shuffled for it.
     """
-    path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     if not spread:
         return table
@@ -34,6 +33,10 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return table.repartition(tasks) if tasks > 2 * row_groups else table
 
 
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    return read_parquet(spark, f"{folder}/{name}.parquet", spread)
+
+
 def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
     """Several tables of one folder, with their files listed side by side."""
     return in_parallel(spark, *[partial(read_table, spark, folder, name) for name in names])

@@ -94,6 +94,8 @@ def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, out_dir, monkeypa
         patch.setattr(KeyedTable, "_write", stop_half_way)
         table.upsert(values(spark, (2, "new")))
     assert rows(table.read(), "k") == [(1, "kept"), (2, "new")]
+    table.upsert(values(spark, (3, "later")))
+    assert rows(table.read(), "k") == [(1, "kept"), (2, "new"), (3, "later")]
 
 
 def test_deliveries_in_any_state_add_up_to_the_full_rollup(spark, odd_dir, out_dir, monkeypatch):

@@ -52,18 +52,33 @@ def test_logistic_fits_reach_the_optimum(data, sample, max_newton_width):
 
 def test_ensembles_are_the_same_however_the_work_is_divided(spark, data, sample, monkeypatch):
     fits = [(settings, fold) for settings in TREE_SETTINGS for fold in (0, 1)]
-    dealt_out = fit_models(data, fits)
+    one_per_task = fit_models(data, fits)
 
     monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 1_000)
     monkeypatch.setattr(ensembles, "MAX_WALK_STEPS", 200)
+    monkeypatch.setattr(ensembles, "MAX_PASS_NODES", 60)
     matrix = matrix_of(spark, *sample).repartition(5)
     with TrainingSet(matrix, "id", "y", F.expr("int(id % 2)"), max_task_rows=70) as small_tasks:
         shuffled = fit_models(small_tasks, fits)
-    for one, other in zip(dealt_out, shuffled):
+    for one, other in zip(one_per_task, shuffled):
         np.testing.assert_array_equal(one.trees.threshold, other.trees.threshold)
         np.testing.assert_allclose(one.margin(sample[0]), other.margin(sample[0]), atol=1e-8)
 
 
+def test_losing_every_cached_row_between_passes_changes_nothing(spark, sample, monkeypatch):
+    matrix, settings = matrix_of(spark, *sample), Boosting(rounds=3, max_depth=2, row_share=0.7)
+    (undisturbed,) = fit_on(matrix, "id", "y", settings)
+
+    def run_without_caches(rows, *arguments):
+        rows.unpersist(blocking=True)
+        return passes.run_pass(rows, *arguments)
+
+    monkeypatch.setattr(ensembles, "run_pass", run_without_caches)
+    monkeypatch.setattr(ensembles, "MAX_WALK_STEPS", 0)
+    (recovered,) = fit_on(matrix, "id", "y", settings)
+    np.testing.assert_allclose(recovered.margin(sample[0]), undisturbed.margin(sample[0]))
+
+
 def test_more_tasks_than_one_can_merge_are_merged_in_levels(spark, data):
     tasks = passes.FAN_IN + 6
 

@@ -43,7 +43,7 @@ def fit(options, x, y):
     for learner in learners:
         while not learner.done:
             learner.advance(learner.measure(shard, learner.margins(shard, np.zeros(len(x)))), bins)
-        trees += learner.finished
+        trees.append(learner.finished)
     return options.model(bins.decode(Trees.join(trees)), learners)
 
 
