@@ -19,6 +19,7 @@ from riskloom.operators.quantiles import (
     nearest_rank,
     per_column,
 )
+from riskloom.sources.tables import local_table
 
 WHISKER_REACH = 1.5
 # Keeps rounding from moving a value across a bin edge or a fence that it lies on.
@@ -77,7 +78,8 @@ def describe(df: DataFrame) -> DataFrame:
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
     """Counts in bins of equal width, empty ones included; a constant column has a single bin."""
     cells = number_cells(df, columns).where("value IS NOT NULL")
-    spans = cells.groupBy("position").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = cells.groupBy("position").agg(F.min("value"), F.max("value")).collect()
+    spans = local_table(df.sparkSession, extremes, "position int, low double, high double")
     place = f"floor({bins} * (value - low) / (high - low) + {EDGE_TOLERANCE}D) + 1"
     span = ("position", "low", "high")
     filled = cells.join(F.broadcast(spans), "position").selectExpr(

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +72,17 @@ def frequent_values(
     )
 
 
-def _bucket_edges(cuts: Sequence[float]) -> list[float]:
-    """Edges that give every cut a bucket of its own, so that ties on it are known exactly."""
-    edges = {edge for cut in cuts for edge in (cut + 0.0, math.nextafter(cut, math.inf))}
-    return sorted(edges | {-math.inf, 0.0, math.inf})
+def _with_cut_below(cells: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``cut``: the largest of the position's sorted `cuts` that is at most the cell's value."""
+    size = 1 << max(map(len, cuts)).bit_length()
+    padded = [[-math.inf, *own, *[math.inf] * (size - 1 - len(own))] for own in cuts]
+    table, place = constants([cut for own in padded for cut in own], "double"), F.col("_place")
+    found = cells.withColumn("_place", F.col("position") * size)
+    # A binary search, unrolled so that it stays in generated code.
+    for step in (size >> halvings for halvings in range(1, size.bit_length())):
+        moved = F.when(table[place + step] <= F.col("value"), place + step).otherwise(place)
+        found = found.withColumn("_place", moved)
+    return found.withColumn("cut", table[place]).drop("_place")
 
 
 def approx_roc_auc(
@@ -87,46 +93,27 @@ def approx_roc_auc(
     Scores are counted in buckets cut at quantiles of the positives. Only pairs inside one bucket
     between two cuts are in doubt, and no such bucket holds more than `max_width` of the positives.
     """
-    names = [f"score_{position}" for position in range(len(scores))]
-    buckets = [f"bucket_{position}" for position in range(len(scores))]
-    # Adding zero turns -0.0 into 0.0, which the bucket search would tell apart.
-    rows = df.selectExpr(
-        f"{sql_text.quote(label)} AS label",
-        *[f"{sql_text.number(score)} + 0D AS {name}" for score, name in zip(scores, names)],
-    )
+    cells = number_cells(df, scores, [label]).toDF("label", "position", "value").dropna()
     steps = math.ceil(2 / max_width)
-    sketched = _sketch_quantiles(
-        number_cells(rows.where("label = 1"), names),
-        [step / steps for step in range(steps + 1)],
-        max_width / 8,
-    )
-    cuts = {row.position: row.estimates for row in sketched.collect()}
-    edges = [_bucket_edges(cuts.get(position) or []) for position in range(len(scores))]
-    bucketed = Bucketizer(
-        splitsArray=edges, inputCols=names, outputCols=buckets, handleInvalid="keep"
-    ).transform(rows)
-
-    pairs = sql_text.array(
-        f"named_struct('position', {position}, 'score', {name}, 'bucket', {bucket})"
-        for position, (name, bucket) in enumerate(zip(names, buckets))
-    )
-    cells = bucketed.selectExpr("label", f"inline({pairs})").where("score IS NOT NULL")
+    shares = [step / steps for step in range(steps + 1)]
+    sketched = _sketch_quantiles(cells.where("label = 1"), shares, max_width / 8)
+    cuts = {row.position: sorted(set(row.estimates)) for row in sketched.collect()}
+    bucketed = _with_cut_below(cells, [cuts.get(position, []) for position in range(len(scores))])
+
+    in_order = "PARTITION BY position ORDER BY cut, above"
     counts = (
-        with_all_positions(cells, len(scores))
-        .groupBy("position", "bucket")
-        .agg(
-            F.expr("count_if(label = 1) AS pos"),
-            F.expr("count_if(label = 0) AS neg"),
-            F.expr("min(score) < max(score) AS mixed"),
-        )
-        .selectExpr("*", "sum(neg) OVER (PARTITION BY position ORDER BY bucket) AS neg_through")
+        with_all_positions(bucketed, len(scores))
+        # Scores equal to a cut form a bucket of their own, in which all pairs are known to tie.
+        .groupBy("position", "cut", F.expr("value > cut AS above"))
+        .agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"))
+        .selectExpr("*", f"sum(neg) OVER ({in_order}) AS neg_through")
     )
     all_pairs = "double(sum(pos)) * sum(neg)"
     areas = counts.groupBy("position").agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.expr(f"try_divide(sum(pos * (neg_through - neg / 2)), {all_pairs}) AS auc_estimate"),
-        F.expr(f"try_divide(sum(IF(mixed, pos / 2 * neg, 0)), {all_pairs}) AS doubt"),
+        F.expr(f"try_divide(sum(IF(above, pos / 2 * neg, 0)), {all_pairs}) AS doubt"),
     )
     bounded = areas.selectExpr(
         "* EXCEPT (doubt)",
