@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,7 @@ from riskloom.models.mllib import with_vectors
 from riskloom.models.passes import run_pass
 from riskloom.models.training_set import TrainingSet
 from riskloom.operators.labels import balanced_weights
+from riskloom.runtime import in_parallel
 
 MAX_NEWTON_WIDTH = 2_048
 # Solving stops once a step promises less than this share of the objective.
@@ -152,7 +154,7 @@ def fit_logistic(
 ) -> list[LinearModel]:
     """One model per pair of settings and held-out fold (None to use all rows)."""
     if data.width > max_newton_width:
-        return [_fit_with_mllib(data, *fit) for fit in fits]
+        return in_parallel(data.spark, *[partial(_fit_with_mllib, data, *fit) for fit in fits])
     solvers = {index: _Newton(*fit, data) for index, fit in enumerate(fits)}
     active = dict(solvers)
     while active:

@@ -39,6 +39,8 @@ class _Histograms:
 
 
 class Shard:
+    """Rows of the binned table. `rows` numbers them all; the methods take any of those numbers."""
+
     def __init__(self, table: pa.Table, bins: Bins):
         self.table, self.bins = table, bins
         self.rows = np.arange(len(table))

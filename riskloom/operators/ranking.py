@@ -41,7 +41,7 @@ def running_totals(
 
     # Every range starts with one extra row, which carries in the sum of the ranges before it.
     so_far = (
-        Window.partitionBy("_range", *by)
+        Window.partitionBy(*by, "_range")
         .orderBy(F.desc("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

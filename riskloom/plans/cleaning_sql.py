@@ -1,6 +1,6 @@
-"""The preparation steps and the feature matrices in DuckDB SQL."""
+"""The preparation steps in DuckDB SQL."""
 
-from riskloom.plans.history_sql import ENRICHED_APPLICATIONS
+from riskloom.plans.ingest_sql import LABELLED_WITH_SPLIT
 from riskloom.plans.profiling_sql import (
     IS_NUMERIC_FEATURE,
     QUARTILES,
@@ -39,7 +39,7 @@ def _steps(table: str) -> str:
         modes AS (SELECT column_name, category AS commonest FROM levels WHERE is_fill)"""
 
 
-def _preprocessed(table: str) -> str:
+def preprocessed(table: str) -> str:
     """Common table expressions up to ``catalog`` and ``matrix``."""
     return f"""{_steps(table)},
         kept AS (
@@ -143,10 +143,8 @@ CLASS_WEIGHTS = """
 """
 
 ENCODED_NEW_APPLICATIONS = f"""
-    WITH {_preprocessed(_BOTH_TABLES)}
+    WITH {preprocessed(_BOTH_TABLES)}
     SELECT sk_id_curr, column_name, feature_index, value FROM matrix WHERE split = 'test'
 """
 
-FEATURE_CATALOG = f"WITH {_preprocessed(f'({ENRICHED_APPLICATIONS})')} SELECT * FROM catalog"
-
-FEATURE_MATRICES = f"WITH {_preprocessed(f'({ENRICHED_APPLICATIONS})')} SELECT * FROM matrix"
+TRAIN_VALID_SPLIT = f"SELECT sk_id_curr, target, split FROM ({LABELLED_WITH_SPLIT})"

@@ -1,8 +1,14 @@
 """The score and feature evaluations in DuckDB SQL."""
 
 from riskloom.plans.history import HISTORY_COLUMNS
-from riskloom.plans.history_sql import ENRICHED_APPLICATIONS, LABELLED_WITH_SPLIT
-from riskloom.plans.profiling_sql import IS_NUMERIC_FEATURE, TRAIN_NUMBERS, TRAIN_TEXTS, cells
+from riskloom.plans.ingest_sql import ENRICHED_APPLICATIONS, LABELLED_WITH_SPLIT
+from riskloom.plans.profiling_sql import (
+    IS_NUMERIC_FEATURE,
+    TRAIN_NUMBERS,
+    TRAIN_TEXTS,
+    cells,
+    decile,
+)
 
 _SCORES = f"""(
     SELECT split, target, unnest(['ext_risk_1', 'ext_risk_2', 'ext_risk_3']) AS score_name,
@@ -101,11 +107,7 @@ DEFAULT_RATE_BY_CATEGORY = f"""
 
 DEFAULT_RATE_BY_DECILE = f"""
     SELECT column_name, decile, min(number) AS min_value, max(number) AS max_value, {_DEFAULTS}
-    FROM (
-        SELECT *, CASE WHEN number IS NULL THEN 0
-            ELSE 10 * (rank() OVER (PARTITION BY column_name ORDER BY number NULLS LAST) - 1)
-                // count(number) OVER (PARTITION BY column_name) + 1 END::INTEGER AS decile
-        FROM {TRAIN_NUMBERS})
+    FROM (SELECT *, {decile("column_name")} AS decile FROM {TRAIN_NUMBERS})
     GROUP BY column_name, decile
 """
 

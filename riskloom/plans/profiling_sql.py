@@ -1,5 +1,7 @@
 """The profiling reports in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from riskloom.plans.layout import RAW_TABLES
 
 
@@ -28,7 +30,14 @@ def nearest(q: str) -> str:
     return f"({ordered})[floor((count(number) - 1) * {q} + 0.5)::BIGINT + 1]"
 
 
-def _for_raw_tables(query_for) -> str:
+def decile(by: str) -> str:
+    """Window: the tenth, by the share of smaller values, that ``number`` falls in; 0 for null."""
+    return f"""CASE WHEN number IS NULL THEN 0
+        ELSE 10 * (rank() OVER (PARTITION BY {by} ORDER BY number NULLS LAST) - 1)
+            // count(number) OVER (PARTITION BY {by}) + 1 END::INTEGER"""
+
+
+def _for_raw_tables(query_for: Callable[[str], str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, * FROM ({query_for(table)})" for table in RAW_TABLES
     )

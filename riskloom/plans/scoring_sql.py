@@ -1,11 +1,11 @@
-"""The stored models' scores, and the linear model's explanations, in DuckDB SQL."""
+"""The stored models' scores in DuckDB SQL."""
 
 from riskloom.plans.history_sql import APPLICANT_BUREAU_ROLLUP, APPLICANT_PREVIOUS_ROLLUP
 from riskloom.plans.profiling_sql import cells
 
 _DECISION = "1 / (1 + exp(-margin)) AS probability, (margin > 1e-9)::BIGINT AS target"
 
-_TERM_INPUTS = f"""(
+TERM_INPUTS = f"""(
     SELECT term.*, CASE WHEN feature IS NULL THEN 1
         WHEN category IS NULL THEN coalesce(number, fill_value)
         WHEN dtype = 'string' AND text = category THEN 1 ELSE 0 END AS input_value
@@ -17,33 +17,7 @@ _TERM_INPUTS = f"""(
 
 LINEAR_SCORES = f"""
     SELECT sk_id_curr, coalesce(fsum(weight * input_value), 0) AS margin, {_DECISION}
-    FROM application_test LEFT JOIN {_TERM_INPUTS} USING (sk_id_curr) GROUP BY sk_id_curr
-"""
-
-_TERM_CONTRIBUTIONS = f"""(
-    SELECT *, weight * (input_value - mean_input) AS contribution,
-        fsum(weight * mean_input) OVER (PARTITION BY sk_id_curr) AS base_value
-    FROM (SELECT *, favg(input_value) OVER (PARTITION BY term_id) AS mean_input FROM {_TERM_INPUTS})
-    QUALIFY feature IS NOT NULL)"""
-
-LINEAR_ATTRIBUTION = f"""
-    SELECT sk_id_curr, term_id, input_value, contribution, base_value FROM {_TERM_CONTRIBUTIONS}
-"""
-
-REASON_CODES = f"""
-    WITH ranked AS (
-        SELECT *, row_number() OVER (
-            PARTITION BY sk_id_curr ORDER BY round(abs(contribution), 9) DESC, term_id) AS place
-        FROM {_TERM_CONTRIBUTIONS}),
-    steps AS (
-        SELECT sk_id_curr, least(place, 15)::INTEGER AS reason_rank,
-            if(place < 15, term_id, NULL) AS term_id, if(place < 15, feature, NULL) AS feature,
-            if(place < 15, category, NULL) AS category, sum(contribution) AS contribution,
-            max(base_value) AS base_value
-        FROM ranked GROUP BY 1, 2, 3, 4, 5)
-    SELECT * EXCLUDE (base_value), base_value
-        + sum(contribution) OVER (PARTITION BY sk_id_curr ORDER BY reason_rank) AS running_margin
-    FROM steps
+    FROM application_test LEFT JOIN {TERM_INPUTS} USING (sk_id_curr) GROUP BY sk_id_curr
 """
 
 TREE_SCORES = f"""

@@ -130,5 +130,6 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{new_folder(spark, 'package')}.zip"
         files.write_bytes(spark, path, content.getvalue())
         file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
         context.addPyFile(file_system.makeQualified(location).toString())
         _shipped_to.add(context.applicationId)

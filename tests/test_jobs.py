@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import cli
 from riskloom.models.run_log import RunLog
 from riskloom.models.storage import load_model
-from riskloom.plans import cleaning_sql, history_sql, profiling_sql, retraining
+from riskloom.plans import ingest_sql, matrices_sql, profiling_sql, retraining
 from riskloom.plans.families import FAMILIES
 from riskloom.plans.history import HISTORY_COLUMNS
 from riskloom.plans.ingest import ingest_csv
@@ -60,7 +60,7 @@ def valid(spark, outputs):
 def test_ingesting_again_replaces_the_splits(spark, odd_dir, csv_dir, out_dir):
     ingest_csv(spark, csv_dir, out_dir)
     features = ingest_csv(spark, csv_dir, out_dir)
-    assert_same(features, run_sql(odd_dir, history_sql.APPLICANT_FEATURES))
+    assert_same(features, run_sql(odd_dir, ingest_sql.APPLICANT_FEATURES))
 
     stored = spark.read.parquet(Outputs(out_dir).split("test"))
     new = new_applications(spark, odd_dir)
@@ -75,7 +75,7 @@ def test_headers_may_be_in_upper_case(spark, odd_dir, tmp_path, out_dir):
     cells = write_matrices(spark, out_dir).selectExpr(
         "split", APPLICANT, LABEL, "lower(column_name) AS column_name", "feature_index", "value"
     )
-    assert_same(cells, run_sql(odd_dir, cleaning_sql.FEATURE_MATRICES))
+    assert_same(cells, run_sql(odd_dir, matrices_sql.FEATURE_MATRICES))
 
 
 def test_nothing_is_written_if_a_file_or_a_column_is_missing(spark, odd_dir, tmp_path, out_dir):

@@ -87,6 +87,20 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_applicant_rollup_splits_a_loan_shared_by_a_third_of_the_rows(spark):
+    bureau = spark.range(0, 90_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS sk_id_bureau",
+        "id AS sk_id_curr",
+        "'Active' AS credit_active",
+        "sin(id) AS amt_credit_sum",
+    )
+    balances = bureau.selectExpr("sk_id_bureau", "-1L AS months_balance", "'C' AS status")
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        features = history.bureau_features(bureau, history.loan_features(balances))
+        assert features.toArrow()["bureau_balance_count"].to_pylist().count(30_000) == 30_000
+        assert "skew=true" in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_link_audit_of_an_empty_child(spark):
     parent = local_table(spark, [(1,), (1,), (2,)], "k bigint")
     assert rows(link_audit(parent.limit(0), parent, "k")) == [(0, 0, 0, 2, 2, 1, 0)]

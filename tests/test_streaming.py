@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import deliveries_sql, history_sql, scoring_sql
+from riskloom.plans import deliveries_sql, history_sql, ingest_sql, scoring_sql
 from riskloom.plans.history import HISTORY_COLUMNS, LOAN_FEATURES, PREVIOUS_FEATURES, History
 from riskloom.plans.layout import APPLICANT, LOAN, new_applications
 from riskloom.plans.scoring import saved_trees
@@ -66,7 +66,7 @@ def test_delivered_lines(stream, odd_dir, out_dir):
 def test_enriched_applications(spark, stream, odd_dir, out_dir):
     stored = stream(ApplicationEnricher(out_dir, History.read(spark, odd_dir)), "application_test")
     features = stored.select(APPLICANT, *HISTORY_COLUMNS)
-    assert_same(features, run_sql(odd_dir, history_sql.NEW_APPLICANT_FEATURES))
+    assert_same(features, run_sql(odd_dir, ingest_sql.NEW_APPLICANT_FEATURES))
     assert_same(stored.drop(*HISTORY_COLUMNS), new_applications(spark, odd_dir))
 
 
