@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import copy
 import math
+from collections import ChainMap
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +33,7 @@ from riskloom.models.passes import PARTIALS, contents, message, run_pass
 from riskloom.models.shard import Shard
 from riskloom.models.training_set import TrainingSet
 from riskloom.models.trees import TreeModel, Trees
-from riskloom.runtime import ScratchTable
+from riskloom.runtime import ScratchTable, in_parallel
 
 # Bounds the codes of a shard, so that a very wide matrix gets fewer rows per shard.
 MAX_SHARD_BYTES = 64 << 20
@@ -40,6 +41,7 @@ MAX_SHARD_BYTES = 64 << 20
 MAX_WALK_STEPS = 4_000_000
 # A pass sends its growing trees to every task. Beyond this many nodes, forests take turns.
 MAX_PASS_NODES = 1_000_000
+MAX_GROUPS = 4
 
 # Per learner, by its index: its last state and all its trees.
 Grown = dict[int, tuple[Learner, list[Trees]]]
@@ -105,8 +107,8 @@ def _next_up(active: Mapping[int, Learner]) -> dict[int, Learner]:
     return chosen
 
 
-def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
-    active = dict(enumerate(learners))
+def _grow_in_passes(data: TrainingSet, learners: Mapping[int, Learner], shard_rows: int) -> Grown:
+    active = dict(learners)
     grown: Grown = {index: (learner, []) for index, learner in active.items()}
     boosters = [index for index, learner in active.items() if learner.uses_margins]
     owners = [[i for i in boosters if active[i].held_out != fold] for fold in range(data.folds)]
@@ -140,6 +142,17 @@ def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows
     return grown
 
 
+def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
+    """All learners share their passes, unless a pass has too few tasks to keep the cores busy."""
+    spare = data.spark.sparkContext.defaultParallelism // data.partitions
+    groups, numbered = max(1, min(spare, MAX_GROUPS, len(learners))), list(enumerate(learners))
+    runs = [
+        partial(_grow_in_passes, data, dict(numbered[group::groups]), shard_rows)
+        for group in range(groups)
+    ]
+    return dict(ChainMap(*in_parallel(data.spark, *runs)))
+
+
 def _grow_on_small_folds(
     data: TrainingSet, learners: Sequence[Learner], trials: Sequence[range]
 ) -> Grown:

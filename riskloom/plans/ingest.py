@@ -51,7 +51,8 @@ def _typed(name: str, *tables: DataFrame) -> list[DataFrame]:
     """Text tables with the types inferred from all of them together."""
     needed = NEEDED_COLUMNS[name]
     types = infer_types(*tables, at_least=needed)
-    garbled = [column for column, dtype in needed.items() if dtype != types[column] == "string"]
+    numeric = [column for column, dtype in needed.items() if dtype != "string"]
+    garbled = [column for column in numeric if types[column] == "string"]
     if garbled:
         raise ValueError(f"{name}.csv has other values than numbers in {', '.join(garbled)}")
     return [with_types(table, types) for table in tables]

@@ -57,7 +57,18 @@ def test_estimated_quantiles_are_values_within_the_rank_error(spark, request, ta
             assert (values <= estimate).sum() >= (q - 0.001) * count - 1
 
 
-def test_frequent_values_stand_out_from_a_long_tail_and_many_nulls(spark):
+@pytest.fixture
+def many_task_groups(monkeypatch):
+    monkeypatch.setattr(sketches, "TASK_GROUP", "spark_partition_id() DIV 2")
+
+
+def test_merged_sketches_of_sorted_parts_keep_the_rank_error(spark, many_task_groups):
+    count, shares = 2_000_000, [0.025, 0.5, 0.975]
+    found = sketches.approx_quantiles(spark.range(0, count, 1, 24), ["id"], shares).collect()
+    assert [row.estimate / count for row in found] == pytest.approx(shares, abs=0.001)
+
+
+def test_frequent_values_stand_out_from_a_long_tail_and_many_nulls(spark, many_task_groups):
     random = np.random.default_rng(1)
     values = [*range(1_000, 98_000), *[1] * 1_100, *[2] * 1_001, *[3] * 899, *[None] * 200_000]
     df = spark.createDataFrame(pa.table({"x": random.permutation(values).tolist()})).repartition(6)

@@ -1,3 +1,4 @@
+import zipfile
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -34,6 +35,14 @@ def test_a_scratch_table_lives_in_the_shared_folder_until_it_is_dropped(spark):
     assert not stored.parent.exists() and stored.parent.parent.exists()
 
 
+def test_workers_are_sent_the_package_once(spark):
+    runtime.ship_package(spark)
+    runtime.ship_package(spark)
+    (archive,) = spark.sparkContext.listFiles
+    with zipfile.ZipFile(urlparse(archive).path) as package:
+        assert "riskloom/models/trees.py" in package.namelist()
+
+
 def test_too_many_rows_to_collect_are_an_error(spark):
     assert len(runtime.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):

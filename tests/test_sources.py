@@ -25,7 +25,9 @@ def test_a_csv_round_trip_changes_no_value(spark, out_dir, line_breaks):
     records = [(2**62 + i, i / 7 * 10.0 ** (i - 9), text) for i, text in enumerate(texts)]
     df = local_table(spark, [*records, (None, None, None)], "id bigint, x double, `a.b` string")
     write_csv(df.repartition(2), out_dir)
-    assert rows(read_csv(spark, out_dir), "id") == rows(df, "id")
+    delivered = read_csv(spark, out_dir)
+    assert rows(delivered, "id") == rows(df, "id")
+    assert delivered.count() == delivered.where("x IS NOT NULL").count() + 1 == df.count()
 
 
 def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
@@ -47,6 +49,15 @@ def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
     ]
 
 
+# Deliberately broken CSV, made up for the test.
+@pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,2,3\n"], ids=["header", "record"])
+def test_files_that_disagree_with_the_header_are_refused(spark, tmp_path, second_file):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_loading_again_replaces_the_loans_and_the_quarantine(spark, odd_dir, out_dir):
     csv_load_checked(spark, odd_dir, out_dir)
     verdicts = csv_load_checked(spark, odd_dir, out_dir).select("line_id", "verdict")
