@@ -183,6 +183,15 @@ def test_the_exploratory_report_and_its_side_tables(spark, odd_dir, csv_dir, out
     assert pd.read_parquet(f"{out_dir}/profile/shape").dtype_columns.sum() == 15
 
 
+def test_the_command_line_runs_a_weekly_stage_once(spark, csv_dir, out_dir, capsys):
+    for day in ("2025-06-02", "2025-06-05"):
+        cli.main(["weekly", csv_dir, out_dir, "--stage", "ingest", "--day", day])
+    assert capsys.readouterr().out.splitlines() == [
+        "week of 2025-06-01: ingest finished",
+        "week of 2025-06-01: ingest skipped",
+    ]
+
+
 def test_the_command_line_stores_a_report(spark, odd_dir, out_dir, capsys):
     cli.main(["report", "class_distribution", odd_dir, "--out", out_dir])
     assert "Non-Default" in capsys.readouterr().out
