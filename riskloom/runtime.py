@@ -8,8 +8,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -66,6 +67,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is removed, with all that was put there, when the block ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
