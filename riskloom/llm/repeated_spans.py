@@ -194,8 +194,8 @@ class _Search:
         _, id_ranks = np.unique(shard.ids.fill_null(NO_ID).to_numpy(), return_inverse=True)
 
         def age(positions: np.ndarray) -> np.ndarray:
-            # A window with an earlier copy elsewhere stands in for that copy.
-            return np.where(later[positions], -1, id_ranks[_rows_at(shard, positions)])
+            # A window with an earlier copy stands in for it, just ahead of its own document.
+            return 2 * id_ranks[_rows_at(shard, positions)] - later[positions]
 
         later |= self._local_matches(shard, self.segments(shard), age)
         starts, ends = arrays.true_runs(later)
