@@ -105,7 +105,9 @@ class MinHasher:
         """Give each empty bin the value of the first filled bin in a probe order of its own.
 
         That order is the same for all texts: a few hashed probes, and then all bins sorted by a
-        hash, so that the search ends even if a single bin is filled.
+        hash, so that the search ends even if a single bin is filled. A borrowed value is hashed
+        with its new bin, or else two short texts whose lowest bits agree by chance would agree in
+        every bin that borrows them.
         """
         every_bin = constants(range(self.bins), "int")
 
@@ -119,7 +121,8 @@ class MinHasher:
                 return F.xxhash64(own, other).bitwiseAND(-self.bins).bitwiseOR(other)
 
             first = F.array_min(F.transform(filled, turn_of)).bitwiseAND(self.bins - 1)
-            return F.coalesce(F.get(minima, own), *probes, F.get(minima, first.cast("int")))
+            borrowed = F.coalesce(*probes, F.get(minima, first.cast("int")))
+            return F.coalesce(F.get(minima, own), F.xxhash64(borrowed, own))
 
         return let(
             F.filter(every_bin, lambda at: F.get(minima, at).isNotNull()),
