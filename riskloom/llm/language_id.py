@@ -34,7 +34,9 @@ LONGEST_NGRAM = 4
 CHARS_PER_SCAN = 1 << 20
 MAX_CENTROIDS = 1024
 CLUSTER_ROUNDS = 10
-# A size class with fewer training texts takes the limit of the next smaller one.
+# A smaller cluster is dissolved, so that a few mislabelled texts get no centroid of their own.
+MIN_CLUSTER_SHARE = 0.05
+# A size class with fewer training texts derives its limit from a neighbouring one.
 MIN_CLASS_TEXTS = 5
 BLANK = ord(" ")
 
@@ -123,7 +125,11 @@ class LanguageModel:
         )
         table = np.zeros_like(self.min_scores)
         for language, size_class, median, _ in sorted(medians.collect()):
-            table[[own == language for own in self.languages], size_class:] = median
+            own = np.array(self.languages) == language
+            if not table[own].any():
+                # The cosine of a short text falls with the root of its number of n-grams.
+                table[own] = median * 2.0 ** ((np.arange(SIZE_CLASSES) - size_class) / 2)
+            table[own, size_class:] = median
         return table
 
 
@@ -232,7 +238,8 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], clusters: i
         sums = np.zeros((FEATURES, clusters), np.float32)
         for (features, weights), cluster in zip(vectors, members):
             sums[features, cluster] += weights
-        sums = np.ascontiguousarray(sums[:, np.unique(members)])
+        sizes = np.bincount(members, minlength=clusters)
+        sums = sums.compress(sizes >= min(MIN_CLUSTER_SHARE * len(members), sizes.max()), axis=1)
         centroids = sums / np.linalg.norm(sums, axis=0)
         nearest = [(weights @ centroids.take(at, axis=0)).argmax() for at, weights in vectors]
         if np.array_equal(nearest, members):
