@@ -40,7 +40,8 @@ class Tokenizer:
 
     There are no special tokens: their strings are ordinary text. A null text or list counts as
     empty, bytes that are not UTF-8 are read as U+FFFD, and texts of any length are encoded in
-    full. Each row is handled on its own, so other rows and columns never matter.
+    full. Each row is handled on its own, so other rows and columns never matter. What counts as a
+    letter or digit follows the Unicode version of the installed ``regex`` package.
     """
 
     def __init__(
