@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,38 @@ def slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + step, count)) for start in range(0, count, step))
 
 
-def dense_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Slices of bounded size: their other columns, and ``features`` as a dense matrix.
+@dataclass(frozen=True, eq=False)
+class SparseRows:
+    """Matrix rows as their non-zero entries; those of row r lie from ``offsets[r]`` on."""
+
+    offsets: np.ndarray
+    indices: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.StructArray) -> SparseRows:
+        indices, values = features.field("indices"), features.field("values").flatten().to_numpy()
+        stored = np.flatnonzero(values)
+        offsets = np.searchsorted(stored, indices.offsets.to_numpy() - indices.offsets[0].as_py())
+        return cls(offsets, indices.flatten().to_numpy()[stored], values[stored])
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, rows: slice) -> SparseRows:
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        entries = slice(offsets[0], offsets[-1])
+        return SparseRows(offsets - offsets[0], self.indices[entries], self.values[entries])
+
+    def row_numbers(self) -> np.ndarray:
+        """The row of every entry."""
+        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+
+
+def dense_batches(
+    batches: Iterable[pa.RecordBatch], columns: np.ndarray | None = None
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of bounded size, each with all or some `columns` of its ``features`` as a matrix.
 
     ``features`` is a sparse ``struct<size, indices, values>`` or an array, whose nulls become NaN.
     """
@@ -28,17 +59,20 @@ def dense_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             continue
         first = batch["features"][0]
         width = first["size"].as_py() if pa.types.is_struct(first.type) else len(first)
-        for rows in slices(batch.num_rows, MAX_DENSE_CELLS // max(width, 1)):
-            yield batch[rows].drop_columns("features"), _dense(batch[rows]["features"], width)
+        wanted = np.arange(width) if columns is None else columns
+        for rows in slices(batch.num_rows, MAX_DENSE_CELLS // max(len(wanted), 1)):
+            yield batch[rows], _dense(batch[rows]["features"], width, wanted)
 
 
-def _dense(features: pa.Array, width: int) -> np.ndarray:
+def _dense(features: pa.Array, width: int, columns: np.ndarray) -> np.ndarray:
     if not pa.types.is_struct(features.type):
-        return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), width)
-    indices = features.field("indices")
-    row = np.repeat(np.arange(len(features)), indices.value_lengths().to_numpy())
-    matrix = np.zeros((len(features), width))
-    matrix[row, indices.flatten().to_numpy()] = features.field("values").flatten().to_numpy()
+        cells = features.flatten().to_numpy(zero_copy_only=False)
+        return cells.reshape(len(features), width).take(columns, axis=1)
+    place = np.full(width, -1)
+    place[columns] = np.arange(len(columns))
+    rows, matrix = SparseRows.of(features), np.zeros((len(features), len(columns)))
+    used = place[rows.indices] >= 0
+    matrix[rows.row_numbers()[used], place[rows.indices[used]]] = rows.values[used]
     return matrix
 
 
@@ -48,21 +82,6 @@ def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
-    """A matrix as one binary cell per row, which Spark moves without looking inside."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
-
-
-def unpack_rows(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The matrix of at least one row that `pack_rows` was given."""
-    whole = cells.cast(pa.large_binary()).combine_chunks()
-    _, offsets, content = whole.buffers()
-    ends = np.frombuffer(offsets, np.int64, len(whole) + 1, whole.offset * 8)
-    return np.frombuffer(content[ends[0] : ends[-1]], dtype).reshape(len(whole), -1)
-
-
 def expit(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 1.0 / (1.0 + np.exp(np.minimum(-log_odds, 700.0)))

@@ -14,20 +14,20 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import Batches, dense_batches, pack_rows
+from riskloom.functions.batches import SparseRows
 from riskloom.models.trees import Trees
 from riskloom.operators.quantiles import cell_distribution
 from riskloom.runtime import in_parallel
 
-# The values that a code can take, and so the most bins of a feature.
-CODES = 32
+# The values that a code can take are the most bins of a feature. A pass sends that many sums per
+# code column and open leaf, so finer bins cost in proportion.
+DEFAULT_BINS = 32
+BIN_COUNTS = range(3, 257)
 # The least distance from a threshold to the value below, as a share of the largest value.
 CLEARANCE = 1e-8
-BINNED_SCHEMA = "label tinyint, fold int, draw bigint, codes binary, margins binary"
 
 
 def _thresholds(spans: list[tuple[float, float]]) -> list[float]:
@@ -37,10 +37,10 @@ def _thresholds(spans: list[tuple[float, float]]) -> list[float]:
     return sorted({max((below + above) / 2, below + clearance) for below, above in gaps})
 
 
-def _cuts(entries: DataFrame, width: int) -> list[list[float]]:
+def _cuts(entries: DataFrame, width: int, max_bins: int) -> list[list[float]]:
     """Per feature, thresholds that set zero apart and cut its other values at exact quantiles."""
     values = cell_distribution(entries.selectExpr("feature AS position", "value"), width)
-    share = F.expr(f"first_rank * {CODES - 2} DIV value_count")
+    share = F.expr(f"first_rank * {max_bins - 2} DIV value_count")
     bins = values.where("value IS NOT NULL").groupBy("position", share, F.col("value") > 0)
     spans = [[(0.0, 0.0)] for _ in range(width)]
     for feature, *_, lowest, highest in bins.agg(F.min("value"), F.max("value")).collect():
@@ -57,12 +57,14 @@ def _exclusive_features(entries: DataFrame) -> list[list[int]]:
     return list(sets.values())
 
 
-def _digits(sets: Iterable[Sequence[int]], cuts: Sequence[Sequence]) -> Iterator[tuple[int, list]]:
+def _digits(
+    sets: Iterable[Sequence[int]], cuts: Sequence[Sequence], max_bins: int
+) -> Iterator[tuple[int, list]]:
     """Exclusive features in runs that fit into a code, each with the number of its states."""
     for features in sets:
         states, run = 1, []
         for feature in features:
-            if states + len(cuts[feature]) > CODES:
+            if states + len(cuts[feature]) > max_bins:
                 yield states, run
                 states, run = 1, []
             states += len(cuts[feature])
@@ -77,9 +79,14 @@ class Bins:
     candidate splits, one per threshold, are listed by feature in `split_feature` and `split_bin`.
     """
 
-    def __init__(self, cuts: Sequence[Sequence[float]], exclusive: Iterable[Sequence[int]]):
-        self.width = len(cuts)
-        self.thresholds = np.full((self.width, CODES), np.inf)
+    def __init__(
+        self,
+        cuts: Sequence[Sequence[float]],
+        exclusive: Iterable[Sequence[int]],
+        count: int = DEFAULT_BINS,
+    ):
+        self.width, self.count = len(cuts), count
+        self.thresholds = np.full((self.width, self.count), np.inf)
         for feature, feature_cuts in enumerate(cuts):
             self.thresholds[feature, : len(feature_cuts)] = feature_cuts
         listed = np.isfinite(self.thresholds)
@@ -88,20 +95,20 @@ class Bins:
         self.split_feature, self.split_bin = np.nonzero(listed)
 
         self.column = np.zeros(self.width, np.intp)
-        self.bin_of = np.zeros((self.width, CODES), np.uint8)
-        self._code_of = np.zeros((self.width, CODES), np.uint8)
+        self.bin_of = np.zeros((self.width, self.count), np.uint8)
+        self._code_of = np.zeros((self.width, self.count), np.uint8)
         used = [1]
-        for states, run in sorted(_digits(exclusive, cuts), reverse=True):
-            if min(used) * states > CODES:
+        for states, run in sorted(_digits(exclusive, cuts, count), reverse=True):
+            if min(used) * states > self.count:
                 used.append(1)
-            column = next(i for i, codes in enumerate(used) if codes * states <= CODES)
+            column = next(i for i, codes in enumerate(used) if codes * states <= self.count)
             self._place(run, states, column, stride=used[column])
             used[column] *= states
         self.columns = len(used)
 
     def _place(self, run: Sequence[int], states: int, column: int, stride: int) -> None:
         """Make exclusive features one digit of a column's code; digit 0 means they are all zero."""
-        digit, first = np.arange(CODES) // stride % states, 1
+        digit, first = np.arange(self.count) // stride % states, 1
         for feature in run:
             zero_bin, last_bin = np.searchsorted(self.thresholds[feature], [0.0, np.inf])
             other_bins = np.delete(np.arange(last_bin + 1), zero_bin)
@@ -113,31 +120,31 @@ class Bins:
             first += last_bin
 
     @classmethod
-    def fit(cls, matrix: DataFrame, width: int) -> Bins:
+    def fit(cls, matrix: DataFrame, width: int, max_bins: int = DEFAULT_BINS) -> Bins:
+        if max_bins not in BIN_COUNTS:
+            raise ValueError(f"max_bins must be between {BIN_COUNTS[0]} and {BIN_COUNTS[-1]}")
         entries = (
             matrix.selectExpr("posexplode(arrays_zip(features.indices, features.values))")
             .selectExpr("pos AS entry", "col.indices AS feature", "col.values AS value")
             .where("value != 0")
         )
         cuts, exclusive = in_parallel(
-            matrix.sparkSession, lambda: _cuts(entries, width), lambda: _exclusive_features(entries)
+            matrix.sparkSession,
+            lambda: _cuts(entries, width, max_bins),
+            lambda: _exclusive_features(entries),
         )
-        return cls(cuts, exclusive)
-
-    def codes(self, x: np.ndarray) -> np.ndarray:
-        """The codes of matrix rows."""
-        codes = np.zeros((self.columns, len(x)), np.uint8)
-        for feature, values in enumerate(np.ascontiguousarray(x.T)):
-            rows = np.flatnonzero(values != 0)
-            bins = np.searchsorted(self.thresholds[feature], values[rows])
-            codes[self.column[feature], rows] += self._code_of[feature, bins]
-        return codes.T
-
-    def encode(self, batches: Batches) -> Batches:
-        """Rows of a training set as rows of `BINNED_SCHEMA`, without margins yet."""
-        for rows, x in dense_batches(batches):
-            coded = rows.append_column("codes", pack_rows(self.codes(x)))
-            yield coded.append_column("margins", pa.repeat(b"", len(x)))
+        return cls(cuts, exclusive, max_bins)
+
+    def codes(self, rows: SparseRows) -> np.ndarray:
+        """The codes of matrix rows, by one binary search over all their entries at once."""
+        feature, bins = rows.indices, np.zeros(len(rows.indices), np.intp)
+        for bit in reversed(range((self.count - 1).bit_length())):
+            further = np.minimum(bins + (1 << bit), self.count)
+            bins = np.where(self.thresholds[feature, further - 1] < rows.values, further, bins)
+        codes = np.zeros((len(rows), self.columns), np.uint8)
+        cells = rows.row_numbers() * self.columns + self.column[feature]
+        np.add.at(codes.ravel(), cells, self._code_of[feature, bins])
+        return codes
 
     @cached_property
     def _split_masks(self) -> tuple[np.ndarray, np.ndarray]:
@@ -146,24 +153,20 @@ class Bins:
         order = np.argsort(column, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order)) - np.searchsorted(column[order], column[order])
-        masks = np.zeros((self.columns, CODES, CODES))
+        masks = np.zeros((self.columns, self.count, self.count))
         masks[column, :, place] = self.bin_of[self.split_feature] <= self.split_bin[:, None]
-        return masks, column * CODES + place
-
-    def __getstate__(self) -> dict:
-        """The masks are quicker to work out again than to send with every pass."""
-        return {name: value for name, value in vars(self).items() if name != "_split_masks"}
+        return masks, column * self.count + place
 
     def left_sums(self, histograms: np.ndarray, splits: slice | np.ndarray) -> np.ndarray:
         """Sums of the rows that go left per channel, node and one of the candidate `splits`."""
         goes_left, places = self._split_masks
         channels, _, nodes, _ = histograms.shape
-        left = np.empty((channels, nodes, self.columns, CODES))
+        left = np.empty((channels, nodes, self.columns, self.count))
         np.matmul(histograms, goes_left, out=left.swapaxes(1, 2))
-        by_place = left.reshape(channels, nodes, self.columns * CODES)
+        by_place = left.reshape(channels, nodes, self.columns * self.count)
         return by_place.take(places[splits], axis=2, mode="clip")
 
     def decode(self, trees: Trees) -> Trees:
         """Trees that split on bin numbers as trees that split on the features' own values."""
-        last_bin = np.minimum(trees.threshold, CODES - 1).astype(int)
+        last_bin = np.minimum(trees.threshold, self.count - 1).astype(int)
         return replace(trees, threshold=self.thresholds[trees.feature, last_bin])

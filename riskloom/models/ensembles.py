@@ -1,44 +1,38 @@
 """Training tree ensembles on Spark.
 
-The rows are binned once and stay spread over the cluster. In every pass each task sums gradient
-histograms over its own rows for all ensembles at once, Spark shuffles and adds the histograms by
-ensemble, and the splits are chosen from the totals. Every few passes the finished trees are added
-into per-row margins in a new table in the shared folder, which keeps both the cost of a pass and
-the work lost with an executor constant.
-
-Cross-validating on small folds turns this around: a hundred models' histograms would far outweigh
-the rows, so each trial gets a task and a copy of its fold, whose size is checked first.
+The rows are binned once and stay spread over the cluster as packed blocks. In every pass each task
+sums gradient histograms over its own rows for all ensembles at once, Spark adds the histograms by
+ensemble, and the splits are chosen from the totals. Now and then the finished trees are added into
+per-row margins in a new checkpoint, which keeps both the cost of a pass and the work lost with an
+executor constant. Every fit takes this path, however few its rows.
 """
 
 from __future__ import annotations
 
-import copy
-import math
 from collections import ChainMap
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from riskloom.functions.batches import Batches, pack_rows
-from riskloom.functions.scalar import constants
-from riskloom.models.binning import BINNED_SCHEMA, Bins
+from pyspark import RDD, Broadcast
+
+from riskloom.functions.batches import slices
+from riskloom.models.binning import Bins
 from riskloom.models.learners import Learner, TreeSettings
-from riskloom.models.passes import PARTIALS, contents, message, run_pass
+from riskloom.models.passes import SumsByModel, run_pass
 from riskloom.models.shard import Shard
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import BLOCK_STORAGE, Block, TrainingSet
 from riskloom.models.trees import TreeModel, Trees
-from riskloom.runtime import ScratchTable, in_parallel
+from riskloom.runtime import in_parallel
+from riskloom.sources import files
 
 # Bounds the codes of a shard, so that a very wide matrix gets fewer rows per shard.
 MAX_SHARD_BYTES = 64 << 20
-# Margins are stored anew once tasks spend this many steps a pass walking finished trees.
-MAX_WALK_STEPS = 4_000_000
+# Margins are stored anew once walking finished trees has cost a task as much as storing would:
+# about this many steps, and one more for every stored byte.
+MAX_WALK_STEPS = 20_000_000
 # A pass sends its growing trees to every task. Beyond this many nodes, forests take turns.
 MAX_PASS_NODES = 1_000_000
 MAX_GROUPS = 4
@@ -47,55 +41,57 @@ MAX_GROUPS = 4
 Grown = dict[int, tuple[Learner, list[Trees]]]
 
 
+class _Binned(NamedTuple):
+    """Rows of one fold, with the stored margins of the learners that train on them."""
+
+    fold: int
+    label: np.ndarray
+    draw: np.ndarray
+    codes: np.ndarray
+    margins: Mapping[int, np.ndarray]
+
+
 @dataclass(frozen=True)
-class _BinnedRows:
-    """How tasks read the binned table. A fold's rows store margins for its `margin_owners`."""
-
-    bins: Bins
-    shard_rows: int
-    margin_owners: Sequence[Sequence[int]]
-
-    def _tables(self, batches: Batches) -> Iterator[pa.Table]:
-        waiting, rows = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, self.shard_rows):
-                waiting.append(batch.slice(start, self.shard_rows))
-                rows += waiting[-1].num_rows
-                if rows >= self.shard_rows:
-                    yield pa.Table.from_batches(waiting)
-                    waiting, rows = [], 0
-        if waiting:
-            yield pa.Table.from_batches(waiting)
-
-    def _shards(self, batches: Batches) -> Iterator[tuple[int, Shard, dict[int, np.ndarray]]]:
-        """Shards of one fold each: the fold, the shard and its stored margins by learner."""
-        for table in self._tables(batches):
-            for fold in pc.unique(table["fold"]).to_pylist():
-                shard = Shard(table.filter(pc.equal(table["fold"], fold)), self.bins)
-                owners = self.margin_owners[fold]
-                yield fold, shard, dict(zip(owners, shard.stored_margins(len(owners)).T))
-
-    def measure(
-        self, learners: Mapping[int, Learner], batches: Batches
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        for fold, shard, stored in self._shards(batches):
-            for index, learner in learners.items():
-                if learner.held_out != fold:
-                    yield index, learner.measure(shard, learner.margins(shard, stored.get(index)))
-
-    def with_new_margins(self, learners: Mapping[int, Learner], batches: Batches) -> Batches:
-        for _, shard, stored in self._shards(batches):
-            margins = np.zeros((len(shard.table), len(stored)))
-            for column, index in enumerate(stored):
-                if index in learners:
-                    margins[:, column] = learners[index].margins(shard, stored[index])
-            others = shard.table.drop_columns("margins")
-            yield from others.append_column("margins", pack_rows(margins)).to_batches()
-
-
-def _margins_are_due(data: TrainingSet, learners: Collection[Learner]) -> bool:
-    levels = sum(len(learner.finished.roots) * learner.finished.depth for learner in learners)
-    return levels * data.size() / data.partitions > MAX_WALK_STEPS * len(learners)
+class _TaskWork:
+    bins: Broadcast[Bins]
+
+    def encode(self, block: Block) -> Iterator[_Binned]:
+        bins = self.bins.value
+        for rows in slices(len(block.label), MAX_SHARD_BYTES // bins.columns):
+            codes = bins.codes(block.features[rows])
+            yield _Binned(block.fold, block.label[rows], block.draw[rows], codes, {})
+
+    def measure(self, learners: Mapping[int, Learner], rows: _Binned) -> SumsByModel:
+        shard = self._shard(rows)
+        for index, margins in self.with_new_margins(learners, rows).margins.items():
+            yield index, learners[index].measure(shard, margins)
+
+    def advance(self, learner: Learner, sums: np.ndarray) -> None:
+        learner.advance(sums, self.bins.value)
+
+    def with_new_margins(self, learners: Mapping[int, Learner], rows: _Binned) -> _Binned:
+        shard, zeros = self._shard(rows), np.zeros(len(rows.label))
+        margins = {
+            index: learner.margins(shard, rows.margins.get(index, zeros))
+            for index, learner in learners.items()
+            if learner.held_out != rows.fold
+        }
+        return rows._replace(margins=margins)
+
+    def _shard(self, rows: _Binned) -> Shard:
+        return Shard(rows.label, rows.draw, rows.codes, self.bins.value)
+
+
+def _store(blocks: RDD) -> RDD:
+    blocks.persist(BLOCK_STORAGE).checkpoint()
+    blocks.count()
+    return blocks
+
+
+def _drop(data: TrainingSet, blocks: RDD) -> None:
+    """Remove the cache and the checkpoint that `_store` made."""
+    file_system, folder = files.locate(data.spark, blocks.unpersist().getCheckpointFile())
+    file_system.delete(folder, True)
 
 
 def _next_up(active: Mapping[int, Learner]) -> dict[int, Learner]:
@@ -107,104 +103,62 @@ def _next_up(active: Mapping[int, Learner]) -> dict[int, Learner]:
     return chosen
 
 
-def _grow_in_passes(data: TrainingSet, learners: Mapping[int, Learner], shard_rows: int) -> Grown:
-    active = dict(learners)
+def _grow_in_passes(data: TrainingSet, bins: Bins, learners: Mapping[int, Learner]) -> Grown:
+    active, walked = dict(learners), 0
     grown: Grown = {index: (learner, []) for index, learner in active.items()}
-    boosters = [index for index, learner in active.items() if learner.uses_margins]
-    owners = [[i for i in boosters if active[i].held_out != fold] for fold in range(data.folds)]
-    reader = _BinnedRows(data.bins, shard_rows, owners)
-    shards = max(data.partitions, math.ceil(data.size() / shard_rows))
-    advance = partial(Learner.advance, bins=data.bins)
-
-    def stored(rows: DataFrame, binned: Callable[[Batches], Batches]) -> ScratchTable:
-        return ScratchTable(rows.mapInArrow(binned, BINNED_SCHEMA), cached=True)
-
-    table = stored(data.rows, data.bins.encode)
+    work = _TaskWork(data.spark.sparkContext.broadcast(bins))
+    blocks = _store(data.blocks.flatMap(work.encode))
     try:
         while active:
             turn = _next_up(active)
-            size = sum(learner.sums_size(data.bins) for learner in turn.values())
-            advanced = run_pass(table.rows, shards, turn, reader.measure, advance, size)
+            size = sum(learner.sums_size(bins) for learner in turn.values())
+            advanced = run_pass(blocks, turn, work.measure, work.advance, size)
             active = {index: active[index] for index in active.keys() - turn.keys()}
             active |= {index: learner for index, learner in advanced.items() if not learner.done}
 
             # A booster carries its finished trees along until they are in the stored margins.
             carrying = {index: learner for index, learner in active.items() if learner.uses_margins}
-            if _margins_are_due(data, carrying.values()):
-                outdated = table
-                table = stored(table.rows, partial(reader.with_new_margins, carrying))
-                outdated.drop()
-                carrying = {}
+            walked += sum(len(b.finished.roots) * b.finished.depth for b in carrying.values())
+            row_bytes = bins.columns + 8 * len(carrying)
+            if carrying and (walked - row_bytes) * data.size() / data.partitions > MAX_WALK_STEPS:
+                outdated = blocks
+                blocks = _store(blocks.map(partial(work.with_new_margins, carrying)))
+                _drop(data, outdated)
+                carrying, walked = {}, 0
             for index in advanced.keys() - carrying.keys():
                 grown[index] = advanced[index], [*grown[index][1], advanced[index].take_finished()]
     finally:
-        table.drop()
+        _drop(data, blocks)
     return grown
 
 
-def _grow_over_shards(data: TrainingSet, learners: Sequence[Learner], shard_rows: int) -> Grown:
-    """All learners share their passes, unless a pass has too few tasks to keep the cores busy."""
-    spare = data.spark.sparkContext.defaultParallelism // data.partitions
-    groups, numbered = max(1, min(spare, MAX_GROUPS, len(learners))), list(enumerate(learners))
-    runs = [
-        partial(_grow_in_passes, data, dict(numbered[group::groups]), shard_rows)
-        for group in range(groups)
-    ]
-    return dict(ChainMap(*in_parallel(data.spark, *runs)))
-
-
-def _grow_on_small_folds(
-    data: TrainingSet, learners: Sequence[Learner], trials: Sequence[range]
-) -> Grown:
-    """One task per trial, given as the indices of its learners."""
-    bins = data.bins
-    trials_of_fold = [
-        [number for number, trial in enumerate(trials) if learners[trial[0]].held_out != fold]
-        for fold in range(data.folds)
-    ]
-    shared = data.spark.sparkContext.broadcast(learners)
-
-    def grow_trial(batches: Batches) -> Batches:
-        if not (batches := list(batches)):
-            return
-        shard = Shard(pa.Table.from_batches(batches), bins)
-        for index in trials[shard.table["trial"][0].as_py()]:
-            learner = copy.deepcopy(shared.value[index])
-            trees, margins = [], np.zeros(len(shard.rows))
-            while not learner.done:
-                learner.advance(learner.measure(shard, margins), bins)
-                margins = learner.margins(shard, margins)
-                trees.append(learner.take_finished())
-            yield message(index, 0, (learner, [Trees.join(trees)]))
-
-    results = (
-        data.rows.mapInArrow(bins.encode, BINNED_SCHEMA)
-        .withColumn("trial", F.explode(constants(trials_of_fold, "array<int>")[F.col("fold")]))
-        .repartitionById(len(trials), "trial")
-        .mapInArrow(grow_trial, PARTIALS)
-    )
-    grown: Grown = {index: (learner, []) for index, learner in enumerate(learners)}
-    return grown | {index: result for index, _, result in contents(results.toArrow().to_batches())}
-
-
 def fit_ensembles(
     data: TrainingSet, fits: Sequence[tuple[TreeSettings, int | None]]
 ) -> list[TreeModel]:
-    """One model per pair of settings and held-out fold (None to use all rows)."""
-    learners, members = [], []
+    """One model per pair of settings and held-out fold (None to use all rows).
+
+    Learners with the same bins share their passes, unless a pass has too few tasks to keep the
+    cores busy; then a few groups of them run side by side.
+    """
+    members, by_bins = [], {}
     for settings, held_out in fits:
+        first = members[-1].stop if members else 0
         own = settings.learners(held_out, data.class_counts(held_out))
-        members.append(range(len(learners), len(learners) + len(own)))
-        learners += own
+        members.append(range(first, first + len(own)))
+        by_bins.setdefault(settings.max_bins, []).extend(zip(members[-1], own))
 
-    shard_rows = min(data.max_task_rows, MAX_SHARD_BYTES // data.bins.columns)
-    if all(held_out is not None and data.size(held_out) <= shard_rows for _, held_out in fits):
-        grown = _grow_on_small_folds(data, learners, members)
-    else:
-        grown = _grow_over_shards(data, learners, shard_rows)
+    spare = data.spark.sparkContext.defaultParallelism // data.partitions
+    runs = [
+        partial(_grow_in_passes, data, data.bins(max_bins), dict(numbered[group::groups]))
+        for max_bins, numbered in by_bins.items()
+        for groups in [max(1, min(spare, MAX_GROUPS, len(numbered)))]
+        for group in range(groups)
+    ]
+    grown = ChainMap(*in_parallel(data.spark, *runs))
 
     models = []
     for (settings, _), indices in zip(fits, members):
-        trees = Trees.join([trees for index in indices for trees in grown[index][1]])
-        models.append(settings.model(data.bins.decode(trees), [grown[i][0] for i in indices]))
+        binned = Trees.join([trees for index in indices for trees in grown[index][1]])
+        trees = data.bins(settings.max_bins).decode(binned)
+        models.append(settings.model(trees, [grown[index][0] for index in indices]))
     return models

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.batches import Batches, dense_batches
+from riskloom.functions.scalar import constants, sigmoid
 from riskloom.models.ensembles import fit_ensembles
 from riskloom.models.learners import TreeSettings
 from riskloom.models.linear import LinearModel, Logistic, fit_logistic
-from riskloom.models.mllib import Mllib, MllibModel
+from riskloom.models.mllib import Mllib, MllibModel, with_vectors
 from riskloom.models.training_set import TrainingSet
-from riskloom.models.trees import TreeModel
+from riskloom.models.trees import TreeModel, require_movable
 from riskloom.operators.metrics import CUTOFF
 from riskloom.runtime import in_parallel, ship_package
 
@@ -28,7 +30,11 @@ Fit = tuple[Settings, int | None]
 
 
 def _fit_mllib(data: TrainingSet, fits: Sequence[Fit]) -> list[MllibModel]:
-    return in_parallel(data.spark, *[partial(settings.fit, data, fold) for settings, fold in fits])
+    vectors = with_vectors(data.rows).persist()
+    try:
+        return in_parallel(data.spark, *[partial(each.fit, vectors, fold) for each, fold in fits])
+    finally:
+        vectors.unpersist()
 
 
 def fit_models(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
@@ -51,33 +57,61 @@ def fit_on(matrix: DataFrame, key: str, label: str, *settings: Settings) -> list
         return fit_models(data, [(each, None) for each in settings])
 
 
-def score_models(
-    matrix: DataFrame, models: Sequence[Model], folds: Sequence[int] | None = None
+def _score_linear(
+    matrix: DataFrame, models: Mapping[int, LinearModel], folds: Sequence[int] | None
 ) -> DataFrame:
-    """One row per matrix row and model: the other columns, ``position`` and ``probability``.
-
-    With `folds`, each model scores only the rows whose ``fold`` is the one listed for it.
-    """
-    spark = matrix.sparkSession
-    ship_package(spark)
-    own = {i: model for i, model in enumerate(models) if not isinstance(model, MllibModel)}
-    shared = spark.sparkContext.broadcast(own)
+    """A dot product over each row's stored entries, without leaving the JVM."""
+    terms = [[] for _ in range(max(models) + 1)]
+    for index, model in models.items():
+        terms[index] = [model.intercept, *model.coefficients.tolist()]
+    position = F.col("position")
+    own = constants(terms, "array<double>")[position]
+    products = F.zip_with("features.indices", "features.values", lambda i, x: own[i + 1] * x)
+    margin = F.aggregate(products, own[0], lambda total, product: total + product)
+    rows = matrix.withColumn("position", F.explode(constants(models, "int")))
+    if folds:
+        rows = rows.where(F.col("fold") == constants(folds, "int")[position])
+    return rows.withColumn("probability", sigmoid(margin)).drop("features")
+
+
+def _score_trees(
+    matrix: DataFrame, models: Mapping[int, TreeModel], folds: Sequence[int] | None
+) -> DataFrame:
+    """A walk of the broadcast trees over only those columns that some of them test."""
+    require_movable(sum(len(model.trees.left) for model in models.values()))
+    ship_package(matrix.sparkSession)
+    tested = np.unique(np.concatenate([model.trees.feature for model in models.values()]))
+    narrowed = {i: replace(model, trees=model.trees.over(tested)) for i, model in models.items()}
+    shared = matrix.sparkSession.sparkContext.broadcast(narrowed)
 
     def score(batches: Batches) -> Batches:
-        for rows, x in dense_batches(batches):
+        for rows, x in dense_batches(batches, tested):
             for position, model in shared.value.items():
-                scored, inputs = rows, x
+                scored, inputs = rows.drop_columns("features"), x
                 if folds:
                     used = rows["fold"].to_numpy() == folds[position]
-                    scored, inputs = rows.filter(used), x[used]
+                    scored, inputs = scored.filter(used), x[used]
                 columns = [np.full(len(inputs), position, np.int32), model.probability(inputs)]
                 yield pa.record_batch([*scored.columns, *columns], names=schema.names)
 
     kept = [field for field in matrix.schema if field.name != "features"]
     schema = StructType(kept).add("position", "integer").add("probability", "double")
-    parts = [matrix.mapInArrow(score, schema)] if own else []
+    return matrix.mapInArrow(score, schema)
+
+
+def score_models(
+    matrix: DataFrame, models: Sequence[Model], folds: Sequence[int] | None = None
+) -> DataFrame:
+    """One row per matrix row and model: the other columns, ``position`` and ``probability``.
+
+    With `folds`, each model scores only the rows whose ``fold`` is the one listed for it.
+    """
+    parts = []
+    for kind, scorer in (LinearModel, _score_linear), (TreeModel, _score_trees):
+        if chosen := {i: model for i, model in enumerate(models) if isinstance(model, kind)}:
+            parts.append(scorer(matrix, chosen, folds))
     for position, model in enumerate(models):
-        if position not in own:
+        if isinstance(model, MllibModel):
             rows = matrix.where(F.col("fold") == folds[position]) if folds else matrix
             parts.append(model.transform(rows).withColumn("position", F.lit(position)))
     return reduce(DataFrame.unionByName, parts)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from riskloom.functions.batches import slices
-from riskloom.models.binning import CODES, Bins
+from riskloom.models.binning import Bins
 from riskloom.models.shard import Shard
 from riskloom.models.trees import Trees
 from riskloom.operators.labels import balanced_weights
@@ -132,7 +132,7 @@ class GrowingTree:
             self._keep_best_splits()
 
     def _histogram_shape(self, bins: Bins) -> tuple[int, ...]:
-        return 2 + self.counted, bins.columns, len(self.open), CODES
+        return 2 + self.counted, bins.columns, len(self.open), bins.count
 
     def _histograms(self, shard: Shard, *rows_nodes_pairs: np.ndarray) -> list[np.ndarray]:
         return shard.histograms(*rows_nodes_pairs, len(self.open), self.counted)
@@ -224,15 +224,16 @@ class ForestTree(GrowingTree):
         return np.sort(order[:, :tried], axis=1)
 
     def _histogram_shape(self, bins: Bins) -> tuple[int, ...]:
-        return 2 + self.counted, len(self.open), math.isqrt(bins.width) * CODES
+        return 2 + self.counted, len(self.open), math.isqrt(bins.width) * bins.count
 
     def _histograms(self, shard: Shard, *rows_nodes_pairs: np.ndarray) -> list[np.ndarray]:
         return shard.feature_histograms(*rows_nodes_pairs, self._features(shard.bins), self.counted)
 
     def _splits(self, histograms: np.ndarray, bins: Bins) -> tuple[np.ndarray, ...]:
-        left = histograms.reshape(-1, CODES) @ np.tri(CODES).T
-        last_bins = np.arange(histograms.shape[2]) % CODES
-        return left.reshape(histograms.shape), self._features(bins).repeat(CODES, axis=1), last_bins
+        left = histograms.reshape(-1, bins.count) @ np.tri(bins.count).T
+        last_bins = np.arange(histograms.shape[2]) % bins.count
+        features = self._features(bins).repeat(bins.count, axis=1)
+        return left.reshape(histograms.shape), features, last_bins
 
     def _weigh(self, totals: np.ndarray, left: np.ndarray) -> None:
         positives, rows = totals[:ROWS].sum(axis=1)

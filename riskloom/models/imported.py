@@ -171,7 +171,8 @@ class NamedTrees:
 
         def margins(batches: Batches) -> Batches:
             for rows, x in dense_batches(batches):
-                yield rows.append_column("margin", pa.array(shared.value.margin(x)))
+                keys = rows.drop_columns("features")
+                yield keys.append_column("margin", pa.array(shared.value.margin(x)))
 
         inputs = self.inputs(df, key)
         schema = StructType([inputs.schema[0]]).add("margin", "double")

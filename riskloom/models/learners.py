@@ -2,7 +2,8 @@
 
 A learner is the state of an ensemble, or of some trees of a forest, between two passes over the
 rows. Each settings class starts its `learners`, makes the `model` from what they grew, and bounds
-that model's size in `most_nodes`.
+that model's size in `most_nodes`. Its `max_bins`, from 3 to 256, says into how many ranges a
+feature is cut at its quantiles; a split may fall between any two of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from riskloom.functions.batches import expit
-from riskloom.models.binning import Bins
+from riskloom.models.binning import DEFAULT_BINS, Bins
 from riskloom.models.growing import NEGLIGIBLE, ForestTree, GrowingTree, Limits
 from riskloom.models.shard import Shard
 from riskloom.models.trees import TreeModel, Trees
@@ -54,7 +55,7 @@ class Learner(ABC):
 
     def margins(self, shard: Shard, stored: np.ndarray) -> np.ndarray:
         """The sum of all finished trees for every row."""
-        return stored + shard.predict(self.finished) if self.uses_margins else stored
+        return stored + shard.predict(self.finished) if len(self.finished.roots) else stored
 
     def measure(self, shard: Shard, margins: np.ndarray) -> np.ndarray:
         """What one shard adds to the sums of the next step."""
@@ -88,11 +89,7 @@ class Learner(ABC):
 class Boosting:
     """Gradient-boosted trees on log loss, with Newton steps as leaf values.
 
-    A tree needs one pass per level. Up to `overlap` consecutive trees share those passes, each
-    one level ahead of the next, so that a round costs about one pass instead of one per level.
-    A split is then chosen against the earlier trees as far as they have grown, which is deeper
-    than the split itself. Leaf values are always computed against finished trees. With `overlap`
-    1, a tree starts only when the one before is finished.
+    Each tree is fitted to the gradient of all trees before it, in one pass per level.
     """
 
     rounds: int = 100
@@ -106,7 +103,7 @@ class Boosting:
     min_gain: float = 0.0
     leaf_penalty: float = 0.0
     positive_weight: float = 1.0
-    overlap: int = 32
+    max_bins: int = DEFAULT_BINS
     seed: int = 42
 
     def __post_init__(self):
@@ -147,23 +144,19 @@ class _Booster(Learner):
         return self.settings.learning_rate * gradient / damped
 
     def _sums(self, shard: Shard, margins: np.ndarray) -> Iterator[np.ndarray]:
-        margins = margins + self.offset
-        weights = np.where(shard.label, self.settings.positive_weight, 1.0)
-        for tree in self.growing:
-            rows, leaf = shard.rows, tree.leaves(shard, shard.rows)
-            if self.settings.row_share < 1:
-                rows = np.flatnonzero(shard.uniform(tree.seed) < self.settings.row_share)
-            p, weight = expit(margins[rows]), weights[rows]
-            pairs = _pairs(weight * (shard.label[rows] - p), weight * p * (1 - p))
-            yield from tree.measure(shard, rows, leaf[rows], pairs)
-            margins += self._values(tree)[leaf]
+        (tree,), rows = self.growing, shard.rows
+        if self.settings.row_share < 1:
+            rows = np.flatnonzero(shard.uniform(tree.seed) < self.settings.row_share)
+        p, label = expit(margins[rows] + self.offset), shard.label[rows]
+        weight = np.where(label, self.settings.positive_weight, 1.0)
+        pairs = _pairs(weight * (label - p), weight * p * (1 - p))
+        yield from tree.measure(shard, rows, tree.leaves(shard, rows), pairs)
 
     def _harvest(self) -> None:
-        # Only the oldest tree's sums were taken against finished trees alone.
         if self.growing and self.growing[0].grown:
-            tree = self.growing.pop(0)
+            tree = self.growing.pop()
             self._finish(tree, self._values(tree))
-        if self.started < self.settings.rounds and len(self.growing) < self.settings.overlap:
+        if not self.growing and self.started < self.settings.rounds:
             seed = _tree_seed(self.settings.seed, self.started)
             self.growing.append(GrowingTree(self.limits, seed))
             self.started += 1
@@ -197,6 +190,7 @@ class AdaBoost:
 
     rounds: int = 50
     learning_rate: float = 0.5
+    max_bins: int = DEFAULT_BINS
 
     def most_nodes(self, rows: int) -> int:
         return 3 * self.rounds
@@ -258,6 +252,7 @@ class Forest:
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     class_weight: str = "balanced"
+    max_bins: int = DEFAULT_BINS
     seed: int = 42
 
     def most_nodes(self, rows: int) -> int:

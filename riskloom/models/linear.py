@@ -1,31 +1,29 @@
 """L2-regularized logistic regression, solved to its optimum.
 
-Newton's method needs about ten passes however badly the columns are scaled, and all models asked
-for share those passes. Its curvature matrix grows with the square of the width, so a wider matrix
-than `MAX_NEWTON_WIDTH` goes to MLlib's quasi-Newton solver instead.
+One solver serves every width: L-BFGS, scaled by the diagonal of the curvature so that badly scaled
+columns and rare levels do not slow it. A pass touches only the stored entries of each row and
+sends two numbers per column, and all models asked for share their passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import warnings
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import functions as F
-
-from riskloom.functions.batches import Batches, dense_batches, expit
-from riskloom.models.mllib import with_vectors
-from riskloom.models.passes import run_pass
-from riskloom.models.training_set import TrainingSet
+
+from riskloom.functions.batches import expit
+from riskloom.models.passes import SumsByModel, total_sums
+from riskloom.models.training_set import Block, TrainingSet
 from riskloom.operators.labels import balanced_weights
-from riskloom.runtime import in_parallel
 
-MAX_NEWTON_WIDTH = 2_048
 # Solving stops once a step promises less than this share of the objective.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-14
+REMEMBERED_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -34,6 +32,7 @@ class Logistic:
 
     `class_weight` is 'balanced', 'none' or the weight of a positive row. `columns` restricts the
     model to some matrix columns. The intercept is not penalized and features are not rescaled.
+    A fit that is not done after `max_iter` passes warns, and its model is not `converged`.
     """
 
     c: float = 1.0
@@ -54,6 +53,7 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float
     objective: float
+    converged: bool = True
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this adds up equal rows in the same order wherever they stand.
@@ -63,103 +63,98 @@ class LinearModel:
         return expit(self.margin(x))
 
 
-class _Newton:
-    """The progress of one fit. Points list the chosen columns' coefficients, then the intercept."""
+class _Trial(NamedTuple):
+    """All that tasks need to know of a fit. A point lists the coefficients, then the intercept."""
+
+    point: np.ndarray
+    class_weights: np.ndarray
+    held_out: int | None
+
+    def measure(self, block: Block) -> np.ndarray:
+        """The loss of some rows at the point, its gradient and the diagonal of its curvature."""
+        rows, label, width = block.features, block.label, len(self.point) - 1
+        row, column = rows.row_numbers(), rows.indices.astype(np.intp)
+        margin = np.bincount(row, rows.values * self.point[column], len(label)) + self.point[-1]
+        weight, predicted = self.class_weights[label], expit(margin)
+        loss = np.sum(weight * np.logaddexp(0, np.where(label, -margin, margin)))
+        slope, curvature = weight * (predicted - label), weight * predicted * (1 - predicted)
+        gradient = np.bincount(column, slope[row] * rows.values, width)
+        diagonal = np.bincount(column, curvature[row] * rows.values**2, width)
+        return np.concatenate([[loss], gradient, [slope.sum()], diagonal, [curvature.sum()]])
+
+
+class _Solver:
+    """The progress of one fit."""
 
     def __init__(self, settings: Logistic, held_out: int | None, data: TrainingSet):
-        self.settings, self.held_out, self.width = settings, held_out, data.width
-        chosen = range(data.width) if settings.columns is None else settings.columns
-        self.columns = np.array(chosen, dtype=int)
-        self.weights = settings.c * np.array(settings.row_weights(*data.class_counts(held_out)))
-        self.best = self.trial = np.zeros(len(self.columns) + 1)
-        self.objective = np.inf
-        self.passes = 0
-        self.done = False
-
-    def measure(self, x: np.ndarray, label: np.ndarray) -> np.ndarray:
-        """The loss of some rows at the trial point, its gradient and its curvature."""
-        inputs = np.column_stack([x[:, self.columns], np.ones(len(x))])
-        margin, weight = inputs @ self.trial, self.weights[label]
-        predicted = expit(margin)
-        loss = weight @ (np.logaddexp(0, margin) - label * margin)
-        gradient = (weight * (predicted - label)) @ inputs
-        inputs *= np.sqrt(weight * predicted * (1 - predicted))[:, None]
-        return np.concatenate([[loss], gradient, (inputs.T @ inputs).ravel()])
+        self.settings = settings
+        self.free = np.full(data.width + 1, settings.columns is None)
+        self.free[[*(settings.columns or ()), -1]] = True
+        self.best, self.objective, self.gradient = np.zeros(data.width + 1), np.inf, None
+        weights = settings.c * np.array(settings.row_weights(*data.class_counts(held_out)))
+        self.trial = _Trial(self.best, weights, held_out)
+        self.history: deque = deque(maxlen=REMEMBERED_STEPS)
+        self.passes, self.converged = 0, not data.size(held_out)
+
+    @property
+    def done(self) -> bool:
+        return self.converged or self.passes > self.settings.max_iter
 
     def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the trial point, or go back half way if it was no better."""
-        size = len(self.trial)
-        penalized = np.append(np.ones(size - 1), 0.0)
-        objective = sums[0] + penalized @ self.trial**2 / 2
+        """Take a step from the trial point, or go back part of the way if it was no better."""
+        point = self.trial.point
+        penalized = np.append(np.ones(len(point) - 1), 0.0)
+        objective = sums[0] + penalized @ point**2 / 2
         self.passes += 1
-        self.done = self.passes > self.settings.max_iter
         if objective > self.objective * (1 + TOLERANCE):
-            self.trial = (self.best + self.trial) / 2
+            self.trial = self.trial._replace(point=self.best + (point - self.best) / 3)
             return
-        gradient = sums[1 : size + 1] + penalized * self.trial
-        curvature = sums[size + 1 :].reshape(size, size) + np.diag(penalized + 1e-12)
-        unit = 1 / np.sqrt(curvature.diagonal())
-        step = unit * np.linalg.solve(curvature * unit * unit[:, None], gradient * unit)
-        self.best, self.objective, self.trial = self.trial, objective, self.trial - step
-        promised = gradient @ step / 2
-        if promised <= TOLERANCE * max(objective, 1e-3):
-            # So small a step keeps its promise, and needs no further pass to confirm it.
-            self.best, self.objective, self.done = self.trial, objective - promised, True
+
+        gradient, diagonal = sums[1:].reshape(2, -1)
+        gradient = (gradient + penalized * point) * self.free
+        if self.gradient is not None:
+            moved, turned = point - self.best, gradient - self.gradient
+            if moved @ turned > 0:
+                self.history.append((moved, turned, moved @ turned))
+        step = self._newton_step(gradient, 1 / (diagonal + penalized + 1e-12))
+        self.best, self.objective, self.gradient = point, objective, gradient
+        self.trial = self.trial._replace(point=point - step)
+        self.converged = bool(gradient @ step / 2 <= TOLERANCE * max(objective, 1e-3))
 
     def model(self) -> LinearModel:
-        coefficients = np.zeros(self.width)
-        coefficients[self.columns] = self.best[:-1]
-        return LinearModel(coefficients, float(self.best[-1]), float(self.objective))
-
-
-def _measure(fits: Mapping[int, _Newton], batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    sums: dict[int, np.ndarray] = {}
-    for rows, x in dense_batches(batches):
-        label, fold = rows["label"].to_numpy(), rows["fold"].to_numpy()
-        for index, fit in fits.items():
-            used = fold != fit.held_out
-            if used.any():
-                sums[index] = sums.get(index, 0) + fit.measure(x[used], label[used])
-    yield from sums.items()
-
-
-def _fit_with_mllib(data: TrainingSet, settings: Logistic, held_out: int | None) -> LinearModel:
-    counts = data.class_counts(held_out)
-    of_negative, of_positive = settings.row_weights(*counts)
-    # MLlib averages the losses, where the objective here adds them up.
-    loss_scale = settings.c * (of_negative * counts[0] + of_positive * counts[1])
-    rows = with_vectors(data.rows.where(~F.col("fold").eqNullSafe(held_out))).withColumn(
-        "weight", F.when(F.col("label") == 1, of_positive).otherwise(of_negative)
-    )
-    columns = list(range(data.width) if settings.columns is None else settings.columns)
-    chosen = VectorSlicer(inputCol="features", outputCol="chosen", indices=columns).transform(rows)
-    fitted = LogisticRegression(
-        featuresCol="chosen",
-        weightCol="weight",
-        regParam=1 / loss_scale,
-        standardization=False,
-        maxIter=settings.max_iter,
-        tol=TOLERANCE,
-    ).fit(chosen)
-    coefficients = np.zeros(data.width)
-    coefficients[columns] = fitted.coefficients.toArray()
-    objective = loss_scale * fitted.summary.objectiveHistory[-1]
-    return LinearModel(coefficients, fitted.intercept, objective)
+        if not self.converged:
+            message = f"{self.settings} has not converged after {self.passes} passes"
+            warnings.warn(message, RuntimeWarning, stacklevel=2)
+        coefficients, intercept = self.best[:-1], float(self.best[-1])
+        return LinearModel(coefficients, intercept, float(self.objective), self.converged)
+
+    def _newton_step(self, gradient: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """The gradient divided by the curvature that earlier steps showed (Nocedal, 1980)."""
+        step, shares = gradient.copy(), []
+        for moved, turned, curvature in reversed(self.history):
+            shares.append(moved @ step / curvature)
+            step -= shares[-1] * turned
+        if self.history:
+            _, turned, curvature = self.history[-1]
+            scale = scale * curvature / (turned**2 @ scale)
+        step *= scale
+        for moved, turned, curvature in self.history:
+            step += (shares.pop() - turned @ step / curvature) * moved
+        return step
+
+
+def _measure(trials: Mapping[int, _Trial], block: Block) -> SumsByModel:
+    for index, trial in trials.items():
+        if trial.held_out != block.fold:
+            yield index, trial.measure(block)
 
 
 def fit_logistic(
-    data: TrainingSet,
-    fits: Sequence[tuple[Logistic, int | None]],
-    max_newton_width: int = MAX_NEWTON_WIDTH,
+    data: TrainingSet, fits: Sequence[tuple[Logistic, int | None]]
 ) -> list[LinearModel]:
     """One model per pair of settings and held-out fold (None to use all rows)."""
-    if data.width > max_newton_width:
-        return in_parallel(data.spark, *[partial(_fit_with_mllib, data, *fit) for fit in fits])
-    solvers = {index: _Newton(*fit, data) for index, fit in enumerate(fits)}
-    active = dict(solvers)
-    while active:
-        size = sum((len(solver.trial) + 1) ** 2 for solver in active.values())
-        advanced = run_pass(data.rows, data.partitions, active, _measure, _Newton.advance, size)
-        solvers |= advanced
-        active = {index: solver for index, solver in advanced.items() if not solver.done}
-    return [solver.model() for solver in solvers.values()]
+    solvers = [_Solver(*fit, data) for fit in fits]
+    while trials := {index: each.trial for index, each in enumerate(solvers) if not each.done}:
+        for index, sums in total_sums(data.blocks, partial(_measure, trials)).items():
+            solvers[index].advance(sums)
+    return [solver.model() for solver in solvers]

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from riskloom.models.training_set import TrainingSet
-
 
 def with_vectors(matrix: DataFrame) -> DataFrame:
     """The matrix with ``features`` as sparse MLlib vectors."""
@@ -49,7 +47,8 @@ class Mllib:
         listed = ", ".join(f"{name}={value!r}" for name, value in self.params.items())
         return f"{type(self.estimator).__name__}({listed})"
 
-    def fit(self, data: TrainingSet, held_out: int | None) -> MllibModel:
-        rows = with_vectors(data.rows.where(~F.col("fold").eqNullSafe(held_out)))
+    def fit(self, vectors: DataFrame, held_out: int | None) -> MllibModel:
+        """Train on the rows of a training set, given `with_vectors`, outside one fold."""
+        rows = vectors.where(~F.col("fold").eqNullSafe(held_out))
         values = {self.estimator.getParam(name): value for name, value in self.params.items()}
         return MllibModel(Pipeline(stages=[self.estimator.copy(values)]).fit(rows))

@@ -1,125 +1,99 @@
 """One pass of data-parallel training: tasks sum statistics over their rows, Spark adds them up.
 
 Any number of models share a pass, so a search over a hundred of them reads the rows no more often
-than its slowest model needs.
+than its slowest model needs. Passes run by the thousand over the same cached blocks of NumPy
+arrays, so they are RDD jobs: there is no plan to optimize and no row to convert.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Mapping
+from operator import add
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark import RDD
 
-from riskloom.functions.batches import Batches
-
-State = TypeVar("State")
-
-# No task adds up the partial sums of more tasks than this; more of them are merged in levels.
+# No task adds up the partial sums of many more tasks than this; more are merged in levels.
 FAN_IN = 64
-# Partial sums that cannot exceed this size in all are collected rather than shuffled.
-MAX_COLLECTED_BYTES = 64 << 20
-
-PARTIALS = StructType(
-    [
-        StructField("model", LongType()),
-        StructField("source", LongType()),
-        StructField("content", BinaryType()),
-    ]
-)
+# Larger sums are shuffled by model and used where they arrive, rather than collected.
+MAX_COLLECTED_BYTES = 16 << 20
 
+SumsByModel = Iterable[tuple[int, np.ndarray]]
 
-def message(model: int, source: int, content: object) -> pa.RecordBatch:
-    """One row of `PARTIALS`."""
-    return pa.record_batch([[model], [source], [pickle.dumps(content)]], names=PARTIALS.names)
 
+def total_sums(blocks: RDD, measure: Callable[[Any], SumsByModel]) -> dict[int, np.ndarray]:
+    """Per model, the total of the sums that `measure` takes from each block."""
 
-def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, object]]:
-    """The arguments of every `message` in `batches`."""
-    for batch in batches:
-        for model, source, content in zip(*(batch[name] for name in PARTIALS.names)):
-            yield model.as_py(), source.as_py(), pickle.loads(content.as_buffer())
-
-
-def _partial(model: int, source: int, sums: np.ndarray) -> pa.RecordBatch:
-    """Sums without their zeros, which are most of a deep tree's histograms."""
-    filled = sums != 0
-    return message(model, source // FAN_IN, (len(sums), np.packbits(filled), sums[filled]))
+    def combine(totals: dict, more: dict) -> dict:
+        return totals | {model: totals.get(model, 0) + sums for model, sums in more.items()}
 
+    levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
+    return blocks.map(lambda block: dict(measure(block))).treeAggregate({}, combine, combine, levels)
 
-def _totals(partials: Iterable[pa.RecordBatch]) -> dict[tuple[int, int], np.ndarray]:
-    totals = {}
-    for model, source, (size, filled, values) in contents(partials):
-        if (model, source) not in totals:
-            totals[model, source] = np.zeros(size)
-        totals[model, source][np.flatnonzero(np.unpackbits(filled).view(bool))] += values
-    return totals
 
-
-def _merge(partials: Batches) -> Batches:
-    for (model, source), sums in _totals(partials).items():
-        yield _partial(model, source, sums)
-
-
-def run_pass(
-    rows: DataFrame,
-    tasks: int,
+def run_pass[State](
+    blocks: RDD,
     states: Mapping[int, State],
-    measure: Callable[[Mapping[int, State], Batches], Iterator[tuple[int, np.ndarray]]],
+    measure: Callable[[Mapping[int, State], Any], SumsByModel],
     advance: Callable[[State, np.ndarray], None],
     sums_size: int,
 ) -> dict[int, State]:
-    """Advance every model's state by the sums that `measure` takes from all rows.
+    """Advance every model's state by the sums that `measure` takes from all blocks.
 
-    `rows` has about `tasks` partitions, and each yields `sums_size` numbers over all models. A
-    model for which no task yields anything is left out of the result.
+    A block yields at most `sums_size` numbers over all models. A model for which no block yields
+    anything is left out of the result.
     """
-    context = rows.sparkSession.sparkContext
     # States travel pickled, so a task advances its own copy and can be retried.
-    pickled = {model: pickle.dumps(state) for model, state in states.items()}
-    shared = context.broadcast(pickled)
-
-    def measure_partition(batches: Batches) -> Batches:
-        current = {model: pickle.loads(state) for model, state in shared.value.items()}
-        for model, sums in measure(current, batches):
-            yield _partial(model, TaskContext.get().partitionId(), sums)
-
-    def advance_model(partials: Batches) -> Batches:
-        for (model, _), sums in _totals(partials).items():
-            state = pickle.loads(shared.value[model])
-            advance(state, sums)
-            yield message(model, 0, state)
-
-    def shuffled(partials: DataFrame, groups: int) -> DataFrame:
-        """Partials in `groups` per model, with as few models per task as their size calls for."""
-        wanted = max(context.defaultParallelism / groups, 8 * sums_size / MAX_COLLECTED_BYTES)
-        lanes = min(len(states), math.ceil(wanted))
-        lane = f"array_position(array({', '.join(f'{model}L' for model in states)}), model)"
-        grouped = partials.withColumn("source", F.expr(f"source % {groups}"))
-        task = F.expr(f"int(source * {lanes} + {lane} % {lanes})")
-        return grouped.repartitionById(groups * lanes, task)
+    shared = blocks.context.broadcast({model: pickle.dumps(states[model]) for model in states})
+
+    def measure_block(block: Any) -> SumsByModel:
+        return measure({model: pickle.loads(state) for model, state in shared.value.items()}, block)
+
+    def advanced(model: int, state: State, sums: np.ndarray) -> tuple[int, State]:
+        advance(state, sums)
+        return model, state
+
+    def advanced_in_task(total: tuple[int, _SparseSums]) -> tuple[int, State]:
+        model, sums = total
+        return advanced(model, pickle.loads(shared.value[model]), sums.dense())
 
     try:
-        partials = rows.mapInArrow(measure_partition, PARTIALS)
-        if 8 * sums_size * tasks <= MAX_COLLECTED_BYTES and tasks <= FAN_IN:
-            totals: dict[int, np.ndarray] = {}
-            for (model, _), sums in _totals(partials.toArrow().to_batches()).items():
-                totals[model] = totals[model] + sums if model in totals else sums
-            for model, sums in totals.items():
-                advance(states[model], sums)
-            return {model: states[model] for model in totals}
-        groups = math.ceil(tasks / FAN_IN)
-        while groups > 1:
-            partials = shuffled(partials, groups).mapInArrow(_merge, PARTIALS)
-            groups = math.ceil(groups / FAN_IN)
-        advanced = shuffled(partials, 1).mapInArrow(advance_model, PARTIALS).toArrow()
-        return {model: state for model, _, state in contents(advanced.to_batches())}
+        if 8 * sums_size <= MAX_COLLECTED_BYTES:
+            totals = total_sums(blocks, measure_block)
+            return dict(advanced(model, states[model], sums) for model, sums in totals.items())
+        lanes = min(len(states), math.ceil(8 * sums_size / MAX_COLLECTED_BYTES))
+        partials = blocks.flatMap(measure_block).mapValues(_SparseSums)
+        return dict(_add_by_model(partials, lanes).map(advanced_in_task).collect())
     finally:
         shared.destroy()
+
+
+class _SparseSums:
+    """Sums without their zeros, which are most of a deep tree's histograms."""
+
+    def __init__(self, sums: np.ndarray):
+        filled = sums != 0
+        self.size, self.filled, self.values = len(sums), np.packbits(filled), sums[filled]
+
+    def __add__(self, other: _SparseSums) -> _SparseSums:
+        return _SparseSums(self.dense() + other.dense())
+
+    def dense(self) -> np.ndarray:
+        sums = np.zeros(self.size)
+        sums[np.flatnonzero(np.unpackbits(self.filled).view(bool))] = self.values
+        return sums
+
+
+def _add_by_model(partials: RDD, lanes: int) -> RDD:
+    """Add up ``(model, sums)`` pairs; those of many tasks first meet in groups of `FAN_IN`."""
+
+    def in_group(task: int, pairs: Iterable) -> Iterable:
+        return (((model, task // FAN_IN), sums) for model, sums in pairs)
+
+    if (groups := math.ceil(partials.getNumPartitions() / FAN_IN)) > 1:
+        grouped = partials.mapPartitionsWithIndex(in_group).reduceByKey(add, groups * lanes)
+        partials = grouped.map(lambda pair: (pair[0][0], pair[1]))
+    return partials.reduceByKey(add, lanes)

@@ -12,10 +12,11 @@ from typing import Any
 from riskloom.models.fitting import Fit, Model, Settings, fit_models, score_models
 from riskloom.models.learners import TreeSettings
 from riskloom.models.training_set import TrainingSet
+from riskloom.models.trees import MAX_NODES
 from riskloom.operators import metrics
 
 # Trial models are fitted, scored and dropped in waves that cannot have more tree nodes than this.
-MAX_WAVE_NODES = 16_000_000
+MAX_WAVE_NODES = MAX_NODES
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
-from riskloom.functions.batches import slices, unpack_rows
-from riskloom.models.binning import CODES, Bins
+from riskloom.functions.batches import slices
+from riskloom.models.binning import Bins
 from riskloom.models.trees import Trees
 
 # Histogram entries added at once; few enough for the processor's cache.
@@ -41,17 +40,10 @@ class _Histograms:
 class Shard:
     """Rows of the binned table. `rows` numbers them all; the methods take any of those numbers."""
 
-    def __init__(self, table: pa.Table, bins: Bins):
-        self.table, self.bins = table, bins
-        self.rows = np.arange(len(table))
-        self.label = table["label"].to_numpy()
-        self._draw = table["draw"].to_numpy().view(np.uint64)
-        self._codes = unpack_rows(table["codes"], np.uint8)
-
-    def stored_margins(self, models: int) -> np.ndarray:
-        """One column per model: the sum of its trees that were added into the table so far."""
-        margins = unpack_rows(self.table["margins"], np.float64)
-        return margins if margins.size else np.zeros((len(self.rows), models))
+    def __init__(self, label: np.ndarray, draw: np.ndarray, codes: np.ndarray, bins: Bins):
+        self.label, self.bins = label, bins
+        self.rows = np.arange(len(label))
+        self._draw, self._codes = draw.view(np.uint64), codes
 
     def uniform(self, seed: int) -> np.ndarray:
         """A number in [0, 1) per row that depends only on the row's key and on `seed`."""
@@ -63,16 +55,16 @@ class Shard:
     def router(self, trees: Trees) -> Callable[[np.ndarray], np.ndarray]:
         """A function from rows to the leaves that they reach in trees that split on bin numbers."""
         goes_right = self.bins.bin_of[trees.feature] > trees.threshold[:, None]
-        # A row's state is CODES times its node; adding its code gives the place of the next one.
-        next_state = ((trees.left[:, None] + goes_right) * CODES).ravel()
-        column = self.bins.column[trees.feature].repeat(CODES)
+        # A row's state is its node times the bin count; with its code, that locates the next one.
+        next_state = ((trees.left[:, None] + goes_right) * self.bins.count).ravel()
+        column = self.bins.column[trees.feature].repeat(self.bins.count)
 
         def leaves(rows: np.ndarray) -> np.ndarray:
             row_starts = rows * self.bins.columns
-            state = (trees.roots[:, None] * CODES).repeat(len(rows), axis=1)
+            state = (trees.roots[:, None] * self.bins.count).repeat(len(rows), axis=1)
             for _ in range(trees.depth):
                 state = next_state[state + self._codes.ravel()[row_starts + column[state]]]
-            return state.T // CODES
+            return state.T // self.bins.count
 
         return leaves
 
@@ -83,11 +75,11 @@ class Shard:
         self, rows: np.ndarray, node: np.ndarray, pairs: np.ndarray, nodes: int, counted: bool
     ) -> list[np.ndarray]:
         """Sums per channel, column, node and code."""
-        sums = _Histograms((self.bins.columns, nodes, CODES), counted)
+        sums = _Histograms((self.bins.columns, nodes, self.bins.count), counted)
         for some in slices(len(rows), ENTRIES_AT_ONCE // 4):
             codes = np.ascontiguousarray(self._codes.take(rows[some], axis=0).T)
             together = min(len(codes), ENTRIES_AT_ONCE // codes.shape[1])
-            starts = ((np.arange(together)[:, None] * nodes + node[some]) * CODES).ravel()
+            starts = ((np.arange(together)[:, None] * nodes + node[some]) * self.bins.count).ravel()
             repeated = np.tile(pairs[some], together)
             for columns in slices(len(codes), together):
                 part = codes[columns].ravel()
@@ -103,9 +95,9 @@ class Shard:
         counted: bool,
     ) -> list[np.ndarray]:
         """Sums per channel, node, one of the node's own `features`, and bin."""
-        sums = _Histograms((*features.shape, CODES), counted)
-        starts = np.arange(features.size).reshape(features.shape) * CODES
-        columns, tables = self.bins.column[features], features * CODES
+        sums = _Histograms((*features.shape, self.bins.count), counted)
+        starts = np.arange(features.size).reshape(features.shape) * self.bins.count
+        columns, tables = self.bins.column[features], features * self.bins.count
         for some in slices(len(rows), ENTRIES_AT_ONCE // features.shape[1]):
             at = node[some]
             codes = self._codes.ravel()[columns[at] + rows[some, None] * self.bins.columns]

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
-from functools import cached_property
+import pickle
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.batches import Batches, SparseRows
 from riskloom.models.binning import Bins
 from riskloom.runtime import collect_at_most, ship_package
 
@@ -15,15 +20,38 @@ from riskloom.runtime import collect_at_most, ship_package
 MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 131_072
 MAX_FOLDS = 100
-# Models are collected and broadcast, and hold a few numbers per matrix column.
-MAX_WIDTH = 50_000
+BLOCK_ROWS = 30_000
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
+
+class Block(NamedTuple):
+    """Rows of one fold, packed so that a pass gets them without converting any."""
+
+    fold: int
+    label: np.ndarray
+    draw: np.ndarray
+    features: SparseRows
+
+
+def _pickled_blocks(batches: Batches) -> Batches:
+    batches = iter(batches)
+    for batch in batches:
+        while batch.num_rows < BLOCK_ROWS and (more := next(batches, None)) is not None:
+            batch = pa.concat_batches([batch, more])
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds).tolist():
+            rows = batch.filter(folds == fold)
+            label, draw = rows["label"].to_numpy(), rows["draw"].to_numpy()
+            block = Block(fold, label, draw, SparseRows.of(rows["features"]))
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 class TrainingSet:
-    """Cached rows of ``label``, ``fold``, ``draw`` and ``features``, spread evenly over tasks.
+    """Cached `rows` of ``label``, ``fold``, ``draw`` and ``features``, spread evenly over tasks.
 
-    ``draw`` is a hash of the key from which all row sampling derives, so a retried task samples
-    the same rows. Use the set as a context manager to release its cache.
+    `blocks` holds the same rows in packed form. ``draw`` is a hash of the key from which all row
+    sampling derives, so a retried task samples the same rows. Use the set as a context manager to
+    release its caches.
     """
 
     def __init__(
@@ -49,8 +77,8 @@ class TrainingSet:
             raise ValueError("training needs at least one row, and labels that are 0 or 1")
         self._counts = {(fold, label): count for fold, label, count, _ in found}
         self.width = max(width for *_, width in found)
-        if not 0 < self.width <= MAX_WIDTH:
-            raise ValueError(f"a matrix needs 1 to {MAX_WIDTH:,} columns, not {self.width:,}")
+        if not self.width:
+            raise ValueError("training needs at least one matrix column")
         self.folds = 1 + max(fold for fold, _ in self._counts)
 
         cores = self.spark.sparkContext.defaultParallelism
@@ -59,6 +87,9 @@ class TrainingSet:
         self.partitions = per_fold * self.folds
         task = F.expr(f"int(fold * {per_fold} + pmod(draw, {per_fold}))")
         self.rows = rows.repartitionById(self.partitions, task).persist()
+        packed = self.rows.mapInArrow(_pickled_blocks, "block binary").rdd
+        self.blocks = packed.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)
+        self._bins: dict[int, Bins] = {}
 
     def class_counts(self, held_out: int | None = None) -> tuple[int, int]:
         """The negative and positive rows outside the fold `held_out`."""
@@ -68,13 +99,15 @@ class TrainingSet:
     def size(self, held_out: int | None = None) -> int:
         return sum(self.class_counts(held_out))
 
-    @cached_property
-    def bins(self) -> Bins:
-        """The candidate thresholds that all tree models on these rows share."""
-        return Bins.fit(self.rows, self.width)
+    def bins(self, max_bins: int) -> Bins:
+        """The candidate thresholds that all tree models with this setting share."""
+        if max_bins not in self._bins:
+            self._bins[max_bins] = Bins.fit(self.rows, self.width, max_bins)
+        return self._bins[max_bins]
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
+        self.blocks.unpersist()
         self.rows.unpersist()

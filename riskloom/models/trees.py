@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -19,6 +19,13 @@ NODE_TYPES = {
 }
 # Rows times trees walked at once; small enough for the processor's cache.
 WALKS_AT_ONCE = 1 << 14
+# Models are collected and broadcast, at about 30 bytes a node.
+MAX_NODES = 16_000_000
+
+
+def require_movable(nodes: int) -> None:
+    if nodes > MAX_NODES:
+        raise ValueError(f"{nodes:,} tree nodes are more than the {MAX_NODES:,} that may be moved")
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,6 +82,10 @@ class Trees:
             sums[rows] = self.value[leaves_of(rows)].sum(axis=1)
         return sums
 
+    def over(self, columns: np.ndarray) -> Trees:
+        """The same trees for a matrix of only these sorted columns, which has all that they use."""
+        return replace(self, feature=np.searchsorted(columns, self.feature).astype(np.int32))
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.add_up(partial(self.leaves, np.ascontiguousarray(x)), len(x))
 

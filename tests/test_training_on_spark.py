@@ -3,10 +3,12 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from riskloom.functions.batches import expit, row_lists
 from riskloom.models import ensembles, passes, search
 from riskloom.models.fitting import fit_models, fit_on, predict
 from riskloom.models.learners import AdaBoost, Boosting, Forest
@@ -40,19 +42,60 @@ def data(spark, sample):
         yield rows
 
 
-@pytest.mark.parametrize("max_newton_width", [100, 1], ids=["newton", "mllib"])
-def test_logistic_fits_reach_the_optimum(data, sample, max_newton_width):
+def test_logistic_fits_reach_the_optimum(data, sample):
     x, y = sample
     fits = [(Logistic(0.01, "balanced"), None), (Logistic(10.0, 3.0, columns=[0, 3]), 1)]
     optima = [logistic_optimum(x, y, 0.01), logistic_optimum(x[::2, [0, 3]], y[::2], 10, (1, 3))]
-    for model, (point, objective) in zip(fit_logistic(data, fits, max_newton_width), optima):
+    for model, (point, objective) in zip(fit_logistic(data, fits), optima):
         assert model.objective == pytest.approx(objective, rel=1e-6)
         assert (model.coefficients[0], model.intercept) == pytest.approx(point[[0, -1]], rel=1e-3)
 
 
+@pytest.mark.parametrize("levels", [5_000, 60_000])
+def test_logistic_fits_reach_the_optimum_with_thousands_of_levels(spark, levels):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(20_000, 3)) * [1, 300, 0.01]
+    level = (levels * random.random(len(x)) ** 3).astype(np.int32)
+    y = (random.logistic(size=len(x)) < x[:, 0] + random.normal(size=levels)[level] - 2).astype(int)
+    table = spark.createDataFrame(
+        pa.table({"id": np.arange(len(x)), "y": y, "level": level, "x": row_lists(x)})
+    )
+    features = f"struct({levels + 3} size, array(0, 1, 2, level + 3) indices, x || array(1D) values)"
+    matrix, strengths = table.selectExpr("id", "y", f"{features} features"), (0.01, 0.1, 1, 10)
+    models = fit_on(matrix, "id", "y", *[Logistic(c, "balanced") for c in strengths])
+
+    for c, model in zip(strengths, models):
+        weight, slopes = c * (len(y) / (2 * np.bincount(y)))[y], model.coefficients
+        margin = x @ slopes[:3] + slopes[level + 3] + model.intercept
+        reached = weight @ (np.logaddexp(0, margin) - y * margin) + slopes @ slopes / 2
+        # The dual objective at residuals that add up to zero is a lower bound on the minimum.
+        p = expit(margin)
+        residual = weight * (y - p)
+        implied = np.concatenate([residual @ x, np.bincount(level, residual)])
+        bound = -weight @ (p * np.log(p) + (1 - p) * np.log1p(-p)) - implied @ implied / 2
+        assert model.converged and abs(residual.sum()) < 1e-6 * reached
+        assert model.objective == pytest.approx(reached)
+        assert reached == pytest.approx(bound, rel=1e-4)
+    np.testing.assert_allclose(predict(matrix, model).toArrow().sort_by("id")["probability"], p)
+
+
+def test_a_logistic_fit_that_runs_out_of_passes_says_so(spark, data, out_dir):
+    with pytest.warns(RuntimeWarning, match="has not converged"):
+        (model,) = fit_logistic(data, [(Logistic(max_iter=2), None)])
+    save_model(spark, model, out_dir)
+    assert not load_model(spark, out_dir).converged
+
+
+def test_more_bins_find_a_threshold_that_fewer_miss(spark):
+    x = np.arange(1.0, 251)[:, None]
+    stumps = [AdaBoost(rounds=1, max_bins=count) for count in (32, 255)]
+    coarse, fine = fit_on(matrix_of(spark, x, x[:, 0] > 103), "id", "y", *stumps)
+    assert coarse.stumps[0].weighted_error > 0 and fine.stumps[0].threshold == 103.5
+
+
 def test_ensembles_are_the_same_however_the_work_is_divided(spark, data, sample, monkeypatch):
     fits = [(settings, fold) for settings in TREE_SETTINGS for fold in (0, 1)]
-    one_per_task = fit_models(data, fits)
+    collected = fit_models(data, fits)
 
     monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 1_000)
     monkeypatch.setattr(ensembles, "MAX_WALK_STEPS", 200)
@@ -60,7 +103,7 @@ def test_ensembles_are_the_same_however_the_work_is_divided(spark, data, sample,
     matrix = matrix_of(spark, *sample).repartition(5)
     with TrainingSet(matrix, "id", "y", F.expr("int(id % 2)"), max_task_rows=70) as small_tasks:
         shuffled = fit_models(small_tasks, fits)
-    for one, other in zip(one_per_task, shuffled):
+    for one, other in zip(collected, shuffled):
         np.testing.assert_array_equal(one.trees.threshold, other.trees.threshold)
         np.testing.assert_allclose(one.margin(sample[0]), other.margin(sample[0]), atol=1e-8)
 
@@ -74,21 +117,21 @@ def test_losing_every_cached_row_between_passes_changes_nothing(spark, sample, m
         return passes.run_pass(rows, *arguments)
 
     monkeypatch.setattr(ensembles, "run_pass", run_without_caches)
-    monkeypatch.setattr(ensembles, "MAX_WALK_STEPS", 0)
+    monkeypatch.setattr(ensembles, "MAX_WALK_STEPS", -np.inf)
     (recovered,) = fit_on(matrix, "id", "y", settings)
     np.testing.assert_allclose(recovered.margin(sample[0]), undisturbed.margin(sample[0]))
 
 
-def test_more_tasks_than_one_can_merge_are_merged_in_levels(spark, data):
-    tasks = passes.FAN_IN + 6
+@pytest.mark.parametrize("collected_bytes", [1_000, 30], ids=["collected", "shuffled"])
+def test_more_tasks_than_one_can_merge_are_merged_in_levels(data, monkeypatch, collected_bytes):
+    monkeypatch.setattr(passes, "FAN_IN", 4)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", collected_bytes)
 
-    def measure(states, batches):
-        for batch in batches:
-            for model in states:
-                yield model, np.array([0.0, batch.num_rows, model * batch["id"].to_numpy().sum()])
+    def measure(states, number):
+        return [(model, np.array([0.0, 1, model * number])) for model in states]
 
-    rows = spark.range(0, 700, 1, tasks)
-    totals = passes.run_pass(rows, tasks, {1: [], 5: []}, measure, list.extend, 6)
+    blocks = data.spark.sparkContext.range(700, numSlices=14)
+    totals = passes.run_pass(blocks, {1: [], 5: []}, measure, list.extend, 6)
     assert totals == {model: [0, 700, model * sum(range(700))] for model in (1, 5)}
 
 

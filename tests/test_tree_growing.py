@@ -1,19 +1,19 @@
 """What one task does with its shard, against trees grown by trying every split on raw rows."""
 
 import heapq
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.functions.batches import expit, pack_rows
+from riskloom.functions.batches import SparseRows, expit
 from riskloom.models.binning import Bins
 from riskloom.models.learners import BOOTSTRAP_CDF, AdaBoost, Boosting, Forest
 from riskloom.models.shard import Shard
 from riskloom.models.trees import Trees
-from tests.helpers import pairwise_auc
+from riskloom.plans import families
 
 
 def sample(rows=500, seed=0):
@@ -31,9 +31,14 @@ def bins_for(x):
     return Bins([np.unique([0, *values])[:-1] for values in x.T], exclusive)
 
 
+def sparse(x):
+    rows, columns = np.nonzero(x)
+    return SparseRows(np.searchsorted(rows, np.arange(len(x) + 1)), columns, x[rows, columns])
+
+
 def shard_of(x, y, bins):
     draws = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, len(x))
-    return Shard(pa.table({"label": y, "draw": draws, "codes": pack_rows(bins.codes(x))}), bins)
+    return Shard(y, draws, bins.codes(sparse(x)), bins)
 
 
 def fit(options, x, y):
@@ -86,18 +91,21 @@ def plain_leaves(options: Boosting, x, gradient, curvature):
 
 
 @settings(deadline=None, max_examples=40, database=None)
-@given(st.lists(st.lists(st.integers(0, 31), min_size=1, max_size=5), min_size=1, max_size=8))
-def test_shared_codes_keep_the_bin_of_every_feature(cut_counts):
+@given(
+    st.lists(st.lists(st.integers(0, 255), min_size=1, max_size=5), min_size=1, max_size=8),
+    st.sampled_from([3, 32, 255, 256]),
+)
+def test_shared_codes_keep_the_bin_of_every_feature(cut_counts, max_bins):
     random = np.random.default_rng(0)
     cuts, exclusive = [], []
     for counts in cut_counts:
         exclusive.append(list(range(len(cuts), len(cuts) + len(counts))))
-        cuts += [np.sort(random.normal(size=count)) for count in counts]
+        cuts += [np.sort(random.normal(size=count % max_bins)) for count in counts]
     x = np.zeros((50, len(cuts)))
     for features in exclusive:
         x[np.arange(50), random.choice(features, 50)] = random.normal(size=50).round(1)
-    bins = Bins(cuts, exclusive)
-    codes = bins.codes(x)
+    bins = Bins(cuts, exclusive, max_bins)
+    codes = bins.codes(sparse(x))
     for feature, feature_cuts in enumerate(cuts):
         stored = bins.bin_of[feature, codes[:, bins.column[feature]]]
         assert stored.tolist() == np.searchsorted(feature_cuts, x[:, feature]).tolist()
@@ -113,14 +121,22 @@ def test_shared_codes_keep_the_bin_of_every_feature(cut_counts):
     ],
     ids=["depth and curvature", "gain and penalty", "leaf budget", "budget and depth"],
 )
-def test_boosting_without_overlap_is_textbook_boosting(limits):
+def test_boosting_is_textbook_boosting(limits):
+    x, y = sample()
+    options = Boosting(rounds=5, learning_rate=0.3, **limits)
+    expected = plain_boosting(options, x, y)
+    np.testing.assert_allclose(fit(options, x, y).margin(x), expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("family", families.FAMILIES[3:], ids=lambda family: family.name)
+def test_each_boosting_family_is_textbook_boosting(family):
     x, y = sample()
-    options = Boosting(rounds=5, learning_rate=0.3, overlap=1, **limits)
+    options = replace(family.first_choice(), rounds=12)
     expected = plain_boosting(options, x, y)
     np.testing.assert_allclose(fit(options, x, y).margin(x), expected, atol=1e-6)
 
 
-def test_overlapping_trees_keep_their_limits_and_take_exact_newton_steps():
+def test_boosted_trees_keep_their_limits_and_take_exact_newton_steps():
     x, y = sample()
     options = Boosting(rounds=25, max_depth=None, max_leaves=8, min_leaf_rows=10, leaf_penalty=2.0)
     model = fit(options, x, y)
@@ -135,12 +151,6 @@ def test_overlapping_trees_keep_their_limits_and_take_exact_newton_steps():
         margin += model.trees.value[reached]
 
 
-def test_overlap_costs_no_accuracy_on_new_rows():
-    (x, y), (new_x, new_y) = sample(3_000), sample(3_000, seed=1)
-    areas = [pairwise_auc(new_y, fit(Boosting(overlap=n), x, y).margin(new_x)) for n in (1, 32)]
-    assert min(areas) > 0.8 and areas[1] > areas[0] - 0.005
-
-
 def test_each_tree_draws_its_own_rows_and_features():
     x, y = sample(4_000)
     shard = shard_of(x, y, bins_for(x))
