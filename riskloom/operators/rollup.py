@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quote
@@ -79,13 +79,13 @@ def _part_columns(index: int, measure: Aggregate) -> list[str]:
     return [f"_part_{index}_{part}" for part in range(len(measure.parts))]
 
 
-def _combined_parts(measures: Sequence[Measure]) -> list[Column]:
-    return [
-        F.expr(f"{measure.combine}({part}) AS {part}")
+def _combined_parts(measures: Sequence[Measure]) -> dict[str, str]:
+    return {
+        part: f"{measure.combine}({part})"
         for index, measure in enumerate(measures)
         if isinstance(measure, Aggregate)
         for part in _part_columns(index, measure)
-    ]
+    }
 
 
 def tally(
@@ -113,16 +113,20 @@ def tally(
         F.expr("count(*) AS _votes"),
         F.expr(f"{' AND '.join(in_first_set) or 'true'} AS _has_sums"),
         *[F.expr(f"grouping({value}) = 0 AS {value}_counted") for value in values],
-        *_combined_parts(measures),
+        *[F.expr(sql).alias(part) for part, sql in _combined_parts(measures).items()],
     )
 
 
-def merge_tallies(tallies: DataFrame, key: str, measures: Sequence[Measure]) -> DataFrame:
+def tally_mergers(measures: Sequence[Measure]) -> dict[str, str]:
+    """The SQL aggregate that merges each amount in a tally; its other columns are its key."""
+    return {"_votes": "sum(_votes)", **_combined_parts(measures)}
+
+
+def merge_tallies(tallies: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """The tallies of a whole table, from the stacked tallies of its parts."""
-    values = [name for name in tallies.columns if name.startswith("_value_")]
-    return tallies.groupBy(key, *values, "_has_sums").agg(
-        F.expr("sum(_votes) AS _votes"), *_combined_parts(measures)
-    )
+    mergers = tally_mergers(measures)
+    merged = [F.expr(sql).alias(name) for name, sql in mergers.items()]
+    return tallies.groupBy(*tallies.drop(*mergers).columns).agg(*merged)
 
 
 def finish(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import having_key
-from riskloom.operators.rollup import finish, maximum, merge_tallies, rollup, tally
+from riskloom.operators.rollup import finish, maximum, rollup, tally, tally_mergers
 from riskloom.plans.history import BUREAU_FEATURES, LOAN_FEATURES, attach_loan_features
 from riskloom.plans.layout import APPLICANT, LOAN, Outputs
 from riskloom.runtime import in_parallel
@@ -57,9 +57,10 @@ def csv_load_checked(spark: SparkSession, data_dir: str, out_dir: str | None = N
 class BureauFeatureStore:
     """The seven bureau features per applicant, kept current as numbered deliveries come in.
 
-    A delivery is stored under its number, its months already reduced to tallies per loan. The
-    applicants it affects are then recomputed from all stored deliveries. Doing any of this twice
-    gives the same result, and a monthly report may come before or after its loan.
+    A delivery's loans are stored under its number, and its months are added into running tallies
+    per loan, so no monthly report is ever read again. Only the applicants it affects are recomputed
+    and written. A stopped delivery is simply applied again before the next one, and a monthly
+    report may come before or after its loan.
     """
 
     spark: SparkSession
@@ -77,30 +78,25 @@ class BureauFeatureStore:
             return
         loans = bureau.select(LOAN, APPLICANT, "credit_active", "amt_credit_sum")
         months = tally(balances.withColumn("delivery", F.lit(delivery)), LOAN, DATED_LOAN_FEATURES)
+        mergers = tally_mergers(DATED_LOAN_FEATURES)
+        keys = months.drop(*mergers).columns
+        tallies = KeyedTable(self.spark, f"{self.path}/months", keys, mergers)
         in_parallel(
             self.spark,
             partial(replace_table, loans, f"{self.path}/loans/delivery={delivery}"),
-            partial(replace_table, months, f"{self.path}/months/delivery={delivery}"),
+            partial(tallies.upsert, months, tag=delivery),
         )
-        all_loans, all_months = self._stored("loans", loans), self._stored("months", months)
+
+        dated = loans.withColumn("delivery", F.lit(delivery)).schema
+        affected = self.spark.read.schema(dated).parquet(f"{self.path}/loans")
+        needed = tallies.read()
         if self.features.exists():
-            all_loans = _affected_loans(all_loans, all_months, delivery)
-            all_months = having_key(all_months, all_loans, LOAN)
-        tallies = merge_tallies(all_months, LOAN, DATED_LOAN_FEATURES)
-        summaries = finish(tallies, LOAN, DATED_LOAN_FEATURES)
+            reported = having_key(affected.select(LOAN, APPLICANT), balances, LOAN)
+            applicants = loans.select(APPLICANT).union(reported.select(APPLICANT))
+            affected = having_key(affected, applicants, APPLICANT)
+            needed = tallies.read(partial(having_key, others=affected, key=LOAN))
+        summaries = finish(needed, LOAN, DATED_LOAN_FEATURES)
         self.features.upsert(
-            rollup(attach_loan_features(all_loans, summaries), APPLICANT, DATED_BUREAU_FEATURES)
+            rollup(attach_loan_features(affected, summaries), APPLICANT, DATED_BUREAU_FEATURES)
         )
         files.write_text(self.spark, marker, "")
-
-    def _stored(self, name: str, like: DataFrame) -> DataFrame:
-        """All deliveries of one table, with the ``delivery`` that each row came in."""
-        schema = like.withColumn("delivery", F.lit(0)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-
-
-def _affected_loans(loans: DataFrame, months: DataFrame, delivery: int) -> DataFrame:
-    """All loans of the applicants for whom a delivery holds a loan or a monthly report."""
-    is_new = F.col("delivery") == delivery
-    touched = loans.where(is_new).union(having_key(loans, months.where(is_new), LOAN))
-    return having_key(loans, touched, APPLICANT)

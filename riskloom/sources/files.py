@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file, creating its folder if need be."""
     file_system, location = locate(spark, path)
@@ -36,6 +45,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
     """The content of a small file. A missing file is an error unless there is a `default`."""
     file_system, location = locate(spark, path)

@@ -1,107 +1,116 @@
-"""Upserts into a plain Parquet table that has one row per key."""
+"""Upserts into a Parquet table that has one row per key, at the cost of the changed rows."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql_text import quote
 from riskloom.sources import files
 
-BUCKET = "bucket"
-PUBLISHING, PUBLISHED = "publishing", "published"
-
-
-def _buckets_of(df: DataFrame) -> list[int]:
-    return [row[BUCKET] for row in df.select(BUCKET).distinct().collect()]
+MAX_VERSIONS = 8
 
 
 class KeyedTable:
-    """The table ``<path>/rows``, partitioned by a hash of its keys.
+    """Versions of changed rows in ``<path>/versions``, and manifests that list the live ones.
+
+    An upsert writes its rows as a new version and then a new manifest, so a stop at any point
+    leaves the table as it was. Reading merges the live versions. Once there are more than
+    `MAX_VERSIONS`, the newest are compacted into one, together with older ones of a similar size;
+    the whole table is rewritten only after its changes add up to half of it.
 
-    An upsert rewrites only the buckets that hold a changed key. It writes them to ``staged``
-    first and then copies them over the old ones, so a stop at any point loses nothing: the next
-    upsert repeats an unfinished copy. One writer at a time is assumed.
+    No file is ever changed or removed, so readers keep their snapshot. `superseded` lists what a
+    retention job may remove. One writer at a time is assumed.
 
-    The number of `buckets` is fixed by the first upsert; by default it is the number of cores.
+    A column named in `merge` gets that SQL aggregate over a key's versions; every other column
+    gets its newest value.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge: Mapping[str, str] | None = None,
     ):
-        self.spark, self.path, self.keys = spark, path, list(keys)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self.spark, self.path, self.keys, self.merge = spark, path, list(keys), merge or {}
 
     def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/state")
-
-    def read(self) -> DataFrame:
-        """The current rows, until the next upsert replaces their files."""
-        rows = self._scan("rows")
-        if self._is_pending():
-            staged = self._scan("staged")
-            rows = rows.where(~F.col(BUCKET).isin(_buckets_of(staged))).union(staged)
-        return rows.drop(BUCKET)
-
-    def upsert(self, changes: DataFrame, merge: Mapping[str, str] | None = None) -> None:
-        """Insert the rows of `changes`, replacing stored rows with the same keys.
-
-        A column named in `merge` gets that SQL aggregate of the stored and the changed row instead.
-        """
-        if not self.exists():
-            layout = {"buckets": self._buckets, "schema": changes.schema.jsonValue()}
-            files.write_text(self.spark, f"{self.path}/layout.json", json.dumps(layout))
-            self._write(self._in_buckets(changes), "rows", "static")
-            files.write_text(self.spark, f"{self.path}/state", PUBLISHED)
+        return self._manifest() is not None
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` may filter them by key before their versions are merged."""
+        if (manifest := self._manifest()) is None:
+            raise FileNotFoundError(self.path)
+        return self._merged(manifest["versions"], StructType.fromJson(manifest["schema"]), narrow)
+
+    def upsert(self, changes: DataFrame, tag: int | None = None) -> None:
+        """Add `changes`, which has one row per key. A repeat of the last `tag` is skipped."""
+        last = self._manifest() or {"number": 0, "tag": None, "versions": []}
+        if tag is not None and tag == last["tag"]:
             return
-
-        self._publish_if_pending()
-        changes.persist()
-        try:
-            touched = _buckets_of(changes.withColumn(BUCKET, self._bucket()))
-            if not touched:
-                return
-            stored = self._scan("rows").where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            self._write(self._merged(stored, changes, merge or {}), "staged", "static")
-        finally:
-            changes.unpersist()
-        files.write_text(self.spark, f"{self.path}/state", PUBLISHING)
-        self._publish_if_pending()
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, merge: Mapping[str, str]) -> DataFrame:
-        both = stored.selectExpr("*", "1 AS _age").unionByName(changes.selectExpr("*", "0 AS _age"))
-        columns = [
-            F.expr(f"{merge.get(name, f'min_by({quote(name)}, _age)')} AS {quote(name)}")
-            for name in changes.drop(*self.keys).columns
+        schema = StructType.fromJson(last["schema"]) if last["versions"] else changes.schema
+        versions = [*last["versions"], self._write(changes.to(schema.toNullable()))]
+        if len(versions) > MAX_VERSIONS:
+            newest = versions[-2:]
+            for older in reversed(versions[:-2]):
+                if older["bytes"] > 2 * sum(version["bytes"] for version in newest):
+                    break
+                newest.insert(0, older)
+            versions[-len(newest) :] = [self._write(self._merged(newest, schema))]
+
+        number = last["number"] + 1
+        manifest = {"number": number, "tag": tag, "schema": schema.jsonValue(), "versions": versions}
+        files.publish_text(self.spark, f"{self.path}/manifests/{number:012}", json.dumps(manifest))
+
+    def superseded(self) -> list[str]:
+        """The version folders that the current table does not need; ask between upserts."""
+        live = {version["name"] for version in (self._manifest() or {}).get("versions", [])}
+        names = files.list_names(self.spark, f"{self.path}/versions")
+        return [f"{self.path}/versions/{name}" for name in names if name not in live]
+
+    def _manifest(self) -> dict | None:
+        """The newest manifest. They are numbered without gaps, so a few probes find it."""
+
+        def path(number: int) -> str:
+            return f"{self.path}/manifests/{number:012}"
+
+        newest, step = 0, 1
+        while files.exists(self.spark, path(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            newest += step * files.exists(self.spark, path(newest + step))
+        return json.loads(files.read_text(self.spark, path(newest))) if newest else None
+
+    def _write(self, rows: DataFrame) -> dict:
+        """Store a version in as many files as its size calls for, each sorted by key."""
+        name = uuid.uuid4().hex
+        folder = f"{self.path}/versions/{name}"
+        rows.hint("rebalance", *self.keys).sortWithinPartitions(*self.keys).write.parquet(folder)
+        return {"name": name, "bytes": files.size_in_bytes(self.spark, folder)}
+
+    def _merged(
+        self,
+        versions: Sequence[dict],
+        schema: StructType,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        folders = [f"{self.path}/versions/{version['name']}" for version in versions]
+        scans = [
+            self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(number))
+            for number, folder in enumerate(folders)
         ]
-        return self._in_buckets(both).groupBy(BUCKET, *self.keys).agg(*columns)
-
-    def _layout(self) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/layout.json"))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self._layout()["buckets"])).cast("int")
-
-    def _in_buckets(self, df: DataFrame) -> DataFrame:
-        buckets = self._layout()["buckets"]
-        return df.withColumn(BUCKET, self._bucket()).repartitionById(buckets, BUCKET)
-
-    def _scan(self, folder: str) -> DataFrame:
-        schema = StructType.fromJson(self._layout()["schema"]).add(BUCKET, "integer")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-
-    def _write(self, df: DataFrame, folder: str, overwrite_mode: str) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
-
-    def _is_pending(self) -> bool:
-        return files.read_text(self.spark, f"{self.path}/state") != PUBLISHED
-
-    def _publish_if_pending(self) -> None:
-        if self._is_pending():
-            self._write(self._scan("staged"), "rows", "dynamic")
-            files.write_text(self.spark, f"{self.path}/state", PUBLISHED)
+        rows = narrow(reduce(DataFrame.union, scans))
+        if len(scans) > 1:
+            columns = [
+                F.expr(self.merge.get(name, f"max_by({quote(name)}, _version)")).alias(name)
+                for name in rows.drop(*self.keys).columns
+            ]
+            rows = rows.groupBy(*self.keys).agg(*columns)
+        return rows.select(*map(quote, schema.names))

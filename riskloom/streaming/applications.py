@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.imported import NamedTrees
 from riskloom.operators.joins import attach, having_key
 from riskloom.plans.history import PREVIOUS_SUFFIX, History
 from riskloom.plans.layout import APPLICANT, LABEL, Outputs
+from riskloom.sources import files
 from riskloom.sources.tables import replace_table
 from riskloom.streaming.queries import append_batch, read_batches, start
 
@@ -23,12 +25,18 @@ class ApplicationEnricher:
     history: History
 
     def start(self, applications: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Roll the history up once, and look each batch's applicants up in the result."""
-        features = replace_table(self.history.features(), f"{self.out_dir}/history_features")
+        """Roll the history up on the first start, and look each batch's applicants up in that."""
+        spark, path = applications.sparkSession, f"{self.out_dir}/history_features"
+        if not files.exists(spark, f"{path}/_complete"):
+            replace_table(self.history.features().orderBy(APPLICANT), path)
+            files.write_text(spark, f"{path}/_complete", "")
+        features = spark.read.parquet(path)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            # Spark broadcasts the ids of a small batch, which spares shuffling all the features.
-            needed = having_key(features, batch, APPLICANT)
+            # The features are sorted, so the scan skips all files outside the batch's ids. Spark
+            # broadcasts the ids of a small batch, which spares shuffling the rest.
+            span = batch.agg(F.min(APPLICANT), F.max(APPLICANT)).first()
+            needed = having_key(features.where(F.col(APPLICANT).between(*span)), batch, APPLICANT)
             enriched = attach(batch, needed, APPLICANT, PREVIOUS_SUFFIX)
             append_batch(enriched, f"{self.out_dir}/applications", batch_id)
 

@@ -29,7 +29,6 @@ class LiveRollup:
     out_dir: str
     key: str
     measures: Sequence[Measure]
-    buckets: int | None = None
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         tallies = tally(rows, self.key, self.measures, sums_apart=True)
@@ -40,17 +39,17 @@ class LiveRollup:
         return self._table(spark).read().select(self.key, *[each.name for each in self.measures])
 
     def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.out_dir, [self.key], self.buckets)
-
-    def _store(self, changed_tallies: DataFrame, batch_id: int) -> None:
-        changes = finish(changed_tallies, self.key, self.measures, keep_votes=True)
         # Counts only grow, so a mode is the stored winner or the best of the changed values.
         modes = {}
         for mode in self.measures:
             if isinstance(mode, Mode):
                 winner = f"min({ballot(quote(mode.name), quote(mode.votes))})"
                 modes |= {mode.name: f"{winner}.value", mode.votes: f"-{winner}.behind"}
-        self._table(changes.sparkSession).upsert(changes, modes)
+        return KeyedTable(spark, self.out_dir, [self.key], modes)
+
+    def _store(self, changed_tallies: DataFrame, batch_id: int) -> None:
+        changes = finish(changed_tallies, self.key, self.measures, keep_votes=True)
+        self._table(changes.sparkSession).upsert(changes)
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ class WeeklyGaps:
         return self._table(spark).read()
 
     def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.out_dir, ["week_start", "column_name"], buckets=1)
+        return KeyedTable(spark, self.out_dir, ["week_start", "column_name"])
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         self._table(changes.sparkSession).upsert(changes)

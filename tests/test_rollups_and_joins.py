@@ -64,7 +64,7 @@ def test_tallies_of_parts_merge_to_the_rollup_of_the_whole(spark):
     df = spark.range(600).selectExpr(*columns)
     measures = [Mode("a", "a"), mean("mean", "id"), Mode("b", "b"), maximum("last", "id")]
     early, late = (tally(df.where(part), "k", measures) for part in ("id < 100", "id >= 100"))
-    merged = merge_tallies(early.union(late), "k", measures)
+    merged = merge_tallies(early.union(late), measures)
     assert_same(finish(merged, "k", measures), rollup(df, "k", measures))
 
 

@@ -1,6 +1,7 @@
 """Every stream is stopped between writing a batch and recording it, and then resumed."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,8 +64,10 @@ def test_delivered_lines(stream, odd_dir, out_dir):
     assert_same(stored, run_sql(odd_dir, deliveries_sql.LINES_PER_FILE))
 
 
-def test_enriched_applications(spark, stream, odd_dir, out_dir):
-    stored = stream(ApplicationEnricher(out_dir, History.read(spark, odd_dir)), "application_test")
+def test_enriched_applications_with_the_history_rolled_up_once(spark, stream, odd_dir, out_dir):
+    history = Mock(wraps=History.read(spark, odd_dir))
+    stored = stream(ApplicationEnricher(out_dir, history), "application_test")
+    history.features.assert_called_once()
     features = stored.select(APPLICANT, *HISTORY_COLUMNS)
     assert_same(features, run_sql(odd_dir, ingest_sql.NEW_APPLICANT_FEATURES))
     assert_same(stored.drop(*HISTORY_COLUMNS), new_applications(spark, odd_dir))
