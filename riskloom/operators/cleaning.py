@@ -10,18 +10,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import literal, number, quote
 from riskloom.operators.columns import require_columns, text_columns
 from riskloom.operators.profile import category_counts, missing_counts
 from riskloom.operators.quantiles import (
-    distribution,
-    linear_quantile,
+    column_statistics,
     nearest_quantile,
     nearest_rank,
-    per_column,
+    quartiles,
 )
 from riskloom.operators.ranking import top_rows
 
@@ -82,14 +81,8 @@ def apply_steps(df: DataFrame, steps: Mapping[str, Step], suffix: str = "") -> D
     return df.selectExpr(*columns.values())
 
 
-def column_statistics(df: DataFrame, columns: Sequence[str], **wanted: Column) -> dict[str, Row]:
-    """Aggregates of the `distribution` of numeric columns, by column name in the order given."""
-    rows = per_column(distribution(df, columns), **wanted).collect()
-    return {columns[row.position]: row for row in sorted(rows, key=lambda row: row.position)}
-
-
 def clipped_mean(quantiles: tuple[float, float]) -> Column:
-    """Aggregate of a `distribution`: the mean after clipping to two nearest quantiles.
+    """Aggregate of a distribution: the mean after clipping to two nearest quantiles.
 
     Clipping only replaces the ranks outside the bounds, so the bounds need not be known first.
     """
@@ -97,7 +90,7 @@ def clipped_mean(quantiles: tuple[float, float]) -> Column:
     lower, upper = map(nearest_quantile, quantiles)
     first, count = F.col("first_rank"), F.col("value_count")
     kept = F.least(first + F.col("copies"), high + 1) - F.greatest(first, low)
-    inside = F.sum(F.when(kept > 0, F.col("value") * kept))
+    inside = F.sum(F.when(kept > 0, F.col("mean") * kept))
     mean = F.try_divide(lower * low + inside + upper * (count - 1 - high), count)
     # Rounding must not move the mean of a constant column off its value.
     return F.least(F.greatest(mean, lower), upper)
@@ -108,7 +101,8 @@ def fit_clips(
 ) -> dict[str, Clip]:
     """Winsorizing bounds: two nearest quantiles of each column."""
     lower, upper = map(nearest_quantile, quantiles)
-    found = column_statistics(df, columns, lower=lower, upper=upper)
+    ranks = list(map(nearest_rank, quantiles))
+    found = column_statistics(df, columns, ranks, lower=lower, upper=upper)
     return {name: Clip(row.lower, row.upper) for name, row in found.items()}
 
 
@@ -116,14 +110,14 @@ def fit_mean_fills(
     df: DataFrame, columns: Sequence[str], quantiles: tuple[float, float] = CLIP_QUANTILES
 ) -> dict[str, Fill]:
     """The mean of each numeric column's clipped values; quantiles (0, 1) give the plain mean."""
-    found = column_statistics(df, columns, mean=clipped_mean(quantiles))
+    ranks = list(map(nearest_rank, quantiles))
+    found = column_statistics(df, columns, ranks, mean=clipped_mean(quantiles))
     return {name: Fill(row.mean) for name, row in found.items()}
 
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Robust scaling by the interpolated median and interquartile range of each column."""
-    q1, median, q3 = map(linear_quantile, (0.25, 0.5, 0.75))
-    found = column_statistics(df, columns, q1=q1, median=median, q3=q3)
+    found = quartiles(df, columns)
     return {name: Scale.from_quartiles(row.q1, row.median, row.q3) for name, row in found.items()}
 
 

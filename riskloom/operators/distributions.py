@@ -5,19 +5,23 @@ The tables broadcast here have one row per column of the input, whatever its num
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql_text
-from riskloom.operators.columns import name_columns, number_cells, numeric_columns
+from riskloom.operators.columns import (
+    name_columns,
+    number_cells,
+    numeric_columns,
+    with_all_positions,
+)
 from riskloom.operators.quantiles import (
-    distribution,
-    linear_quantile,
+    column_statistics,
     nearest_quantile,
     nearest_rank,
-    per_column,
+    quartiles,
 )
 from riskloom.sources.tables import local_table
 
@@ -26,28 +30,33 @@ WHISKER_REACH = 1.5
 EDGE_TOLERANCE = 1e-9
 
 
+def _as_table(df: DataFrame, statistics: Mapping[str, Row | dict], fields: str) -> DataFrame:
+    """Some fields of the statistics of columns of `df`, after their ``position``."""
+    names = ["position", *(field.split()[0] for field in fields.split(","))]
+    rows = [[found[name] for name in names] for found in statistics.values()]
+    return local_table(df.sparkSession, rows, f"position int, {fields}")
+
+
 def _describe_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = distribution(df, columns)
-    located = per_column(
-        values,
+    nearest = {f"q{percent}": nearest_quantile(percent / 100) for percent in (25, 50, 75)}
+    located = quartiles(df, columns, **nearest)
+    # Distances from a middle value keep the precision that large values with a small spread lose.
+    middle = constants([row.q50 for row in located.values()], "double")[F.col("position")]
+    plain = {
         # The mean lies between the extremes, and so is exact for a constant column.
-        mean=F.expr("least(greatest(sum(value * copies) / value_count, min(value)), max(value))"),
-        min_value=F.min("value"),
-        q25=nearest_quantile(0.25),
-        q50=nearest_quantile(0.5),
-        q75=nearest_quantile(0.75),
-        max_value=F.max("value"),
-        median=linear_quantile(0.5),
-    )
-    # Squaring distances from the mean keeps the precision that a sum of raw squares loses.
-    variance = "try_divide(sum(copies * (value - mean) * (value - mean)), value_count - 1)"
-    described = (
-        values.select("position", "value", "copies")
-        .join(F.broadcast(located), "position")
-        .groupBy(*located.columns)
-        .agg(F.expr(f"sqrt({variance}) AS std"))
-    )
-    return name_columns(described, columns)
+        "mean": F.expr("least(greatest(avg(value), min(value)), max(value))"),
+        "std": F.stddev_samp(F.col("value") - middle),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+    }
+    aggregates = [aggregate.alias(name) for name, aggregate in plain.items()]
+    moments = number_cells(df, columns).groupBy("position").agg(*aggregates).collect()
+    described = {name: dict.fromkeys(plain) | row.asDict() for name, row in located.items()}
+    for row in moments:
+        described[columns[row.position]] |= row.asDict()
+    numbers = ", ".join(f"{name} double" for name in (*plain, *nearest, "median"))
+    table = _as_table(df, described, f"value_count long, null_count long, {numbers}")
+    return name_columns(table, columns)
 
 
 def _describe_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,11 +106,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
     return name_columns(edges, columns)
 
 
-def _quartiles(values: DataFrame) -> DataFrame:
-    quartiles = per_column(
-        values, q1=linear_quantile(0.25), median=linear_quantile(0.5), q3=linear_quantile(0.75)
-    )
-    return F.broadcast(quartiles.select("position", "q1", "median", "q3"))
+def _boxes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return F.broadcast(_as_table(df, quartiles(df, columns), "q1 double, median double, q3 double"))
 
 
 def _outlier_side() -> Column:
@@ -114,17 +120,16 @@ def _outlier_side() -> Column:
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: quartiles, the last values within 1.5 IQR of the box, and outliers beyond."""
-    values = distribution(df, columns)
     boxes = (
-        values.select("position", "value", "copies")
-        .join(_quartiles(values), "position")
+        with_all_positions(number_cells(df, columns), len(columns))
+        .join(_boxes(df, columns), "position")
         .withColumn("side", _outlier_side())
         .groupBy("position", "q1", "median", "q3")
         .agg(
             F.expr("min(IF(side IS NULL, value, NULL)) AS whisker_low"),
             F.expr("max(IF(side IS NULL, value, NULL)) AS whisker_high"),
-            F.expr("sum(IF(side = 'low', copies, 0)) AS low_outliers"),
-            F.expr("sum(IF(side = 'high', copies, 0)) AS high_outliers"),
+            F.expr("count_if(side = 'low') AS low_outliers"),
+            F.expr("count_if(side = 'high') AS high_outliers"),
         )
     )
     return name_columns(boxes, columns)
@@ -134,7 +139,7 @@ def box_outliers(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Every cell that `box_stats` counts as an outlier, with its ``side``."""
     outliers = (
         number_cells(df, columns, [key])
-        .join(_quartiles(distribution(df, columns)), "position")
+        .join(_boxes(df, columns), "position")
         .select(key, "position", "value", _outlier_side().alias("side"))
         .where("side IS NOT NULL")
     )
@@ -147,11 +152,14 @@ def tail_bounds(df: DataFrame, columns: Sequence[str], lower: float, upper: floa
     present = F.col("copies") > 0
     below = F.sum(F.when(present & (after <= nearest_rank(lower)), F.col("copies")).otherwise(0))
     above = F.sum(F.when(present & (first > nearest_rank(upper)), F.col("copies")).otherwise(0))
-    bounds = per_column(
-        distribution(df, columns),
+    bounds = column_statistics(
+        df,
+        columns,
+        [nearest_rank(lower), nearest_rank(upper)],
         lower_bound=nearest_quantile(lower),
         upper_bound=nearest_quantile(upper),
         below_count=below,
         above_count=above,
     )
-    return name_columns(bounds.drop("null_count"), columns)
+    fields = "lower_bound double, upper_bound double, below_count long, above_count long"
+    return name_columns(_as_table(df, bounds, f"value_count long, {fields}"), columns)

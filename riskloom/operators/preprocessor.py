@@ -24,7 +24,6 @@ from riskloom.operators.cleaning import (
     Fill,
     Scale,
     clipped_mean,
-    column_statistics,
     is_sparse,
 )
 from riskloom.operators.columns import (
@@ -33,8 +32,8 @@ from riskloom.operators.columns import (
     require_columns,
     text_columns,
 )
-from riskloom.operators.encoding import MAX_INLINE_LEVELS, Levels, Vocabulary
-from riskloom.operators.quantiles import nearest_quantile, value_at
+from riskloom.operators.encoding import LEVELS_SCHEMA, MAX_INLINE_LEVELS, Levels, Vocabulary
+from riskloom.operators.quantiles import column_statistics, nearest_quantile, nearest_rank, value_at
 from riskloom.runtime import checkpoint, in_parallel
 from riskloom.sources import files
 from riskloom.sources.tables import local_table, replace_table
@@ -65,15 +64,17 @@ def _numeric_statistics(
     train: DataFrame, columns: Sequence[str], quantiles: tuple[float, float]
 ) -> dict[str, Row]:
     """All that `_numeric_feature` needs, from one distribution of the raw columns."""
-    around_quartiles = []
+    ranks, around_quartiles = list(map(nearest_rank, quantiles)), []
     for quarter in QUARTERS:
-        for step in (0, 1):
-            rank = f"(value_count + null_count - 1) * {quarter} DIV 4 + {step}"
+        below = f"(value_count + null_count - 1) * {quarter} DIV 4"
+        ranks += [F.expr(below), F.expr(f"{below} - null_count")]
+        for rank in (below, f"{below} + 1"):
             unmoved = F.when(F.expr(f"{rank} < value_count"), value_at(F.expr(rank)))
             around_quartiles.append(F.array(value_at(F.expr(f"{rank} - null_count")), unmoved))
     return column_statistics(
         train,
         columns,
+        ranks,
         lower=nearest_quantile(quantiles[0]),
         upper=nearest_quantile(quantiles[1]),
         fill=clipped_mean(quantiles),
@@ -108,10 +109,15 @@ def _numeric_feature(column: str, found: Row) -> NumericFeature:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Drops sparse columns, fills gaps, scales numbers and one-hot encodes strings."""
+    """Drops sparse columns, fills gaps, scales numbers and one-hot encodes strings.
+
+    With `null_levels`, gaps in a string column are not filled. Null is then that column's last
+    level if training saw it, and its indicator is named like the column itself.
+    """
 
     numeric: list[NumericFeature]
     vocabulary: Vocabulary
+    null_levels: bool = False
 
     @classmethod
     def fit(
@@ -121,6 +127,7 @@ class Preprocessor:
         max_missing_pct: float = MAX_MISSING_PCT,
         quantiles: tuple[float, float] = CLIP_QUANTILES,
         max_inline_levels: int = MAX_INLINE_LEVELS,
+        null_levels: bool = False,
     ) -> Preprocessor:
         """Learn from the numeric and string columns of `train`, leaving out keys and labels."""
         statistics, vocabulary, rows = in_parallel(
@@ -139,7 +146,10 @@ class Preprocessor:
             if kept(found.null_count)
         ]
         texts = [levels for levels in vocabulary.columns if kept(levels.null_count)]
-        return cls(numeric, replace(vocabulary, columns=texts))
+        return cls(numeric, replace(vocabulary, columns=texts), null_levels)
+
+    def _has_null_level(self, levels: Levels) -> bool:
+        return self.null_levels and levels.null_count > 0
 
     @property
     def columns(self) -> list[str]:
@@ -149,7 +159,8 @@ class Preprocessor:
     @property
     def spans(self) -> dict[str, range]:
         """The matrix columns that each source column becomes."""
-        sizes = [1] * len(self.numeric) + [levels.count for levels in self.vocabulary.columns]
+        sizes = [1] * len(self.numeric)
+        sizes += [text.count + self._has_null_level(text) for text in self.vocabulary.columns]
         return {
             name: range(end - size, end)
             for name, size, end in zip(self.columns, sizes, accumulate(sizes))
@@ -168,16 +179,19 @@ class Preprocessor:
         kept = [sql_text.quote(name) for name in keep]
         numbers = sql_text.array(feature.sql(clip) for feature in self.numeric)
         texts = [
-            f"{Fill(levels.commonest).sql(f'string({name})')} AS {name}"
+            f"{fill.sql(f'string({name})')} AS {name}"
             for levels in self.vocabulary.columns
+            for fill in [Fill(None if self.null_levels else levels.commonest)]
             for name in [sql_text.quote(levels.column)]
         ]
         cleaned = df.selectExpr(*kept, f"{numbers} AS _numbers", *texts)
 
         spans = self.spans
         indices, ones = list(map(str, range(len(self.numeric)))), []
-        for name in self.vocabulary.names:
+        for name, levels in zip(self.vocabulary.names, self.vocabulary.columns):
             level = sql_text.quote(f"{name}:level")
+            if self._has_null_level(levels):
+                level = f"IF({sql_text.quote(name)} IS NULL, {levels.count}, {level})"
             indices.append(f"{spans[name].start} + coalesce({level}, 0)")
             ones.append(f"IF({level} IS NULL, 0D, 1D)")
         features = (
@@ -216,12 +230,14 @@ class Preprocessor:
         position = F.array_position(text_names, F.col("column_name")) - 1
         first_index = constants([spans[text.column].start for text in texts], "int")[position]
         commonest = constants([text.commonest for text in texts], "string")[position]
-        indicators = self.vocabulary.table(spark).select(
+        nulls = [(text.column, text.count, None) for text in texts if self._has_null_level(text)]
+        levels = self.vocabulary.table(spark).unionByName(local_table(spark, nulls, LEVELS_SCHEMA))
+        indicators = levels.select(
             (first_index + F.col("level_index")).alias("feature_index"),
             F.concat_ws("_", "column_name", "category").alias("feature_name"),
             "column_name",
             "category",
-            (F.col("category") == commonest).alias("is_fill"),
+            ((F.col("category") == commonest) & F.lit(not self.null_levels)).alias("is_fill"),
         )
         return indicators.unionByName(numbers, allowMissingColumns=True)
 
@@ -233,6 +249,7 @@ class Preprocessor:
         fitted = {
             "numeric": [asdict(feature) for feature in self.numeric],
             "text": [asdict(levels) for levels in self.vocabulary.columns],
+            "null_levels": self.null_levels,
         }
         files.write_text(spark, f"{path}/columns.json", json.dumps(fitted, indent=1))
 
@@ -244,4 +261,5 @@ class Preprocessor:
         return cls(
             [NumericFeature(**feature) for feature in fitted["numeric"]],
             Vocabulary(texts, spark.read.parquet(f"{path}/levels") if has_table else None),
+            fitted.get("null_levels", False),
         )

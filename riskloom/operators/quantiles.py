@@ -1,37 +1,70 @@
 """Exact quantiles of many columns at once, without holding any column in one place.
 
-`distribution` counts every distinct value and gives it its place in sorted order. Each quantile is
-then an ordinary aggregate over that table, grouped by ``position``.
+A *distribution* counts values and gives them their places in sorted order. Each quantile is then an
+ordinary aggregate over that table, grouped by ``position``.
+
+To find a few ranks, `column_statistics` first brackets them with a sketch. Only the values inside
+the brackets are shuffled and ranked; each stretch between two brackets is counted as one row. The
+exact counts show whether a bracket missed its rank, and the brackets are then widened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.functions import sql_text
+from riskloom.functions.scalar import constants
 from riskloom.operators.columns import number_cells, with_all_positions
 from riskloom.operators.ranking import running_totals
+from riskloom.operators.sketches import TASK_GROUP
+
+SKETCH_SIZE = 2048
+GRID_STEPS = 500
+# Brackets reach this share of a column to either side, which is twice the sketch's usual error.
+BRACKET_REACH = 0.003
 
 
-def cell_distribution(cells: DataFrame, positions: int) -> DataFrame:
+def cell_distribution(
+    cells: DataFrame, positions: int, edges: Sequence[Sequence[float]] | None = None
+) -> DataFrame:
     """One row per ``position`` and distinct ``value``, and a null one for every position.
 
     The value fills ``copies`` places of the sorted column, from the 0-based ``first_rank`` on.
     ``value_count`` and ``null_count`` describe the whole column.
+
+    `edges` gives each position's brackets as sorted starts and (excluded) ends in turn. The values
+    between two brackets then share a row, with their least ``value``, ``mean`` and ``highest``.
     """
+    value = key = F.col("value")
+    if most := max(map(len, edges or [[]])):
+        padded = [edge for own in edges for edge in (*own, *[math.inf] * (most - len(own)))]
+        table, first = constants(padded, "double"), F.col("position") * most
+        passed = sum((value >= table[first + place]).cast("int") for place in range(most))
+        cells = cells.withColumn("stretch", passed)
+        key = F.when(F.col("stretch") % 2 == 1, value)
     counts = (
-        with_all_positions(cells.selectExpr("position", "value", "true AS is_cell"), positions)
-        .groupBy("position", "value")
-        .agg(F.count("is_cell").alias("cells"))
-        .withColumn("copies", F.expr("IF(value IS NULL, 0L, cells)"))
+        with_all_positions(cells.withColumns({"key": key, "is_cell": F.lit(True)}), positions)
+        .groupBy("position", "key", *["stretch"] * bool(most))
+        .agg(
+            F.count("is_cell").alias("cells"),
+            F.count(value).alias("copies"),
+            F.min(value).alias("value"),
+            F.avg(value).alias("mean"),
+            F.max(value).alias("highest"),
+        )
+        .drop("key", "stretch")
     )
     ranked = running_totals(counts, ["position"], [F.asc("value")], ["cells", "copies"])
     return ranked.selectExpr(
         "position",
         "value",
+        "IF(value = highest, value, mean) AS mean",
+        "highest",
         "copies",
         "copies_through - copies AS first_rank",
         "copies_total AS value_count",
@@ -39,9 +72,62 @@ def cell_distribution(cells: DataFrame, positions: int) -> DataFrame:
     )
 
 
-def distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `cell_distribution` of numeric columns."""
-    return cell_distribution(number_cells(df, columns), len(columns))
+def column_statistics(
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[Column], **wanted: Column
+) -> dict[str, Row]:
+    """Aggregates of the distributions of numeric columns, by column name in the order given.
+
+    They may look up the values at `ranks`, and one place before and after each.
+    """
+    sketches, reach = _sketches(df, columns, ranks), BRACKET_REACH
+    first, is_stretch = F.col("first_rank"), F.col("value") < F.col("highest")
+    is_wanted = F.exists(F.array(*ranks), lambda at: at.between(first - 1, first + F.col("copies")))
+    while True:
+        edges = [_bracket_edges(sketch, reach) for sketch in sketches]
+        values = cell_distribution(number_cells(df, columns), len(columns), edges)
+        rows = per_column(values, missed=F.bool_or(is_stretch & is_wanted), **wanted).collect()
+        if not any(row.missed for row in rows):
+            return {columns[row.position]: row for row in sorted(rows, key=lambda row: row[0])}
+        reach = 8 * reach + 1 / GRID_STEPS
+
+
+def _sketches(df: DataFrame, columns: Sequence[str], ranks: Sequence[Column]) -> list[Row]:
+    """Per column: its ``value_count``, the wanted ``ranks``, and a ``grid`` of estimated quantiles."""
+    if not columns:
+        return []
+    summaries = sql_text.array(
+        f"struct(count({cell}) AS cells, kll_sketch_agg_double({cell}, {SKETCH_SIZE}) AS sketch)"
+        for cell in map(sql_text.number, columns)
+    )
+    shares = sql_text.array(sql_text.literal(step / GRID_STEPS) for step in range(GRID_STEPS + 1))
+    grid = f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS grid"
+    sketched = (
+        df.groupBy(F.expr(TASK_GROUP))
+        .agg(F.count("*").alias("rows"), F.expr(summaries).alias("parts"))
+        .selectExpr("rows", "posexplode(parts) AS (position, part)")
+        .groupBy("position")
+        .agg(
+            F.expr("sum(part.cells) AS value_count"),
+            F.expr("sum(rows - part.cells) AS null_count"),
+            F.expr("kll_merge_agg_double(part.sketch) AS sketch"),
+        )
+        .select("position", "value_count", F.array(*ranks).alias("ranks"), F.expr(grid))
+    )
+    return sorted(sketched.collect(), key=lambda row: row.position)
+
+
+def _bracket_edges(sketch: Row, reach: float) -> list[float]:
+    count, edges = sketch.value_count, []
+    for rank in sorted(sketch.ranks) if count else ():
+        first = math.floor(((rank - 1) / count - reach) * GRID_STEPS)
+        last = math.ceil(((rank + 2) / count + reach) * GRID_STEPS)
+        low, high = (sketch.grid[min(max(step, 0), GRID_STEPS)] for step in (first, last))
+        if edges and low <= edges[-1]:
+            edges.pop()
+        else:
+            edges.append(low)
+        edges.append(math.nextafter(high, math.inf))
+    return edges
 
 
 def per_column(values: DataFrame, **statistics: Column) -> DataFrame:
@@ -67,13 +153,15 @@ def nearest_quantile(q: float) -> Column:
     return value_at(nearest_rank(q))
 
 
-def linear_quantile(
-    q: float, count: str = "value_count", lookup: Callable[[Column], Column] = value_at
-) -> Column:
-    """Aggregate: quantile `q`, interpolated at sorted position ``(n - 1) q``.
-
-    `count` (SQL) and `lookup` may describe a column derived from the stored one.
-    """
-    place = F.expr(f"({count} - 1) * {q!r}D")
-    below, above = lookup(F.floor(place)), lookup(F.ceil(place))
+def linear_quantile(q: float) -> Column:
+    """Aggregate: quantile `q`, interpolated at sorted position ``(n - 1) q``."""
+    place = (F.col("value_count") - 1) * q
+    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
     return below + (above - below) * (place - F.floor(place))
+
+
+def quartiles(df: DataFrame, columns: Sequence[str], **more: Column) -> dict[str, Row]:
+    """The interpolated ``q1``, ``median`` and ``q3`` of each column, and any `more` aggregates."""
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    wanted = {name: linear_quantile(share) for name, share in shares.items()}
+    return column_statistics(df, columns, list(map(nearest_rank, shares.values())), **wanted, **more)

@@ -20,7 +20,7 @@ def running_totals(
     """Add ``<amount>_through`` (up to and with the row) and ``<amount>_total`` per `by` group.
 
     `order` must tell the rows of a group apart, so count repeated values first; that also keeps
-    a frequent value from swelling its range.
+    a frequent value from swelling its range. `df` is read here, and not again by the result.
     """
     # Range bounds are sampled anew by every execution, so the assignment is stored.
     ranged = checkpoint(

@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.cleaning import column_statistics
-from riskloom.operators.quantiles import linear_quantile, nearest_quantile
+from riskloom.operators import quantiles
+from riskloom.operators.quantiles import (
+    column_statistics,
+    linear_quantile,
+    nearest_quantile,
+    nearest_rank,
+)
 from riskloom.operators.ranking import rank_rows, running_totals
 from riskloom.operators.splits import holdout_split, stratified_fold
 from riskloom.sources.tables import local_table
@@ -40,6 +45,7 @@ def test_quantiles_equal_those_of_the_sorted_column(spark, count):
     found = column_statistics(
         local_table(spark, cells, "x double"),
         ["x"],
+        list(map(nearest_rank, (0.0, 0.025, 0.25, 0.5, 0.75, 0.975, 1.0))),
         nearest=F.array(*map(nearest_quantile, (0.0, 0.025, 0.975, 1.0))),
         linear=F.array(*map(linear_quantile, (0.25, 0.5, 0.75))),
     )["x"]
@@ -48,6 +54,24 @@ def test_quantiles_equal_those_of_the_sorted_column(spark, count):
     assert found.linear == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
 
 
+@pytest.mark.parametrize("sketch_size", [quantiles.SKETCH_SIZE, 8], ids=["usual", "too coarse"])
+def test_only_bracketed_values_are_ranked_and_misses_are_retried(spark, monkeypatch, sketch_size):
+    ranked = []
+
+    def counting(df, *arguments):
+        ranked.append(df.count())
+        return running_totals(df, *arguments)
+
+    monkeypatch.setattr(quantiles, "running_totals", counting)
+    monkeypatch.setattr(quantiles, "SKETCH_SIZE", sketch_size)
+    df = spark.range(100_000).selectExpr("sin(id) AS spread", "IF(id % 3 = 0, sin(id), 0) AS tied")
+    found, values = quantiles.quartiles(df, df.columns), df.toPandas()
+    for name, row in found.items():
+        expected = values[name].quantile([0.25, 0.5, 0.75]).tolist()
+        assert [row.q1, row.median, row.q3] == pytest.approx(expected, rel=1e-12)
+    assert ranked[0] < 4_000 and (len(ranked) > 1) == (sketch_size == 8)
+
+
 @pytest.mark.parametrize("count", [0, 1, 11, 30_000])
 def test_the_holdout_is_the_first_fifth_in_digest_order(spark, count):
     df = spark.range(-5, count - 5, 1, 3)
