@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,16 @@ from riskloom.plans.layout import (
     Outputs,
 )
 from riskloom.runtime import ScratchTable, in_parallel
-from riskloom.sources.csv_files import infer_types, read_csv_text, with_types
+from riskloom.sources.csv_files import (
+    infer_types,
+    misfits_as_value_errors,
+    read_csv_text,
+    with_types,
+)
 from riskloom.sources.tables import read_tables, replace_table
 
-# The columns that the features are made of, each with the narrowest type that it may have. Statuses
-# stay text even in a delivery where they all happen to be digits.
+# The columns that the features are made of, with their types. Statuses stay text even in a delivery
+# where they all happen to be digits.
 NEEDED_COLUMNS = {
     "application_train": {APPLICANT: "bigint", LABEL: "bigint"},
     "application_test": {APPLICANT: "bigint"},
@@ -47,22 +54,63 @@ NEEDED_COLUMNS = {
 }
 
 
-def _typed(name: str, *tables: DataFrame) -> list[DataFrame]:
-    """Text tables with the types inferred from all of them together."""
-    needed = NEEDED_COLUMNS[name]
-    types = infer_types(*tables, at_least=needed)
-    numeric = [column for column, dtype in needed.items() if dtype != "string"]
-    garbled = [column for column in numeric if types[column] == "string"]
-    if garbled:
-        raise ValueError(f"{name}.csv has other values than numbers in {', '.join(garbled)}")
-    return [with_types(table, types) for table in tables]
+def application_types(
+    labelled: Mapping[str, str | None], new: Mapping[str, str | None]
+) -> dict[str, str | None]:
+    """The types of both application files, given those inferred from each on its own.
+
+    The labelled file alone decides between number and text, so new applications cannot change a
+    model. They may only give fractions to a whole-number column, or a type to an empty one.
+    """
+    types = dict(new)
+    for name, own in labelled.items():
+        gains_fractions = (own, new.get(name)) == ("bigint", "double")
+        types[name] = new.get(name) if own is None or gains_fractions else own
+    return types | NEEDED_COLUMNS["application_train"]
+
+
+def with_split(labelled: DataFrame) -> DataFrame:
+    """Labelled applications with a ``split`` of 'train' or 'valid'."""
+    return labelled.withColumn("split", holdout_split(labelled, APPLICANT))
 
 
-def read_raw_csv(spark: SparkSession, csv_dir: str) -> list[DataFrame]:
-    """The five tables ``<csv_dir>/<table>.csv``; fails if a file or a needed column is missing.
+def write_splits(
+    labelled: DataFrame, new: DataFrame, features: DataFrame, out_dir: str
+) -> DataFrame:
+    """Store the three splits in place of earlier ones; returns their ids, labels and features.
 
-    The two application files are typed together, so that a column is typed alike in both even if
-    one leaves it empty or without fractions. Of the history, only the needed columns are parsed.
+    All applications are joined with their history `features` at once, and in full before the
+    first table is replaced.
+    """
+    # As structs, the rows of the two tables keep their own columns and types.
+    tagged = labelled.select(
+        APPLICANT, holdout_split(labelled, APPLICANT).alias("split"), F.struct("*").alias("labelled")
+    ).unionByName(
+        new.select(APPLICANT, F.lit("test").alias("split"), F.struct("*").alias("new")),
+        allowMissingColumns=True,
+    )
+
+    def write(enriched: DataFrame, split: str) -> DataFrame:
+        side, table, label = ("new", new, []) if split == "test" else ("labelled", labelled, [LABEL])
+        taken = {name.lower() for name in table.columns}
+        added = [
+            F.col(name).alias(name + PREVIOUS_SUFFIX if name in taken else name)
+            for name in features.drop(APPLICANT).columns
+        ]
+        rows = enriched.where(F.col("split") == split).select(f"{side}.*", *added)
+        stored = replace_table(rows, Outputs(out_dir).split(split))
+        return stored.select(APPLICANT, *label, *HISTORY_COLUMNS)
+
+    with ScratchTable(attach(tagged, features, APPLICANT), partition_by=["split"]) as enriched:
+        writes = [partial(write, enriched, split) for split in SPLITS]
+        return stack(dict(zip(SPLITS, in_parallel(labelled.sparkSession, *writes))), "split")
+
+
+def ingest_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Run the stage on the five files ``<csv_dir>/<table>.csv``, each of which is parsed once.
+
+    It fails before it writes anything if a file or a needed column is missing, or if a value does
+    not fit its column.
     """
     paths = [f"{csv_dir}/{name}.csv" for name in RAW_TABLES]
     texts = in_parallel(spark, *[partial(read_csv_text, spark, path) for path in paths])
@@ -70,53 +118,36 @@ def read_raw_csv(spark: SparkSession, csv_dir: str) -> list[DataFrame]:
         require_columns(table, NEEDED_COLUMNS[name], f"{name}.csv")
     labelled, new, *history = texts
     require_columns(new, labelled.drop(LABEL).columns, "application_test.csv")
+    typed_history = [
+        with_types(table, NEEDED_COLUMNS[name], f"{name}.csv")
+        for name, table in zip(HISTORY_TABLES, history)
+    ]
 
-    inferences = [partial(_typed, "application_train", labelled, new)]
-    for name, table in zip(HISTORY_TABLES, history):
-        inferences.append(partial(_typed, name, table.select(*NEEDED_COLUMNS[name])))
-    return [table for typed in in_parallel(spark, *inferences) for table in typed]
-
+    with ExitStack() as scratch, misfits_as_value_errors():
 
-def with_split(labelled: DataFrame) -> DataFrame:
-    """Labelled applications with a ``split`` of 'train' or 'valid'."""
-    return labelled.withColumn("split", holdout_split(labelled, APPLICANT))
+        def store(table: DataFrame) -> DataFrame:
+            return scratch.enter_context(ScratchTable(table))
 
+        def parse(table: DataFrame) -> tuple[DataFrame, dict]:
+            parsed = store(table)
+            return parsed, infer_types(parsed)
 
-def write_splits(raw_tables: list[DataFrame], out_dir: str) -> DataFrame:
-    """Store the three splits in place of earlier ones; returns their ids, labels and features."""
-    labelled, new, *history = raw_tables
-    spark = labelled.sparkSession
-    # The ids are read several times, which would mean parsing a wide CSV file each time.
-    ids = labelled.select(APPLICANT).persist()
-    try:
-        rolled_up, split_of_row = in_parallel(
+        (labelled, labelled_types), (new, new_types), features = in_parallel(
             spark,
-            lambda: ScratchTable(History(*history).features()),
-            lambda: holdout_split(ids, APPLICANT),
+            partial(parse, labelled),
+            partial(parse, new),
+            partial(store, History(*typed_history).features()),
         )
-    finally:
-        ids.unpersist()
-
-    def write(split: str) -> DataFrame:
-        rows = new if split == "test" else labelled.where(split_of_row == split)
-        label = [] if split == "test" else [LABEL]
-        enriched = attach(rows, rolled_up.rows, APPLICANT, PREVIOUS_SUFFIX)
-        stored = replace_table(enriched, Outputs(out_dir).split(split))
-        return stored.select(APPLICANT, *label, *HISTORY_COLUMNS)
-
-    with rolled_up:
-        tables = in_parallel(spark, *[partial(write, split) for split in SPLITS])
-    return stack(dict(zip(SPLITS, tables)), "split")
-
-
-def ingest_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
-    """Run the stage on a folder of CSV files."""
-    return write_splits(read_raw_csv(spark, csv_dir), out_dir)
+        types = application_types(labelled_types, new_types)
+        labelled = with_types(labelled, types, "application_train.csv")
+        new = with_types(new, types, "application_test.csv")
+        return write_splits(labelled, new, features, out_dir)
 
 
 def ingest_parquet(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the stage on a folder of Parquet tables."""
-    return write_splits(read_tables(spark, data_dir, RAW_TABLES), out_dir)
+    labelled, new, *history = read_tables(spark, data_dir, RAW_TABLES)
+    return write_splits(labelled, new, History(*history).features(), out_dir)
 
 
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:

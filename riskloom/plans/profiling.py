@@ -22,7 +22,7 @@ from riskloom.plans.layout import (
     numeric_features,
 )
 from riskloom.runtime import ScratchTable, in_parallel
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import parsed_csv
 from riskloom.sources.tables import local_table, read_table, replace_table
 
 SKETCHED_QUANTILES = (0.025, 0.25, 0.5, 0.75, 0.975)
@@ -176,5 +176,8 @@ def write_exploratory_report(applications: DataFrame, out_dir: str) -> DataFrame
 
 def profile_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """The exploratory report on ``application_train.csv``, which is parsed only once for it."""
-    with ScratchTable(read_csv(spark, f"{csv_dir}/application_train.csv")) as applications:
+    with (
+        parsed_csv(spark, f"{csv_dir}/application_train.csv") as typed,
+        ScratchTable(typed) as applications,
+    ):
         return write_exploratory_report(applications, out_dir)

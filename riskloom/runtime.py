@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -49,7 +49,10 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -57,6 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder the cluster shares")
             folder = tempfile.mkdtemp(prefix="riskloom-")
+            file_system, location = files.locate(spark, folder)
+            file_system.deleteOnExit(location)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -91,18 +96,15 @@ class ScratchTable:
     of a ``with`` block, or else when the application ends.
     """
 
-    def __init__(self, df: DataFrame, cached: bool = False):
+    def __init__(self, df: DataFrame, partition_by: Sequence[str] = ()):
         spark = df.sparkSession
         path = new_folder(spark, "scratch")
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         self._file_system, self._folder = files.locate(spark, path)
         self._file_system.deleteOnExit(self._folder)
         self.rows = spark.read.schema(df.schema).parquet(path)
-        if cached:
-            self.rows.persist()
 
     def drop(self) -> None:
-        self.rows.unpersist()
         self._file_system.delete(self._folder, True)
 
     def __enter__(self) -> DataFrame:

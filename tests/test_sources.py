@@ -1,13 +1,17 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.plans.deliveries import BureauFeatureStore, csv_load_checked
 from riskloom.plans.history_sql import APPLICANT_BUREAU_ROLLUP
-from riskloom.sources.csv_files import infer_types, read_csv, read_csv_text, write_csv
+from riskloom.plans.ingest import application_types
+from riskloom.sources import files, keyed_table
+from riskloom.sources.csv_files import infer_types, parsed_csv, read_csv_text, write_csv
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import local_table, read_table, read_tables
-from tests.helpers import assert_same, file_times, rows, run_sql
+from tests.helpers import assert_same, file_times, rows, run_sql, settings
 from tests.odd_tables import TEXTS
 
 
@@ -25,28 +29,26 @@ def test_a_csv_round_trip_changes_no_value(spark, out_dir, line_breaks):
     records = [(2**62 + i, i / 7 * 10.0 ** (i - 9), text) for i, text in enumerate(texts)]
     df = local_table(spark, [*records, (None, None, None)], "id bigint, x double, `a.b` string")
     write_csv(df.repartition(2), out_dir)
-    delivered = read_csv(spark, out_dir)
-    assert rows(delivered, "id") == rows(df, "id")
-    assert delivered.count() == delivered.where("x IS NOT NULL").count() + 1 == df.count()
+    with parsed_csv(spark, out_dir) as delivered:
+        assert rows(delivered, "id") == rows(df, "id")
+        assert delivered.count() == delivered.where("x IS NOT NULL").count() + 1 == df.count()
 
 
-def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
+def test_new_rows_may_only_widen_a_number_or_type_an_empty_column(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,amount,code,empty,late\n1,2,3,,\n2,3,x,,\n")
-    (tmp_path / "b.csv").write_text("ID,amount,late\n3,2.5,7\n")
+    (tmp_path / "b.csv").write_text("ID,amount,code,late\nN/A,2.5,1,7\n")
     tables = [read_csv_text(spark, str(tmp_path / name)) for name in ("a.csv", "b.csv")]
-    assert infer_types(*tables) == {
-        "id": "bigint",
-        "amount": "double",
-        "code": "string",
-        "empty": "string",
-        "late": "bigint",
-    }
-    floors = {"id": "string", "amount": "bigint", "empty": "double"}
-    assert [infer_types(*tables, at_least=floors)[name] for name in floors] == [
-        "string",
-        "double",
-        "double",
-    ]
+    types = application_types(*map(infer_types, tables))
+    assert [types[name] for name in tables[0].columns] == ["bigint", "double", "string", None, "bigint"]
+
+
+def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "large [1].csv").write_text("a,b\n" + "1,plain\n" * 5_000)
+    (tmp_path / "odd 5%.csv").write_text('a,b\n2,"two\nlines"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        read = read_csv_text(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        found = rows(read.groupBy("b").agg(F.count("*"), F.count_distinct("task") > 3), "b")
+    assert found == [("plain", 5_000, True), ("two\nlines", 1, False)]
 
 
 # Deliberately broken CSV, made up for the test.
@@ -54,8 +56,8 @@ def test_types_are_inferred_from_all_records_of_all_files(spark, tmp_path):
 def test_files_that_disagree_with_the_header_are_refused(spark, tmp_path, second_file):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"), parsed_csv(spark, str(tmp_path)):
+        pass
 
 
 def test_loading_again_replaces_the_loans_and_the_quarantine(spark, odd_dir, out_dir):
@@ -71,13 +73,37 @@ def values(spark, *records):
     return local_table(spark, records, "k bigint, v string")
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, out_dir):
-    table = KeyedTable(spark, out_dir, ["k"], buckets=6)
-    table.upsert(values(spark, *[(k, "old") for k in range(60)]))
-    before = file_times(f"{out_dir}/rows")
-    KeyedTable(spark, out_dir, ["k"], buckets=99).upsert(values(spark, (0, None), (60, "new")))
-    assert rows(table.read(), "k") == [(0, None), *[(k, "old") for k in range(1, 60)], (60, "new")]
-    assert len({path.parent for path in file_times(f"{out_dir}/rows").keys() - before}) <= 2
+def test_an_upsert_writes_only_its_own_rows_in_files_that_follow_their_size(spark, out_dir):
+    def write(table, rows, age):
+        before = file_times(out_dir)
+        table.upsert(rows.selectExpr("id AS k", f"'{age} ' || md5(string(id)) AS v"))
+        assert before.items() <= file_times(out_dir).items()
+        added = [path for path in file_times(out_dir).keys() - before if path.suffix == ".parquet"]
+        return [pq.read_metadata(path).num_rows for path in added]
+
+    table = KeyedTable(spark, out_dir, ["k"])
+    sizing = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with settings(spark, sizing):
+        assert len(write(table, spark.range(50_000), "old")) > 3
+        assert write(table, spark.range(0, 50_001, 100), "new") == [501]
+    assert rows(table.read().groupBy(F.left("v", F.lit(3))).count(), "count") == [
+        ("new", 501),
+        ("old", 49_500),
+    ]
+
+
+def test_compaction_merges_small_versions_and_spares_a_large_one(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 3)
+    table = KeyedTable(spark, out_dir, ["k"], merge={"n": "sum(n)"})
+    table.upsert(spark.range(5_000).selectExpr("id AS k", "md5(string(id)) AS v", "1L AS n"))
+    (base,) = Path(out_dir, "versions").iterdir()
+    for tag in (1, 2, 2, 3, 4):
+        table.upsert(local_table(spark, [(0, [None, "x"][tag % 2], 1)], "k long, v string, n long"), tag)
+    assert rows(table.read().where("k = 0")) == [(0, None, 5)] and table.read().count() == 5_000
+    assert len(table.superseded()) == 3 and str(base) not in table.superseded()
 
 
 def test_a_table_may_start_empty(spark, out_dir):
@@ -89,22 +115,14 @@ def test_a_table_may_start_empty(spark, out_dir):
     assert rows(table.read()) == [(1, "a")]
 
 
-def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, out_dir, monkeypatch):
-    table = KeyedTable(spark, out_dir, ["k"], buckets=1)
+def test_a_stop_before_the_manifest_leaves_the_table_as_it_was(spark, out_dir, monkeypatch):
+    table = KeyedTable(spark, out_dir, ["k"])
     table.upsert(values(spark, (1, "kept"), (2, "old")))
-    write = KeyedTable._write
-
-    def stop_half_way(self, df, folder, mode):
-        if folder != "rows":
-            return write(self, df, folder, mode)
-        for path in Path(out_dir, "rows").rglob("*.parquet"):
-            path.write_bytes(b"")
-        raise ConnectionError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "_write", stop_half_way)
-        table.upsert(values(spark, (2, "new")))
-    assert rows(table.read(), "k") == [(1, "kept"), (2, "new")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "publish_text", lambda *_: 1 / 0)
+        table.upsert(values(spark, (2, "new")), tag=1)
+    assert rows(table.read(), "k") == [(1, "kept"), (2, "old")]
+    table.upsert(values(spark, (2, "new")), tag=1)
     table.upsert(values(spark, (3, "later")))
     assert rows(table.read(), "k") == [(1, "kept"), (2, "new"), (3, "later")]
 
@@ -117,8 +135,9 @@ def test_deliveries_in_any_state_add_up_to_the_full_rollup(spark, odd_dir, out_d
     )
     store = BureauFeatureStore(spark, out_dir)
     store.apply(0, *first)
+    # The stop comes after the delivery's months were added, and before the features are.
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "read", lambda *_: 1 / 0)
         store.apply(1, *second)
     store.apply(1, *second)
     store.apply(1, *second)
