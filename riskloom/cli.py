@@ -37,7 +37,8 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in REPORT_MODULES:
         for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__:
+            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
                 signature = inspect.signature(function)
                 needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
                 if needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import labels, metrics, sketches
 from riskloom.operators.columns import name_columns, number_cells, text_columns, with_all_positions
+from riskloom.operators.correlation import correlations
 from riskloom.plans.history import HISTORY_COLUMNS, History
 from riskloom.plans.ingest import with_split
 from riskloom.plans.layout import LABEL, Outputs, labelled_applications, numeric_features
@@ -90,10 +91,20 @@ def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.withColumnsRenamed(RATE_NAMES)
 
 
-def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ROC-AUC of every numeric application and history feature on its own."""
+def _with_rounded_history(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = History.read(spark, data_dir).attach_to(labelled_applications(spark, data_dir))
     # Equal totals may differ in their last bits with the order of adding; rounding lets them tie.
     totals = [name for name, dtype in applications[[*HISTORY_COLUMNS]].dtypes if dtype == "double"]
-    rounded = applications.withColumns({name: F.round(name, 4) for name in totals})
-    return labels.auc_by_feature(rounded, numeric_features(rounded), LABEL)
+    return applications.withColumns({name: F.round(name, 4) for name in totals})
+
+
+def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC-AUC of every numeric application and history feature on its own."""
+    applications = _with_rounded_history(spark, data_dir)
+    return labels.auc_by_feature(applications, numeric_features(applications), LABEL)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two numeric features, history and label included."""
+    applications = _with_rounded_history(spark, data_dir)
+    return correlations(applications, [*numeric_features(applications), LABEL])
