@@ -97,6 +97,27 @@ def curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def operating_points(scored: DataFrame, model: str, cutoff: float = CUTOFF) -> DataFrame:
+    """Per `model`, confusion counts and rates at many thresholds, each with its ``roc_auc``.
+
+    Rows of the ``kind`` 'curve' flag the scores at or above each distinct score, and one row of the
+    kind 'confusion' flags those above `cutoff`.
+    """
+    counts = threshold_counts(scored.where("score IS NOT NULL"), [model])
+    totals = counts.groupBy(model).agg(_area(), *_confusion_counts("threshold", "pos", "neg", cutoff))
+    curve = counts.selectExpr(
+        model, "'curve' AS kind", "threshold", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn"
+    )
+    at_cutoff = totals.select(model, F.lit("confusion"), F.lit(cutoff), "tp", "fp", "fn", "tn")
+    rates = {
+        "tpr": F.expr("try_divide(tp, tp + fn)"),
+        "fpr": F.expr("try_divide(fp, fp + tn)"),
+        "precision": ratio_or_zero(F.col("tp"), F.col("tp") + F.col("fp")),
+    }
+    areas = F.broadcast(totals.select(model, "roc_auc"))
+    return curve.union(at_cutoff).withColumns(rates).join(areas, model)
+
+
 def cutoffs_under_caps(scored: DataFrame, by: Sequence[str], caps_pct: Sequence[int]) -> DataFrame:
     """Per cap on the false positive rate, the highest of the cutoffs that catch most positives.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
 from riskloom.operators.joins import attach, link_audit
@@ -76,6 +77,13 @@ def previous_features(previous: DataFrame) -> DataFrame:
     return rollup(previous, APPLICANT, PREVIOUS_FEATURES)
 
 
+def latest_lenders(bureau: DataFrame) -> DataFrame:
+    """The lender of each applicant's most recent outside loan; ties go to the smallest name."""
+    dated = bureau.dropna(subset=["lender", "days_credit"])
+    latest = F.min(F.struct(F.bitwise_not("days_credit"), "lender"))["lender"]
+    return dated.groupBy(APPLICANT).agg(latest.alias("latest_lender"))
+
+
 @dataclass(frozen=True)
 class History:
     """The three history tables."""

@@ -77,6 +77,15 @@ class Outputs:
     def leaderboard(self) -> str:
         return self / "leaderboard"
 
+    @property
+    def selected_run(self) -> str:
+        """A file with the id under which the leaderboard's run is logged."""
+        return self / "selected_run"
+
+    @property
+    def evaluation(self) -> str:
+        return self / "evaluation"
+
     @property
     def predictions(self) -> str:
         return self / "predictions"

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
+from riskloom.operators.joins import attach
 from riskloom.operators.preprocessor import Preprocessor
-from riskloom.plans.history import History
-from riskloom.plans.ingest import ingest_parquet, with_split
-from riskloom.plans.layout import APPLICANT, LABEL, SPLITS, Outputs, labelled_applications
+from riskloom.plans.history import History, latest_lenders
+from riskloom.plans.ingest import ingest_parquet, with_split, write_splits
+from riskloom.plans.layout import (
+    APPLICANT,
+    LABEL,
+    RAW_TABLES,
+    SPLITS,
+    Outputs,
+    labelled_applications,
+)
 from riskloom.runtime import ScratchTable, in_parallel
-from riskloom.sources.tables import replace_table
+from riskloom.sources import files
+from riskloom.sources.tables import read_tables, replace_table
 
 
-def _fit(train: DataFrame) -> Preprocessor:
-    return Preprocessor.fit(train, exclude=(APPLICANT, LABEL))
+def _fit(train: DataFrame, null_levels: bool = False) -> Preprocessor:
+    return Preprocessor.fit(train, exclude=(APPLICANT, LABEL), null_levels=null_levels)
 
 
 def _encode(preprocessor: Preprocessor, rows: DataFrame, split: str) -> DataFrame:
@@ -27,37 +39,47 @@ def _encode(preprocessor: Preprocessor, rows: DataFrame, split: str) -> DataFram
 
 @dataclass(frozen=True)
 class LabelledMatrices:
-    """The train and valid matrices that this stage would store, for studies that keep neither."""
+    """The train and valid matrices of this stage, as the input of a study."""
 
     preprocessor: Preprocessor
     train: DataFrame
     valid: DataFrame
 
     @classmethod
-    def build(cls, spark: SparkSession, data_dir: str) -> LabelledMatrices:
+    @contextmanager
+    def open(cls, spark: SparkSession, data_dir: str) -> Iterator[LabelledMatrices]:
+        """The matrices stored in an output folder, or else made from a folder of raw tables.
+
+        The latter rest on a scratch table that is removed when the ``with`` block ends.
+        """
+        outputs = Outputs(data_dir)
+        if files.exists(spark, outputs.matrix("train")):
+            stored = [spark.read.parquet(outputs.matrix(split)) for split in ("train", "valid")]
+            yield cls(Preprocessor.load(spark, outputs.preprocessor), *stored)
+            return
         history, labelled = in_parallel(
             spark,
             lambda: History.read(spark, data_dir),
             lambda: with_split(labelled_applications(spark, data_dir)),
         )
-        applications = ScratchTable(history.attach_to(labelled)).rows
-        train = applications.where("split = 'train'").drop("split")
-        valid = applications.where("split = 'valid'")
-        fitted = _fit(train)
-        return cls(fitted, _encode(fitted, train, "train"), _encode(fitted, valid, "valid"))
+        with ScratchTable(history.attach_to(labelled)) as applications:
+            train = applications.where("split = 'train'").drop("split")
+            valid = applications.where("split = 'valid'")
+            fitted = _fit(train)
+            yield cls(fitted, _encode(fitted, train, "train"), _encode(fitted, valid, "valid"))
 
     @property
     def both(self) -> DataFrame:
         return stack({"train": self.train, "valid": self.valid}, "split")
 
 
-def write_matrices(spark: SparkSession, out_dir: str) -> DataFrame:
+def write_matrices(spark: SparkSession, out_dir: str, null_levels: bool = False) -> DataFrame:
     """Run the stage: store three matrices, their feature names and the fitted preprocessor.
 
     Returns the stored matrices, one row per applicant and source column.
     """
     outputs = Outputs(out_dir)
-    preprocessor = _fit(spark.read.parquet(outputs.split("train")))
+    preprocessor = _fit(spark.read.parquet(outputs.split("train")), null_levels)
     preprocessor.save(spark, outputs.preprocessor)
 
     def write(split: str) -> DataFrame:
@@ -81,7 +103,31 @@ def prepare_feature_matrices(
     return write_matrices(spark, outputs.root)
 
 
+def prepare_with_null_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stages 1 and 2 with the latest lender added, and a missing category as a level of its own.
+
+    Returns, from the stored matrices, the indicator that each string cell set, if any.
+    """
+    outputs = Outputs.at(spark, out_dir)
+    labelled, new, *tables = read_tables(spark, data_dir, RAW_TABLES)
+    history = History(*tables)
+    features = attach(history.features(), latest_lenders(history.bureau), APPLICANT)
+    write_splits(labelled, new, features, outputs.root)
+    cells = write_matrices(spark, outputs.root, null_levels=True)
+
+    fitted = Preprocessor.load(spark, outputs.preprocessor)
+    levels = spark.read.parquet(outputs.feature_names).select("feature_index", "category")
+    texts = cells.where(F.col("column_name").isin(fitted.vocabulary.names))
+    return attach(texts, levels, "feature_index", hot_keys=True).select(
+        *("split", APPLICANT, "column_name", "feature_index", "category"),
+        F.lit(fitted.width).alias("matrix_width"),
+    )
+
+
 def feature_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the matrix columns in order, with their names and fitted statistics."""
-    catalog = LabelledMatrices.build(spark, data_dir).preprocessor.catalog(spark)
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        catalog = matrices.preprocessor.catalog(spark)
     return replace_table(catalog, Outputs.at(spark, out_dir).feature_names)

@@ -1,4 +1,7 @@
-"""Single models trained on the train matrix, and studies that compare a few of them."""
+"""Single models trained on the train matrix, and studies that compare a few of them.
+
+Their `data_dir` holds either the raw tables or the matrices that an earlier job stored.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,7 @@ from riskloom.plans import families
 from riskloom.plans.history import BUREAU_FEATURES, PREVIOUS_FEATURES
 from riskloom.plans.layout import APPLICANT, LABEL
 from riskloom.plans.matrices import LabelledMatrices
+from riskloom.runtime import checkpoint
 from riskloom.sources.tables import local_table
 
 BASELINE = families.LOGISTIC_REGRESSION.first_choice()
@@ -40,8 +44,8 @@ def labelled_scores(matrix: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    matrices = LabelledMatrices.build(spark, data_dir)
-    return predict(matrices.both, *train(matrices, family.first_choice()))
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        return checkpoint(predict(matrices.both, *train(matrices, family.first_choice())))
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,8 @@ def fit_boost_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ada_boost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AdaBoost ensemble as a table: each round's split, weighted error and vote weight."""
-    (model,) = train(LabelledMatrices.build(spark, data_dir), families.ADA_BOOST.first_choice())
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        (model,) = train(matrices, families.ADA_BOOST.first_choice())
     return local_table(
         spark,
         [(number, *astuple(stump)) for number, stump in enumerate(model.stumps, start=1)],
@@ -90,8 +95,10 @@ def logistic_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With one class alone there is no optimum, and so there are no rows.
     """
-    matrices = LabelledMatrices.build(spark, data_dir)
-    with TrainingSet(matrices.train, APPLICANT, LABEL) as data:
+    with (
+        LabelledMatrices.open(spark, data_dir) as matrices,
+        TrainingSet(matrices.train, APPLICANT, LABEL) as data,
+    ):
         strengths = families.LOGISTIC_REGRESSION.grid["c"] if all(data.class_counts()) else ()
         models = fit_models(data, [(replace(BASELINE, c=c), None) for c in strengths])
     rows = [
@@ -113,13 +120,14 @@ def logistic_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC-AUC of the logistic model with and without each group of history features."""
-    matrices = LabelledMatrices.build(spark, data_dir)
-    spans, column_sets = matrices.preprocessor.spans, []
-    for measures in FEATURES_LEFT_OUT.values():
-        left_out = {measure.name for measure in measures}
-        column_sets.append([i for name in spans if name not in left_out for i in spans[name]])
-    models = train(matrices, *[replace(BASELINE, columns=columns) for columns in column_sets])
-    board = metrics.leaderboard(labelled_scores(matrices.both, models), len(models)).select(
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        spans, column_sets = matrices.preprocessor.spans, []
+        for measures in FEATURES_LEFT_OUT.values():
+            left_out = {measure.name for measure in measures}
+            column_sets.append([i for name in spans if name not in left_out for i in spans[name]])
+        models = train(matrices, *[replace(BASELINE, columns=columns) for columns in column_sets])
+        figures = metrics.leaderboard(labelled_scores(matrices.both, models), len(models))
+    board = figures.select(
         "position",
         constants(list(map(len, column_sets)), "int")[F.col("position")].alias("feature_count"),
         F.col("y_train_roc").alias("train_roc_auc"),
@@ -130,9 +138,10 @@ def history_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults caught and false alarms raised on valid rows under three class weightings."""
-    matrices = LabelledMatrices.build(spark, data_dir)
-    models = train(matrices, *[replace(BASELINE, class_weight=w) for w in WEIGHTINGS.values()])
-    figures = metrics.evaluate(labelled_scores(matrices.valid, models), ["position"]).selectExpr(
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        models = train(matrices, *[replace(BASELINE, class_weight=w) for w in WEIGHTINGS.values()])
+        evaluated = metrics.evaluate(labelled_scores(matrices.valid, models), ["position"])
+    figures = evaluated.selectExpr(
         "position", "tp + fp + fn + tn AS valid_rows", "tp", "fp", "fn", "tn", "f1", "roc_auc"
     )
     return name_columns(figures, list(WEIGHTINGS), "weighting")
@@ -140,5 +149,5 @@ def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC and precision-recall curves of the trained logistic model on both splits."""
-    matrices = LabelledMatrices.build(spark, data_dir)
-    return metrics.curves(labelled_scores(matrices.both, train(matrices, BASELINE)), ["split"])
+    with LabelledMatrices.open(spark, data_dir) as matrices:
+        return metrics.curves(labelled_scores(matrices.both, train(matrices, BASELINE)), ["split"])

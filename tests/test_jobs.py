@@ -1,19 +1,25 @@
 """The jobs from CSV files to stored results, with the six families cut down to a few trees."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from riskloom import cli
+from riskloom.models.mllib import Mllib
 from riskloom.models.run_log import RunLog
+from riskloom.models.search import Family
 from riskloom.models.storage import load_model
-from riskloom.plans import ingest_sql, matrices_sql, profiling_sql, retraining
+from riskloom.operators.preprocessor import Preprocessor
+from riskloom.plans import ingest_sql, matrices_sql, profiling_sql, retraining, selection
 from riskloom.plans.families import FAMILIES
 from riskloom.plans.history import HISTORY_COLUMNS
 from riskloom.plans.ingest import ingest_csv
@@ -95,6 +101,23 @@ def test_nothing_is_written_if_a_needed_number_is_text(spark, odd_dir, tmp_path,
     assert not Path(out_dir).exists()
 
 
+def test_new_applications_never_change_the_preprocessor(spark, odd_dir, outputs, tmp_path, out_dir):
+    def with_new_amounts(amount):
+        deliver(spark, odd_dir, tmp_path, lambda t: t.withColumn("amt_credit", amount), RAW_TABLES[1:2])
+
+    folder = deliver(spark, odd_dir, tmp_path)
+    with_new_amounts(F.lit("N/A"))
+    with pytest.raises(ValueError, match="application_test.csv has other values .* in amt_credit$"):
+        ingest_csv(spark, folder, out_dir)
+    assert not Path(out_dir).exists()
+
+    with_new_amounts(F.lit(1e12 + 0.5))
+    ingest_csv(spark, folder, out_dir)
+    write_matrices(spark, out_dir)
+    fitted = [Preprocessor.load(spark, each.preprocessor) for each in (outputs, Outputs(out_dir))]
+    assert_same(*(each.catalog(spark) for each in fitted))
+
+
 def test_the_logged_models_reproduce_the_leaderboard(spark, outputs, valid):
     train = arrays_of(spark.read.parquet(outputs.matrix("train")), APPLICANT, LABEL)
     board = pd.read_parquet(outputs.leaderboard).set_index("model_name")
@@ -125,7 +148,56 @@ def test_the_explanations_are_those_of_the_stored_winner(spark, outputs, valid):
 
     steps = pd.read_parquet(outputs.explanation("waterfall")).sort_values("reason_rank")
     assert steps.feature_name.notna().tolist() == [True] * 14 + [False]
-    assert steps.running_margin.iloc[-1] == pytest.approx(margins[0])
+    assert steps.running_output.iloc[-1] == pytest.approx(margins[0])
+
+
+def assert_waterfalls(table, model, x, outputs):
+    steps = table.orderBy(APPLICANT, "reason_rank").toPandas()
+    stored = pd.read_parquet(outputs.explanation("contributions"))
+    parts = stored.sort_values([APPLICANT, "feature_index"]).contribution.to_numpy().reshape(x.shape)
+    strongest = np.argsort(-np.abs(parts).round(9), axis=1, kind="stable")[:, :14]
+    named, last = steps[steps.reason_rank < 15], steps[steps.reason_rank == 15]
+    assert named.feature_index.tolist() == strongest.ravel().tolist()
+    assert named.feature_value.tolist() == np.take_along_axis(x, strongest, 1).ravel().tolist()
+    assert last[["feature_index", "feature_name", "feature_value"]].isna().all(axis=None)
+    np.testing.assert_allclose(steps.base_value, model.margin(x).mean())
+    np.testing.assert_allclose(last.running_output, model.margin(x), atol=1e-9)
+    np.testing.assert_allclose(last.probability, model.probability(x))
+
+
+def test_every_valid_applicant_has_a_waterfall_with_values(spark, odd_dir, outputs, valid):
+    waterfalls = selection.selected_model_waterfalls(spark, odd_dir, outputs.root)
+    assert_waterfalls(waterfalls, load_model(spark, outputs.model), valid[0], outputs)
+    winner = spark.read.parquet(outputs.leaderboard).where("is_best").select("model_name")
+    assert_same(waterfalls.select("model_name").distinct(), winner)
+
+
+def test_a_new_winner_replaces_all_explanations(spark, outputs, valid, tmp_path):
+    copy = Outputs(shutil.copytree(outputs.root, str(tmp_path / "copy")))
+    selection.select_model(spark, copy.root, SMALL_FAMILIES[1:2], candidates=1)
+    waterfalls = spark.read.parquet(copy.explanation("waterfalls"))
+    assert_waterfalls(waterfalls, load_model(spark, copy.model), valid[0], copy)
+
+    tree = Family("tree", partial(Mllib, DecisionTreeClassifier()), {"maxDepth": (1,)})
+    selection.select_model(spark, copy.root, [tree])
+    tables = list(Path(copy.explanation("")).iterdir())
+    assert [len(pd.read_parquet(table)) for table in tables] == [0] * 4
+    assert set(pd.read_parquet(copy.evaluation).model_name) == {"tree"}
+
+
+def test_curves_and_confusions_are_those_of_the_stored_models(spark, odd_dir, outputs, valid):
+    (x, y), board = valid, pd.read_parquet(outputs.leaderboard).set_index("model_name")
+    table = selection.evaluate_selected_model(spark, odd_dir, outputs.root).toPandas()
+    for refit in RunLog(spark, outputs.runs).read().where("fold IS NULL").collect():
+        p, listed = load_model(spark, refit.model_path).probability(x), board.loc[refit.model_name]
+        own = table[table.model_name == refit.model_name].sort_values(["kind", "threshold"])
+        np.testing.assert_allclose(own.threshold, [0.5, *np.unique(p)])
+        flagged = np.vstack([p > 0.5, p >= np.unique(p)[:, None]])
+        tp, fp, fn, tn = flagged @ y, flagged @ (1 - y), ~flagged @ y, ~flagged @ (1 - y)
+        expected = [tp, fp, fn, tn, tp / (tp + fn), fp / (fp + tn), tp / np.maximum(tp + fp, 1)]
+        np.testing.assert_allclose(own.loc[:, "tp":"precision"].T, expected)
+        np.testing.assert_allclose(own.roc_auc, listed.y_test_roc, atol=1e-9)
+        assert set(own.is_best) == {listed.is_best}
 
 
 def test_the_stored_preprocessor_and_model_reproduce_the_predictions(spark, odd_dir, outputs):

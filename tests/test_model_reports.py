@@ -1,10 +1,12 @@
 """The reports that train on the applications, against plain NumPy on the same matrices."""
 
+from contextlib import nullcontext
 from itertools import product
 
 import numpy as np
 import pytest
 
+from riskloom.models.learners import AdaBoost, Boosting, Forest
 from riskloom.models.run_log import RunLog
 from riskloom.models.storage import load_model
 from riskloom.plans import explanation, scoring, selection, training
@@ -17,9 +19,8 @@ from tests.helpers import arrays_of, logistic_optimum, logistic_probabilities, p
 @pytest.fixture(scope="module")
 def matrices(spark, data_dir):
     """The matrices, built once for all reports of this module."""
-    built = LabelledMatrices.build(spark, data_dir)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(LabelledMatrices, "build", lambda *_: built)
+    with LabelledMatrices.open(spark, data_dir) as built, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LabelledMatrices, "open", lambda *_: nullcontext(built))
         yield built
 
 
@@ -38,18 +39,33 @@ def baseline(train):
     return logistic_optimum(*train, c=0.01)[0]
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        training.fit_random_forest,
-        training.fit_ada_boost,
-        training.fit_boost_depthwise,
-        training.fit_boost_leafwise,
-        training.fit_boost_regularized,
-    ],
-)
-def test_tree_models_tell_defaults_apart_on_valid_rows(spark, data_dir, train, valid, report):
-    scores = report(spark, data_dir).toPandas()
+BOOSTED = {"rounds": 100, "learning_rate": 0.1, "positive_weight": 11.39}
+TREE_REPORTS = {
+    training.fit_random_forest: Forest(100, 5, 2, 1, "balanced"),
+    training.fit_ada_boost: AdaBoost(rounds=50, learning_rate=0.5),
+    training.fit_boost_depthwise: Boosting(
+        **BOOSTED, max_depth=3, min_leaf_curvature=1, leaf_penalty=1
+    ),
+    training.fit_boost_leafwise: Boosting(**BOOSTED, max_depth=5, max_leaves=31, min_leaf_rows=20),
+    training.fit_boost_regularized: Boosting(
+        **BOOSTED | {"learning_rate": 0.05}, max_depth=4, leaf_penalty=3
+    ),
+}
+
+
+@pytest.mark.parametrize("report", TREE_REPORTS)
+def test_tree_reports_train_their_own_settings(spark, data_dir, train, valid, report, monkeypatch):
+    trained, fit = {}, training.train
+
+    def recording(matrices, settings):
+        return trained.setdefault(settings, fit(matrices, settings))
+
+    monkeypatch.setattr(training, "train", recording)
+    scores = report(spark, data_dir).toPandas().sort_values(["split", APPLICANT])
+    (model,) = trained[TREE_REPORTS[report]]
+    expected = model.probability(np.vstack([train[0], valid[0]]))
+    np.testing.assert_allclose(scores.probability, expected, atol=1e-12)
+    assert model.trees.depth == getattr(TREE_REPORTS[report], "max_depth", 1)
     assert scores[APPLICANT].nunique() == len(scores) == len(train[1]) + len(valid[1])
     assert scores.probability.between(0, 1).all()
     assert (scores.prediction == (scores.probability > 0.5)).all()
@@ -121,11 +137,15 @@ def test_class_weightings_give_the_confusion_of_their_optimum(spark, data_dir, t
         assert compared[name][1:] == pytest.approx(expected, abs=1e-4)
 
 
-def test_the_trained_models_curve_encloses_its_area(spark, data_dir, valid, baseline):
-    points = training.trained_model_curves(spark, data_dir).where("split = 'valid'").toPandas()
-    points = points.sort_values("threshold", ascending=False)
-    area = np.trapezoid([0, *points.tpr], [0, *points.fpr])
-    assert area == pytest.approx(pairwise_auc(valid[1], valid[0] @ baseline[:-1]), abs=1e-4)
+def test_the_trained_models_curves_follow_its_ranking(spark, data_dir, train, valid, baseline):
+    curves = training.trained_model_curves(spark, data_dir).toPandas()
+    for split, (x, y) in {"train": train, "valid": valid}.items():
+        points = curves[curves.split == split].sort_values("threshold", ascending=False)
+        margins, flagged = x @ baseline[:-1], (points.tp + points.fp).to_numpy()
+        area = np.trapezoid([0, *points.tpr], [0, *points.fpr])
+        assert area == pytest.approx(pairwise_auc(y, margins), abs=1e-4) and flagged[-1] == len(y)
+        caught = np.cumsum(y[np.argsort(-margins)])[flagged - 1]
+        np.testing.assert_allclose(points.precision, caught / flagged)
 
 
 def test_the_search_is_logged_with_its_refitted_model(spark, data_dir, valid, out_dir):

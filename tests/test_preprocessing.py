@@ -1,12 +1,15 @@
 import math
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskloom.operators import cleaning, distributions, profile
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.preprocessor import Preprocessor
 from riskloom.plans.cleaning import drop_sparse_columns
+from riskloom.plans.matrices import prepare_with_null_levels
 from riskloom.sources.tables import local_table, read_table
 from tests.helpers import arrays_of, assert_same, rows
 
@@ -97,6 +100,47 @@ def test_joined_levels_survive_saving_and_encode_like_inline_ones(spark, odd_dir
     assert_same(*(each.cells(each.transform(new, KEYS[:1])) for each in (joined, inline)))
 
 
+@pytest.mark.parametrize("max_inline", [256, 1], ids=["inline", "joined"])
+def test_null_is_the_last_level_only_where_training_saw_it(spark, max_inline, out_dir):
+    schema = "id int, a string, b string"
+    train = local_table(spark, [(1, "x", "p"), (2, "", "q"), (3, None, "q")], schema)
+    new = local_table(spark, [(1, None, None), (2, "", "p"), (3, "z", "q")], schema)
+    fitted = Preprocessor.fit(train, ["id"], max_inline_levels=max_inline, null_levels=True)
+    fitted.save(spark, out_dir)
+    loaded = Preprocessor.load(spark, out_dir)
+    names = [row[1] for row in rows(loaded.catalog(spark), "feature_index")]
+    x, _ = arrays_of(loaded.transform(new, ["id"]), "id", "id")
+    assert names == ["a_", "a_x", "a", "b_p", "b_q"]
+    assert x.tolist() == [[0, 0, 1, 0, 0], [1, 0, 0, 1, 0], [0, 0, 0, 0, 1]]
+
+
+def test_matrices_with_null_levels_and_the_latest_lender(spark, data_dir, out_dir):
+    cells = prepare_with_null_levels(spark, data_dir, out_dir)
+    splits = {name: pd.read_parquet(f"{out_dir}/splits/{name}") for name in ("train", "valid", "test")}
+    train, loans = splits["train"], pd.read_parquet(f"{data_dir}/bureau.parquet")
+    dated = loans.dropna(subset=["lender", "days_credit"])
+    in_order = dated.sort_values(["days_credit", "lender"], ascending=[False, True])
+    latest = in_order.groupby("sk_id_curr").lender.first().to_dict()
+    assert train.iloc[:, -1].tolist() == list(map(latest.get, train.sk_id_curr))
+
+    kept = train.drop(columns=list(KEYS)).loc[:, lambda t: 100 * t.isna().sum() <= 65 * len(t)]
+    texts = kept.select_dtypes("object").columns
+    levels = [
+        (name, level)
+        for name in texts
+        for level in sorted(set(kept[name]), key=lambda level: (level is None, level))
+    ]
+    index = {level: place for place, level in enumerate(levels, kept.shape[1] - len(texts))}
+    width = max(index.values()) + 1
+    expected = {
+        (split, key, name, index.get((name, cell)), cell if (name, cell) in index else None, width)
+        for split, table in splits.items()
+        for name in texts
+        for key, cell in zip(table.sk_id_curr, table[name])
+    }
+    assert Counter(rows(cells)) == Counter(expected)
+
+
 def test_encoding_fails_if_a_fitted_column_is_missing(spark):
     df = column(spark, [1, 2])
     with pytest.raises(ValueError, match="lacks the columns x"):
