@@ -46,6 +46,14 @@ class SparseRows:
         """The row of every entry."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    def dense(self, width: int, columns: np.ndarray) -> np.ndarray:
+        """Some of the `width` columns as a matrix."""
+        place = np.full(width, -1)
+        place[columns] = np.arange(len(columns))
+        matrix, used = np.zeros((len(self), len(columns))), place[self.indices] >= 0
+        matrix[self.row_numbers()[used], place[self.indices[used]]] = self.values[used]
+        return matrix
+
 
 def dense_batches(
     batches: Iterable[pa.RecordBatch], columns: np.ndarray | None = None
@@ -65,15 +73,10 @@ def dense_batches(
 
 
 def _dense(features: pa.Array, width: int, columns: np.ndarray) -> np.ndarray:
-    if not pa.types.is_struct(features.type):
-        cells = features.flatten().to_numpy(zero_copy_only=False)
-        return cells.reshape(len(features), width).take(columns, axis=1)
-    place = np.full(width, -1)
-    place[columns] = np.arange(len(columns))
-    rows, matrix = SparseRows.of(features), np.zeros((len(features), len(columns)))
-    used = place[rows.indices] >= 0
-    matrix[rows.row_numbers()[used], place[rows.indices[used]]] = rows.values[used]
-    return matrix
+    if pa.types.is_struct(features.type):
+        return SparseRows.of(features).dense(width, columns)
+    cells = features.flatten().to_numpy(zero_copy_only=False)
+    return cells.reshape(len(features), width).take(columns, axis=1)
 
 
 def row_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -1,8 +1,9 @@
 """L2-regularized logistic regression, solved to its optimum.
 
-One solver serves every width: L-BFGS, scaled by the diagonal of the curvature so that badly scaled
-columns and rare levels do not slow it. A pass touches only the stored entries of each row and
-sends two numbers per column, and all models asked for share their passes.
+One solver serves every width: preconditioned L-BFGS. A pass takes the gradient and the diagonal of
+the curvature from the stored entries of each row. The first passes also take the full curvature
+of a fixed number of *leading* columns, the most curved ones, whose correlations would otherwise
+cost hundreds of passes. So the state is linear in the width, and all models share their passes.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from riskloom.operators.labels import balanced_weights
 
 # Solving stops once a step promises less than this share of the objective.
 TOLERANCE = 1e-14
-REMEMBERED_STEPS = 100
+# Once steps promise less than this share, the curvature hardly changes and is not measured again.
+SETTLED = 1e-3
+REMEMBERED_STEPS = 30
+LEADING_COLUMNS = 256
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,10 @@ class _Trial(NamedTuple):
     point: np.ndarray
     class_weights: np.ndarray
     held_out: int | None
+    leading: np.ndarray | None
 
     def measure(self, block: Block) -> np.ndarray:
-        """The loss of some rows at the point, its gradient and the diagonal of its curvature."""
+        """The loss of some rows, its gradient, its curvature's diagonal and any leading block."""
         rows, label, width = block.features, block.label, len(self.point) - 1
         row, column = rows.row_numbers(), rows.indices.astype(np.intp)
         margin = np.bincount(row, rows.values * self.point[column], len(label)) + self.point[-1]
@@ -80,7 +85,13 @@ class _Trial(NamedTuple):
         slope, curvature = weight * (predicted - label), weight * predicted * (1 - predicted)
         gradient = np.bincount(column, slope[row] * rows.values, width)
         diagonal = np.bincount(column, curvature[row] * rows.values**2, width)
-        return np.concatenate([[loss], gradient, [slope.sum()], diagonal, [curvature.sum()]])
+        sums = [[loss], gradient, [slope.sum()], diagonal, [curvature.sum()]]
+        if self.leading is not None:
+            inputs = rows.dense(width + 1, self.leading)
+            inputs[:, -1] = 1
+            inputs *= np.sqrt(curvature)[:, None]
+            sums.append((inputs.T @ inputs).ravel())
+        return np.concatenate(sums)
 
 
 class _Solver:
@@ -92,7 +103,8 @@ class _Solver:
         self.free[[*(settings.columns or ()), -1]] = True
         self.best, self.objective, self.gradient = np.zeros(data.width + 1), np.inf, None
         weights = settings.c * np.array(settings.row_weights(*data.class_counts(held_out)))
-        self.trial = _Trial(self.best, weights, held_out)
+        self.trial = _Trial(self.best, weights, held_out, self._most_curved(self.best))
+        self.leading, self.leading_inverse = self.trial.leading, None
         self.history: deque = deque(maxlen=REMEMBERED_STEPS)
         self.passes, self.converged = 0, not data.size(held_out)
 
@@ -110,16 +122,24 @@ class _Solver:
             self.trial = self.trial._replace(point=self.best + (point - self.best) / 3)
             return
 
-        gradient, diagonal = sums[1:].reshape(2, -1)
-        gradient = (gradient + penalized * point) * self.free
-        if self.gradient is not None:
+        gradient, diagonal, block = np.split(sums[1:], [len(point), 2 * len(point)])
+        gradient, ridge = (gradient + penalized * point) * self.free, penalized + 1e-12
+        if len(block):
+            self.leading = self.trial.leading
+            curvature = block.reshape(len(self.leading), -1) + np.diag(ridge[self.leading])
+            unit = np.outer(*[curvature.diagonal() ** -0.5] * 2)
+            self.leading_inverse = np.linalg.inv(curvature * unit) * unit
+            self.history.clear()
+        else:
             moved, turned = point - self.best, gradient - self.gradient
             if moved @ turned > 0:
                 self.history.append((moved, turned, moved @ turned))
-        step = self._newton_step(gradient, 1 / (diagonal + penalized + 1e-12))
+        step = self._newton_step(gradient, diagonal + ridge)
+        promised = gradient @ step / 2 / max(objective, 1e-3)
+        leading = self._most_curved(diagonal) if promised > SETTLED else None
         self.best, self.objective, self.gradient = point, objective, gradient
-        self.trial = self.trial._replace(point=point - step)
-        self.converged = bool(gradient @ step / 2 <= TOLERANCE * max(objective, 1e-3))
+        self.trial = self.trial._replace(point=point - step, leading=leading)
+        self.converged = bool(promised <= TOLERANCE)
 
     def model(self) -> LinearModel:
         if not self.converged:
@@ -128,16 +148,21 @@ class _Solver:
         coefficients, intercept = self.best[:-1], float(self.best[-1])
         return LinearModel(coefficients, intercept, float(self.objective), self.converged)
 
-    def _newton_step(self, gradient: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    def _most_curved(self, diagonal: np.ndarray) -> np.ndarray:
+        """The leading columns, and last the intercept."""
+        free = np.flatnonzero(self.free[:-1])
+        chosen = free[np.argsort(-diagonal[free], kind="stable")[:LEADING_COLUMNS]]
+        return np.append(chosen, len(diagonal) - 1)
+
+    def _newton_step(self, gradient: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """The gradient divided by the curvature that earlier steps showed (Nocedal, 1980)."""
         step, shares = gradient.copy(), []
         for moved, turned, curvature in reversed(self.history):
             shares.append(moved @ step / curvature)
             step -= shares[-1] * turned
-        if self.history:
-            _, turned, curvature = self.history[-1]
-            scale = scale * curvature / (turned**2 @ scale)
-        step *= scale
+        leading_part = self.leading_inverse @ step[self.leading]
+        step /= diagonal
+        step[self.leading] = leading_part
         for moved, turned, curvature in self.history:
             step += (shares.pop() - turned @ step / curvature) * moved
         return step
