@@ -27,11 +27,15 @@ SumsByModel = Iterable[tuple[int, np.ndarray]]
 def total_sums(blocks: RDD, measure: Callable[[Any], SumsByModel]) -> dict[int, np.ndarray]:
     """Per model, the total of the sums that `measure` takes from each block."""
 
-    def combine(totals: dict, more: dict) -> dict:
-        return totals | {model: totals.get(model, 0) + sums for model, sums in more.items()}
+    def measured(block: Any) -> dict:
+        return {model: _SparseSums(sums) for model, sums in measure(block)}
+
+    def combine(some: dict, others: dict) -> dict:
+        return some | others | {model: some[model] + others[model] for model in some.keys() & others}
 
     levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    return blocks.map(lambda block: dict(measure(block))).treeAggregate({}, combine, combine, levels)
+    totals = blocks.map(measured).treeAggregate({}, combine, combine, levels)
+    return {model: sums.dense() for model, sums in totals.items()}
 
 
 def run_pass[State](
@@ -76,7 +80,7 @@ class _SparseSums:
 
     def __init__(self, sums: np.ndarray):
         filled = sums != 0
-        self.size, self.filled, self.values = len(sums), np.packbits(filled), sums[filled]
+        self.size, self.filled, self.values = len(sums), np.packbits(filled), sums.compress(filled)
 
     def __add__(self, other: _SparseSums) -> _SparseSums:
         return _SparseSums(self.dense() + other.dense())
