@@ -184,7 +184,8 @@ class Vocabulary:
         rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
         if (whole := rank_of(piece)) is not None:
             return [whole]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        preceding = list(range(-1, size + 1))
+        following = preceding[2:]
         pair_ranks = [*(rank_of(piece[at : at + 2]) for at in range(size - 1)), None]
         for at, rank in enumerate(pair_ranks):
             if rank is not None:

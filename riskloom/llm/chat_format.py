@@ -65,7 +65,8 @@ def format_conversations(
     )
 
     def digest(turn: Column) -> Column:
-        return F.struct(*[F.xxhash64(F.lit(h), turn["role"], turn["text"]).alias(h) for h in HALVES])
+        said = turn["role"], turn["text"]
+        return F.struct(*[F.xxhash64(F.lit(half), *said).alias(half) for half in HALVES])
 
     outline = checkpoint(parts.select(*PART, F.transform("turns", digest).alias("digests")))
     maximal = _maximal_conversations(_prefix_hashes(outline))
@@ -123,12 +124,12 @@ def _prefix_hashes(outline: DataFrame) -> DataFrame:
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join are reduced to distinct hashes, so no hash can be hot in it."""
-    whole = prefixes.groupBy("conv_id").agg(F.max("through").alias("hash")).select("conv_id", "hash.*")
-    distinct = whole.groupBy("length", *HALVES).agg(
+    whole = prefixes.groupBy("conv_id").agg(F.max("through").alias("hash"))
+    distinct = whole.groupBy("hash").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    continued = prefixes.select("before.*").distinct()
-    return distinct.join(continued, ["length", *HALVES], "left_anti").select("conv_id", "n_copies")
+    continued = prefixes.select(F.col("before").alias("hash")).distinct()
+    return distinct.join(continued, "hash", "left_anti").select("conv_id", "n_copies")
 
 
 def _render(turns: Column, template: Template) -> Column:

@@ -207,7 +207,7 @@ def _benchmark_parts(
     benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int
 ) -> Iterator[pa.Table]:
     """The distinct items in at least one part, fetched one part at a time."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    items = benchmark.select(F.col(id_col).cast("string"), text_col).toDF("id", "text")
     size = F.octet_length(F.concat_ws(" ", "id", "text"))
     sized = items.where("text != ''").distinct().withColumn("size", size)
     summed = running_totals(sized, [], [F.col("id"), F.col("text")], ["size"])

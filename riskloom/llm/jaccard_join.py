@@ -191,8 +191,9 @@ def _unconnected_pairs(lists: DataFrame, ratio: Fraction) -> DataFrame:
         return F.ceil(probes / PROBES_PER_TILE)
 
     lane, posting = F.col("lane"), F.struct("size", "set_key", "group", "left", "previous")
+    own_tile = F.pmod(F.xxhash64("set_key"), tiles(lane))
     probes = lists.withColumn("lane", F.col("inside")).select(
-        "shingle", lane, F.pmod(F.xxhash64("set_key"), tiles(lane)).alias("tile"), posting.alias("a")
+        "shingle", lane, own_tile.alias("tile"), posting.alias("a")
     )
     lanes = F.explode(F.expr("IF(inside, array(false), array(false, true))"))
     every_tile = F.explode(F.sequence(F.lit(0), tiles(lane) - 1))

@@ -11,7 +11,6 @@ import sys
 import unicodedata
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -207,7 +206,8 @@ def _sample(rows: DataFrame, per_language: int, max_languages: int) -> DataFrame
         offsets = arrays.offsets_of([pairs.size for pairs in counted])
         return arrays.list_cells(np.concatenate(counted).ravel().astype(np.int32), offsets)
 
-    counted = likely.select("lang", "draw", sliced_udf(vectors, "array<int>")("text").alias("pairs"))
+    pairs = sliced_udf(vectors, "array<int>")("text")
+    counted = likely.select("lang", "draw", pairs.alias("pairs"))
     return top_rows(counted, ["lang"], [F.col("draw")], per_language).where(F.size("pairs") > 0)
 
 
@@ -219,8 +219,9 @@ def _fit_centroids(
     def cluster(texts: pa.Table) -> pa.Table:
         cells = texts.sort_by("rank")["pairs"].combine_chunks()
         features, counts = cells.flatten().to_numpy().reshape(-1, 2).T
-        bounds = pairwise(arrays.offsets_of(cells.value_lengths().to_numpy() // 2))
-        vectors = [(features[a:b], _unit_weights(features[a:b], counts[a:b], idf)) for a, b in bounds]
+        bounds = np.cumsum(cells.value_lengths().to_numpy() // 2)[:-1]
+        counted = zip(np.split(features, bounds), np.split(counts, bounds))
+        vectors = [(own, _unit_weights(own, times, idf)) for own, times in counted]
         centroids = pa.array([_spherical_k_means(vectors, per_language).T.ravel()])
         return pa.table({"lang": texts["lang"][:1], "centroids": centroids})
 

@@ -128,7 +128,7 @@ def _line_keys(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> D
 
 
 def _with_keepers(lines: DataFrame, by_id: Column, earliest_id: Column) -> DataFrame:
-    """Add ``holders``: how many ``docs`` have the line's key, and the first of them, its ``keeper``.
+    """Add ``holders``: how many ``docs`` have the line's key, and the first one, its ``keeper``.
 
     One sorted pass settles the keys inside a range. Only its first and last key can go on in
     another range; these, at most two per range, are summed up separately and broadcast.

@@ -47,7 +47,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.write_archives(chunks, folder, warc.find_revisits(chunks, page_id, min_bytes=1000))
         holder = F.coalesce("refers_to", "record_id").alias("holder")
         ends = warc.read_chunks(spark, folder).where("is_last")
-        read = stored(ends.select(page_id, "record_type", holder, "payload_bytes", "running_digest"))
+        facts = ends.select(page_id, "record_type", holder, "payload_bytes", "running_digest")
+        read = stored(facts)
     with read as records:
         responses = records.where("record_type = 'response'")
         resolved = attach(records, responses, "holder", suffix="_held", hot_keys=True).selectExpr(

@@ -4,7 +4,9 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), held AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
+    SELECT *,
+           if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id)
+               AS holder
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

@@ -23,7 +23,7 @@ from riskloom.runtime import ship_package
 
 MAIL = "address int, sender int, size int, records binary"
 SHARD_BYTES = 4 << 20
-# A key that every shard holds arrives once from each, so their number is bounded; they grow instead.
+# A key that every shard holds arrives once from each, so beyond this number they grow instead.
 MAX_SHARDS = 1 << 20
 ROW_BYTES = 32
 COMPRESS_FROM_BYTES = 512

@@ -125,7 +125,7 @@ class UrlClassifier:
         `max_training_urls` of them, drawn by a hash. A repeated URL counts once per label. With
         only one class, every URL is given to that class, and with no rows none is blocked.
         """
-        examples = labelled.select(or_empty(url_col).alias("url"), blocked.cast("int").alias("label"))
+        examples = labelled.select(or_empty(url_col), blocked.cast("int")).toDF("url", "label")
         with stored(examples.dropna().distinct()) as urls:
             total, block_rate = urls.agg(F.count("*"), F.avg("label")).first()
             keys = F.explode(F.array(*_suffix_keys(F.col("url"), own_half=True))).alias("key")

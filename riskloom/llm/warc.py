@@ -246,12 +246,13 @@ def _record_bytes(chunks: Iterator[dict]) -> Iterator[bytes]:
 
 def _record_head(record: Mapping) -> bytes:
     http_head, digest = record["http_head"] or b"", record["payload_digest"]
+    labelled = digest and f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"
     fields = {
         "WARC-Type": record["record_type"],
         "WARC-Record-ID": f"<{record['record_id']}>",
         "WARC-Target-URI": record["target_uri"],
         "WARC-Refers-To": record["refers_to"] and f"<{record['refers_to']}>",
-        "WARC-Payload-Digest": digest and "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
+        "WARC-Payload-Digest": labelled,
         **dict(record["headers"] or ()),
         "Content-Length": str(len(http_head) + record["payload_bytes"]),
     }

@@ -21,7 +21,7 @@ from tests.llm.corpora import docs_of, stored_rows
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ CLASHING = ["row", "score", "rejected", "n_dropped", "hit_words", "component_id"
 
 
 def write_tables(spark, folder, texts):
-    records = [(key, text, None if key == 3 else "xx", None, len(text or "")) for key, text in texts]
+    records = [(key, t, None if key == 3 else "xx", None, len(t or "")) for key, t in texts]
     docs = local_table(spark, records, DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
     docs.write.parquet(str(folder / "documents.parquet"))
     items = local_table(spark, [(1, prose(900, 20))], "item_id long, text string")

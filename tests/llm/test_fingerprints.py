@@ -35,7 +35,8 @@ def test_the_estimate_is_unbiased_for_sparse_and_full_bins(spark, bits, size):
         return " ".join(f"w{pair}-{number}" for number in range(start, start + size))
 
     hasher = MinHasher(words=1, bits=bits)
-    pairs = local_table(spark, [(text(n, 0), text(n, size // 3)) for n in range(200)], "a string, b string")
+    texts = [(text(pair, 0), text(pair, size // 3)) for pair in range(200)]
+    pairs = local_table(spark, texts, "a string, b string")
     prints = pairs.select(hasher.fingerprint("a").alias("a"), hasher.fingerprint("b").alias("b"))
     estimates = np.array(rows(prints.select(hasher.similarity("a", "b"))))
     assert estimates.mean() == pytest.approx(0.5, abs=0.04)

@@ -85,7 +85,8 @@ def test_no_link_is_lost_among_borderline_texts(spark, monkeypatch, size, thresh
     draw, base, chain = random.Random(size), prose(4, 150), random_words(5, 400)
     texts = [edited(base, seed, 1 + seed % 5) for seed in range(150)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 7)]
-    texts += [" ".join(draw.sample("abcdefghijklmnopqrstuv", draw.randint(6, 12))) for _ in range(400)]
+    letters = "abcdefghijklmnopqrstuv"
+    texts += [" ".join(draw.sample(letters, draw.randint(6, 12))) for _ in range(400)]
     records = list(zip(draw.sample(range(10_000), len(texts)), texts))
     found = similar_groups(docs_of(spark, records), size, threshold, shard_bytes=5000)
     assert Counter(rows(found)) == by_all_pairs(records, size, threshold)
@@ -117,7 +118,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
     expected = roots_of({key for link in links for key in link}, links)
     table = local_table(spark, [*links, (None, 900)], "a long, b long")
     with connected_components(table) as roots:
-        assert sorted(rows(roots)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+        assert sorted(rows(roots)) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -33,7 +33,8 @@ def by_dictionary(records, choose):
 def test_odd_rows_and_a_line_that_spans_many_ranges(spark, keep, choose):
     in_four, in_five = prose(1, 12), "é" * 40
     records = [(key, f"{prose(key, 9)}\n{NOTICE}\n\n{NOTICE}") for key in range(100, 900)]
-    records += [(key, f"{in_four}\n{in_four}\n{in_five}\n{in_five[1:]}\n") for key in (1, 2, 3, 4, 4)]
+    borderline = f"{in_four}\n{in_four}\n{in_five}\n{in_five[1:]}\n"
+    records += [(key, borderline) for key in (1, 2, 3, 4, 4)]
     records += [
         (5, None),
         (6, ""),

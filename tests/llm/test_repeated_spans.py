@@ -38,7 +38,9 @@ def assert_exact(docs, records, size, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 1, 255]), st.integers(0, 6)), min_size=6, max_size=80))
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 1, 255]), st.integers(0, 6)), min_size=6, max_size=80)
+)
 def test_factors_are_the_longest_matches_with_a_smaller_age(cells):
     content, ages = np.array(cells, np.uint8).T.copy()
     positions = np.arange(len(content) - 4)

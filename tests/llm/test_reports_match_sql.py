@@ -22,4 +22,5 @@ def test_a_report_equals_its_sql(spark, data_dir, report, sql):
 def test_rendered_conversations_equal_their_sql_and_need_no_python(spark, data_dir):
     rendered = reports.maximal_conversations(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas", rendered._jdf.queryExecution().toString())
-    assert_same(rendered.drop("trained_spans"), run_sql(data_dir, reports_sql.MAXIMAL_CONVERSATIONS))
+    expected = run_sql(data_dir, reports_sql.MAXIMAL_CONVERSATIONS)
+    assert_same(rendered.drop("trained_spans"), expected)

@@ -66,17 +66,18 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     # The URL and payload of page 7 are made up to look like WARC syntax.
     large, small, forged = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
     long = prose(2, 300_000)
-    pages = [(1, "a", large), (10, None, large), (9, "b", large), (9, "b", large), (None, "c", large)]
+    pages = [(1, "a", large), (10, None, large), (9, "b", large), (9, "b", large)]
     pages += [(3, "d", small), (4, "d", small), (5, "", None), (6, "e", ""), (7, forged, forged)]
-    pages += [(11, "f", long), (12, "g", long)]
+    pages += [(11, "f", long), (12, "g", long), (None, "c", large)]
     table = local_table(spark, pages, PAGES).withColumns({"payload": F.lit(1), "data": F.lit(2)})
     table.write.parquet(str(tmp_path / "pages.parquet"))
 
     originals = {1: 10, 9: 10, None: 10, 11: 12}
     payloads = {key: (html or "").encode() for key, _, html in pages}
     expected = [
-        (key, len(body), sha1(body), "revisit" if key in originals else "response", originals.get(key))
+        (key, len(body), sha1(body), "revisit" if original else "response", original)
         for key, body in payloads.items()
+        for original in [originals.get(key)]
     ]
     assert sorted(rows(warc_round_trip(spark, str(tmp_path))), key=str) == sorted(expected, key=str)
 
