@@ -31,7 +31,8 @@ def total_sums(blocks: RDD, measure: Callable[[Any], SumsByModel]) -> dict[int,
         return {model: _SparseSums(sums) for model, sums in measure(block)}
 
     def combine(some: dict, others: dict) -> dict:
-        return some | others | {model: some[model] + others[model] for model in some.keys() & others}
+        in_both = {model: some[model] + others[model] for model in some.keys() & others}
+        return some | others | in_both
 
     levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
     totals = blocks.map(measured).treeAggregate({}, combine, combine, levels)

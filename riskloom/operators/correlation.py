@@ -91,8 +91,9 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     partials = df.selectExpr(cells).mapInArrow(_partial_moments, PARTIAL)
 
     def gap(side: str) -> str:
-        total, rows = (f"sum({v}) OVER (PARTITION BY a, b)" for v in (f"rows * mean_{side}", "rows"))
-        return f"mean_{side} - try_divide({total}, {rows}) AS gap_{side}"
+        per_pair = "OVER (PARTITION BY a, b)"
+        overall = f"try_divide(sum(rows * mean_{side}) {per_pair}, sum(rows) {per_pair})"
+        return f"mean_{side} - {overall} AS gap_{side}"
 
     spreads = " * ".join(f"sqrt(sum(squares_{s} + rows * gap_{s} * gap_{s}))" for s in "ab")
     both_vary = " AND ".join(f"min(low_{side}) < max(high_{side})" for side in "ab")

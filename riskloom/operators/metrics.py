@@ -104,10 +104,10 @@ def operating_points(scored: DataFrame, model: str, cutoff: float = CUTOFF) -> D
     kind 'confusion' flags those above `cutoff`.
     """
     counts = threshold_counts(scored.where("score IS NOT NULL"), [model])
-    totals = counts.groupBy(model).agg(_area(), *_confusion_counts("threshold", "pos", "neg", cutoff))
-    curve = counts.selectExpr(
-        model, "'curve' AS kind", "threshold", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn"
-    )
+    cells = _confusion_counts("threshold", "pos", "neg", cutoff)
+    totals = counts.groupBy(model).agg(_area(), *cells)
+    unflagged = "positives - tp AS fn", "negatives - fp AS tn"
+    curve = counts.selectExpr(model, "'curve' AS kind", "threshold", "tp", "fp", *unflagged)
     at_cutoff = totals.select(model, F.lit("confusion"), F.lit(cutoff), "tp", "fp", "fn", "tn")
     rates = {
         "tpr": F.expr("try_divide(tp, tp + fn)"),

@@ -92,7 +92,7 @@ def column_statistics(
 
 
 def _sketches(df: DataFrame, columns: Sequence[str], ranks: Sequence[Column]) -> list[Row]:
-    """Per column: its ``value_count``, the wanted ``ranks``, and a ``grid`` of estimated quantiles."""
+    """Per column: its ``value_count``, the wanted ``ranks``, and a ``grid`` of rough quantiles."""
     if not columns:
         return []
     summaries = sql_text.array(
@@ -164,4 +164,5 @@ def quartiles(df: DataFrame, columns: Sequence[str], **more: Column) -> dict[str
     """The interpolated ``q1``, ``median`` and ``q3`` of each column, and any `more` aggregates."""
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     wanted = {name: linear_quantile(share) for name, share in shares.items()}
-    return column_statistics(df, columns, list(map(nearest_rank, shares.values())), **wanted, **more)
+    ranks = list(map(nearest_rank, shares.values()))
+    return column_statistics(df, columns, ranks, **wanted, **more)

@@ -83,15 +83,15 @@ def write_splits(
     first table is replaced.
     """
     # As structs, the rows of the two tables keep their own columns and types.
-    tagged = labelled.select(
-        APPLICANT, holdout_split(labelled, APPLICANT).alias("split"), F.struct("*").alias("labelled")
-    ).unionByName(
+    split_of_row = holdout_split(labelled, APPLICANT).alias("split")
+    tagged = labelled.select(APPLICANT, split_of_row, F.struct("*").alias("labelled")).unionByName(
         new.select(APPLICANT, F.lit("test").alias("split"), F.struct("*").alias("new")),
         allowMissingColumns=True,
     )
 
     def write(enriched: DataFrame, split: str) -> DataFrame:
-        side, table, label = ("new", new, []) if split == "test" else ("labelled", labelled, [LABEL])
+        side, table = ("new", new) if split == "test" else ("labelled", labelled)
+        label = [] if split == "test" else [LABEL]
         taken = {name.lower() for name in table.columns}
         added = [
             F.col(name).alias(name + PREVIOUS_SUFFIX if name in taken else name)

@@ -65,9 +65,9 @@ class KeyedTable:
                 newest.insert(0, older)
             versions[-len(newest) :] = [self._write(self._merged(newest, schema))]
 
-        number = last["number"] + 1
-        manifest = {"number": number, "tag": tag, "schema": schema.jsonValue(), "versions": versions}
-        files.publish_text(self.spark, f"{self.path}/manifests/{number:012}", json.dumps(manifest))
+        number, fields = last["number"] + 1, schema.jsonValue()
+        manifest = {"number": number, "tag": tag, "schema": fields, "versions": versions}
+        files.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
     def superseded(self) -> list[str]:
         """The version folders that the current table does not need; ask between upserts."""
@@ -75,13 +75,12 @@ class KeyedTable:
         names = files.list_names(self.spark, f"{self.path}/versions")
         return [f"{self.path}/versions/{name}" for name in names if name not in live]
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:012}"
+
     def _manifest(self) -> dict | None:
         """The newest manifest. They are numbered without gaps, so a few probes find it."""
-
-        def path(number: int) -> str:
-            return f"{self.path}/manifests/{number:012}"
-
-        newest, step = 0, 1
+        path, newest, step = self._manifest_path, 0, 1
         while files.exists(self.spark, path(newest + step)):
             newest, step = newest + step, 2 * step
         while step := step // 2:

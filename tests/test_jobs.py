@@ -103,7 +103,8 @@ def test_nothing_is_written_if_a_needed_number_is_text(spark, odd_dir, tmp_path,
 
 def test_new_applications_never_change_the_preprocessor(spark, odd_dir, outputs, tmp_path, out_dir):
     def with_new_amounts(amount):
-        deliver(spark, odd_dir, tmp_path, lambda t: t.withColumn("amt_credit", amount), RAW_TABLES[1:2])
+        new = new_applications(spark, odd_dir).withColumn("amt_credit", amount)
+        write_csv(new, f"{tmp_path}/application_test.csv")
 
     folder = deliver(spark, odd_dir, tmp_path)
     with_new_amounts(F.lit("N/A"))
@@ -154,7 +155,7 @@ def test_the_explanations_are_those_of_the_stored_winner(spark, outputs, valid):
 def assert_waterfalls(table, model, x, outputs):
     steps = table.orderBy(APPLICANT, "reason_rank").toPandas()
     stored = pd.read_parquet(outputs.explanation("contributions"))
-    parts = stored.sort_values([APPLICANT, "feature_index"]).contribution.to_numpy().reshape(x.shape)
+    parts = stored.pivot(index=APPLICANT, columns="feature_index", values="contribution").to_numpy()
     strongest = np.argsort(-np.abs(parts).round(9), axis=1, kind="stable")[:, :14]
     named, last = steps[steps.reason_rank < 15], steps[steps.reason_rank == 15]
     assert named.feature_index.tolist() == strongest.ravel().tolist()

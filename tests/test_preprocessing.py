@@ -9,6 +9,7 @@ from riskloom.operators import cleaning, distributions, profile
 from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.preprocessor import Preprocessor
 from riskloom.plans.cleaning import drop_sparse_columns
+from riskloom.plans.layout import SPLITS
 from riskloom.plans.matrices import prepare_with_null_levels
 from riskloom.sources.tables import local_table, read_table
 from tests.helpers import arrays_of, assert_same, rows
@@ -116,7 +117,7 @@ def test_null_is_the_last_level_only_where_training_saw_it(spark, max_inline, ou
 
 def test_matrices_with_null_levels_and_the_latest_lender(spark, data_dir, out_dir):
     cells = prepare_with_null_levels(spark, data_dir, out_dir)
-    splits = {name: pd.read_parquet(f"{out_dir}/splits/{name}") for name in ("train", "valid", "test")}
+    splits = {name: pd.read_parquet(f"{out_dir}/splits/{name}") for name in SPLITS}
     train, loans = splits["train"], pd.read_parquet(f"{data_dir}/bureau.parquet")
     dated = loans.dropna(subset=["lender", "days_credit"])
     in_order = dated.sort_values(["days_credit", "lender"], ascending=[False, True])

@@ -39,7 +39,8 @@ def test_new_rows_may_only_widen_a_number_or_type_an_empty_column(spark, tmp_pat
     (tmp_path / "b.csv").write_text("ID,amount,code,late\nN/A,2.5,1,7\n")
     tables = [read_csv_text(spark, str(tmp_path / name)) for name in ("a.csv", "b.csv")]
     types = application_types(*map(infer_types, tables))
-    assert [types[name] for name in tables[0].columns] == ["bigint", "double", "string", None, "bigint"]
+    expected = ["bigint", "double", "string", None, "bigint"]
+    assert [types[name] for name in tables[0].columns] == expected
 
 
 def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path):
@@ -101,7 +102,7 @@ def test_compaction_merges_small_versions_and_spares_a_large_one(spark, out_dir,
     table.upsert(spark.range(5_000).selectExpr("id AS k", "md5(string(id)) AS v", "1L AS n"))
     (base,) = Path(out_dir, "versions").iterdir()
     for tag in (1, 2, 2, 3, 4):
-        table.upsert(local_table(spark, [(0, [None, "x"][tag % 2], 1)], "k long, v string, n long"), tag)
+        table.upsert(values(spark, (0, [None, "x"][tag % 2])).withColumn("n", F.lit(1)), tag)
     assert rows(table.read().where("k = 0")) == [(0, None, 5)] and table.read().count() == 5_000
     assert len(table.superseded()) == 3 and str(base) not in table.superseded()
 

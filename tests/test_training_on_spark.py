@@ -60,7 +60,8 @@ def test_logistic_fits_reach_the_optimum_with_thousands_of_levels(spark, levels)
     table = spark.createDataFrame(
         pa.table({"id": np.arange(len(x)), "y": y, "level": level, "x": row_lists(x)})
     )
-    features = f"struct({levels + 3} size, array(0, 1, 2, level + 3) indices, x || array(1D) values)"
+    entries = "array(0, 1, 2, level + 3) AS indices, x || array(1D) AS values"
+    features = f"struct({levels + 3} AS size, {entries})"
     matrix, strengths = table.selectExpr("id", "y", f"{features} features"), (0.01, 0.1, 1, 10)
     models = fit_on(matrix, "id", "y", *[Logistic(c, "balanced") for c in strengths])
 
