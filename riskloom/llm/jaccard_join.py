@@ -30,6 +30,7 @@ from riskloom.runtime import checkpoint
 # Leaders are tried again while the open pairs exceed this many per posting and keep halving.
 PAIRS_PER_POSTING = 16
 PROBES_PER_TILE = 1024
+ENDS = ("group", "other_group")
 
 
 def similar_groups(
@@ -51,24 +52,45 @@ def similar_groups(
     whose component is null. Rows with the same id share their component. Texts of any length are
     compared in full, other columns are ignored, and no rows give no rows.
     """
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    if words < 1 or not 0 < ratio <= 1:
-        raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
+    ratio = _as_ratio(threshold)
     corpus = shards.ShardedCorpus(docs, id_col, text_col, shard_bytes)
     with ExitStack() as scratch:
-        rows = scratch.enter_context(stored(ordered_sets(corpus, words, ratio)))
-        linkable = rows.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-        details = [F.first(name).alias(name) for name in ("size", "matches", "prefix", "shared")]
-        distinct = linkable.groupBy("set_key").agg(F.min("doc_id").alias("owner"), *details)
-        sets = scratch.enter_context(stored(distinct))
-
-        owned = attach(linkable, sets.select("set_key", "owner"), "set_key", hot_keys=True)
-        links = [owned.select("doc_id", "owner"), *_connecting_links(sets, ratio, scratch)]
+        rows, sets, members = _distinct_sets(corpus, words, ratio, scratch)
+        links = [members, *_connecting_links(sets, ratio, scratch)]
         roots = scratch.enter_context(connected_components(reduce(DataFrame.union, links)))
         alone = rows.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
         return checkpoint(replace_by_root(alone, "component_id", roots))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_bytes: int = shards.SHARD_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `similar_groups`, for when each of them matters: links and members.
+
+    Documents with equal sets form a class, named by its smallest id. The links are ``(class_id,
+    other_class_id, similarity)`` for every two similar classes, the smaller id first. The members
+    are ``(doc_id, class_id)`` for the other documents of each class. Odd rows are treated as in
+    `similar_groups`, which is the cheaper way to deduplicate: the links among many different near
+    copies are quadratic in number.
+    """
+    ratio = _as_ratio(threshold)
+    corpus = shards.ShardedCorpus(docs, id_col, text_col, shard_bytes)
+    with ExitStack() as scratch:
+        _, sets, members = _distinct_sets(corpus, words, ratio, scratch)
+        lists = scratch.enter_context(stored(_open_lists(_postings(sets, ratio))))
+        links = _verify(_unconnected_pairs(lists, ratio), sets, ratio).select(
+            F.least(*ENDS).alias("class_id"),
+            F.greatest(*ENDS).alias("other_class_id"),
+            "similarity",
+        )
+        return checkpoint(links), checkpoint(members.distinct())
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -91,12 +113,31 @@ def drop_near_duplicates(
     return top_rows(kept, [key, copy], [F.col(key)], 1, rank).drop(key, copy, rank)
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < (ratio := Fraction(threshold).limit_denominator(1_000_000)) <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return ratio
+
+
+def _distinct_sets(
+    corpus: shards.ShardedCorpus, words: int, ratio: Fraction, scratch: ExitStack
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All `ordered_sets`, the distinct linkable ones with their first ``owner``, and the copies."""
+    rows = scratch.enter_context(stored(ordered_sets(corpus, words, ratio)))
+    linkable = rows.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
+    details = [F.first(name).alias(name) for name in ("size", "matches", "prefix", "shared")]
+    distinct = linkable.groupBy("set_key").agg(F.min("doc_id").alias("owner"), *details)
+    sets = scratch.enter_context(stored(distinct))
+    owned = attach(linkable, sets.select("set_key", "owner"), "set_key", hot_keys=True)
+    return rows, sets, owned.where("doc_id != owner").selectExpr("doc_id", "owner AS class_id")
+
+
 def _connecting_links(sets: DataFrame, ratio: Fraction, scratch: ExitStack) -> list[DataFrame]:
     """Tables of pairs of owners that connect exactly what all similar pairs would connect."""
     postings, links, earlier_pairs = _postings(sets, ratio), [], float("inf")
     for attempt in count():
         similar = _verify(_leader_pairs(postings, attempt), sets, ratio)
-        roots = scratch.enter_context(connected_components(similar))
+        roots = scratch.enter_context(connected_components(similar.select(*ENDS)))
         links.append(roots)
         regrouped = replace_by_root(postings, "group", roots)
         lists = scratch.enter_context(stored(_open_lists(regrouped)))
@@ -104,7 +145,7 @@ def _connecting_links(sets: DataFrame, ratio: Fraction, scratch: ExitStack) -> l
         if not size:
             return links
         if pairs <= PAIRS_PER_POSTING * size or pairs > earlier_pairs / 2:
-            return [*links, _verify(_unconnected_pairs(lists, ratio), sets, ratio)]
+            return [*links, _verify(_unconnected_pairs(lists, ratio), sets, ratio).select(*ENDS)]
         postings, earlier_pairs = lists.select(*postings.columns), pairs
 
 
@@ -213,7 +254,7 @@ def _unconnected_pairs(lists: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The groups of those pairs that share enough prefix shingles and then prove similar."""
+    """The groups and ``similarity`` of pairs that pass the prefix test and then prove similar."""
     head = F.struct("size", "matches", "prefix", F.size("shared").alias("left"))
     ours = sets.select("set_key", head.alias("a"))
     theirs = sets.select(F.col("set_key").alias("other_key"), head.alias("b"), "shared")
@@ -228,10 +269,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         pairs.join(ours, "set_key")
         .join(theirs, "other_key")
         .where(F.size(F.array_intersect(prefix(F.col("a")), prefix(F.col("b")))) >= matches)
-        .select("set_key", "group", "other_group", "shared", overlap.alias("overlap"))
+        .withColumns({"overlap": overlap, "sizes": F.col("a.size") + F.col("b.size")})
     )
     return (
         promising.join(sets.selectExpr("set_key", "shared AS own"), "set_key")
-        .where(F.size(F.array_intersect("own", "shared")) >= F.col("overlap"))
-        .select("group", "other_group")
+        .withColumn("common", F.size(F.array_intersect("own", "shared")))
+        .where("common >= overlap")
+        .selectExpr(*ENDS, "common / (sizes - common) AS similarity")
     )

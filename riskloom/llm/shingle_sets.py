@@ -31,6 +31,8 @@ def ordered_sets(corpus: shards.ShardedCorpus, words: int, threshold: Fraction)
     enough to this one has at least ``matches`` shingles in its ``prefix``, a head of ``shared``.
     Equal sets have the same ``set_key``; it is null for a set too unique to be similar to any.
     """
+    if words < 1:
+        raise ValueError("a shingle needs at least one word")
     counts = corpus.count_keys(lambda shard: shingle_sets(shard, words)[0])
     return corpus.map_with(counts, _Ordering(words, threshold).describe, SETS)
 

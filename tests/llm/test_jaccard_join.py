@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import jaccard_join
 from riskloom.llm.components import connected_components
-from riskloom.llm.jaccard_join import drop_near_duplicates, similar_groups
+from riskloom.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from riskloom.llm.reports import near_duplicate_groups
 from riskloom.llm.shingle_sets import cheapest_match_count
 from riskloom.sources.tables import local_table
@@ -31,19 +31,21 @@ def roots_of(ids, links):
     return {key: find(key) for key in ids}
 
 
-def by_all_pairs(records, size, threshold):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - size + 1, bool(words)))
-        return {b" ".join(words[at : at + size]) for at in starts}
+def shingles(text, size):
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return frozenset(b" ".join(words[at : at + size]) for at in starts)
+
 
-    def similar(a, b):
-        common = len(a & b)
-        return common and Fraction(common, len(a) + len(b) - common) >= Fraction(str(threshold))
+def jaccard(a, b):
+    common = len(a & b)
+    return common and Fraction(common, len(a) + len(b) - common)
 
-    sets = [(key, shingles(text)) for key, text in records]
+
+def by_all_pairs(records, size, threshold):
+    least, sets = Fraction(str(threshold)), [(key, shingles(text, size)) for key, text in records]
     named = [(key, members) for key, members in sets if key is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(named, 2) if similar(a, b)]
+    links = [(i, j) for (i, a), (j, b) in combinations(named, 2) if jaccard(a, b) >= least]
     roots = roots_of([key for key, _ in sets], links)
     return Counter((key, len(members), roots[key]) for key, members in sets)
 
@@ -92,6 +94,21 @@ def test_no_link_is_lost_among_borderline_texts(spark, monkeypatch, size, thresh
     assert Counter(rows(found)) == by_all_pairs(records, size, threshold)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    base = prose(8, 120)
+    records = [(seed, edited(base, seed % 90, seed % 3)) for seed in range(120)]
+    classes = {shingles(text, 5): key for key, text in reversed(records)}
+    expected = [
+        (i, j, pytest.approx(float(jaccard(a, b))))
+        for (i, a), (j, b) in combinations(sorted(zip(classes.values(), classes)), 2)
+        if jaccard(a, b) >= Fraction(4, 5)
+    ]
+    owners = [(key, classes[shingles(text, 5)]) for key, text in records]
+    links, members = similar_pairs(docs_of(spark, [*records, records[3], (None, base), (-1, None)]))
+    assert sorted(rows(links)) == expected
+    assert sorted(rows(members)) == [(key, owner) for key, owner in owners if key != owner]
+
+
 def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
     compared, verify = [], jaccard_join._verify
 
