@@ -35,6 +35,8 @@ MAX_CENTROIDS = 1024
 CLUSTER_ROUNDS = 10
 # A smaller cluster is dissolved, so that a few mislabelled texts get no centroid of their own.
 MIN_CLUSTER_SHARE = 0.05
+# A text joins no cluster if its cosine with the other members is below this share of the median.
+MIN_MEMBER_LIKENESS = 0.1
 # A size class with fewer training texts derives its limit from a neighbouring one.
 MIN_CLASS_TEXTS = 5
 BLANK = ord(" ")
@@ -234,16 +236,18 @@ def _fit_centroids(
 
 def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], clusters: int) -> np.ndarray:
     """Up to `clusters` unit columns. The vectors come in random order; the first are the seeds."""
-    members = np.arange(min(clusters, len(vectors)))
+    members = np.eye(len(vectors), clusters, dtype=bool)
     for _ in range(CLUSTER_ROUNDS):
-        sums = np.zeros((FEATURES, clusters), np.float32)
-        for (features, weights), cluster in zip(vectors, members):
+        sizes = members.sum(axis=0)
+        members = members[:, sizes >= min(MIN_CLUSTER_SHARE * sizes.sum(), sizes.max())]
+        sums = np.zeros((FEATURES, members.shape[1]), np.float32)
+        for text, cluster in zip(*members.nonzero()):
+            features, weights = vectors[text]
             sums[features, cluster] += weights
-        sizes = np.bincount(members, minlength=clusters)
-        sums = sums.compress(sizes >= min(MIN_CLUSTER_SHARE * len(members), sizes.max()), axis=1)
-        centroids = sums / np.linalg.norm(sums, axis=0)
-        nearest = [(weights @ centroids.take(at, axis=0)).argmax() for at, weights in vectors]
-        if np.array_equal(nearest, members):
-            break
-        members = np.array(nearest)
-    return centroids
+        lengths = np.linalg.norm(sums, axis=0)
+
+        products = np.array([weights @ sums.take(at, axis=0) for at, weights in vectors])
+        nearest = np.eye(len(lengths), dtype=bool)[(products / lengths).argmax(axis=1)]
+        likeness = (np.maximum(products - members, 0) / lengths).max(axis=1, keepdims=True)
+        members = nearest & (likeness >= MIN_MEMBER_LIKENESS * np.median(likeness))
+    return sums / lengths
