@@ -122,13 +122,6 @@ def tally_mergers(measures: Sequence[Measure]) -> dict[str, str]:
     return {"_votes": "sum(_votes)", **_combined_parts(measures)}
 
 
-def merge_tallies(tallies: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """The tallies of a whole table, from the stacked tallies of its parts."""
-    mergers = tally_mergers(measures)
-    merged = [F.expr(sql).alias(name) for name, sql in mergers.items()]
-    return tallies.groupBy(*tallies.drop(*mergers).columns).agg(*merged)
-
-
 def finish(
     tallies: DataFrame, key: str, measures: Sequence[Measure], keep_votes: bool = False
 ) -> DataFrame:

@@ -59,8 +59,8 @@ class BureauFeatureStore:
 
     A delivery's loans are stored under its number, and its months are added into running tallies
     per loan, so no monthly report is ever read again. Only the applicants it affects are recomputed
-    and written. A stopped delivery is simply applied again before the next one, and a monthly
-    report may come before or after its loan.
+    and written. A stopped delivery is simply applied again, and a monthly report may come before or
+    after its loan.
     """
 
     spark: SparkSession

@@ -51,9 +51,9 @@ class KeyedTable:
         return self._merged(manifest["versions"], StructType.fromJson(manifest["schema"]), narrow)
 
     def upsert(self, changes: DataFrame, tag: int | None = None) -> None:
-        """Add `changes`, which has one row per key. A repeat of the last `tag` is skipped."""
-        last = self._manifest() or {"number": 0, "tag": None, "versions": []}
-        if tag is not None and tag == last["tag"]:
+        """Add `changes`, which has one row per key. A `tag` is applied only once."""
+        last = self._manifest() or {"number": 0, "tags": [], "versions": []}
+        if tag in last["tags"]:
             return
         schema = StructType.fromJson(last["schema"]) if last["versions"] else changes.schema
         versions = [*last["versions"], self._write(changes.to(schema.toNullable()))]
@@ -66,7 +66,8 @@ class KeyedTable:
             versions[-len(newest) :] = [self._write(self._merged(newest, schema))]
 
         number, fields = last["number"] + 1, schema.jsonValue()
-        manifest = {"number": number, "tag": tag, "schema": fields, "versions": versions}
+        tags = last["tags"] if tag is None else [*last["tags"], tag]
+        manifest = {"number": number, "tags": tags, "schema": fields, "versions": versions}
         files.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
     def superseded(self) -> list[str]:

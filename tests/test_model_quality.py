@@ -2,33 +2,17 @@
 
 import os
 
-import pytest
-
 from riskloom.plans import training
-from riskloom.plans.matrices import prepare_feature_matrices
+from riskloom.plans.families import FAMILIES
+from riskloom.plans.matrices import LabelledMatrices, prepare_feature_matrices
 from tests.helpers import pairwise_auc
 
 
-@pytest.fixture(scope="module")
-def stored_matrices(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("matrices"))
-    prepare_feature_matrices(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), folder)
-    return folder
-
-
-@pytest.mark.parametrize(
-    "report",
-    [
-        training.fit_logistic_regression,
-        training.fit_random_forest,
-        training.fit_ada_boost,
-        training.fit_boost_depthwise,
-        training.fit_boost_leafwise,
-        training.fit_boost_regularized,
-    ],
-)
-def test_the_valid_area_exceeds_seven_tenths(spark, stored_matrices, report):
-    scores = report(spark, stored_matrices).toPandas()
-    held_out = scores[scores.split == "valid"]
-    assert len(scores) - len(held_out) > 20_000
-    assert pairwise_auc(held_out.target, held_out.probability) > 0.7
+def test_every_valid_area_exceeds_seven_tenths(spark, out_dir):
+    prepare_feature_matrices(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), out_dir)
+    with LabelledMatrices.open(spark, out_dir) as stored:
+        assert stored.train.count() > 20_000
+        models = training.train(stored, *[family.first_choice() for family in FAMILIES])
+        scores = training.labelled_scores(stored.valid, models).toPandas()
+    for family, (_, own) in zip(FAMILIES, scores.groupby("position"), strict=True):
+        assert pairwise_auc(own.label, own.score) > 0.7, family.name

@@ -11,9 +11,9 @@ from riskloom.operators.rollup import (
     finish,
     maximum,
     mean,
-    merge_tallies,
     rollup,
     tally,
+    tally_mergers,
     total,
 )
 from riskloom.plans import history
@@ -64,7 +64,9 @@ def test_tallies_of_parts_merge_to_the_rollup_of_the_whole(spark):
     df = spark.range(600).selectExpr(*columns)
     measures = [Mode("a", "a"), mean("mean", "id"), Mode("b", "b"), maximum("last", "id")]
     early, late = (tally(df.where(part), "k", measures) for part in ("id < 100", "id >= 100"))
-    merged = merge_tallies(early.union(late), measures)
+    mergers = tally_mergers(measures)
+    amounts = [F.expr(sql).alias(name) for name, sql in mergers.items()]
+    merged = early.union(late).groupBy(*early.drop(*mergers).columns).agg(*amounts)
     assert_same(finish(merged, "k", measures), rollup(df, "k", measures))
 
 
