@@ -94,8 +94,27 @@ class _Trial(NamedTuple):
         return np.concatenate(sums)
 
 
+def _dot(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,i", vectors, vector)
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by Gauss-Jordan elimination."""
+    inverse = matrix.copy()
+    for place in range(len(inverse)):
+        column = inverse[:, place].copy()
+        inverse[:, place], inverse[place, place] = 0, 1
+        row = inverse[place] / column[place]
+        inverse -= column[:, None] * row
+        inverse[place] = row
+    return inverse
+
+
 class _Solver:
-    """The progress of one fit."""
+    """The progress of one fit.
+
+    Its small products avoid BLAS, whose threads stall for seconds while tasks keep the cores busy.
+    """
 
     def __init__(self, settings: Logistic, held_out: int | None, data: TrainingSet):
         self.settings = settings
@@ -116,7 +135,7 @@ class _Solver:
         """Take a step from the trial point, or go back part of the way if it was no better."""
         point = self.trial.point
         penalized = np.append(np.ones(len(point) - 1), 0.0)
-        objective = sums[0] + penalized @ point**2 / 2
+        objective = sums[0] + _dot(penalized, point**2) / 2
         self.passes += 1
         if objective > self.objective * (1 + TOLERANCE):
             self.trial = self.trial._replace(point=self.best + (point - self.best) / 3)
@@ -127,15 +146,14 @@ class _Solver:
         if len(block):
             self.leading = self.trial.leading
             curvature = block.reshape(len(self.leading), -1) + np.diag(ridge[self.leading])
-            unit = np.outer(*[curvature.diagonal() ** -0.5] * 2)
-            self.leading_inverse = np.linalg.inv(curvature * unit) * unit
+            self.leading_inverse = _inverse(curvature)
             self.history.clear()
         else:
             moved, turned = point - self.best, gradient - self.gradient
-            if moved @ turned > 0:
-                self.history.append((moved, turned, moved @ turned))
+            if (along := _dot(moved, turned)) > 0:
+                self.history.append((moved, turned, along))
         step = self._newton_step(gradient, diagonal + ridge)
-        promised = gradient @ step / 2 / max(objective, 1e-3)
+        promised = _dot(gradient, step) / 2 / max(objective, 1e-3)
         leading = self._most_curved(diagonal) if promised > SETTLED else None
         self.best, self.objective, self.gradient = point, objective, gradient
         self.trial = self.trial._replace(point=point - step, leading=leading)
@@ -158,13 +176,13 @@ class _Solver:
         """The gradient divided by the curvature that earlier steps showed (Nocedal, 1980)."""
         step, shares = gradient.copy(), []
         for moved, turned, curvature in reversed(self.history):
-            shares.append(moved @ step / curvature)
+            shares.append(_dot(moved, step) / curvature)
             step -= shares[-1] * turned
-        leading_part = self.leading_inverse @ step[self.leading]
+        leading_part = _dot(self.leading_inverse, step[self.leading])
         step /= diagonal
         step[self.leading] = leading_part
         for moved, turned, curvature in self.history:
-            step += (shares.pop() - turned @ step / curvature) * moved
+            step += (shares.pop() - _dot(turned, step) / curvature) * moved
         return step
 
 
