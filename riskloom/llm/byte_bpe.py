@@ -12,7 +12,7 @@ import hashlib
 import os
 import struct
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -33,6 +33,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
 CACHED_PRE_TOKENS = 1 << 19
 MAX_CACHED_CHARS = 48
+WORD_BITS = [1 << place for place in reversed(range(256))]
 
 
 class Tokenizer:
@@ -99,52 +100,66 @@ class Tokenizer:
 class RankQueue:
     """Positions by merge rank; the lowest rank comes out first, and its leftmost position first.
 
-    Three levels of bitmap words record which buckets hold anything. A bit of one level says that
-    a 64-bit word of the level below is not zero, so three find-first-set steps reach the rank.
+    A bitmap in words of 256 bits records which buckets hold anything, and a summary above it which
+    words are not zero. Bits count from the high end, so a find-first-set is one ``bit_length``, and
+    two of them reach the lowest rank.
     """
 
+    __slots__ = ("_buckets", "_summary", "_summary_bits", "_unsorted", "_words")
+
     def __init__(self, ranks: int):
         self._buckets: dict[int, list[int]] = {}
-        self._low = [0] * (ranks // 64 + 1)
-        self._middle = [0] * (ranks // 4096 + 1)
-        self._top = 0
         self._unsorted: set[int] = set()
+        self._words = [0] * (ranks // 256 + 1)
+        self._summary = 0
+        self._summary_bits = [1 << place for place in reversed(range(len(self._words)))]
 
     def push(self, rank: int, position: int) -> None:
         if rank in self._buckets:
             self._buckets[rank].append(position)
             self._unsorted.add(rank)
         else:
-            self._buckets[rank] = [position]
-            self._low[rank >> 6] |= 1 << (rank & 63)
-            self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._top |= 1 << (rank >> 12)
+            self._buckets[rank], word = [position], rank >> 8
+            self._words[word] |= WORD_BITS[rank & 255]
+            self._summary |= self._summary_bits[word]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out every ``(rank, position)``, including those that are pushed meanwhile."""
-        buckets, low, middle, unsorted = self._buckets, self._low, self._middle, self._unsorted
-        while top := self._top:
-            block = (top & -top).bit_length() - 1
-            words = middle[block]
-            word = (block << 6) + (words & -words).bit_length() - 1
-            bits = low[word]
-            rank = (word << 6) + (bits & -bits).bit_length() - 1
+        buckets, words, unsorted = self._buckets, self._words, self._unsorted
+        while summary := self._summary:
+            word = len(words) - summary.bit_length()
+            place = 256 - words[word].bit_length()
+            rank = word * 256 + place
 
             bucket = buckets[rank]
-            if rank in unsorted:
+            if unsorted and rank in unsorted:
                 unsorted.remove(rank)
                 bucket.sort(reverse=True)
             position = bucket.pop()
             if not bucket:
                 del buckets[rank]
-                low[word] = bits = bits & (bits - 1)
-                if not bits:
-                    middle[block] = words = words & (words - 1)
-                    if not words:
-                        self._top = top & (top - 1)
+                words[word] ^= WORD_BITS[place]
+                if not words[word]:
+                    self._summary = summary ^ self._summary_bits[word]
             yield rank, position
 
 
+class _Recent(dict):
+    """What a function gave for short strings, in two generations of bounded size."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function, self._older = function, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._older.pop(key, None) or self._function(key)
+        if len(key) <= MAX_CACHED_CHARS:
+            if len(self) >= CACHED_PRE_TOKENS:
+                self._older = self.copy()
+                self.clear()
+            self[key] = value
+        return value
+
+
 class Vocabulary:
     """What a task needs to encode and decode; it remembers the most recent short pre-tokens."""
 
@@ -159,10 +174,10 @@ class Vocabulary:
         self._queue = RankQueue(self._size)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        fresh, recent = self._packed_ids, self._recent_ids
+        ids_of = self._recent_ids.__getitem__
         encoded = [
-            b"".join([recent(p) if len(p) <= MAX_CACHED_CHARS else fresh(p) for p in pieces])
-            for pieces in map(self._pattern.findall, arrays.python_strings(texts))
+            b"".join(map(ids_of, self._pattern.findall(text, concurrent=False)))
+            for text in arrays.python_strings(texts)
         ]
         offsets = arrays.offsets_of([len(ids) // 4 for ids in encoded])
         return arrays.list_cells(np.frombuffer(b"".join(encoded), "<i4"), offsets)
@@ -186,8 +201,9 @@ class Vocabulary:
             return [whole]
         preceding = list(range(-1, size + 1))
         following = preceding[2:]
-        pair_ranks = [*(rank_of(piece[at : at + 2]) for at in range(size - 1)), None]
-        for at, rank in enumerate(pair_ranks):
+        pair_ranks = [None] * size
+        for at in range(size - 1):
+            pair_ranks[at] = rank = rank_of(piece[at : at + 2])
             if rank is not None:
                 push(rank, at)
 
@@ -217,8 +233,8 @@ class Vocabulary:
         return struct.pack(f"<{len(ids)}i", *ids)
 
     @cached_property
-    def _recent_ids(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED_PRE_TOKENS)(self._packed_ids)
+    def _recent_ids(self) -> _Recent:
+        return _Recent(self._packed_ids)
 
     @cached_property
     def _tokens(self) -> pa.Array:
