@@ -9,7 +9,7 @@ executor constant. Every fit takes this path, however few its rows.
 
 from __future__ import annotations
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -103,10 +103,22 @@ def _next_up(active: Mapping[int, Learner]) -> dict[int, Learner]:
     return chosen
 
 
-def _grow_in_passes(data: TrainingSet, bins: Bins, learners: Mapping[int, Learner]) -> Grown:
-    active, walked = dict(learners), 0
+def _by_length(learners: Mapping[int, Learner], count: int) -> list[dict[int, Learner]]:
+    """At most `count` groups of about equal work, each of learners that take about as many passes.
+
+    A group starts jobs until its slowest learner is done, so the slow ones belong together.
+    """
+    groups, before = defaultdict(dict), 0
+    total = sum(learner.passes for learner in learners.values())
+    for index, learner in sorted(learners.items(), key=lambda item: -item[1].passes):
+        groups[before * count // (total + 1)][index] = learner
+        before += learner.passes
+    return list(groups.values())
+
+
+def _grow_in_passes(data: TrainingSet, work: _TaskWork, learners: Mapping[int, Learner]) -> Grown:
+    active, bins, walked = dict(learners), work.bins.value, 0
     grown: Grown = {index: (learner, []) for index, learner in active.items()}
-    work = _TaskWork(data.spark.sparkContext.broadcast(bins))
     blocks = _store(data.blocks.flatMap(work.encode))
     try:
         while active:
@@ -145,15 +157,13 @@ def fit_ensembles(
         first = members[-1].stop if members else 0
         own = settings.learners(held_out, data.class_counts(held_out))
         members.append(range(first, first + len(own)))
-        by_bins.setdefault(settings.max_bins, []).extend(zip(members[-1], own))
-
-    spare = data.spark.sparkContext.defaultParallelism // data.partitions
-    runs = [
-        partial(_grow_in_passes, data, data.bins(max_bins), dict(numbered[group::groups]))
-        for max_bins, numbered in by_bins.items()
-        for groups in [max(1, min(spare, MAX_GROUPS, len(numbered)))]
-        for group in range(groups)
-    ]
+        by_bins.setdefault(settings.max_bins, {}).update(zip(members[-1], own))
+
+    context, runs = data.spark.sparkContext, []
+    groups = max(1, min(context.defaultParallelism // data.partitions, MAX_GROUPS))
+    for max_bins, learners in by_bins.items():
+        work = _TaskWork(context.broadcast(data.bins(max_bins)))
+        runs += [partial(_grow_in_passes, data, work, own) for own in _by_length(learners, groups)]
     grown = ChainMap(*in_parallel(data.spark, *runs))
 
     models = []

@@ -38,12 +38,15 @@ def _tree_seed(seed: int, number: int) -> int:
 
 
 class Learner(ABC):
-    """Trees still `growing`, and `finished` ones that the stored margins do not include yet."""
+    """Trees still `growing`, and `finished` ones that the stored margins do not include yet.
+
+    `passes` is a guess at how many it takes in all, which only decides with whom it shares them.
+    """
 
     uses_margins = True
 
-    def __init__(self, held_out: int | None, growing: list[GrowingTree]):
-        self.held_out, self.growing = held_out, growing
+    def __init__(self, held_out: int | None, growing: list[GrowingTree], passes: int):
+        self.held_out, self.growing, self.passes = held_out, growing, passes
         self.finished = Trees.join([])
 
     @property
@@ -123,7 +126,8 @@ class Boosting:
 
 class _Booster(Learner):
     def __init__(self, settings: Boosting, held_out: int | None, class_counts: tuple[int, int]):
-        super().__init__(held_out, [])
+        depth = settings.max_depth or 2 * settings.max_leaves.bit_length()
+        super().__init__(held_out, [], settings.rounds * depth)
         self.settings, self.started = settings, 0
         negatives, positives = (max(count, 1e-6) for count in class_counts)
         self.offset = math.log(settings.positive_weight * positives / negatives)
@@ -214,7 +218,7 @@ class _AdaBooster(Learner):
     """Row weights follow from the margins, as ``exp(-y * margin / 2)`` for y of +1 or -1."""
 
     def __init__(self, settings: AdaBoost, held_out: int | None):
-        super().__init__(held_out, [GrowingTree(Limits(max_depth=1), 0)])
+        super().__init__(held_out, [GrowingTree(Limits(max_depth=1), 0)], settings.rounds)
         self.settings = settings
         self.history: list[tuple[float, float]] = []
         self.log_mean_weight = 0.0
@@ -269,7 +273,7 @@ class Forest:
         )
         trees = [ForestTree(limits, _tree_seed(self.seed, n), weights) for n in range(self.trees)]
         return [
-            _ForestPart(held_out, trees[start : start + TREES_PER_FOREST_LEARNER])
+            _ForestPart(held_out, trees[start : start + TREES_PER_FOREST_LEARNER], self.max_depth)
             for start in range(0, self.trees, TREES_PER_FOREST_LEARNER)
         ]
 

@@ -7,9 +7,11 @@ arrays, so they are RDD jobs: there is no plan to optimize and no row to convert
 
 from __future__ import annotations
 
+import gc
 import math
-import pickle
 from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
+from itertools import chain
 from operator import add
 from typing import Any
 
@@ -18,6 +20,8 @@ from pyspark import RDD
 
 # No task adds up the partial sums of many more tasks than this; more are merged in levels.
 FAN_IN = 64
+# The sums of more tasks than this are added up on the cluster before they are collected.
+MAX_COLLECTED_TASKS = 16
 # Larger sums are shuffled by model and used where they arrive, rather than collected.
 MAX_COLLECTED_BYTES = 16 << 20
 
@@ -26,17 +30,10 @@ SumsByModel = Iterable[tuple[int, np.ndarray]]
 
 def total_sums(blocks: RDD, measure: Callable[[Any], SumsByModel]) -> dict[int, np.ndarray]:
     """Per model, the total of the sums that `measure` takes from each block."""
-
-    def measured(block: Any) -> dict:
-        return {model: _SparseSums(sums) for model, sums in measure(block)}
-
-    def combine(some: dict, others: dict) -> dict:
-        in_both = {model: some[model] + others[model] for model in some.keys() & others}
-        return some | others | in_both
-
-    levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    totals = blocks.map(measured).treeAggregate({}, combine, combine, levels)
-    return {model: sums.dense() for model, sums in totals.items()}
+    partials = blocks.mapPartitionsWithIndex(partial(_task_sums, measure))
+    if blocks.getNumPartitions() > MAX_COLLECTED_TASKS:
+        partials = _add_by_model(partials, lanes=1)
+    return _add_up(partials.collect())
 
 
 def run_pass[State](
@@ -49,31 +46,51 @@ def run_pass[State](
     """Advance every model's state by the sums that `measure` takes from all blocks.
 
     A block yields at most `sums_size` numbers over all models. A model for which no block yields
-    anything is left out of the result.
+    anything is left out of the result. The states travel with the job's code, so a task advances
+    its own copy and can be retried.
     """
-    # States travel pickled, so a task advances its own copy and can be retried.
-    shared = blocks.context.broadcast({model: pickle.dumps(states[model]) for model in states})
-
-    def measure_block(block: Any) -> SumsByModel:
-        return measure({model: pickle.loads(state) for model, state in shared.value.items()}, block)
-
-    def advanced(model: int, state: State, sums: np.ndarray) -> tuple[int, State]:
-        advance(state, sums)
-        return model, state
-
-    def advanced_in_task(total: tuple[int, _SparseSums]) -> tuple[int, State]:
-        model, sums = total
-        return advanced(model, pickle.loads(shared.value[model]), sums.dense())
-
-    try:
-        if 8 * sums_size <= MAX_COLLECTED_BYTES:
-            totals = total_sums(blocks, measure_block)
-            return dict(advanced(model, states[model], sums) for model, sums in totals.items())
-        lanes = min(len(states), math.ceil(8 * sums_size / MAX_COLLECTED_BYTES))
-        partials = blocks.flatMap(measure_block).mapValues(_SparseSums)
-        return dict(_add_by_model(partials, lanes).map(advanced_in_task).collect())
-    finally:
-        shared.destroy()
+    measure_block, advanced = partial(measure, states), partial(_advanced, advance, states)
+    if 8 * sums_size <= MAX_COLLECTED_BYTES:
+        return dict(map(advanced, total_sums(blocks, measure_block).items()))
+    lanes = min(len(states), math.ceil(8 * sums_size / MAX_COLLECTED_BYTES))
+    partials = blocks.flatMap(measure_block).mapValues(_SparseSums)
+    return dict(_add_by_model(partials, lanes).mapValues(_SparseSums.dense).map(advanced).collect())
+
+
+def _advanced[State](
+    advance: Callable[[State, np.ndarray], None],
+    states: Mapping[int, State],
+    total: tuple[int, np.ndarray],
+) -> tuple[int, State]:
+    model, sums = total
+    advance(states[model], sums)
+    return model, states[model]
+
+
+@cache
+def _settle_worker() -> None:
+    """Keep loaded modules out of the garbage collection that a worker runs after every task.
+
+    Going through them can cost more than the task did.
+    """
+    gc.freeze()
+
+
+def _task_sums(
+    measure: Callable[[Any], SumsByModel], task: int, blocks: Iterable
+) -> list[tuple[int, _SparseSums]]:
+    _settle_worker()
+    totals: dict[int, _SparseSums] = {}
+    for model, sums in chain.from_iterable(map(measure, blocks)):
+        totals[model] = _SparseSums(totals[model].dense() + sums if model in totals else sums)
+    return list(totals.items())
+
+
+def _add_up(partials: Iterable[tuple[int, _SparseSums]]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for model, sums in partials:
+        totals[model] = totals[model] + sums.dense() if model in totals else sums.dense()
+    return totals
 
 
 class _SparseSums:

@@ -109,6 +109,21 @@ def test_ensembles_are_the_same_however_the_work_is_divided(spark, data, sample,
         np.testing.assert_allclose(one.margin(sample[0]), other.margin(sample[0]), atol=1e-8)
 
 
+def test_slow_boosters_share_their_passes(data, monkeypatch):
+    started = []
+
+    def run_and_count(rows, learners, *arguments):
+        started.append(len(learners))
+        return passes.run_pass(rows, learners, *arguments)
+
+    monkeypatch.setattr(ensembles, "run_pass", run_and_count)
+    monkeypatch.setattr(ensembles, "MAX_GROUPS", 2)
+    lengths = [8, 8, *[2] * 8]
+    models = fit_models(data, [(Boosting(rounds, max_depth=1), None) for rounds in lengths])
+    assert [len(model.trees.roots) for model in models] == lengths
+    assert sum(started) == sum(lengths) and len(started) <= 8 + 2
+
+
 def test_losing_every_cached_row_between_passes_changes_nothing(spark, sample, monkeypatch):
     matrix, settings = matrix_of(spark, *sample), Boosting(rounds=3, max_depth=2, row_share=0.7)
     (undisturbed,) = fit_on(matrix, "id", "y", settings)
@@ -126,6 +141,7 @@ def test_losing_every_cached_row_between_passes_changes_nothing(spark, sample, m
 @pytest.mark.parametrize("collected_bytes", [1_000, 30], ids=["collected", "shuffled"])
 def test_more_tasks_than_one_can_merge_are_merged_in_levels(data, monkeypatch, collected_bytes):
     monkeypatch.setattr(passes, "FAN_IN", 4)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_TASKS", 4)
     monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", collected_bytes)
 
     def measure(states, number):
