@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ranges, run_starts, utf8_bytes
-from riskloom.llm.frames import or_empty
+from riskloom.llm.frames import or_empty, stored
 from riskloom.runtime import ship_package
+from riskloom.sources.tables import local_table
 
 MAIL = "address int, sender int, size int, records binary"
 SHARD_BYTES = 4 << 20
@@ -47,19 +48,50 @@ class Shard(NamedTuple):
 
 
 class ShardedCorpus:
-    """The ids and texts of a table, shuffled into shards once for all passes of a query."""
+    """The ids and texts of a table, shuffled into shards once for all passes of a query.
+
+    A row's shard follows from a hash of its id and text. Rows that agree in both, such as those
+    without either, are dealt over several shards if they would fill more than one.
+    """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, shard_bytes: int):
         spark = docs.sparkSession
         ship_package(spark)
         rows = docs.select(
             F.col(id_col).cast("long").alias("id"), or_empty(text_col).cast("binary").alias("text")
+        ).selectExpr("*", "xxhash64(id, text) AS hash", f"length(text) + {ROW_BYTES}L AS bytes")
+        with stored(rows.select("hash", "bytes")) as sizes:
+            size = sizes.agg(F.sum("bytes")).first()[0] or 0
+            wanted = max(size // shard_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
+            self.count = min(wanted, MAX_SHARDS)
+            share = size // self.count + 1
+            # Each mass outweighs an average shard, so there are fewer of them than shards.
+            repeats = sizes.groupBy("hash").agg((F.sum("bytes") - F.max("bytes")).alias("bytes"))
+            masses = repeats.where(F.col("bytes") > share).select("hash").collect()
+
+        placed = rows.withColumn("shard", F.pmod("hash", F.lit(self.count)))
+        if masses:
+            listed = F.broadcast(local_table(spark, masses, "hash long"))
+            dealt = self._deal(placed.join(listed, "hash", "left_semi"), share)
+            placed = placed.join(listed, "hash", "left_anti").unionByName(dealt)
+        self._rows = placed.selectExpr("id", "text", "int(shard) AS shard")
+
+    def _deal(self, equal_rows: DataFrame, share: int) -> DataFrame:
+        """The same rows in runs of about `share` bytes, each in the shard after the one before.
+
+        Equal rows are counted and made anew. A random salt would move them in a retried task.
+        """
+        tasks = int(equal_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            equal_rows.groupBy(*equal_rows.columns)
+            .agg(F.count("*").alias("copies"))
+            .withColumn("run", F.expr(f"greatest({share} DIV bytes, 1)"))
+            .withColumn("before", F.explode(F.expr("sequence(0, copies - 1, run)")))
+            .withColumn("shard", F.expr(f"(shard + before DIV run) % {self.count}"))
+            .repartition(tasks, "shard")
+            .withColumn("copy", F.explode(F.expr("sequence(1, least(run, copies - before))")))
+            .select(*equal_rows.columns)
         )
-        size = rows.agg(F.sum(F.length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        wanted = max(size // shard_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
-        self.count = min(wanted, MAX_SHARDS)
-        number = F.pmod(F.xxhash64("id", "text"), F.lit(self.count)).cast("int")
-        self._rows = rows.withColumn("shard", number)
 
     def map(self, work: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         count = self.count
