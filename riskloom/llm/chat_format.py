@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import or_empty
 from riskloom.operators.joins import attach
+from riskloom.operators.ranking import rank_rows
 from riskloom.runtime import checkpoint
 
 PART = ["conv_id", "part"]
+TURN = ["turn", "role", "text"]
 HALVES = ["high", "low"]
 
 
@@ -47,21 +49,24 @@ def format_conversations(
     `trained_role` says, each with its closing marker.
 
     A row holds `turns_per_part` turn numbers, so a usual conversation is one row with part 0. A
-    longer one goes on in further rows, and no task has to hold it whole.
+    longer one goes on in further rows, and no task has to hold it whole. Where missing or tied
+    numbers would put more input rows than that into a part, the conversation is numbered anew.
 
     A null text is empty and a null role is ``unknown``. Turns without a number come first, ties go
     by role and text, and wholly repeated rows count once. A row without ``conv_id`` belongs to no
     conversation. Texts are never cut, other columns are ignored, and no rows give no rows.
     """
-    turn = F.struct(
-        "turn", F.coalesce("role", F.lit("unknown")).alias("role"), or_empty("text").alias("text")
+    filled = turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        or_empty("text").alias("text"),
     )
     part = F.expr(f"greatest(turn DIV {turns_per_part}, 0)").alias("part")
     parts = (
-        turns.where("conv_id IS NOT NULL")
-        .select("conv_id", part, turn.alias("turn"))
-        .groupBy(*PART)
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        _renumber_crowded(filled, part, turns_per_part)
+        .groupBy("conv_id", part)
+        .agg(F.sort_array(F.collect_set(F.struct(*TURN))).alias("turns"))
     )
 
     def digest(turn: Column) -> Column:
@@ -80,6 +85,18 @@ def format_conversations(
     )
 
 
+def _renumber_crowded(turns: DataFrame, part: Column, limit: int) -> DataFrame:
+    """Number from 0 the distinct turns of each conversation with over `limit` rows in a part."""
+    sizes = turns.groupBy("conv_id", part).count()
+    crowded = checkpoint(sizes.where(F.col("count") > limit).select("conv_id").distinct())
+    if crowded.isEmpty():
+        return turns
+    own = turns.join(crowded, "conv_id", "left_semi").distinct()
+    ranked = rank_rows(own, ["conv_id"], [F.col(name) for name in TURN])
+    renumbered = ranked.withColumn("turn", F.col("rank") - 1).select(*turns.columns)
+    return turns.join(crowded, "conv_id", "left_anti").unionByName(renumbered)
+
+
 def _prefix_hashes(outline: DataFrame) -> DataFrame:
     """For every turn, its ``position`` from 1 and a 128-bit hash of all turns up to it.
 

@@ -61,5 +61,18 @@ def test_odd_rows_and_trained_spans(spark):
     assert [whole.text[start:end] for start, end in whole.trained_spans] == [f"{long};", "c;"]
 
 
+def test_turns_with_missing_or_tied_numbers_are_cut_into_parts_too(spark):
+    texts = [f"{number:03}" for number in range(250)]
+    turns = [(1, None if text < "120" else 5, "user", text) for text in texts] * 2
+    turns += [(2, place, "user", text) for place, text in enumerate(texts[:200])]
+    turns += [(3, 40, "user", "alone")]
+    random.Random(0).shuffle(turns)
+    table = local_table(spark, turns, TURNS)
+    *parts, other = sorted(format_conversations(table, PLAIN, turns_per_part=16).collect())
+    assert [row[:3] for row in parts] == [(1, part, min(16, 250 - 16 * part)) for part in range(16)]
+    assert "".join(row.text for row in parts) == "".join(f"[user]{text};" for text in texts)
+    assert other == (3, 2, 1, 1, "[user]alone;", [])
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(format_conversations(local_table(spark, [], TURNS))) == []
