@@ -24,7 +24,6 @@ from riskloom.llm.components import connected_components, replace_by_root
 from riskloom.llm.frames import stored, unused_name
 from riskloom.llm.shingle_sets import ordered_sets
 from riskloom.operators.joins import attach
-from riskloom.operators.ranking import top_rows
 from riskloom.runtime import checkpoint
 
 # Leaders are tried again while the open pairs exceed this many per posting and keep halving.
@@ -101,16 +100,27 @@ def drop_near_duplicates(
     """Keep, with all its columns, the document with the smallest id in each of `similar_groups`.
 
     Rows that repeat both an id and a text are kept once. Otherwise rows with a null id all stay.
+    Only the rows of repeated ids are compared for that, and each task first drops its own repeats,
+    so a mass of equal rows never meets in one place.
     """
     groups = similar_groups(docs, words, threshold, id_col, text_col)
-    key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
-    later = groups.where("doc_id > component_id").select(F.col("doc_id").cast("string").alias(key))
-    # Rows without an id are spread by their text. One shuffle serves the join and the numbering.
-    spread = F.concat(F.lit("#"), F.xxhash64(text_col))
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long").cast("string"), spread))
-    kept = keyed.join(later, key, "left_anti").withColumn(copy, F.xxhash64(text_col))
-    rank = unused_name(kept, "_rank")
-    return top_rows(kept, [key, copy], [F.col(key)], 1, rank).drop(key, copy, rank)
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("count(*) > 1").alias("repeated"),
+        F.expr("count_if(doc_id > component_id) > 0").alias("later"),
+    )
+    single = _match_ids(docs, id_col, ids.where("repeated OR later"), "left_anti")
+    repeated_ids = ids.where("repeated AND NOT later")
+    if repeated_ids.isEmpty():
+        return single
+    repeated = _match_ids(docs, id_col, repeated_ids, "left_semi")
+    return single.union(repeated.dropDuplicates([id_col, text_col]))
+
+
+def _match_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join in which null is an id like any other, and a hot one can be split."""
+    listed = unused_name(docs, "_listed")
+    same_id = F.col(id_col).cast("long").eqNullSafe(F.col(listed))
+    return docs.join(ids.select(F.col("doc_id").alias(listed)), same_id, how)
 
 
 def _as_ratio(threshold: float) -> Fraction:

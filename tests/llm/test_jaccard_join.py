@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -146,8 +147,21 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(drop_near_duplicates(docs), "doc_id") == expected
 
 
+def test_masses_of_equal_rows_are_thinned_before_they_meet(spark):
+    first, second = prose(9, 20), prose(10, 20)
+    distinct = [(None, None), (None, ""), (None, first), (0, second), (1, None), (1, first)]
+    masses = [(None, None), (None, first), (1, first), (2, first)] * 500
+    docs = docs_of(spark, distinct + masses).repartition(4).withColumn("_listed", F.lit(7))
+    kept = drop_near_duplicates(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter((*record, 7) for record in distinct)
+
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(doc_id#\w+, text#.*\n.*partial_first", plan)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similar_groups(docs_of(spark, [])).count() == 0
+    assert drop_near_duplicates(docs_of(spark, [])).count() == 0
 
 
 def test_the_report_covers_all_documents(spark, data_dir):
