@@ -2,30 +2,32 @@
 
 A text is a unit vector of hashed letter n-grams. Each language is clustered into a few centroids,
 since one language comes in several styles. A text that is much further from its nearest centroid
-than training texts of its size were is rejected.
+than that centroid's training texts of its size were is rejected. A group of near copies counts as
+one training text, so a page that was crawled often does not set the norm.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import Batches, slices
 from riskloom.llm import arrays
-from riskloom.llm.frames import sliced_udf, with_fields
+from riskloom.llm.frames import sliced_udf, stored, unused_name, with_fields
 from riskloom.operators.ranking import top_rows
 from riskloom.runtime import collect_at_most, ship_package
 from riskloom.sources.tables import local_table
 
 UNDETERMINED = "und"
-PREDICTION = "lang_pred string, score double, rejected boolean, size_class int"
+PREDICTION = "lang_pred string, score double, rejected boolean, size_class int, centroid int"
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 SIZE_CLASSES = FEATURE_BITS + 2
@@ -39,6 +41,10 @@ MIN_CLUSTER_SHARE = 0.05
 MIN_MEMBER_LIKENESS = 0.1
 # A size class with fewer training texts derives its limit from a neighbouring one.
 MIN_CLASS_TEXTS = 5
+# Near copies agree in any of this many keys, each made of a few MinHashes of eight-letter shingles.
+COPY_KEYS = 16
+HASHES_PER_KEY = 3
+SHINGLES_PER_SCAN = 1 << 13
 BLANK = ord(" ")
 
 
@@ -63,21 +69,26 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the rows that have a language and a letter; other columns are ignored.
 
-        Document frequencies and rejection limits cover all those rows. The centroids are fitted
-        on at most `texts_per_language` distinct whole texts of each language, drawn by a hash. A
-        text will be rejected if its score is below `tolerance` times the median score of the
-        training texts of its language and size class. More than `MAX_CENTROIDS` centroids are an
-        error, which bounds the model; without rows it knows no language.
+        Document frequencies and rejection limits cover all those rows, counting each group of
+        equal or nearly equal texts of a language once. The centroids are fitted on at most
+        `texts_per_language` whole texts of each language, drawn by a hash from different groups.
+        A text will be rejected if its score is below `tolerance` times the median score of the
+        training texts of its nearest centroid and size class. More than `MAX_CENTROIDS` centroids
+        are an error, which bounds the model; without rows it knows no language.
         """
         ship_package(labelled.sparkSession)
         rows = labelled.select(
-            F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
+            F.col(text_col).alias("text"),
+            F.col(lang_col).cast("string").alias("lang"),
+            F.xxhash64(text_col).alias("text_hash"),
         ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sample = _sample(rows, texts_per_language, MAX_CENTROIDS // centroids_per_language)
-        idf = _inverse_document_frequencies(rows)
-        languages, centroids = _fit_centroids(sample, idf, centroids_per_language)
-        lenient = cls(languages, idf, centroids, np.zeros((len(languages), SIZE_CLASSES)))
-        return replace(lenient, min_scores=tolerance * lenient._median_scores(rows))
+        max_languages = MAX_CENTROIDS // centroids_per_language
+        with stored(_representatives(rows)) as counted:
+            sample = _sample(rows, counted, texts_per_language, max_languages)
+            idf = _inverse_document_frequencies(rows, counted)
+            languages, centroids = _fit_centroids(sample, idf, centroids_per_language)
+            lenient = cls(languages, idf, centroids, np.zeros((len(languages), SIZE_CLASSES)))
+            return replace(lenient, min_scores=tolerance * lenient._median_scores(rows, counted))
 
     def identify(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``score``, ``rejected`` and ``size_class`` from each whole text.
@@ -90,10 +101,14 @@ class LanguageModel:
         languages calls other texts ``und`` too but does not reject them. Each row is judged on its
         own and kept, and the four columns replace any of their names.
         """
+        name = unused_name(docs, "_prediction")
+        judged = docs.withColumn(name, self._prediction(docs, text_col))
+        return with_fields(judged, F.col(name).dropFields("centroid")).drop(name)
+
+    def _prediction(self, docs: DataFrame, text_col: str) -> Column:
         ship_package(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
-        predict = sliced_udf(lambda texts: model.value._predict(texts), PREDICTION)
-        return with_fields(docs, predict(text_col))
+        return sliced_udf(lambda texts: model.value._predict(texts), PREDICTION)(text_col)
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         fields = {
@@ -101,36 +116,46 @@ class LanguageModel:
             "score": pa.float64(),
             "rejected": pa.bool_(),
             "size_class": pa.int32(),
+            "centroid": pa.int32(),
         }
         return pa.array(map(self._nearest, arrays.python_strings(texts)), pa.struct(fields))
 
-    def _nearest(self, text: str) -> tuple[str, float, bool, int]:
+    def _nearest(self, text: str) -> tuple[str, float, bool, int, int | None]:
         features, counts = ngram_counts(text)
         size_class = len(features).bit_length()
         if not size_class or not self.languages:
-            return UNDETERMINED, 0.0, not size_class, size_class
+            return UNDETERMINED, 0.0, not size_class, size_class, None
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         best = int(cosines.argmax())
         score = min(float(cosines[best]), 1.0)
         rejected = bool(score < self.min_scores[best, size_class])
-        return self.languages[best], score, rejected, size_class
+        return self.languages[best], score, rejected, size_class, best
 
-    def _median_scores(self, rows: DataFrame) -> np.ndarray:
+    def _median_scores(self, rows: DataFrame, counted: DataFrame) -> np.ndarray:
+        """Per centroid and size class; a centroid with too few texts takes its language's."""
         # Rounded scores take about a thousand values, which bounds the state of an exact median.
         medians = (
-            self.identify(rows)
+            with_fields(rows, self._prediction(rows, "text"))
             .where("lang = lang_pred")
-            .groupBy("lang", "size_class")
-            .agg(F.median(F.round("score", 3)).alias("median"), F.count("*").alias("texts"))
+            .groupBy("lang", "text_hash", "centroid", "size_class")
+            .agg(F.min(F.round("score", 3)).alias("score"))
+            .join(counted, ["lang", "text_hash"], "semi")
+            .withColumn("centroid", F.explode(F.array("centroid", F.lit(None))))
+            .groupBy("lang", "centroid", "size_class")
+            .agg(F.median("score").alias("median"), F.count("*").alias("texts"))
             .where(F.col("texts") >= MIN_CLASS_TEXTS)
         )
+        known = defaultdict(dict)
+        for language, centroid, size_class, median, _ in medians.collect():
+            known[language, centroid][size_class] = median
         table = np.zeros_like(self.min_scores)
-        for language, size_class, median, _ in sorted(medians.collect()):
-            own = np.array(self.languages) == language
-            if not table[own].any():
-                # The cosine of a short text falls with the root of its number of n-grams.
-                table[own] = median * 2.0 ** ((np.arange(SIZE_CLASSES) - size_class) / 2)
-            table[own, size_class:] = median
+        for centroid, (language, own) in enumerate(zip(self.languages, table)):
+            by_class = known[language, centroid] or known[language, None]
+            for size_class, median in sorted(by_class.items()):
+                if not own.any():
+                    # The cosine of a short text falls with the root of its number of n-grams.
+                    own[:] = median * 2.0 ** ((np.arange(SIZE_CLASSES) - size_class) / 2)
+                own[size_class:] = median
         return table
 
 
@@ -138,10 +163,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed n-grams of a text's words in lower case, and how often each occurs."""
     if not any(map(str.isalpha, text)):
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    letters = _letter_table().take(np.frombuffer(f"  {text} ".encode("utf-32-le"), "<u4"))
-    wanted = (letters[1:] != BLANK) | (letters[:-1] != BLANK)
-    wanted[0] = True
-    letters = letters[1:][wanted]
+    letters = _letters(text)
     if len(letters) <= CHARS_PER_SCAN:
         return np.unique(_ngram_hashes(letters, len(letters)), return_counts=True)
     counts = np.zeros(FEATURES, np.int64)
@@ -151,6 +173,14 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(counts).astype(np.uint32), counts[counts > 0]
 
 
+def _letters(text: str) -> np.ndarray:
+    """The code points of a text's words in lower case, with one blank around each word."""
+    letters = _letter_table().take(np.frombuffer(f"  {text} ".encode("utf-32-le"), "<u4"))
+    wanted = (letters[1:] != BLANK) | (letters[:-1] != BLANK)
+    wanted[0] = True
+    return letters[1:][wanted]
+
+
 def _ngram_hashes(letters: np.ndarray, starts: int) -> np.ndarray:
     """The features of all n-grams that begin in the first `starts` places."""
     hashes, found = np.zeros(starts, np.uint32), []
@@ -174,8 +204,8 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
     return weights / np.sqrt(weights @ weights)
 
 
-def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
-    """Smoothed IDF over all rows. Each task sends one count per feature, and the total last."""
+def _inverse_document_frequencies(rows: DataFrame, counted: DataFrame) -> np.ndarray:
+    """Smoothed IDF of the `counted` texts. Each task sends a count per feature, the total last."""
 
     def count(batches: Batches) -> Batches:
         holders = np.zeros(FEATURES + 1, np.int64)
@@ -185,23 +215,64 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
                 holders[ngram_counts(text)[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(holders), "texts": holders[holders > 0]})
 
-    partial = rows.select("text").mapInArrow(count, "feature long, texts long")
+    texts = rows.dropDuplicates(counted.columns).join(counted, counted.columns, "semi")
+    partial = texts.select("text").mapInArrow(count, "feature long, texts long")
     totals = partial.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     holders = np.zeros(FEATURES + 1)
     holders[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
     return (1 + np.log((1 + holders[FEATURES]) / (1 + holders[:FEATURES]))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """The n-gram counts of the distinct texts with the lowest hashes in each language."""
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
-    sizes = drawn.groupBy("lang").agg(F.count_distinct("draw"))
+def _copy_keys(texts: pa.Array) -> pa.ListArray:
+    """`COPY_KEYS` keys of each whole text; the more two texts overlap, the more keys agree."""
+    seeds = arrays.mix(np.arange(1, COPY_KEYS * HASHES_PER_KEY + 1, dtype=np.uint64))
+    factors = seeds.astype(np.uint32)[:, None] | 1
+    least = np.full((len(texts), len(seeds)), np.iinfo(np.uint32).max, np.uint32)
+    for own, text in zip(least, arrays.python_strings(texts)):
+        shingles = _letters(text)
+        for width in (1, 2, 4):
+            mixed = shingles * np.uint32(0x9E3779B1)
+            mixed ^= mixed >> 15
+            mixed[:-width] += shingles[width:] * np.uint32(2 * width + 1)
+            shingles = mixed
+        for part in slices(len(shingles), SHINGLES_PER_SCAN):
+            np.minimum(own, (factors * shingles[part]).min(axis=1), out=own)
+    keys = arrays.mix(least + seeds).reshape(-1, HASHES_PER_KEY).sum(axis=1)
+    return arrays.list_cells(keys.view(np.int64), np.arange(len(texts) + 1) * COPY_KEYS)
+
+
+def _representatives(rows: DataFrame) -> DataFrame:
+    """The ``lang`` and ``text_hash`` of the texts that have no near copy with a lower hash.
+
+    An edit changes some of a copy's keys but hardly all, so a text has to come first in each.
+    """
+    keys = sliced_udf(_copy_keys, "array<long>")("text")
+    return (
+        rows.select("lang", "text_hash", keys.alias("keys"))
+        .select("lang", "text_hash", F.explode("keys").alias("key"))
+        .groupBy("lang", "key")
+        .agg(F.min("text_hash").alias("text_hash"))
+        .groupBy("lang", "text_hash")
+        .count()
+        .where(F.col("count") == COPY_KEYS)
+        .drop("count")
+    )
+
+
+def _sample(
+    rows: DataFrame, counted: DataFrame, per_language: int, max_languages: int
+) -> DataFrame:
+    """The n-gram counts of the `counted` texts with the lowest draws in each language."""
+    # Hashed again, since the text that stands for a large group has a low hash.
+    drawn = counted.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text_hash"), 11) / 2.0**53)
+    sizes = drawn.groupBy("lang").count()
     shares = [
         (language, (1.2 * per_language + 20) / texts)
         for language, texts in collect_at_most(sizes, max_languages, "languages")
     ]
     limits = local_table(rows.sparkSession, shares, "lang string, share double")
-    likely = drawn.join(F.broadcast(limits), "lang").where("draw < share").distinct()
+    likely = drawn.join(F.broadcast(limits), "lang").where("draw < share")
+    chosen = rows.join(F.broadcast(likely), ["lang", "text_hash"]).distinct()
 
     def vectors(texts: pa.Array) -> pa.ListArray:
         counted = [np.column_stack(ngram_counts(text)) for text in arrays.python_strings(texts)]
@@ -209,8 +280,8 @@ def _sample(rows: DataFrame, per_language: int, max_languages: int) -> DataFrame
         return arrays.list_cells(np.concatenate(counted).ravel().astype(np.int32), offsets)
 
     pairs = sliced_udf(vectors, "array<int>")("text")
-    counted = likely.select("lang", "draw", pairs.alias("pairs"))
-    return top_rows(counted, ["lang"], [F.col("draw")], per_language).where(F.size("pairs") > 0)
+    ngrams = chosen.select("lang", "draw", pairs.alias("pairs"))
+    return top_rows(ngrams, ["lang"], [F.col("draw")], per_language).where(F.size("pairs") > 0)
 
 
 def _fit_centroids(

@@ -48,6 +48,29 @@ def test_odd_and_foreign_texts(spark, data_dir, model):
     assert model.identify(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("copies_per_text", [0.5, 20])
+def test_near_copies_of_a_short_text_change_no_verdict(spark, data_dir, copies_per_text):
+    stored = stored_rows(data_dir, "documents", "text", "lang")
+    english = [text.split() for text, lang in stored if lang == "en" and len(text) > 1_000]
+    original, *short = [words[-20:] for words in english[:100]]
+    clean = stored + [(" ".join(words), "en") for words in short]
+    # Made up for the test: copies with one word replaced by an invented one, and a foreign text.
+    copies = [
+        (" ".join([*original[: seed % 20], prose(seed, 1), *original[seed % 20 + 1 :]]), "en")
+        for seed in range(int(copies_per_text * len(clean)))
+    ]
+    foreign = "это придуманный текст на другом языке, примерно такой же длины, как и все эти копии"
+    docs = docs_of(spark, enumerate([foreign, *(text for text, _ in clean)]))
+
+    def rejected(labelled):
+        model = LanguageModel.fit(local_table(spark, labelled, LABELLED))
+        return {row.doc_id for row in model.identify(docs).where("rejected").collect()}
+
+    without_copies = rejected(clean)
+    assert 0 in without_copies and len(without_copies) < 0.01 * len(clean)
+    assert rejected(clean + copies) == without_copies
+
+
 def test_odd_training_rows_and_a_tie(spark):
     labelled = [("same words", "b"), ("same words", "a"), ("same words", "a"), ("other", None)]
     model = LanguageModel.fit(local_table(spark, [*labelled, (None, "c"), ("1", "d")], LABELLED))
