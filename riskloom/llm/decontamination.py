@@ -1,28 +1,36 @@
 """Finding benchmark passages in documents by Wu-Manber multi-pattern search.
 
 Texts are reduced to their words with one blank around each, so a window of benchmark words is a
-plain byte pattern. The patterns are broadcast and the documents are never shuffled.
+plain byte pattern. Tasks build the search tables and store them in the shared folder; the documents
+are read once and never shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
-from riskloom.llm.frames import sliced_udf, unused_name, with_fields
+from riskloom.llm.frames import bounded_slices, with_fields
 from riskloom.operators.ranking import running_totals
-from riskloom.runtime import checkpoint, ship_package
+from riskloom.runtime import new_folder, ship_package
+from riskloom.sources import files
 
 OVERLAP = "n_words long, hit_words array<int>, items array<string>"
 BENCHMARK_PART_BYTES = 2 << 20
+# With several parts, a task gathers this much text before it loads them in turn.
+GATHERED_BYTES = 16 << 20
 LANE_BYTES = 512
 MAX_HEAD_BYTES = 32
 
@@ -53,8 +61,9 @@ def mark_benchmark_overlap(
     from 0, the words inside any occurrence of a window, and ``items`` has the ids of the items
     whose windows occur, as sorted strings.
 
-    The benchmark is broadcast in parts of `part_bytes` plus at most one item. Each further part
-    takes one more pass over a checkpoint of the documents, and the result is the same.
+    The benchmark is prepared in parts of `part_bytes` plus at most one item, which stay in the
+    shared folder until the application ends. Tasks load the parts in turn during a single scan of
+    the documents, and the result is the same for any number of parts.
 
     Null and blank texts have no words, on either side. Items that share an id are listed once,
     and one without an id hits words but is not listed. Documents of any length are searched in
@@ -63,24 +72,23 @@ def mark_benchmark_overlap(
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    spark = docs.sparkSession
-    ship_package(spark)
-    known, found = unused_name(docs, "_known"), unused_name(docs, "_found")
+    ship_package(docs.sparkSession)
+    items = _benchmark_parts(benchmark, item_id_col, item_text_col, part_bytes)
+    parts = _store_windows(items, window_words)
+    gathered_bytes = GATHERED_BYTES if len(parts) > 1 else 0
 
-    def search(part: pa.Table) -> Column:
-        windows = spark.sparkContext.broadcast(BenchmarkWindows(part, window_words))
-        return sliced_udf(lambda texts: windows.value.overlap(texts), OVERLAP)(text_col)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        load = lru_cache(maxsize=1)(_load_windows)
+        for group in _gathered(bounded_slices(batches), gathered_bytes):
+            overlaps = list(map(_Overlap, group))
+            for part in parts:
+                for windows in load(part):
+                    for overlap in overlaps:
+                        overlap.add(windows)
+            yield from (overlap.result() for overlap in overlaps)
 
-    def united(field: str) -> Column:
-        return F.sort_array(F.array_union(F.col(known)[field], F.col(found)[field])).alias(field)
-
-    parts = _benchmark_parts(benchmark, item_id_col, item_text_col, part_bytes)
-    marked = docs.withColumn(known, search(next(parts)))
-    for part in parts:
-        both = F.struct(F.col(f"{known}.n_words"), united("hit_words"), united("items"))
-        marked = checkpoint(marked).withColumn(found, search(part)).withColumn(known, both)
-        marked = marked.drop(found)
-    return with_fields(marked, F.col(known)).drop(known)
+    # Without this mark, a filter on the result would be given a second search of its own.
+    return with_fields(docs, F.arrow_udf(search, OVERLAP).asNondeterministic()(text_col))
 
 
 class WuManber:
@@ -151,30 +159,38 @@ class BenchmarkWindows:
             if size := min(window_words, stop - first):
                 for at in range(first, stop - size + 1):
                     holders[words.text[starts[at] - 1 : ends[at + size - 1] + 1]].append(item)
-        self._items = {window: tuple(set(ids) - {None}) for window, ids in holders.items()}
+        self.items = {window: tuple(set(ids) - {None}) for window, ids in holders.items()}
 
         # The shortest pattern limits every shift, so short ones get searches of their own.
         by_length = defaultdict(list)
-        for window in self._items:
+        for window in self.items:
             by_length[min(len(window), MAX_HEAD_BYTES).bit_length()].append(window)
-        self._searches = [WuManber(windows) for windows in by_length.values()]
+        self.searches = [WuManber(windows) for windows in by_length.values()]
+
+
+class _Overlap:
+    """What has been found so far in some texts."""
 
-    def overlap(self, texts: pa.Array) -> pa.StructArray:
-        words = _Words.of(texts)
-        hit, seen = np.zeros(len(words.starts), bool), defaultdict(set)
-        for search in self._searches:
+    def __init__(self, texts: pa.Array):
+        self._words = _Words.of(texts)
+        self._hit = np.zeros(len(self._words.starts), bool)
+        self._items = defaultdict(set)
+
+    def add(self, windows: BenchmarkWindows) -> None:
+        words, seen = self._words, set()
+        for search in windows.searches:
             for start, window in search.find(words.text):
                 first = words.starts.searchsorted(start)
-                hit[first : first + window.count(BLANK) - 1] = True
-                seen[words.offsets.searchsorted(first, "right") - 1].add(window)
+                self._hit[first : first + window.count(BLANK) - 1] = True
+                seen.add((words.offsets.searchsorted(first, "right") - 1, window))
+        for row, window in seen:
+            self._items[row].update(windows.items[window])
 
-        hits = np.flatnonzero(hit)
+    def result(self) -> pa.StructArray:
+        words, hits = self._words, np.flatnonzero(self._hit)
         firsts = np.searchsorted(hits, words.offsets)
         numbers = hits - np.repeat(words.offsets[:-1], np.diff(firsts))
-        items = [
-            sorted({item for window in seen.get(row, ()) for item in self._items[window]})
-            for row in range(len(texts))
-        ]
+        items = [sorted(self._items.get(row, ())) for row in range(len(firsts) - 1)]
         columns = {
             "n_words": np.diff(words.offsets),
             "hit_words": arrays.list_cells(numbers.astype(np.int32), firsts),
@@ -205,12 +221,48 @@ class _Words(NamedTuple):
 
 def _benchmark_parts(
     benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int
-) -> Iterator[pa.Table]:
-    """The distinct items in at least one part, fetched one part at a time."""
+) -> DataFrame:
+    """The distinct items, each with the number of its ``part``."""
     items = benchmark.select(F.col(id_col).cast("string"), text_col).toDF("id", "text")
     size = F.octet_length(F.concat_ws(" ", "id", "text"))
     sized = items.where("text != ''").distinct().withColumn("size", size)
     summed = running_totals(sized, [], [F.col("id"), F.col("text")], ["size"])
-    placed = summed.withColumn("part", F.expr(f"(size_through - size) DIV {part_bytes}"))
-    for part in sorted(row.part for row in placed.select("part").distinct().collect()) or [0]:
-        yield placed.where(F.col("part") == part).select("id", "text").toArrow()
+    return summed.selectExpr("id", "text", f"(size_through - size) DIV {part_bytes} AS part")
+
+
+def _store_windows(items: DataFrame, window_words: int) -> list[str]:
+    """Build each part's windows in a task, and return the names of the files that hold them."""
+
+    def build(part: pa.Table) -> pa.Table:
+        return pa.table({"windows": [pickle.dumps(BenchmarkWindows(part, window_words))]})
+
+    spark = items.sparkSession
+    path = new_folder(spark, "windows")
+    built = items.groupBy("part").applyInArrow(build, "windows binary")
+    built.write.option("maxRecordsPerFile", 1).parquet(path)
+    file_system, folder = files.locate(spark, path)
+    file_system.deleteOnExit(folder)
+    names = [name for name in files.list_names(spark, path) if name.endswith(".parquet")]
+    # Spark fetches the files for the workers, so the folder may be on any file system it knows.
+    for name in names:
+        spark.sparkContext.addFile(f"{file_system.makeQualified(folder).toString()}/{name}")
+    return names
+
+
+def _load_windows(name: str) -> list[BenchmarkWindows]:
+    """The part in a file of `_store_windows`; a task without items leaves a file with none."""
+    with pq.ParquetFile(SparkFiles.get(name)) as file:
+        return list(map(pickle.loads, file.read(use_threads=False)["windows"].to_pylist()))
+
+
+def _gathered(slices: Iterator[pa.Array], least_bytes: int) -> Iterator[list[pa.Array]]:
+    """All slices, in groups that end as soon as they hold `least_bytes`."""
+    group, size = [], 0
+    for texts in slices:
+        group.append(texts)
+        size += texts.nbytes
+        if size >= least_bytes:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

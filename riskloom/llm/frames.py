@@ -47,14 +47,19 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def bounded_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts or lists in slices of bounded total length."""
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
+        for rows in slices_by_weight(length(batch).fill_null(0).to_numpy(), SLICE_SIZE):
+            yield batch[rows]
+
+
 def sliced_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable:
     """A column function that gives `function` texts or lists in slices of bounded total length."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            length = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
-            for rows in slices_by_weight(length(batch).fill_null(0).to_numpy(), SLICE_SIZE):
-                yield function(batch[rows])
+        yield from map(function, bounded_slices(batches))
 
     # Without this mark, a filter on the result would be given a second call of its own.
     return F.arrow_udf(in_slices, return_type).asNondeterministic()

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import WuManber, mark_benchmark_overlap
 from riskloom.sources.tables import local_table
 from tests.helpers import rows
@@ -74,6 +75,22 @@ def test_odd_rows_in_one_part_or_several(spark, part_bytes):
     assert found == [(key, *by_sliding(text, items)) for key, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize("gathered_bytes", [1, 1 << 20])
+def test_tasks_build_the_parts_and_one_scan_searches_them(spark, monkeypatch, gathered_bytes):
+    # Only this process loses the search tables; the workers import their own.
+    monkeypatch.setattr(WuManber, "__init__", lambda *_: 1 / 0)
+    monkeypatch.setattr(decontamination, "GATHERED_BYTES", gathered_bytes)
+    items = [(item, prose(item, 30)) for item in range(6)]
+    texts = [prose(9, 30), " ".join(text for _, text in items)]
+    docs, benchmark = docs_of(spark, enumerate(texts)), local_table(spark, items, ITEMS)
+    marked = mark_benchmark_overlap(docs, benchmark, part_bytes=200)
+    found = sorted(rows(marked.select("doc_id", "n_words", "hit_words", "items")))
+    assert found == [(key, *by_sliding(text, items)) for key, text in enumerate(texts)]
+
+    unreadable = docs.withColumn("text", F.raise_error("read too early").cast("string"))
+    assert mark_benchmark_overlap(unreadable, benchmark, part_bytes=200).columns == marked.columns
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = docs_of(spark, [(None, "two words")]), local_table(spark, [(1, "two")], ITEMS)
     assert rows(mark_benchmark_overlap(docs, items.limit(0))) == [(None, "two words", 2, [], [])]
