@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.functions.batches import SparseRows, expit
+from riskloom.models import growing
 from riskloom.models.binning import Bins
 from riskloom.models.learners import BOOTSTRAP_CDF, AdaBoost, Boosting, Forest
 from riskloom.models.shard import Shard
@@ -192,3 +193,21 @@ def test_ada_boost_ends_on_a_perfect_round_and_discards_a_useless_one():
 
     useless = fit(AdaBoost(), x, np.array([0, 1, 0, 1], np.int8))
     assert not useless.stumps and useless.probability(x).tolist() == [0.5] * 4
+
+
+@pytest.mark.parametrize("limits", [{"max_depth": 5}, {"max_depth": None, "max_leaves": 12}])
+def test_only_the_lighter_sibling_is_measured_and_the_trees_stay_the_same(monkeypatch, limits):
+    (x, y), summed, histograms = sample(2_000), [], Shard.histograms
+
+    def counting(shard, rows, *arguments):
+        summed.append(len(rows))
+        return histograms(shard, rows, *arguments)
+
+    monkeypatch.setattr(Shard, "histograms", counting)
+    options = Boosting(rounds=4, min_leaf_rows=3, feature_share=0.8, **limits)
+    derived, rows = fit(options, x, y), sum(summed)
+    assert summed[0] == len(x) and max(summed[1:4]) <= len(x) / 2
+
+    monkeypatch.setattr(growing, "MAX_KEPT_BYTES", 0)
+    np.testing.assert_array_equal(fit(options, x, y).margin(x), derived.margin(x))
+    assert sum(summed) - rows > 1.5 * rows
