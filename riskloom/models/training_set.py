@@ -12,15 +12,16 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import Batches, SparseRows
+from riskloom.functions.batches import Batches, SparseRows, slices
 from riskloom.models.binning import Bins
 from riskloom.runtime import collect_at_most, ship_package
 
-# Bounds on the rows of a task: enough to be worth starting, few enough to hold in memory.
+# Bounds on the rows of a task: enough to be worth starting, few enough to cache in one piece.
 MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 131_072
 MAX_FOLDS = 100
-BLOCK_ROWS = 30_000
+# A worker handles one block of about this many matrix entries at a time, however large its task.
+BLOCK_ENTRIES = 1 << 18
 BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
@@ -33,14 +34,18 @@ class Block(NamedTuple):
     features: SparseRows
 
 
-def _pickled_blocks(batches: Batches) -> Batches:
-    batches = iter(batches)
+def _bounded(batches: Batches) -> Batches:
     for batch in batches:
-        while batch.num_rows < BLOCK_ROWS and (more := next(batches, None)) is not None:
-            batch = pa.concat_batches([batch, more])
+        entries = len(batch["features"].field("indices").flatten())
+        parts = math.ceil(entries / BLOCK_ENTRIES) or 1
+        yield from (batch[rows] for rows in slices(len(batch), math.ceil(len(batch) / parts)))
+
+
+def _pickled_blocks(batches: Batches) -> Batches:
+    for batch in _bounded(batches):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds).tolist():
-            rows = batch.filter(folds == fold)
+            rows = batch if (folds == fold).all() else batch.filter(folds == fold)
             label, draw = rows["label"].to_numpy(), rows["draw"].to_numpy()
             block = Block(fold, label, draw, SparseRows.of(rows["features"]))
             yield pa.record_batch({"block": [pickle.dumps(block)]})

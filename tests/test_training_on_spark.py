@@ -1,5 +1,6 @@
 """Training as Spark runs it: spread over tasks, merged by shuffles, and retried."""
 
+import pickle
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import expit, row_lists
-from riskloom.models import ensembles, passes, search
+from riskloom.models import ensembles, passes, search, training_set
 from riskloom.models.fitting import fit_models, fit_on, predict
 from riskloom.models.learners import AdaBoost, Boosting, Forest
 from riskloom.models.linear import Logistic, fit_logistic
@@ -200,3 +201,15 @@ def test_a_search_scores_held_out_folds_and_refits_the_best(data, sample, monkey
         labels, scores = y[fold::2], model.probability(x[fold::2])
         assert stumps.best.roc_auc[fold] == pytest.approx(pairwise_auc(labels, scores))
         assert stumps.best.f1[fold] == pytest.approx(f1_of(labels, scores))
+
+
+def test_blocks_stay_small_however_many_rows_a_task_has():
+    x = np.random.default_rng(6).normal(size=(10_000, 120))
+    indices = np.tile(np.arange(120, dtype=np.int32), (len(x), 1))
+    features = pa.StructArray.from_arrays([row_lists(indices), row_lists(x)], ["indices", "values"])
+    zeros = np.zeros(len(x), np.int8)
+    batch = pa.record_batch({"fold": zeros, "label": zeros, "draw": zeros, "features": features})
+    packed = [each["block"][0].as_py() for each in training_set._pickled_blocks([batch] * 3)]
+    assert max(map(len, packed)) < 4 << 20
+    values = np.concatenate([pickle.loads(block).features.values for block in packed])
+    np.testing.assert_array_equal(values, np.tile(x.ravel(), 3))
