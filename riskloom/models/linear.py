@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import warnings
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from riskloom.functions.batches import expit
+from riskloom.functions.batches import SparseRows, expit
 from riskloom.models.passes import SumsByModel, total_sums
 from riskloom.models.training_set import Block, TrainingSet
 from riskloom.operators.labels import balanced_weights
@@ -28,6 +28,8 @@ TOLERANCE = 1e-14
 SETTLED = 1e-3
 REMEMBERED_STEPS = 30
 LEADING_COLUMNS = 256
+# A column with an entry in this share of a block's rows is multiplied as a dense one.
+DENSE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,50 @@ class LinearModel:
         return expit(self.margin(x))
 
 
+class _Inputs:
+    """A block's rows and the intercept's 1, prepared once for all fits that share a pass.
+
+    The `leading` columns and the well filled ones form a dense matrix; the rest stay entries.
+    """
+
+    def __init__(self, rows: SparseRows, width: int, leading: Iterable[np.ndarray]):
+        row, column = rows.row_numbers(), rows.indices.astype(np.intp)
+        is_dense = np.bincount(column, minlength=width + 1) >= DENSE_SHARE * len(rows)
+        for columns in ([width], *leading):
+            is_dense[columns] = True
+        self._is_dense, self._place = is_dense, np.cumsum(is_dense) - 1
+        # The other entries all land in a spare last line.
+        line = np.where(is_dense, self._place, is_dense.sum())
+        matrix = np.zeros((is_dense.sum() + 1, len(rows)))
+        matrix.ravel()[(line * len(rows)).take(column) + row] = rows.values
+        self._dense = matrix[:-1]
+        self._dense[-1] = 1
+        rest = np.flatnonzero(~is_dense.take(column))
+        self._row, self._column, self._values = row[rest], column[rest], rows.values[rest]
+
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        """Every row's log-odds under each of the `points`."""
+        margins = points[:, self._is_dense] @ self._dense
+        for margin, point in zip(margins, points):
+            margin += np.bincount(self._row, self._values * point[self._column], len(margin))
+        return margins
+
+    def column_sums(self, weights: np.ndarray, squared: bool = False) -> np.ndarray:
+        """The sums of each column's values, or their squares, under each line of row `weights`."""
+        dense, values = (x**2 if squared else x for x in (self._dense, self._values))
+        sums = np.zeros((len(weights), len(self._place)))
+        sums[:, self._is_dense] = weights @ dense.T
+        for own, weight in zip(sums, weights):
+            own += np.bincount(self._column, weight[self._row] * values, len(own))
+        return sums
+
+    def products(self, weight: np.ndarray, leading: np.ndarray) -> np.ndarray:
+        """The weighted sums of the products of any two `leading` columns."""
+        scaled = self._dense.take(self._place[leading], axis=0)
+        scaled *= np.sqrt(weight)
+        return scaled @ scaled.T
+
+
 class _Trial(NamedTuple):
     """All that tasks need to know of a fit. A point lists the coefficients, then the intercept."""
 
@@ -75,24 +121,6 @@ class _Trial(NamedTuple):
     held_out: int | None
     leading: np.ndarray | None
 
-    def measure(self, block: Block) -> np.ndarray:
-        """The loss of some rows, its gradient, its curvature's diagonal and any leading block."""
-        rows, label, width = block.features, block.label, len(self.point) - 1
-        row, column = rows.row_numbers(), rows.indices.astype(np.intp)
-        margin = np.bincount(row, rows.values * self.point[column], len(label)) + self.point[-1]
-        weight, predicted = self.class_weights[label], expit(margin)
-        loss = np.sum(weight * np.logaddexp(0, np.where(label, -margin, margin)))
-        slope, curvature = weight * (predicted - label), weight * predicted * (1 - predicted)
-        gradient = np.bincount(column, slope[row] * rows.values, width)
-        diagonal = np.bincount(column, curvature[row] * rows.values**2, width)
-        sums = [[loss], gradient, [slope.sum()], diagonal, [curvature.sum()]]
-        if self.leading is not None:
-            inputs = rows.dense(width + 1, self.leading)
-            inputs[:, -1] = 1
-            inputs *= np.sqrt(curvature)[:, None]
-            sums.append((inputs.T @ inputs).ravel())
-        return np.concatenate(sums)
-
 
 def _dot(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
     return np.einsum("...i,i", vectors, vector)
@@ -187,9 +215,22 @@ class _Solver:
 
 
 def _measure(trials: Mapping[int, _Trial], block: Block) -> SumsByModel:
-    for index, trial in trials.items():
-        if trial.held_out != block.fold:
-            yield index, trial.measure(block)
+    """Per fit: the block's loss, its gradient, its curvature's diagonal and any leading block."""
+    own = {index: trial for index, trial in trials.items() if trial.held_out != block.fold}
+    if not own:
+        return
+    points, class_weights, _, leading = zip(*own.values())
+    inputs = _Inputs(block.features, len(points[0]) - 1, [x for x in leading if x is not None])
+    label, margin = block.label, inputs.margins(np.array(points))
+    weight, predicted = np.array(class_weights)[:, label], expit(margin)
+    losses = weight * np.logaddexp(0, np.where(label, -margin, margin))
+    slope, curvature = weight * (predicted - label), weight * predicted * (1 - predicted)
+    gradient, diagonal = inputs.column_sums(slope), inputs.column_sums(curvature, squared=True)
+    for fit, index in enumerate(own):
+        sums = [[losses[fit].sum()], gradient[fit], diagonal[fit]]
+        if leading[fit] is not None:
+            sums.append(inputs.products(curvature[fit], leading[fit]).ravel())
+        yield index, np.concatenate(sums)
 
 
 def fit_logistic(

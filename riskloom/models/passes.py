@@ -85,10 +85,10 @@ def _task_sums(
     measure: Callable[[Any], SumsByModel], task: int, blocks: Iterable
 ) -> list[tuple[int, _SparseSums]]:
     _settle_worker()
-    totals: dict[int, _SparseSums] = {}
+    totals: dict[int, np.ndarray] = {}
     for model, sums in chain.from_iterable(map(measure, blocks)):
-        totals[model] = _SparseSums(totals[model].dense() + sums if model in totals else sums)
-    return list(totals.items())
+        totals[model] = totals[model] + sums if model in totals else sums
+    return [(model, _SparseSums(sums)) for model, sums in totals.items()]
 
 
 def _add_up(partials: Iterable[tuple[int, _SparseSums]]) -> dict[int, np.ndarray]:

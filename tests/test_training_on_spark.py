@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import expit, row_lists
-from riskloom.models import ensembles, passes, search, training_set
+from riskloom.functions.batches import SparseRows, expit, row_lists
+from riskloom.models import ensembles, linear, passes, search, training_set
 from riskloom.models.fitting import fit_models, fit_on, predict
 from riskloom.models.learners import AdaBoost, Boosting, Forest
 from riskloom.models.linear import Logistic, fit_logistic
@@ -213,3 +213,25 @@ def test_blocks_stay_small_however_many_rows_a_task_has():
     assert max(map(len, packed)) < 4 << 20
     values = np.concatenate([pickle.loads(block).features.values for block in packed])
     np.testing.assert_array_equal(values, np.tile(x.ravel(), 3))
+
+
+def test_logistic_fits_of_one_pass_unpack_a_block_once(monkeypatch):
+    random, unpacked, row_numbers = np.random.default_rng(7), [], SparseRows.row_numbers
+    x = random.normal(size=(200, 5)) * (random.random((200, 5)) < [1, 0.5, 0.05, 0.05, 0])
+    row, column = np.nonzero(x)
+    rows = SparseRows(np.searchsorted(row, np.arange(201)), column, x[row, column])
+    y, inputs = random.integers(2, size=200), np.column_stack([x, np.ones(200)])
+    trials = {
+        index: linear._Trial(random.normal(size=6), np.array([1.0, 3.0]), None, leading)
+        for index, leading in enumerate([None, np.array([2, 0, 5]), np.array([4, 5])])
+    }
+    monkeypatch.setattr(SparseRows, "row_numbers", lambda r: unpacked.append(r) or row_numbers(r))
+    sums = dict(linear._measure(trials, training_set.Block(0, y, y, rows)))
+    assert len(unpacked) == 1
+    for index, (point, class_weights, _, leading) in trials.items():
+        weight, p = class_weights[y], expit(inputs @ point)
+        curvature = inputs.T * (weight * p * (1 - p)) @ inputs
+        block = [] if leading is None else curvature[np.ix_(leading, leading)].ravel()
+        loss = -weight @ np.log(np.where(y, p, 1 - p))
+        expected = [loss, *(weight * (p - y) @ inputs), *curvature.diagonal(), *block]
+        np.testing.assert_allclose(sums[index], expected, rtol=1e-10, atol=1e-12)
