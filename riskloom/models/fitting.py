@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.batches import Batches, dense_batches
+from riskloom.functions.batches import Batches, SparseRows, dense_batches, expit, slices
 from riskloom.functions.scalar import constants, sigmoid
 from riskloom.models.ensembles import fit_ensembles
 from riskloom.models.learners import TreeSettings
@@ -27,6 +27,8 @@ Settings = Logistic | TreeSettings | Mllib
 Model = LinearModel | TreeModel | MllibModel
 # Settings, and the fold to leave out of training; None trains on all rows.
 Fit = tuple[Settings, int | None]
+# Rows that linear models score at once; few enough for the processor's cache.
+ROWS_AT_ONCE = 2_048
 
 
 def _fit_mllib(data: TrainingSet, fits: Sequence[Fit]) -> list[MllibModel]:
@@ -74,6 +76,36 @@ def _score_linear(
     return rows.withColumn("probability", sigmoid(margin)).drop("features")
 
 
+def _scored_schema(matrix: DataFrame) -> StructType:
+    kept = [field for field in matrix.schema if field.name != "features"]
+    return StructType(kept).add("position", "integer").add("probability", "double")
+
+
+def _score_many_linear(
+    matrix: DataFrame, models: Mapping[int, LinearModel], folds: Sequence[int] | None
+) -> DataFrame:
+    """The dot products of several models, which unpack each row once between them."""
+    ship_package(matrix.sparkSession)
+    schema, shared = _scored_schema(matrix), matrix.sparkSession.sparkContext.broadcast(models)
+
+    def score(batches: Batches) -> Batches:
+        for batch in (each[some] for each in batches for some in slices(len(each), ROWS_AT_ONCE)):
+            rows = SparseRows.of(batch["features"])
+            row, column = rows.row_numbers(), rows.indices.astype(np.intp)
+            for position, model in shared.value.items():
+                scored, used = batch.drop_columns("features"), slice(None)
+                if folds:
+                    used = batch["fold"].to_numpy() == folds[position]
+                    scored = scored.filter(used)
+                if len(scored):
+                    products = rows.values * model.coefficients.take(column)
+                    margin = np.bincount(row, products, len(rows))[used] + model.intercept
+                    columns = [np.full(len(scored), position, np.int32), expit(margin)]
+                    yield pa.record_batch([*scored.columns, *columns], names=schema.names)
+
+    return matrix.mapInArrow(score, schema)
+
+
 def _score_trees(
     matrix: DataFrame, models: Mapping[int, TreeModel], folds: Sequence[int] | None
 ) -> DataFrame:
@@ -94,8 +126,7 @@ def _score_trees(
                 columns = [np.full(len(inputs), position, np.int32), model.probability(inputs)]
                 yield pa.record_batch([*scored.columns, *columns], names=schema.names)
 
-    kept = [field for field in matrix.schema if field.name != "features"]
-    schema = StructType(kept).add("position", "integer").add("probability", "double")
+    schema = _scored_schema(matrix)
     return matrix.mapInArrow(score, schema)
 
 
@@ -106,8 +137,9 @@ def score_models(
 
     With `folds`, each model scores only the rows whose ``fold`` is the one listed for it.
     """
-    parts = []
-    for kind, scorer in (LinearModel, _score_linear), (TreeModel, _score_trees):
+    parts, many = [], sum(isinstance(model, LinearModel) for model in models) > 1
+    score_linear = _score_many_linear if many else _score_linear
+    for kind, scorer in (LinearModel, score_linear), (TreeModel, _score_trees):
         if chosen := {i: model for i, model in enumerate(models) if isinstance(model, kind)}:
             parts.append(scorer(matrix, chosen, folds))
     for position, model in enumerate(models):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.batches import SparseRows, expit, row_lists
 from riskloom.models import ensembles, linear, passes, search, training_set
-from riskloom.models.fitting import fit_models, fit_on, predict
+from riskloom.models.fitting import fit_models, fit_on, predict, score_models
 from riskloom.models.learners import AdaBoost, Boosting, Forest
-from riskloom.models.linear import Logistic, fit_logistic
+from riskloom.models.linear import LinearModel, Logistic, fit_logistic
 from riskloom.models.mllib import Mllib
 from riskloom.models.search import Family, random_search
 from riskloom.models.storage import load_model, save_model
@@ -235,3 +235,14 @@ def test_logistic_fits_of_one_pass_unpack_a_block_once(monkeypatch):
         loss = -weight @ np.log(np.where(y, p, 1 - p))
         expected = [loss, *(weight * (p - y) @ inputs), *curvature.diagonal(), *block]
         np.testing.assert_allclose(sums[index], expected, rtol=1e-10, atol=1e-12)
+
+
+def test_linear_models_score_their_folds_without_a_copy_of_the_row_for_each(spark, sample):
+    x, random, folds = sample[0], np.random.default_rng(8), [0, 1, 1]
+    models = [LinearModel(random.normal(size=6) / (1 + x.std(axis=0)), 0.3, 0.0) for _ in folds]
+    matrix = matrix_of(spark, *sample).withColumn("fold", F.expr("int(id % 2)"))
+    scored = score_models(matrix, models, folds)
+    assert "Generate" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    expected = [model.probability(x[fold::2]) for model, fold in zip(models, folds)]
+    found = scored.toPandas().sort_values(["position", "id"]).probability
+    np.testing.assert_allclose(found, np.concatenate(expected), rtol=1e-12)
