@@ -11,16 +11,19 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import SparseRows
 from riskloom.models.trees import Trees
-from riskloom.operators.quantiles import cell_distribution
-from riskloom.runtime import in_parallel
+from riskloom.operators.ranking import running_totals
+from riskloom.runtime import ScratchTable, in_parallel
 
 # The values that a code can take are the most bins of a feature. A pass sends that many sums per
 # code column and open leaf, so finer bins cost in proportion.
@@ -28,6 +31,11 @@ DEFAULT_BINS = 32
 BIN_COUNTS = range(3, 257)
 # The least distance from a threshold to the value below, as a share of the largest value.
 CLEARANCE = 1e-8
+# Tasks count equal values in this many blocks at once; Spark adds up the counts.
+BLOCKS_AT_ONCE = 16
+COUNTS_SCHEMA = """
+    feature int, first_place int, last_place int, value array<double>, copies array<bigint>
+"""
 
 
 def _thresholds(spans: list[tuple[float, float]]) -> list[float]:
@@ -37,20 +45,52 @@ def _thresholds(spans: list[tuple[float, float]]) -> list[float]:
     return sorted({max((below + above) / 2, below + clearance) for below, above in gaps})
 
 
-def _cuts(entries: DataFrame, width: int, max_bins: int) -> list[list[float]]:
+def entry_places(features: pa.StructArray) -> np.ndarray:
+    """Each pair of a feature and a place among a row's stored entries where it is not zero."""
+    indices, values = features.field("indices"), features.field("values").flatten().to_numpy()
+    starts = indices.offsets.to_numpy() - indices.offsets[0].as_py()
+    place = np.arange(len(values)) - starts[:-1].repeat(np.diff(starts))
+    pairs = indices.flatten().to_numpy().astype(np.int64) << 32 | place
+    return np.column_stack(np.divmod(pc.unique(pairs[values != 0]).to_numpy(), 1 << 32))
+
+
+def _value_counts(blocks: Iterable[tuple[SparseRows, np.ndarray]]) -> Iterator[tuple]:
+    """Rows of `COUNTS_SCHEMA`, one per feature for every few blocks."""
+    for some in batched(blocks, BLOCKS_AT_ONCE):
+        values, places = defaultdict(list), defaultdict(list)
+        for rows, pairs in some:
+            # NumPy sorts narrow numbers by radix.
+            keys = rows.indices.astype(np.min_scalar_type(rows.indices.max(initial=0)))
+            in_order, sizes = rows.values.take(keys.argsort(kind="stable")), np.bincount(keys)
+            features = np.flatnonzero(sizes).tolist()
+            for feature, own in zip(features, np.split(in_order, sizes[features].cumsum())):
+                values[feature].append(own)
+            for feature, place in pairs.tolist():
+                places[feature].append(place)
+        for feature, own in places.items():
+            distinct, copies = np.unique(np.concatenate(values[feature]), return_counts=True)
+            yield feature, min(own), max(own), distinct.tolist(), copies.tolist()
+
+
+def _cuts(counts: DataFrame, width: int, max_bins: int) -> list[list[float]]:
     """Per feature, thresholds that set zero apart and cut its other values at exact quantiles."""
-    values = cell_distribution(entries.selectExpr("feature AS position", "value"), width)
-    share = F.expr(f"first_rank * {max_bins - 2} DIV value_count")
-    bins = values.where("value IS NOT NULL").groupBy("position", share, F.col("value") > 0)
+    distinct = (
+        counts.selectExpr("feature", "inline(arrays_zip(value, copies))")
+        .groupBy("feature", "value")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    values = running_totals(distinct, ["feature"], [F.asc("value")], ["copies"])
+    share = F.expr(f"(copies_through - copies) * {max_bins - 2} DIV copies_total")
+    bins = values.groupBy("feature", share, F.col("value") > 0)
     spans = [[(0.0, 0.0)] for _ in range(width)]
     for feature, *_, lowest, highest in bins.agg(F.min("value"), F.max("value")).collect():
         spans[feature].append((lowest, highest))
     return list(map(_thresholds, spans))
 
 
-def _exclusive_features(entries: DataFrame) -> list[list[int]]:
+def _exclusive_features(counts: DataFrame) -> list[list[int]]:
     """Sets of features of which no row has two: those that always use the same stored entry."""
-    places = entries.groupBy("feature").agg(F.min("entry"), F.max("entry")).collect()
+    places = counts.groupBy("feature").agg(F.min("first_place"), F.max("last_place")).collect()
     sets = defaultdict(list)
     for feature, first, last in sorted(places):
         sets[first if first == last else f"only {feature}"].append(feature)
@@ -120,30 +160,31 @@ class Bins:
             first += last_bin
 
     @classmethod
-    def fit(cls, matrix: DataFrame, width: int, max_bins: int = DEFAULT_BINS) -> Bins:
+    def fit(
+        cls, spark: SparkSession, blocks: RDD, width: int, max_bins: int = DEFAULT_BINS
+    ) -> Bins:
+        """Learn from one reading of `blocks`, pairs of matrix rows and their `entry_places`."""
         if max_bins not in BIN_COUNTS:
             raise ValueError(f"max_bins must be between {BIN_COUNTS[0]} and {BIN_COUNTS[-1]}")
-        entries = (
-            matrix.selectExpr("posexplode(arrays_zip(features.indices, features.values))")
-            .selectExpr("pos AS entry", "col.indices AS feature", "col.values AS value")
-            .where("value != 0")
-        )
-        cuts, exclusive = in_parallel(
-            matrix.sparkSession,
-            lambda: _cuts(entries, width, max_bins),
-            lambda: _exclusive_features(entries),
-        )
+        counted = blocks.mapPartitions(_value_counts)
+        table = spark.createDataFrame(counted, COUNTS_SCHEMA, verifySchema=False)
+        with ScratchTable(table) as counts:
+            cuts, exclusive = in_parallel(
+                spark, lambda: _cuts(counts, width, max_bins), lambda: _exclusive_features(counts)
+            )
         return cls(cuts, exclusive, max_bins)
 
     def codes(self, rows: SparseRows) -> np.ndarray:
         """The codes of matrix rows, by one binary search over all their entries at once."""
-        feature, bins = rows.indices, np.zeros(len(rows.indices), np.intp)
-        for bit in reversed(range((self.count - 1).bit_length())):
-            further = np.minimum(bins + (1 << bit), self.count)
-            bins = np.where(self.thresholds[feature, further - 1] < rows.values, further, bins)
+        feature = rows.indices.astype(np.intp)
+        place, thresholds = feature * self.count, self.thresholds.ravel()
+        remaining = self.count
+        while half := remaining // 2:
+            place += (thresholds[half - 1 :].take(place) < rows.values) * half
+            remaining -= half
         codes = np.zeros((len(rows), self.columns), np.uint8)
-        cells = rows.row_numbers() * self.columns + self.column[feature]
-        np.add.at(codes.ravel(), cells, self._code_of[feature, bins])
+        cells = rows.row_numbers() * self.columns + self.column.take(feature)
+        np.add.at(codes.ravel(), cells, self._code_of.ravel().take(place))
         return codes
 
     @cached_property

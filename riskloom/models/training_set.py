@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import Batches, SparseRows, slices
-from riskloom.models.binning import Bins
+from riskloom.models.binning import Bins, entry_places
 from riskloom.runtime import collect_at_most, ship_package
 
 # Bounds on the rows of a task: enough to be worth starting, few enough to cache in one piece.
@@ -32,6 +33,7 @@ class Block(NamedTuple):
     label: np.ndarray
     draw: np.ndarray
     features: SparseRows
+    places: np.ndarray
 
 
 def _bounded(batches: Batches) -> Batches:
@@ -47,16 +49,17 @@ def _pickled_blocks(batches: Batches) -> Batches:
         for fold in np.unique(folds).tolist():
             rows = batch if (folds == fold).all() else batch.filter(folds == fold)
             label, draw = rows["label"].to_numpy(), rows["draw"].to_numpy()
-            block = Block(fold, label, draw, SparseRows.of(rows["features"]))
+            features = rows["features"]
+            block = Block(fold, label, draw, SparseRows.of(features), entry_places(features))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 class TrainingSet:
-    """Cached `rows` of ``label``, ``fold``, ``draw`` and ``features``, spread evenly over tasks.
+    """`rows` of ``label``, ``fold``, ``draw`` and ``features``, spread evenly over tasks.
 
-    `blocks` holds the same rows in packed form. ``draw`` is a hash of the key from which all row
-    sampling derives, so a retried task samples the same rows. Use the set as a context manager to
-    release its caches.
+    Only `blocks`, the same rows in packed form, are cached. ``draw`` is a hash of the key from
+    which all row sampling derives, so a retried task samples the same rows. Use the set as a
+    context manager to release its cache.
     """
 
     def __init__(
@@ -91,8 +94,10 @@ class TrainingSet:
         per_fold = math.ceil(tasks / self.folds)
         self.partitions = per_fold * self.folds
         task = F.expr(f"int(fold * {per_fold} + pmod(draw, {per_fold}))")
-        self.rows = rows.repartitionById(self.partitions, task).persist()
-        packed = self.rows.mapInArrow(_pickled_blocks, "block binary").rdd
+        spread = rows.repartitionById(self.partitions, task)
+        # A large matrix keeps all cores busy without being shuffled again.
+        self.rows = spread if self.size() <= cores * max_task_rows else rows
+        packed = spread.mapInArrow(_pickled_blocks, "block binary").rdd
         self.blocks = packed.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)
         self._bins: dict[int, Bins] = {}
 
@@ -107,7 +112,8 @@ class TrainingSet:
     def bins(self, max_bins: int) -> Bins:
         """The candidate thresholds that all tree models with this setting share."""
         if max_bins not in self._bins:
-            self._bins[max_bins] = Bins.fit(self.rows, self.width, max_bins)
+            matrix = self.blocks.map(attrgetter("features", "places"))
+            self._bins[max_bins] = Bins.fit(self.spark, matrix, self.width, max_bins)
         return self._bins[max_bins]
 
     def __enter__(self) -> TrainingSet:
@@ -115,4 +121,3 @@ class TrainingSet:
 
     def __exit__(self, *_) -> None:
         self.blocks.unpersist()
-        self.rows.unpersist()

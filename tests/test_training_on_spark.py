@@ -226,7 +226,7 @@ def test_logistic_fits_of_one_pass_unpack_a_block_once(monkeypatch):
         for index, leading in enumerate([None, np.array([2, 0, 5]), np.array([4, 5])])
     }
     monkeypatch.setattr(SparseRows, "row_numbers", lambda r: unpacked.append(r) or row_numbers(r))
-    sums = dict(linear._measure(trials, training_set.Block(0, y, y, rows)))
+    sums = dict(linear._measure(trials, training_set.Block(0, y, y, rows, places=None)))
     assert len(unpacked) == 1
     for index, (point, class_weights, _, leading) in trials.items():
         weight, p = class_weights[y], expit(inputs @ point)
@@ -246,3 +246,14 @@ def test_linear_models_score_their_folds_without_a_copy_of_the_row_for_each(spar
     expected = [model.probability(x[fold::2]) for model, fold in zip(models, folds)]
     found = scored.toPandas().sort_values(["position", "id"]).probability
     np.testing.assert_allclose(found, np.concatenate(expected), rtol=1e-12)
+
+
+def test_thresholds_are_exact_quantiles_from_the_only_cached_copy_of_the_rows(data, sample):
+    bins = data.bins(32)
+    assert not data.rows.is_cached
+    for thresholds, values in zip(bins.thresholds, np.sort(sample[0], axis=0).T[:5]):
+        bin_of_rank = np.arange(len(values)) * 30 // len(values) + (values > 0)
+        last = np.flatnonzero(np.diff(bin_of_rank))
+        expected = (values[last] + values[last + 1]) / 2
+        np.testing.assert_array_equal(thresholds[np.isfinite(thresholds)], expected)
+    assert np.isinf(bins.thresholds[5]).all()
