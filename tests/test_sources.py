@@ -162,3 +162,16 @@ def test_a_report_counts_once_its_loan_is_there_and_dates_only_its_applicant(spa
     store.apply(2, *delivery([], [2, 2]))
     features = store.features.read().select("sk_id_curr", "bureau_balance_count", "last_delivery")
     assert rows(features, "sk_id_curr") == [(10, 0, 0), (20, 2, 2), (30, 1, 1)]
+
+
+def test_compressed_csv_files_are_smaller_and_hold_the_same_rows(spark, tmp_path):
+    notes = "array(NULL, '', ' a ', 'two\\nlines', 'a \"b\", c')[id % 5] AS note"
+    table = spark.range(0, 5_000, numPartitions=2).selectExpr("id", notes)
+    sizes = []
+    for compressed in (False, True):
+        folder = tmp_path / f"compressed_{compressed}"
+        write_csv(table, str(folder), compressed)
+        sizes.append(sum(file.stat().st_size for file in folder.glob("part-*")))
+        with parsed_csv(spark, str(folder)) as parsed:
+            assert sorted(parsed.collect()) == table.collect()
+    assert sizes[1] < sizes[0] / 3
