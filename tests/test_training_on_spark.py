@@ -257,3 +257,14 @@ def test_thresholds_are_exact_quantiles_from_the_only_cached_copy_of_the_rows(da
         expected = (values[last] + values[last + 1]) / 2
         np.testing.assert_array_equal(thresholds[np.isfinite(thresholds)], expected)
     assert np.isinf(bins.thresholds[5]).all()
+
+
+def test_many_ensembles_share_one_binned_copy_in_fewer_tasks(spark, sample, monkeypatch):
+    fits, made, shards = [(Boosting(2, seed=n), None) for n in range(6)], [], ensembles._shards
+    monkeypatch.setattr(training_set, "MIN_TASK_ROWS", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(ensembles, "_shards", lambda *args: made.append(shards(*args)) or made[-1])
+    with TrainingSet(matrix_of(spark, *sample), "id", "y", F.expr("int(id % 2)")) as rows:
+        (alone,), (together, *_) = fit_models(rows, fits[:1]), fit_models(rows, fits)
+    assert [each.getNumPartitions() for each in made] == [6, 4]
+    np.testing.assert_array_equal(alone.margin(sample[0]), together.margin(sample[0]))
