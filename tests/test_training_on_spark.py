@@ -268,3 +268,13 @@ def test_many_ensembles_share_one_binned_copy_in_fewer_tasks(spark, sample, monk
         (alone,), (together, *_) = fit_models(rows, fits[:1]), fit_models(rows, fits)
     assert [each.getNumPartitions() for each in made] == [6, 4]
     np.testing.assert_array_equal(alone.margin(sample[0]), together.margin(sample[0]))
+
+
+def test_small_blocks_are_joined_by_fold_into_bounded_shards():
+    rows, codes = np.arange(2_000), np.zeros((2_000, 8), np.uint8)
+    blocks = [ensembles._Binned(n % 2, rows, rows * 200 + n, codes, {}) for n in range(200)]
+    shards = list(ensembles._merged(blocks))
+    assert len(shards) == 6 and max(len(each.codes) for each in shards) <= ensembles.MAX_SHARD_ROWS
+    assert all((each.draw % 2 == each.fold).all() for each in shards)
+    draws = np.concatenate([each.draw for each in shards])
+    np.testing.assert_array_equal(np.sort(draws), np.arange(400_000))
