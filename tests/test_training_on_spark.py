@@ -1,6 +1,7 @@
 """Training as Spark runs it: spread over tasks, merged by shuffles, and retried."""
 
 import pickle
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -278,3 +279,17 @@ def test_small_blocks_are_joined_by_fold_into_bounded_shards():
     assert all((each.draw % 2 == each.fold).all() for each in shards)
     draws = np.concatenate([each.draw for each in shards])
     np.testing.assert_array_equal(np.sort(draws), np.arange(400_000))
+
+
+def test_a_logistic_pass_needs_little_memory_however_many_rows_a_task_has():
+    indices, zeros = np.tile(np.arange(120, dtype=np.int32), (10_000, 1)), np.zeros(10_000, np.int8)
+    entries = [row_lists(indices), row_lists(indices + 1.0)]
+    features = pa.StructArray.from_arrays(entries, ["indices", "values"])
+    batch = pa.record_batch({"fold": zeros, "label": zeros, "draw": zeros, "features": features})
+    block = pickle.loads(next(training_set._pickled_blocks([batch] * 13))["block"][0].as_py())
+    trial = linear._Trial(np.zeros(121), np.ones(2), None, np.arange(121))
+    tracemalloc.start()
+    dict(linear._measure({0: trial}, block))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20
