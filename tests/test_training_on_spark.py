@@ -253,7 +253,9 @@ def test_thresholds_are_exact_quantiles_from_the_only_cached_copy_of_the_rows(da
     bins = data.bins(32)
     assert not data.rows.is_cached
     for thresholds, values in zip(bins.thresholds, np.sort(sample[0], axis=0).T[:5]):
-        bin_of_rank = np.arange(len(values)) * 30 // len(values) + (values > 0)
+        zero = np.searchsorted(values, 0)
+        bin_of_rank = np.insert(np.arange(len(values)) * 30 // len(values), zero, -1)
+        values = np.insert(values, zero, 0)
         last = np.flatnonzero(np.diff(bin_of_rank))
         expected = (values[last] + values[last + 1]) / 2
         np.testing.assert_array_equal(thresholds[np.isfinite(thresholds)], expected)
