@@ -211,3 +211,27 @@ def test_only_the_lighter_sibling_is_measured_and_the_trees_stay_the_same(monkey
     monkeypatch.setattr(growing, "MAX_KEPT_BYTES", 0)
     np.testing.assert_array_equal(fit(options, x, y).margin(x), derived.margin(x))
     assert sum(summed) - rows > 1.5 * rows
+
+
+def test_rows_and_leaves_that_are_not_measured_cost_no_walk_and_no_histogram(monkeypatch):
+    (x, y), measured, walked, cumulated = sample(2_000), [], [], []
+    histograms, add_up, left_sums = Shard.histograms, Trees.add_up, Bins.left_sums
+
+    def measuring(shard, rows, node, pairs, nodes, *arguments):
+        measured.append((len(rows), nodes))
+        return histograms(shard, rows, node, pairs, nodes, *arguments)
+
+    def walking(trees, leaves_of, row_count):
+        walked.append(row_count)
+        return add_up(trees, leaves_of, row_count)
+
+    def cumulating(bins, sums, splits):
+        cumulated.append(sums.shape[2])
+        return left_sums(bins, sums, splits)
+
+    monkeypatch.setattr(Shard, "histograms", measuring)
+    monkeypatch.setattr(Trees, "add_up", walking)
+    monkeypatch.setattr(Bins, "left_sums", cumulating)
+    fit(Boosting(rounds=2, max_depth=3), x, y)
+    assert walked == [rows for rows, _ in measured[3:]] and sum(walked) < 2.5 * len(x)
+    assert cumulated == [nodes for _, nodes in measured] == [1, 1, 2] * 2
