@@ -1,6 +1,7 @@
 """Training as Spark runs it: spread over tasks, merged by shuffles, and retried."""
 
 import pickle
+import threading
 import tracemalloc
 from functools import partial
 
@@ -295,3 +296,22 @@ def test_a_logistic_pass_needs_little_memory_however_many_rows_a_task_has():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 16 << 20
+
+
+def test_boosters_do_not_wait_for_the_waves_of_forests(data, sample, monkeypatch):
+    fits = [(settings, fold) for settings in (Forest(4, 3), AdaBoost(2)) for fold in (0, 1)]
+    (x, y), boosting, waves = sample, threading.Event(), []
+
+    def fit_once_boosting(rows, wave):
+        waves.append(len(wave))
+        if isinstance(wave[0][0], AdaBoost):
+            boosting.set()
+        assert boosting.wait(20)
+        return fit_models(rows, wave)
+
+    monkeypatch.setattr(search, "MAX_WAVE_NODES", 100)
+    monkeypatch.setattr(search, "fit_models", fit_once_boosting)
+    figures = list(search._held_out_figures(data, fits))
+    assert sorted(waves) == [1, 1, 2]
+    for (area, _), model, (_, fold) in zip(figures, fit_models(data, fits), fits, strict=True):
+        assert area == pytest.approx(pairwise_auc(y[fold::2], model.probability(x[fold::2])))
