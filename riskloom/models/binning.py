@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +55,13 @@ def entry_places(features: pa.StructArray) -> np.ndarray:
 
 
 def _value_counts(blocks: Iterable[tuple[SparseRows, np.ndarray]]) -> Iterator[tuple]:
-    """Rows of `COUNTS_SCHEMA`, one per feature for every few blocks."""
-    for some in batched(blocks, BLOCKS_AT_ONCE):
+    """Rows of `COUNTS_SCHEMA`, one per feature for every few blocks.
+
+    The blocks are read one by one, and only their values are held until they are counted.
+    """
+    for _, some in groupby(enumerate(blocks), lambda numbered: numbered[0] // BLOCKS_AT_ONCE):
         values, places = defaultdict(list), defaultdict(list)
-        for rows, pairs in some:
+        for _, (rows, pairs) in some:
             # NumPy sorts narrow numbers by radix.
             keys = rows.indices.astype(np.min_scalar_type(rows.indices.max(initial=0)))
             in_order, sizes = rows.values.take(keys.argsort(kind="stable")), np.bincount(keys)
@@ -68,7 +71,7 @@ def _value_counts(blocks: Iterable[tuple[SparseRows, np.ndarray]]) -> Iterator[t
             for feature, place in pairs.tolist():
                 places[feature].append(place)
         for feature, own in places.items():
-            distinct, copies = np.unique(np.concatenate(values[feature]), return_counts=True)
+            distinct, copies = np.unique(np.concatenate(values.pop(feature)), return_counts=True)
             yield feature, min(own), max(own), distinct.tolist(), copies.tolist()
 
 
