@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,15 @@ def slices(count: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + step, count)) for start in range(0, count, step))
 
 
+def bounded(batches: Iterable[pa.RecordBatch], entries: int) -> Batches:
+    """The batches in equal slices whose ``features`` store about that many `entries`, or fewer."""
+    for batch in batches:
+        features = batch["features"]
+        stored = features.field("values") if pa.types.is_struct(features.type) else features
+        parts = math.ceil(len(stored.flatten()) / entries) or 1
+        yield from (batch[rows] for rows in slices(len(batch), math.ceil(len(batch) / parts)))
+
+
 @dataclass(frozen=True, eq=False)
 class SparseRows:
     """Matrix rows as their non-zero entries; those of row r lie from ``offsets[r]`` on."""

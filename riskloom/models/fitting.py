@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.batches import Batches, SparseRows, dense_batches, expit, slices
+from riskloom.functions.batches import Batches, SparseRows, bounded, dense_batches, expit, slices
 from riskloom.functions.scalar import constants, sigmoid
 from riskloom.models.ensembles import fit_ensembles
 from riskloom.models.learners import TreeSettings
@@ -29,6 +29,8 @@ Model = LinearModel | TreeModel | MllibModel
 Fit = tuple[Settings, int | None]
 # Rows that linear models score at once; few enough for the processor's cache.
 ROWS_AT_ONCE = 2_048
+# Matrix entries that are unpacked at once for trees, which takes several times their size.
+ENTRIES_AT_ONCE = 1 << 17
 
 
 def _fit_mllib(data: TrainingSet, fits: Sequence[Fit]) -> list[MllibModel]:
@@ -117,7 +119,7 @@ def _score_trees(
     shared = matrix.sparkSession.sparkContext.broadcast(narrowed)
 
     def score(batches: Batches) -> Batches:
-        for rows, x in dense_batches(batches, tested):
+        for rows, x in dense_batches(bounded(batches, ENTRIES_AT_ONCE), tested):
             for position, model in shared.value.items():
                 scored, inputs = rows.drop_columns("features"), x
                 if folds:

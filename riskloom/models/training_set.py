@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.batches import Batches, SparseRows, slices
+from riskloom.functions.batches import Batches, SparseRows, bounded
 from riskloom.models.binning import Bins, entry_places
 from riskloom.runtime import collect_at_most, ship_package
 
@@ -37,15 +37,8 @@ class Block(NamedTuple):
     places: np.ndarray
 
 
-def _bounded(batches: Batches) -> Batches:
-    for batch in batches:
-        entries = len(batch["features"].field("indices").flatten())
-        parts = math.ceil(entries / BLOCK_ENTRIES) or 1
-        yield from (batch[rows] for rows in slices(len(batch), math.ceil(len(batch) / parts)))
-
-
 def _pickled_blocks(batches: Batches) -> Batches:
-    for batch in _bounded(batches):
+    for batch in bounded(batches, BLOCK_ENTRIES):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds).tolist():
             rows = batch if (folds == fold).all() else batch.filter(folds == fold)

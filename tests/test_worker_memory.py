@@ -3,13 +3,39 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from riskloom.functions.batches import SparseRows
 from riskloom.models import binning
+from riskloom.models.fitting import score_models
+from riskloom.models.trees import TreeModel, Trees
 
 WIDTH = 120
 
 
+@pytest.fixture(scope="module")
+def matrix(spark):
+    """10,000 rows in one partition; all cells of a row hold its id."""
+    entries = f"sequence(0, {WIDTH - 1}) AS indices, array_repeat(double(id), {WIDTH}) AS values"
+    features = f"struct({WIDTH} AS size, {entries}) AS features"
+    return spark.range(10_000, numPartitions=1).selectExpr("id", "id % 2 AS y", features)
+
+
+@pytest.fixture(scope="module")
+def stump():
+    """Gives 0.25 to the ids below 4,000 and 0.75 to the others."""
+    trees = Trees(
+        roots=np.zeros(1, np.int64),
+        depth=1,
+        feature=np.zeros(3, np.int32),
+        threshold=np.array([3_999.5, np.inf, np.inf]),
+        missing_left=np.ones(3, bool),
+        left=np.array([1, 1, 2]),
+        value=np.array([0, 0.25, 0.75]),
+    )
+    return TreeModel(trees, log_odds=False)
+
+
 def test_counting_values_for_thresholds_keeps_no_whole_blocks():
     rows, count = 2_000, 2 * binning.BLOCKS_AT_ONCE + 1
 
@@ -28,3 +54,15 @@ def test_counting_values_for_thresholds_keeps_no_whole_blocks():
         for blocks in (binning.BLOCKS_AT_ONCE, binning.BLOCKS_AT_ONCE, 1)
         for feature in range(WIDTH)
     ]
+
+
+def test_trees_score_a_large_batch_in_small_slices(matrix, stump, monkeypatch):
+    batches = matrix.toArrow().combine_chunks().to_batches()
+    monkeypatch.setattr(type(matrix), "mapInArrow", lambda _, function, schema: function)
+    score = score_models(matrix, [stump])
+    tracemalloc.start()
+    scores = np.concatenate([batch["probability"] for batch in score(batches)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 << 20
+    assert scores.tolist() == [0.25] * 4_000 + [0.75] * 6_000
