@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.batches import Batches, SparseRows, bounded
 from riskloom.models.binning import Bins, entry_places
-from riskloom.runtime import collect_at_most, ship_package
+from riskloom.runtime import collect_at_most, ship_package, small_arrow_batches
 
 # Bounds on the rows of a task: enough to be worth starting, few enough to cache in one piece.
 MIN_TASK_ROWS = 8_192
@@ -91,7 +91,8 @@ class TrainingSet:
         spread = rows.repartitionById(self.partitions, task)
         # A large matrix keeps all cores busy without being shuffled again.
         self.rows = spread if self.size() <= cores * max_task_rows else rows
-        packed = spread.mapInArrow(_pickled_blocks, "block binary").rdd
+        with small_arrow_batches(self.spark):
+            packed = spread.mapInArrow(_pickled_blocks, "block binary").rdd
         self.blocks = packed.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)
         self._bins: dict[int, Bins] = {}
         self._bins_lock = threading.Lock()

@@ -33,7 +33,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
 }
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 3 << 20
 
+_batch_size_lock = threading.RLock()
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -129,6 +132,22 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the plans that start in this block send their rows to Python in batches of a few MB.
+
+    A worker holds two batches at a time, which for matrix rows is otherwise most of its memory.
+    The session's own setting is back afterwards; for that, blocks of several threads take turns.
+    """
+    with _batch_size_lock:
+        before = spark.conf.get(ARROW_BYTES_SETTING)
+        spark.conf.set(ARROW_BYTES_SETTING, SMALL_BATCH_BYTES)
+        try:
+            yield
+        finally:
+            spark.conf.set(ARROW_BYTES_SETTING, before)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext

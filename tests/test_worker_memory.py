@@ -1,12 +1,15 @@
 """What a Python worker holds at a time stays small, however many rows its task has."""
 
+import pickle
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom import runtime
 from riskloom.functions.batches import SparseRows
-from riskloom.models import binning
+from riskloom.models import binning, training_set
 from riskloom.models.fitting import score_models
 from riskloom.models.trees import TreeModel, Trees
 
@@ -66,3 +69,16 @@ def test_trees_score_a_large_batch_in_small_slices(matrix, stump, monkeypatch):
     tracemalloc.stop()
     assert peak < 8 << 20
     assert scores.tolist() == [0.25] * 4_000 + [0.75] * 6_000
+
+
+def test_rows_to_pack_arrive_in_small_batches(spark, matrix, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"block": [pickle.dumps((len(batch), batch.nbytes))]})
+
+    before = spark.conf.get(runtime.ARROW_BYTES_SETTING)
+    monkeypatch.setattr(training_set, "_pickled_blocks", sizes)
+    with training_set.TrainingSet(matrix, "id", "y") as data:
+        assert spark.conf.get(runtime.ARROW_BYTES_SETTING) == before
+        rows, received = zip(*data.blocks.collect())
+    assert sum(rows) == 10_000 and max(received) < 4 << 20
