@@ -21,7 +21,7 @@ from riskloom.plans import families
 from riskloom.plans.history import BUREAU_FEATURES, PREVIOUS_FEATURES
 from riskloom.plans.layout import APPLICANT, LABEL
 from riskloom.plans.matrices import LabelledMatrices
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, small_arrow_batches
 from riskloom.sources.tables import local_table
 
 BASELINE = families.LOGISTIC_REGRESSION.first_choice()
@@ -45,7 +45,9 @@ def labelled_scores(matrix: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     with LabelledMatrices.open(spark, data_dir) as matrices:
-        return checkpoint(predict(matrices.both, *train(matrices, family.first_choice())))
+        (model,) = train(matrices, family.first_choice())
+        with small_arrow_batches(spark):
+            return checkpoint(predict(matrices.both, model))
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:

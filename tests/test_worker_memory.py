@@ -2,6 +2,7 @@
 
 import pickle
 import tracemalloc
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from riskloom.functions.batches import SparseRows
 from riskloom.models import binning, training_set
 from riskloom.models.fitting import score_models
 from riskloom.models.trees import TreeModel, Trees
+from riskloom.plans import training
+from riskloom.plans.matrices import LabelledMatrices
 
 WIDTH = 120
 
@@ -82,3 +85,19 @@ def test_rows_to_pack_arrive_in_small_batches(spark, matrix, monkeypatch):
         assert spark.conf.get(runtime.ARROW_BYTES_SETTING) == before
         rows, received = zip(*data.blocks.collect())
     assert sum(rows) == 10_000 and max(received) < 4 << 20
+
+
+def test_rows_to_score_arrive_in_small_batches(spark, matrix, stump, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "received": [batch.nbytes]})
+
+    def predict(rows, _):
+        return rows.mapInArrow(sizes, "rows long, received long")
+
+    matrices = nullcontext(LabelledMatrices(None, matrix, matrix))
+    monkeypatch.setattr(LabelledMatrices, "open", lambda *_: matrices)
+    monkeypatch.setattr(training, "train", lambda *_: [stump])
+    monkeypatch.setattr(training, "predict", predict)
+    rows, received = zip(*training.fit_boost_regularized(spark, "tables").collect())
+    assert sum(rows) == 20_000 and max(received) < 4 << 20
