@@ -173,6 +173,27 @@ def test_every_valid_applicant_has_a_waterfall_with_values(spark, odd_dir, outpu
     assert_same(waterfalls.select("model_name").distinct(), winner)
 
 
+def test_the_winner_of_a_new_run_is_explained_once(spark, outputs, valid, tmp_path, monkeypatch):
+    copy, explained = Outputs(str(tmp_path / "copy")), []
+    write = selection.write_explanations
+
+    def prepare(*_):
+        shutil.copytree(outputs.feature_names, copy.feature_names)
+        for split in ("train", "valid"):
+            shutil.copytree(outputs.matrix(split), copy.matrix(split))
+
+    def write_and_count(model, *arguments):
+        explained.append(model)
+        return write(model, *arguments)
+
+    monkeypatch.setattr(selection, "prepare_feature_matrices", prepare)
+    monkeypatch.setattr(selection, "select_model", partial(selection.select_model, **QUICK))
+    monkeypatch.setattr(selection, "write_explanations", write_and_count)
+    waterfalls = selection.selected_model_waterfalls(spark, str(tmp_path), copy.root)
+    assert len(explained) == 1
+    assert_waterfalls(waterfalls, load_model(spark, copy.model), valid[0], copy)
+
+
 def test_a_new_winner_replaces_all_explanations(spark, outputs, valid, tmp_path):
     copy = Outputs(shutil.copytree(outputs.root, str(tmp_path / "copy")))
     selection.select_model(spark, copy.root, SMALL_FAMILIES[1:2], candidates=1)
